@@ -54,6 +54,11 @@ def month_ends_before(day: str, months: int) -> list[str]:
     return ends[::-1]
 
 
+def quarter_start(day: str) -> str:
+    """The first day of the calendar quarter that holds `day`."""
+    return f"{day[:4]}{(int(day[4:6]) - 1) // 3 * 3 + 1:02d}01"
+
+
 def checked_day(day: str) -> str:
     """The day itself; a mistyped one would silently select the wrong rows, so it is refused."""
     if days_after(day, 0) != day:

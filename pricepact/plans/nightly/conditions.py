@@ -7,7 +7,7 @@ single join serves all nine.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepact.columns import (
@@ -75,6 +75,12 @@ MATCH_COLUMNS = (
 )
 
 
+def read_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine condition tables `<folder>/<source>.parquet`, each with its own schema, as one."""
+    names = sorted(source for way in MATCHINGS.values() for source in way.sources)
+    return combine_sources({name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names})
+
+
 def combine_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack condition tables of unlike schemas by column name, each tagged with its `source`."""
     tagged = (table.select(F.lit(name).alias("source"), "*") for name, table in tables.items())

@@ -110,8 +110,8 @@ def grants(scopes: DataFrame, organization: str = HOME_ORGANIZATION) -> DataFram
     named = _route_keys((DIRECT, if_set(CUSTOMER), None), (HIERARCHY, if_set("customer_hienr"), None))
     district = F.col("sales_district_bzirk")
     territories = scopes.where(
-        (F.col("source") == "A518") & (F.col(ORGANIZATION) == organization) & district.isNotNull()
-    ).select(
+        (F.col("source") == "A518") & (F.col(ORGANIZATION) == organization)
+    ).dropna(subset=["sales_district_bzirk", VALID_FROM, VALID_TO]).select(
         AGREEMENT,
         F.when(district == "", OFFICE).otherwise(DISTRICT).alias(ROUTE),
         F.coalesce(if_set("sales_district_bzirk"), F.col("sales_office_vkbur")).alias("territory"),

@@ -4,21 +4,18 @@ The jobs that publish take `output_dir`; without it they publish to a scratch fo
 options are those of `open_tables`.
 """
 
-from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepact.functions.dates import days_after, month_ends_before
-from pricepact.plans.nightly import conditions, customers, history, invoices
+from pricepact.plans.nightly import conditions, history, invoices
 from pricepact.plans.nightly.refresh import refresh, table_sizes
-from pricepact.plans.nightly.tables import NightlyTables, open_tables
+from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher
 from pricepact.session import side_by_side
 from pricepact.sources.catalog import scratch_table_name
-from pricepact.sources.csv_files import with_text_files
-from pricepact.sources.publishing import TableStore
-from pricepact.sources.scratch import scratch_path, stored
+from pricepact.sources.scratch import stored
 
 
 def hierarchy_edges(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -82,9 +79,9 @@ def customer_master(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return open_tables(spark, data_dir, **options).customer_master()
 
 
-def zone_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The zones that the customer master replaces by the zone above them."""
-    return customers.zone_parents(open_tables(spark, data_dir, **options).extracts["code_texts"])
+def active_agreement_headers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The customers, classes of trade and hierarchy nodes for which agreements are in force."""
+    return open_tables(spark, data_dir, **options).agreement_headers()
 
 
 def active_conditions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -158,26 +155,6 @@ def eligibility_backfill(
     return history.size_by_route(history.read_history(tables.store, days))
 
 
-def publisher(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    catalog_table: str | None = None,
-    text_files: Mapping[str, str] | None = None,
-    **options,
-) -> NightlyTables:
-    """Nightly tables that publish to `output_dir`.
-
-    `text_files` maps kinds of code, such as 'customer_market' and 'customer_submarket', to
-    headerless CSV files of code and description that replace those code texts.
-    """
-    tables = open_tables(spark, data_dir, **options)
-    texts = with_text_files(tables.extracts["code_texts"], text_files or {})
-    store = TableStore(spark, output_dir or scratch_path(spark, "published"))
-    extracts = tables.extracts.replacing(code_texts=texts)
-    return NightlyTables(extracts, tables.run_day, tables.organization, store, catalog_table)
-
-
 def _publish(tables: NightlyTables, *names: str) -> DataFrame:
     refresh(tables, names, rebuild=True)
     return tables.store.read(names[-1])

@@ -1,18 +1,20 @@
 """How the nightly tables follow from the extracts and from each other."""
 
+from collections.abc import Mapping
 from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepact.functions.dates import checked_day
+from pricepact.functions.dates import checked_day, in_force
 from pricepact.plans.nightly import conditions, customers, descriptions, hierarchy, invoices, pricing, stock
 from pricepact.rules import HOME_ORGANIZATION, RUN_DAY
 from pricepact.session import side_by_side
 from pricepact.sources.catalog import rebuild_managed_table
+from pricepact.sources.csv_files import with_text_files
 from pricepact.sources.extracts import Extracts
 from pricepact.sources.publishing import TableStore
-from pricepact.sources.scratch import stored
+from pricepact.sources.scratch import scratch_path, stored
 
 
 class Tables(Protocol):
@@ -68,6 +70,10 @@ class NightlyTables:
         accounts, texts = self.extracts["customer_accounts"], self.extracts["code_texts"]
         return customers.customer_master(accounts, texts, self.organization)
 
+    def agreement_headers(self) -> DataFrame:
+        scopes = self.extracts["agreement_scopes"].where(in_force(self.run_day))
+        return customers.agreement_headers(scopes, self.organization)
+
     def customer_eligibility(self) -> DataFrame:
         master, paths = side_by_side(
             self.spark, lambda: stored(self.customer_master()), partial(self.read, "pricing_hierarchy")
@@ -133,10 +139,35 @@ def open_tables(
     run_day: str = RUN_DAY,
     published_dir: str | None = None,
     organization: str = HOME_ORGANIZATION,
+    text_files: Mapping[str, str] | None = None,
+    conditions_dir: str | None = None,
 ) -> NightlyTables:
-    """The nightly tables for the extracts in `data_dir`, reusing any in `published_dir`."""
+    """The nightly tables for the extracts in `data_dir`, reusing any in `published_dir`.
+
+    `text_files` maps kinds of code, such as 'customer_market' and 'customer_submarket', to
+    headerless CSV files of code and description that replace those code texts. `conditions_dir`
+    holds the nine condition tables one by one, for an ERP export that does not stack them.
+    """
+    extracts = Extracts(spark, data_dir)
+    if text_files:
+        extracts = extracts.replacing(code_texts=with_text_files(extracts["code_texts"], text_files))
+    if conditions_dir:
+        extracts = extracts.replacing(agreement_conditions=conditions.read_sources(spark, conditions_dir))
     store = TableStore(spark, published_dir) if published_dir else None
-    return NightlyTables(Extracts(spark, data_dir), run_day, organization, store)
+    return NightlyTables(extracts, run_day, organization, store)
+
+
+def publisher(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    catalog_table: str | None = None,
+    **options,
+) -> NightlyTables:
+    """Like `open_tables`, but publishing to `output_dir`, or else to a scratch folder."""
+    tables = open_tables(spark, data_dir, **options)
+    store = TableStore(spark, output_dir or scratch_path(spark, "published"))
+    return NightlyTables(tables.extracts, tables.run_day, tables.organization, store, catalog_table)
 
 
 def read_columns(tables: Tables, **columns: tuple[str, ...]) -> list[DataFrame]:

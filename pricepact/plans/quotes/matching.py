@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricepact.columns import (
     AGREEMENT,
@@ -55,6 +56,11 @@ TERM_COLUMNS = (
     "net_rate",
 )
 
+MATCH_SCHEMA = f"""
+    {PROJECT} string, {AGREEMENT} string, {CUSTOMER} string, {ROUTE} string,
+    delivering_plant_vwerk string, {MATERIAL} string, eligibility_type string, {UNIT} int,
+    net_rate decimal(24,7)"""
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -80,6 +86,10 @@ class Matches:
         """Every single match."""
         return fan_out_join(self.terms, self.holders, [PROJECT, AGREEMENT])
 
+    def listing(self) -> DataFrame:
+        """Every single match in the short form of `MATCH_SCHEMA`."""
+        return self.rows().select(*StructType.fromDDL(MATCH_SCHEMA).names)
+
     def matched_holders(self) -> DataFrame:
         """The holders that are part of at least one match."""
         agreements = self.terms.select(PROJECT, AGREEMENT).distinct()

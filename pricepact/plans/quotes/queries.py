@@ -7,16 +7,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PROJECT, ROUTE, UNIT
+from pricepact.columns import PROJECT
 from pricepact.plans.nightly.conditions import covered_materials
-from pricepact.plans.nightly.queries import publisher
 from pricepact.plans.nightly.refresh import refresh
-from pricepact.plans.nightly.tables import NightlyTables, open_tables
+from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher
 from pricepact.plans.quotes import advice, reports, statistics
 from pricepact.plans.quotes.matching import HOLDER_COLUMNS, Matches, find_matches, select_holders
 from pricepact.plans.quotes.requests import Requests
 from pricepact.session import side_by_side
-from pricepact.sources.csv_files import with_text_files
+from pricepact.sources.csv_files import with_lookup_files
 from pricepact.sources.scratch import scratch_path, stored
 
 
@@ -36,7 +35,7 @@ def quote_request_run(
     tables = publisher(spark, data_dir, published_dir, **options)
     if published_dir is None:
         refresh(tables, reports.REQUIRED_TABLES)
-    texts = with_text_files(tables.extracts["code_texts"], lookup_files or {}, ("description", "code"))
+    texts = with_lookup_files(tables.extracts["code_texts"], lookup_files or {})
     output_dir = output_dir or scratch_path(spark, "reports")
     return reports.answer(_requests(tables), tables.store, texts, output_dir)
 
@@ -93,11 +92,7 @@ def request_eligibility(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def request_matches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every agreement open to a request's customers for its materials, with the net rate."""
-    return (
-        _matches(open_tables(spark, data_dir, **options))
-        .rows()
-        .select(PROJECT, AGREEMENT, CUSTOMER, ROUTE, "delivering_plant_vwerk", MATERIAL, "eligibility_type", UNIT, "net_rate")
-    )
+    return _matches(open_tables(spark, data_dir, **options)).listing()
 
 
 def request_rate_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -51,6 +51,11 @@ def with_text_files(
     return union_all([code_texts.where(~F.col("kind").isin(*files)), *from_files])
 
 
+def with_lookup_files(code_texts: DataFrame, files: Mapping[str, str]) -> DataFrame:
+    """Like `with_text_files` for a web form's pick lists, which give the name before its code."""
+    return with_text_files(code_texts, files, ("description", "code"))
+
+
 def write_reports(
     rows: DataFrame, projects: DataFrame, root: str, name: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
