@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricepact.sources.scratch import estimated_bytes, fits_broadcast, is_plain_scan, stored
 
 PAIRS_PER_TASK = 1_000_000
+OFFERS_PER_ITEM = 256
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTED_TASKS = 20_000
 _BYTES_PER_TASK = 64 * 2**20
@@ -52,47 +53,55 @@ def fan_out_join(
     if how not in ("inner", "left"):
         raise ValueError(f"a fan-out join is inner or left, not {how}")
     keys = list(keys)
-    joined = _broadcast_join(left, right, keys, how)
-    if joined is None:
-        left, right = stored(left), stored(right)
-        joined = _broadcast_join(left, right, keys, how)
-    if joined is None:
-        joined = _salted_join(left, right, keys, how, pairs_per_task)
-    return joined
+    # The size of a derived side is known only once it is stored, which is put off where possible.
+    if not (fits_broadcast(right) or how == "inner" and fits_broadcast(left)):
+        right = stored(right)
+        if not fits_broadcast(right):
+            left = stored(left)
+    if how == "inner" and estimated_bytes(left) < estimated_bytes(right):
+        left, right = right, left
+    if fits_broadcast(right):
+        return _dealt_evenly(left, right, keys, how).join(F.broadcast(right), keys, how)
+    return _salted_join(left, right, keys, how, pairs_per_task)
 
 
 def triangle_join(
-    wants: DataFrame, offers: DataFrame, holds: DataFrame, buyer: str, item: str, seller: str
+    wants: DataFrame,
+    offers: DataFrame,
+    holds: DataFrame,
+    keys: tuple[str, str, str],
+    offers_per_item: int = OFFERS_PER_ITEM,
 ) -> DataFrame:
     """Join wants (buyer, item), offers (item, seller) and holds (buyer, seller) on all three keys.
 
-    Either fixed order has a quadratic middle step: an item that everybody wants and every seller
-    offers, or a seller of every item whom everybody holds. So each offer is taken to whichever is
-    smaller, the item's wants or the seller's holds, and is then looked up in the other.
+    `keys` names buyer, item and seller. While items have few offers, joining on the item first is
+    linear. Otherwise either fixed order can be quadratic: everybody wants an item that every seller
+    offers, or holds a seller of every item. Each offer is then taken to whichever is smaller, its
+    item's wants or its seller's holds, and looked up in the other.
     """
+    buyer, item, seller = keys
+
+    def by_item(routed: DataFrame) -> DataFrame:
+        return attach(fan_out_join(routed, wants, [item]), holds, [buyer, seller])
+
+    offers = stored(offers)
+    if offers.groupBy(item).count().where(F.col("count") > offers_per_item).isEmpty():
+        return by_item(offers)
     wants, holds = stored(wants), stored(holds)
-    routed = attach(offers, wants.groupBy(item).agg(F.count("*").alias("_wants")), [item])
-    routed = attach(routed, holds.groupBy(seller).agg(F.count("*").alias("_holds")), [seller])
-    routed = stored(routed.withColumn("_by_item", F.expr("_wants <= _holds")))
-    by_item = fan_out_join(routed.where("_by_item"), wants, [item]).join(holds, [buyer, seller])
-    by_seller = fan_out_join(routed.where("NOT _by_item"), holds, [seller]).join(wants, [buyer, item])
-    return by_item.unionByName(by_seller).drop("_wants", "_holds", "_by_item")
-
-
-def _broadcast_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str
-) -> DataFrame | None:
-    """The join with its smaller side broadcast, or None if that side is too large."""
-    if how == "inner" and estimated_bytes(left) < estimated_bytes(right):
-        left, right = right, left
-    if not fits_broadcast(right):
-        return None
-    tasks = left.sparkSession.sparkContext.defaultParallelism
-    if is_plain_scan(left) and estimated_bytes(left) > tasks * _BYTES_PER_TASK:
-        tasks = estimated_bytes(left) // _BYTES_PER_TASK
+    sized = attach(offers, wants.groupBy(item).agg(F.count("*").alias("_wants")), [item])
+    sized = stored(attach(sized, holds.groupBy(seller).agg(F.count("*").alias("_holds")), [seller]))
+    by_seller = fan_out_join(sized.where("_wants > _holds"), holds, [seller]).join(wants, [buyer, item])
+    return by_item(sized.where("_wants <= _holds")).unionByName(by_seller).drop("_wants", "_holds")
+
+
+def _dealt_evenly(rows: DataFrame, small: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The rows dealt round-robin over all cores; a large table first loses those without a match."""
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    if is_plain_scan(rows) and estimated_bytes(rows) > tasks * _BYTES_PER_TASK:
+        tasks = estimated_bytes(rows) // _BYTES_PER_TASK
         if how == "inner":
-            left = left.join(F.broadcast(right.select(keys)), keys, "left_semi")
-    return left.repartition(tasks).join(F.broadcast(right), keys, how)
+            rows = rows.join(F.broadcast(small.select(keys)), keys, "left_semi")
+    return rows.repartition(tasks)
 
 
 def _salted_join(

@@ -99,7 +99,7 @@ def unpriced_percent_terms(spark: SparkSession, data_dir: str, **options) -> Dat
     """The missing list prices that keep percentage terms out of the material eligibility."""
     tables = open_tables(spark, data_dir, **options)
     rates = tables.extracts["condition_rates"]
-    return audits.unpriced_terms(tables.stored_terms, tables.list_price_resolution(), rates)
+    return audits.unpriced_terms(tables.agreement_terms, tables.list_price_resolution(), rates)
 
 
 def source_integrity_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -51,7 +51,7 @@ def opportunities(purchases: DataFrame, holders: DataFrame, costs: DataFrame) ->
     """The purchases that the customer could make under an agreement today, with the cheapest."""
     held = holders.select(CUSTOMER, AGREEMENT).distinct()
     return (
-        triangle_join(purchases, costs, held, CUSTOMER, MATERIAL, AGREEMENT)
+        triangle_join(purchases, costs, held, (CUSTOMER, MATERIAL, AGREEMENT))
         .groupBy(*purchases.columns)
         .agg(F.min(F.struct("cost", AGREEMENT)).alias("best"))
         .selectExpr(*purchases.columns, f"best.{AGREEMENT}", "double(best.cost) AS piece_cost")

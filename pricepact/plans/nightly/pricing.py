@@ -19,6 +19,7 @@ from pricepact.operators.joins import attach, fan_out_join, union_all
 from pricepact.operators.lookups import decode
 from pricepact.plans.nightly.conditions import MATCH_COLUMNS, PRICING_DATE, match_materials
 from pricepact.rules import NO_DATE
+from pricepact.sources.scratch import stored
 
 # The condition types of agreed rates and of list prices, and the calculation type of percentages.
 AGREEMENT_RATE_TYPES = ("Z008", "Z009", "Z011", "Z013")
@@ -63,9 +64,10 @@ def agreement_terms(
 ) -> DataFrame:
     """Each covered material with its rate; a percentage comes with the day of its list price.
 
-    Rates are joined before materials, while a condition is still one row and not hundreds.
+    Rates are joined before materials, while a condition is still one row and not hundreds. That
+    small table is stored, since expanding it again is cheaper than writing all terms.
     """
-    rated = keyed.join(agreement_rates(rates), RECORD)
+    rated = stored(keyed.join(agreement_rates(rates), RECORD))
     # The ERP counts percentages in thousandths.
     fraction = (F.col(RATE) * F.expr("0.001")).cast("decimal(11,5)")
     return match_materials(rated, materials).select(

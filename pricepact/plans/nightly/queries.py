@@ -98,7 +98,7 @@ def condition_material_matches(spark: SparkSession, data_dir: str, **options) ->
 
 def agreement_terms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each covered material with its flat rate, or its percentage and pricing day."""
-    return open_tables(spark, data_dir, **options).agreement_terms()
+    return open_tables(spark, data_dir, **options).agreement_terms
 
 
 def list_price_resolution(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -88,23 +88,19 @@ class NightlyTables:
     def keyed_conditions(self) -> DataFrame:
         return conditions.keyed_conditions(self.active_conditions(), self.extracts["agreement_scopes"])
 
+    @cached_property
     def agreement_terms(self) -> DataFrame:
         rates, materials = self.extracts["condition_rates"], self.extracts["materials"]
         return pricing.agreement_terms(self.keyed_conditions(), rates, materials, self.run_day)
 
-    @cached_property
-    def stored_terms(self) -> DataFrame:
-        """The agreement terms, which both ask for list prices and receive them."""
-        return stored(self.agreement_terms())
-
     def list_price_resolution(self) -> DataFrame:
-        return pricing.resolve_list_prices(self.stored_terms, self.extracts["price_records"])
+        return pricing.resolve_list_prices(self.agreement_terms, self.extracts["price_records"])
 
     def list_prices(self) -> DataFrame:
         return pricing.list_prices(self.list_price_resolution(), self.extracts["condition_rates"])
 
     def material_eligibility(self) -> DataFrame:
-        rated = pricing.net_rates(self.stored_terms, self.list_prices())
+        rated = pricing.net_rates(self.agreement_terms, self.list_prices())
         return pricing.material_eligibility(rated, self.extracts["agreements"], self.extracts["code_texts"])
 
     def stock_cost(self) -> DataFrame:

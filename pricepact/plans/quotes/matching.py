@@ -104,21 +104,22 @@ def find_matches(requests: Requests, tables: Tables) -> Matches:
         lambda: stored(tables.read("material_eligibility").select(*TERM_COLUMNS)),
     )
     held = holders.groupBy(PROJECT, AGREEMENT).agg(F.count("*").alias("holder_rows"))
-    terms = triangle_join(requests.materials(), offers, held, PROJECT, MATERIAL, AGREEMENT)
+    terms = triangle_join(requests.materials(), offers, held, (PROJECT, MATERIAL, AGREEMENT))
     return Matches(requests, holders, stored(terms), offers)
 
 
 def select_holders(requests: Requests, tables: Tables) -> DataFrame:
     """Each request's customer eligibility rows, by its route switches and its choice of customers."""
+    needed = dict.fromkeys((*HOLDER_COLUMNS, *CUSTOMER_DETAILS, *ATTRIBUTES.values()))
+    switches = requests.accepted().select(PROJECT, "eligibility_options")
     eligibility, listed = side_by_side(
         tables.spark,
-        lambda: stored(tables.read("customer_eligibility")),
-        lambda: stored(requests.customers(tables.read("hierarchy_edges"))),
+        lambda: stored(tables.read("customer_eligibility").select(*needed)),
+        lambda: stored(requests.customers(tables.read("hierarchy_edges")).join(switches, PROJECT)),
     )
-    switches = requests.accepted().select(PROJECT, "eligibility_options")
     selected = union_all(
         [
-            fan_out_join(listed.join(switches, PROJECT), eligibility, [CUSTOMER]),
+            fan_out_join(eligibility, listed, [CUSTOMER]),
             _select_by_attributes(requests.accepted(), eligibility),
         ]
     )

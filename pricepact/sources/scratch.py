@@ -18,6 +18,12 @@ from pricepact.sources.filesystem import Location
 _ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate"}
 _STORED_INPUTS = {"LogicalRelation", "LocalRelation"}
 
+# Without dictionaries the files are quicker to write, and their size says more about their rows.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
@@ -67,7 +73,7 @@ def stored(rows: DataFrame) -> DataFrame:
         return rows
     folder = _steps_folder.get()
     path = f"{folder}/{uuid4().hex}" if folder else scratch_path(rows.sparkSession, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -131,7 +131,7 @@ def following(customers: DataFrame, materials: DataFrame, sales: DataFrame) -> D
         sales = sales.where(_within("loaded_at", first_quote, last_quote + span))
         materials = materials.where(_within("submitted_at", first_sale - span, last_sale))
     return (
-        triangle_join(sales, materials, customers, CUSTOMER, MATERIAL, PROJECT)
+        triangle_join(sales, materials, customers, (CUSTOMER, MATERIAL, PROJECT))
         .where((submitted <= loaded) & (loaded < submitted + span))
         .where(F.col(INVOICE_DAY) >= date_text(utc_date("submitted_at")))
         .select(PROJECT, CUSTOMER, MATERIAL, DELIVERY)
