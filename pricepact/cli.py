@@ -32,7 +32,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: job
         for module in (nightly, quotes, insights, models, streams)
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
@@ -114,9 +114,10 @@ def _typed(value: str) -> str | int | bool:
 def _parser() -> ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": []}
     source = ArgumentParser(add_help=False)
-    source.add_argument("--input", required=True, help="folder of extracts, or catalog:DATABASE")
+    source.add_argument("--input", required=True, help="FOLDER, catalog:DATABASE or erp:DATABASE")
     tables = ArgumentParser(add_help=False, parents=[source])
-    tables.add_argument("--run-day", type=checked_day, default=f"{date.today():%Y%m%d}", help="YYYYMMDD; today by default")
+    today = f"{date.today():%Y%m%d}"
+    tables.add_argument("--run-day", type=checked_day, default=today, help="YYYYMMDD; else today")
     tables.add_argument("--organization", default=HOME_ORGANIZATION, help="sales organization")
     tables.add_argument("--texts", **pairs, metavar="KIND=CSV", help="codes and descriptions")
     tables.add_argument("--conditions", help="folder of the nine separate condition tables")

@@ -3,7 +3,10 @@
 AGREEMENT = "sales_deal_knumaag"
 CUSTOMER = "customer_kunnr"
 PARENT = "higherlevel_customer_hkunnr"
+CLASS_OF_TRADE = "customer_classific_kukla"
+DELIVERING_PLANT = "delivering_plant_vwerk"
 MATERIAL = "material_matnr"
+MATERIAL_GROUP = "material_group_matkl"
 SUPPLIER = "manufacturer_mfrnr"
 RECORD = "condition_record_no_knumh"
 PRICE_LIST = "price_list_pltypd"

@@ -1,14 +1,17 @@
 """Walks, closures and connected components over tables of links."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.operators.joins import attach, fan_out_join
+from pricepact.operators.joins import attach, union_all
 from pricepact.sources.scratch import stored
 
+LINKS_PER_TASK = 200_000
+
 
 def walk_down(starts: DataFrame, links: DataFrame, levels: Sequence[int]) -> DataFrame:
     """Every path from a start's `node` along `links` (parent, node, ...), one step per level.
@@ -18,9 +21,14 @@ def walk_down(starts: DataFrame, links: DataFrame, levels: Sequence[int]) -> Dat
     are therefore inner, and Spark can split a parent with very many children, which it cannot do
     on the optional side of an outer join.
     """
-    reachable = starts.select("node").union(links.select("node")).distinct()
-    childless = reachable.toDF("parent").join(links, "parent", "left_anti")
-    steps = stored(links.unionByName(childless, allowMissingColumns=True))
+    childless = (
+        links.selectExpr("stack(2, parent, true, node, false) AS (parent, has_child)")
+        .union(starts.selectExpr("node", "false"))
+        .groupBy("parent")
+        .agg(F.bool_or("has_child").alias("has_child"))
+        .where("NOT has_child")
+    )
+    steps = stored(union_all([links, childless.select("parent")]))
     carried = [column for column in links.columns if column != "parent"]
     paths = starts.withColumn("_tip", F.col("node"))
     for level in levels:
@@ -36,16 +44,15 @@ def ancestors(links: DataFrame) -> DataFrame:
     Each pass doubles the distance covered by extending the longest known paths with every known
     path, so depth d takes about log2(d) passes. Cycles end because only shortest paths are kept.
     """
-    known = stored(
-        links.where("node <> parent").selectExpr("node", "parent AS ancestor", "1 AS distance").distinct()
-    )
+    direct = links.where("node <> parent").selectExpr("node", "parent AS ancestor", "1 AS distance")
+    known = stored(direct.distinct())
     span = 1
     while not (longest := known.where(F.col("distance") == span)).isEmpty():
-        longer = fan_out_join(
-            longest.selectExpr("node", "ancestor AS _via"),
-            known.withColumnRenamed("node", "_via"),
-            ["_via"],
-        ).selectExpr("node", "ancestor", f"distance + {span} AS distance")
+        longer = (
+            longest.selectExpr("node", "ancestor AS _via")
+            .join(known.withColumnRenamed("node", "_via"), "_via")
+            .selectExpr("node", "ancestor", f"distance + {span} AS distance")
+        )
         known = stored(
             known.union(longer.where("node <> ancestor"))
             .groupBy("node", "ancestor")
@@ -65,28 +72,28 @@ def links_by_shared_key(members: DataFrame) -> DataFrame:
     return attach(members, hubs, ["key"]).select("node", "other")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(node, lead, size) for each node that `links` (node, other) connect to another one.
 
     `lead` is the smallest node of the component. This is randomised contraction (Bögeholz, Brand
     and Todor, 2020): every node merges into whichever of itself and its neighbours has the lowest
-    hash. The graph shrinks by a constant share per pass, whatever its shape.
+    hash. The graph shrinks by a constant share per pass, whatever its shape. Once no more than
+    `links_per_task` links are left, one task merges those instead of a long tail of tiny passes.
     """
     merges = []
     graph = _simple_graph(links)
     for seed in count():
-        merges.append(_merge_targets(graph, seed))
+        merges.append(stored(_merge_targets(graph, seed)))
         for end in ("node", "other"):
-            renamed = merges[-1].toDF(end, "_into")
-            graph = attach(graph, renamed, [end]).drop(end).withColumnRenamed("_into", end)
+            renamed = graph.join(merges[-1].toDF(end, "_into"), end)
+            graph = renamed.drop(end).withColumnRenamed("_into", end)
         graph = _simple_graph(graph)
-        if graph.isEmpty():
+        if graph.count() <= links_per_task:
             break
-    labels = merges.pop()
-    while merges:
-        labels = attach(merges.pop(), labels.toDF("label", "_final"), ["label"], "left").select(
-            "node", F.coalesce("_final", "label").alias("label")
-        )
+    labels = _merge_remainder(graph)
+    for merged in reversed(merges):
+        relabelled = merged.join(labels.toDF("label", "_final"), "label", "left")
+        labels = relabelled.selectExpr("node", "coalesce(_final, label) AS label")
     labels = stored(labels)
     totals = labels.groupBy("label").agg(F.min("node").alias("lead"), F.count("*").alias("size"))
     return attach(labels, totals, ["label"]).drop("label")
@@ -99,6 +106,30 @@ def _simple_graph(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
-    lowest = f"least((xxhash64(node, {seed}) AS hash, node AS id), (xxhash64(other, {seed}) AS hash, other AS id))"
-    ends = graph.selectExpr("explode(array(node, other)) AS _end", f"{lowest} AS _lowest")
+    """(node, label): the node's neighbour with the lowest hash, which may be the node itself."""
+    ranked = (f"(xxhash64({end}, {seed}) AS hash, {end} AS id)" for end in ("node", "other"))
+    ends = graph.selectExpr(
+        "explode(array(node, other)) AS _end", f"least({', '.join(ranked)}) AS _lowest"
+    )
     return ends.groupBy("_end").agg(F.min("_lowest")["id"]).toDF("node", "label")
+
+
+def _merge_remainder(graph: DataFrame) -> DataFrame:
+    """(node, label) for a graph of checked size, by union-find."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[str, str] = {}
+
+        def root(node: str) -> str:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
+                parents[root(node)] = root(other)
+        if parents:
+            yield pa.record_batch({"node": list(parents), "label": list(map(root, parents))})
+
+    return graph.coalesce(1).mapInArrow(merge, "node string, label string")

@@ -1,24 +1,32 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a join partition that has many *input* bytes, and the jobs leave their
-many-to-one joins to it. The joins here cover what it cannot see or cannot split.
+ordinary joins to it. The joins here cover what it cannot see or cannot split. All of them return
+exactly the rows of the plain join; samples and limits only decide which task does the work.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.sources.scratch import estimated_bytes, fits_broadcast, is_plain_scan, stored
+from pricepact.sources.scans import fits_broadcast, is_plain_scan, scanned_bytes
+from pricepact.sources.scratch import stored, stored_together
+
+ROWS_PER_TASK = 1_000_000
+OFFERS_PER_ITEM = 500
 
-PAIRS_PER_TASK = 1_000_000
-OFFERS_PER_ITEM = 256
 _MAX_SALTED_KEYS = 10_000
-_MAX_SALTED_TASKS = 20_000
-_BYTES_PER_TASK = 64 * 2**20
+_MAX_TASKS = 20_000
+_BYTES_PER_TASK = 32 * 2**20
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
+# A sample is dense enough if a key at the limit in question is expected this often in it.
+_SAMPLED_ROWS_AT_LIMIT = 50
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null in its rows."""
@@ -37,32 +45,50 @@ def attach(
     return rows.join(per_key.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(keys), how)
 
 
+def found_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `other`, which may repeat them any number of times."""
+    return attach(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys don't occur in `other`, or are null."""
+    return attach(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def optional_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """A left join whose optional side may have a hot key.
+
+    Spark cannot split that side, so if it has one, matched and unmatched rows are found apart.
+    """
+    partners = stored(partners)
+    if fits_broadcast(partners) or not _has_key_above(partners, keys, rows_per_task):
+        return rows.join(partners, list(keys), "left")
+    rows = stored(rows)
+    matched = fan_out_join(rows, partners, keys, rows_per_task)
+    return union_all([matched, missing_from(rows, partners, keys)])
+
+
 def fan_out_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    pairs_per_task: int = PAIRS_PER_TASK,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """An inner or left equi-join in which a key may have many rows on both sides.
+    """An inner join in which a key may have many rows on both sides; `right` is the smaller one.
 
-    The work of such a join lies in its output, which input bytes don't reveal. A side that passes
-    the broadcast size check is sent to evenly dealt rows of the other. Otherwise the rows are
-    counted by key, and each key with too many pairs is cut into a grid of salted cells.
+    The work of such a join lies in its output, which input bytes don't reveal. If `right` passes
+    the broadcast size check, it is sent to evenly dealt rows of `left`. Otherwise each key with
+    too many pairs for one task is cut into a grid of salted cells.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a fan-out join is inner or left, not {how}")
     keys = list(keys)
-    # The size of a derived side is known only once it is stored, which is put off where possible.
-    if not (fits_broadcast(right) or how == "inner" and fits_broadcast(left)):
-        right = stored(right)
-        if not fits_broadcast(right):
-            left = stored(left)
-    if how == "inner" and estimated_bytes(left) < estimated_bytes(right):
-        left, right = right, left
+    right = stored(right)
     if fits_broadcast(right):
-        return _dealt_evenly(left, right, keys, how).join(F.broadcast(right), keys, how)
-    return _salted_join(left, right, keys, how, pairs_per_task)
+        return dealt_evenly(left).join(F.broadcast(right), keys)
+    left = stored(left)
+    grids = _hot_key_grids(left, right, keys, rows_per_task).toArrow()
+    if grids.num_rows > 0:
+        return _salted_join(left, right, keys, grids)
+    # Spark would broadcast small files even where each of their rows is exploded into many.
+    return (left.hint("shuffle_hash") if fits_broadcast(left) else left).join(right, keys)
 
 
 def triangle_join(
@@ -80,72 +106,82 @@ def triangle_join(
     item's wants or its seller's holds, and looked up in the other.
     """
     buyer, item, seller = keys
+    offers = stored(offers)
+    if not _has_key_above(offers, [item], offers_per_item):
+        return attach(offers.join(wants, item), holds, [buyer, seller])
 
-    def by_item(routed: DataFrame) -> DataFrame:
-        return attach(fan_out_join(routed, wants, [item]), holds, [buyer, seller])
+    wants, holds = stored_together(wants, holds)
+    demand = wants.groupBy(item).agg(F.count("*").alias("_wants"))
+    clientele = holds.groupBy(seller).agg(F.count("*").alias("_holds"))
+    sized = stored(attach(attach(offers, demand, [item]), clientele, [seller]))
+    by_item = fan_out_join(sized.where("_wants <= _holds"), wants, [item])
+    by_seller = fan_out_join(sized.where("_wants > _holds"), holds, [seller])
+    closed = [by_item.join(holds, [buyer, seller]), by_seller.join(wants, [buyer, item])]
+    return union_all(closed).drop("_wants", "_holds")
 
-    offers = stored(offers)
-    if offers.groupBy(item).count().where(F.col("count") > offers_per_item).isEmpty():
-        return by_item(offers)
-    wants, holds = stored(wants), stored(holds)
-    sized = attach(offers, wants.groupBy(item).agg(F.count("*").alias("_wants")), [item])
-    sized = stored(attach(sized, holds.groupBy(seller).agg(F.count("*").alias("_holds")), [seller]))
-    by_seller = fan_out_join(sized.where("_wants > _holds"), holds, [seller]).join(wants, [buyer, item])
-    return by_item(sized.where("_wants <= _holds")).unionByName(by_seller).drop("_wants", "_holds")
-
-
-def _dealt_evenly(rows: DataFrame, small: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """The rows dealt round-robin over all cores; a large table first loses those without a match."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    if is_plain_scan(rows) and estimated_bytes(rows) > tasks * _BYTES_PER_TASK:
-        tasks = estimated_bytes(rows) // _BYTES_PER_TASK
-        if how == "inner":
-            rows = rows.join(F.broadcast(small.select(keys)), keys, "left_semi")
-    return rows.repartition(tasks)
-
-
-def _salted_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, pairs_per_task: int
-) -> DataFrame:
+
+def dealt_evenly(rows: DataFrame) -> DataFrame:
+    """The rows dealt in turn over all cores, and over more tasks than that for a large table."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    by_size = scanned_bytes(rows) // _BYTES_PER_TASK if is_plain_scan(rows) else 0
+    return rows.repartition(max(cores, min(by_size, _MAX_TASKS)))
+
+
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], grids: pa.Table) -> DataFrame:
     """Join the hot keys cell by cell and all other keys plainly; both sides are stored tables."""
-    grids = _hot_key_grids(left, right, keys, pairs_per_task).toArrow()
-    if grids.num_rows == 0:
-        return left.join(right, keys, how)
-    hot = F.broadcast(left.sparkSession.createDataFrame(grids))
+    spark = left.sparkSession
+    hot = F.broadcast(spark.createDataFrame(grids))
     cells = sum(grids["_cells"].to_pylist())
-    tasks = min(max(cells, left.sparkSession.sparkContext.defaultParallelism), _MAX_SALTED_TASKS)
-    cell_keys = [*keys, "_row", "_column"]
+    tasks = max(spark.sparkContext.defaultParallelism, min(cells, _MAX_TASKS))
+    cell = [*keys, "_row", "_column"]
 
     def in_cells(rows: DataFrame, dealt_over: str, copied_over: str) -> DataFrame:
         # Dealing by position spreads equal rows too; a retried scan gives the same positions.
         return (
             rows.withColumn("_position", F.monotonically_increasing_id())
             .join(hot, keys)
-            .withColumn(dealt_over, F.pmod(F.xxhash64("_position"), F.col(f"{dealt_over}s")))
-            .withColumn(copied_over, F.explode(F.expr(f"sequence(0L, {copied_over}s - 1)")))
+            .withColumn(dealt_over, F.expr(f"pmod(xxhash64(_position), {dealt_over}s)"))
+            .withColumn(copied_over, F.expr(f"explode(sequence(0L, {copied_over}s - 1))"))
             .select(*rows.columns, "_row", "_column")
-            .repartition(tasks, *cell_keys)
+            .repartition(tasks, *cell)
         )
 
-    salted = in_cells(left, "_row", "_column").join(
-        in_cells(right, "_column", "_row").hint("merge"), cell_keys
-    )
-    plain = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, how)
-    return plain.unionByName(salted.drop("_row", "_column"))
+    by_row, by_column = in_cells(left, "_row", "_column"), in_cells(right, "_column", "_row")
+    salted = by_row.join(by_column.hint("merge"), cell).drop("_row", "_column")
+    plain = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys)
+    return plain.unionByName(salted)
+
+
+def _sampling_step(limit: int) -> int:
+    """One row in so many is enough to tell the keys with about `limit` rows or more."""
+    return max(1, limit // _SAMPLED_ROWS_AT_LIMIT)
+
+
+def _sampled_keys(rows: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
+    return rows.select(*keys).dropna().sample(1 / step, seed=0)
+
+
+def _has_key_above(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    step = _sampling_step(limit)
+    counts = _sampled_keys(rows, keys, step).groupBy(*keys).count()
+    return not counts.where(f"count * {step} > {limit}").isEmpty()
 
 
 def _hot_key_grids(
-    left: DataFrame, right: DataFrame, keys: list[str], pairs_per_task: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int
 ) -> DataFrame:
     """The heaviest keys, each with a grid whose shape follows its two sides' row counts."""
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_is_left"))
+    step = _sampling_step(math.isqrt(rows_per_task))
+    sides = union_all(
+        _sampled_keys(rows, keys, step).withColumn(side, F.lit(step))
+        for rows, side in ((left, "_left"), (right, "_right"))
     )
+    cells = f"least(ceil(double(_left) * _right / {rows_per_task}), {_MAX_TASKS})"
     return (
-        sides.dropna(subset=keys)
-        .groupBy(keys)
-        .agg(F.count_if("_is_left").alias("_left"), F.expr("count_if(NOT _is_left) AS _right"))
-        .withColumn("_cells", F.expr(f"ceil(double(_left) * _right / {pairs_per_task})"))
+        sides.groupBy(*keys)
+        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+        .fillna(step, ["_left", "_right"])
+        .withColumn("_cells", F.expr(cells))
         .where("_cells > 1")
         .orderBy(F.desc("_cells"))
         .limit(_MAX_SALTED_KEYS)

@@ -12,14 +12,16 @@ def lookup(code_texts: DataFrame, kind: str, code: str, **values: str) -> DataFr
     return code_texts.where(F.col("kind") == kind).select(F.col("code").alias(code), *columns)
 
 
-def decode(rows: DataFrame, code_texts: DataFrame, texts: Mapping[str, tuple[str, str]]) -> DataFrame:
+def decode(
+    rows: DataFrame, code_texts: DataFrame, texts: Mapping[str, tuple[str, str]]
+) -> DataFrame:
     """Add a text column for each entry `name: (kind, code column)`.
 
     An unknown code gives null, and a code with several texts gives a row for each. All joins use
     the same table of `kind:code`, so that Spark reads and distributes it only once.
     """
-    kinds = [kind for kind, _ in texts.values()]
-    table = code_texts.where(F.col("kind").isin(kinds)).selectExpr("kind || ':' || code", "description")
+    needed = code_texts.where(F.col("kind").isin([kind for kind, _ in texts.values()]))
+    table = needed.selectExpr("kind || ':' || code", "description")
     for name, (kind, code) in texts.items():
         is_its_text = F.expr(f"_code = '{kind}:' || {code}")
         rows = rows.join(table.toDF("_code", name), is_its_text, "left").drop("_code")

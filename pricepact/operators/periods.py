@@ -15,8 +15,10 @@ from pricepact.operators.joins import attach
 
 def overlapping(periods: DataFrame, start: str, end: str) -> DataFrame:
     """Narrow each validity to its overlap with `start` to `end`, which replace any null ends."""
-    narrowed = {VALID_FROM: F.greatest(VALID_FROM, start), VALID_TO: F.least(VALID_TO, end)}
-    return periods.withColumns(narrowed).where(F.col(VALID_FROM) <= F.col(VALID_TO)).drop(start, end)
+    narrowed = periods.withColumns(
+        {VALID_FROM: F.greatest(VALID_FROM, start), VALID_TO: F.least(VALID_TO, end)}
+    )
+    return narrowed.where(F.col(VALID_FROM) <= F.col(VALID_TO)).drop(start, end)
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -50,7 +50,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     prefixes = stored(_rarest_members(members, threshold))
     candidates = (
         fan_out_join(side(prefixes, "a", "member"), side(prefixes, "b", "member"), ["member"])
-        .where(F.expr("a_shape < b_shape") & reaches("least(a_size, b_size)", "greatest(a_size, b_size)"))
+        .where("a_shape < b_shape")
+        .where(reaches("least(a_size, b_size)", "greatest(a_size, b_size)"))
         .drop("member")
         .distinct()
     )
@@ -144,7 +145,7 @@ def _met_in_narrow_baskets(baskets: DataFrame, items: DataFrame) -> DataFrame:
         .join(items.selectExpr("item AS b", "wide AS b_wide"), "b")
         .withColumn("together", F.expr("count + size(array_intersect(a_wide, b_wide))"))
         .where("together > 1")
-        .selectExpr("inline(array((a AS item, b AS partner), (b AS item, a AS partner)))", "together")
+        .selectExpr("stack(2, a, b, b, a) AS (item, partner)", "together")
     )
 
 
@@ -189,8 +190,8 @@ def greedy_cover(members: DataFrame, rows_per_task: int = COVER_ROWS_PER_TASK) -
         picks.append(taken.select("problem", "set", "gain").distinct())
         remaining = stored(remaining.join(taken, ["problem", "member"], "left_anti"))
     # Gains never rise, so sorting by them restores the order in which the sets would be picked.
-    order = Window.partitionBy("problem").orderBy(F.desc("gain"), "set")
-    return union_all(picks).select("problem", F.row_number().over(order).alias("pick"), "set", "gain")
+    pick = F.row_number().over(Window.partitionBy("problem").orderBy(F.desc("gain"), "set"))
+    return union_all(picks).select("problem", pick.alias("pick"), "set", "gain")
 
 
 def _undisputed_members(members: DataFrame) -> DataFrame:
@@ -223,4 +224,4 @@ def _cover_in_tasks(members: DataFrame) -> DataFrame:
                 heapq.heappush(queue, (-len(fresh), name))
         return pd.DataFrame(picks, columns=["problem", "set", "gain"])
 
-    return members.groupBy("problem").applyInPandas(solve, "problem string, set string, gain bigint")
+    return members.groupBy("problem").applyInPandas(solve, "problem string, set string, gain long")

@@ -56,7 +56,8 @@ def join_size(holders: DataFrame, offers: DataFrame) -> DataFrame:
             .agg(F.count("*").alias(f"{name}_rows"), F.count_distinct(key).alias(f"{name}_count"))
         )
 
-    sides = side(holders, "customer", CUSTOMER).join(side(offers, "material", MATERIAL), AGREEMENT, "full")
+    customers, materials = side(holders, "customer", CUSTOMER), side(offers, "material", MATERIAL)
+    sides = customers.join(materials, AGREEMENT, "full")
     return sides.fillna(0).selectExpr(
         AGREEMENT,
         "customer_rows",
@@ -71,9 +72,8 @@ def join_size(holders: DataFrame, offers: DataFrame) -> DataFrame:
 def rates_for_all_customers(holders: DataFrame, offers: DataFrame) -> DataFrame:
     """Each material's agreed rates, with every agreement weighted by its customer rows."""
     summary = summarize_rates(stored(_weighted(offers, holders)), [MATERIAL])
-    return summary.select(
-        MATERIAL, "pair_count", "agreement_count", "common_per_spa", "min_rate", "avg_rate", "max_rate"
-    )
+    rates = ("common_per_spa", "min_rate", "avg_rate", "max_rate")
+    return summary.select(MATERIAL, "pair_count", "agreement_count", *rates)
 
 
 def cost_quantiles(holders: DataFrame, offers: DataFrame) -> DataFrame:
@@ -88,7 +88,10 @@ def cost_quantiles(holders: DataFrame, offers: DataFrame) -> DataFrame:
 
 def customer_coverage(customers: DataFrame, holders: DataFrame, offers: DataFrame) -> DataFrame:
     """Each customer's agreements: in all, by route, held by several routes, and with any rate."""
-    by_route = (F.max((F.col(ROUTE) == route).cast("int")).alias(name) for name, route in _ROUTE_COUNTS.items())
+    by_route = (
+        F.max((F.col(ROUTE) == route).cast("int")).alias(name)
+        for name, route in _ROUTE_COUNTS.items()
+    )
     priced = offers.select(AGREEMENT, F.lit(True).alias("priced")).distinct()
     held = attach(holders.groupBy(CUSTOMER, AGREEMENT).agg(*by_route), priced, [AGREEMENT], "left")
     counts = held.groupBy(CUSTOMER).agg(
@@ -111,18 +114,19 @@ def customer_reach(holders: DataFrame, offers: DataFrame) -> DataFrame:
         .groupBy(AGREEMENT)
         .agg(F.hll_sketch_agg(F.xxhash64(MATERIAL), _SKETCH_PRECISION).alias("sketch"))
     )
-    held = stored(holders.join(sketches, AGREEMENT, "left_semi").select(CUSTOMER, AGREEMENT).distinct())
+    held = holders.select(CUSTOMER, AGREEMENT).distinct()
+    held = stored(held.join(sketches, AGREEMENT, "left_semi"))
     portfolios = held.groupBy(CUSTOMER).agg(
         fingerprint(AGREEMENT).alias("portfolio"), F.count("*").alias("agreement_count")
     )
-    samples = portfolios.groupBy("portfolio").agg(F.min(CUSTOMER).alias(CUSTOMER))
+    one_each = portfolios.groupBy("portfolio").agg(F.min(CUSTOMER).alias(CUSTOMER))
     reach = (
-        held.join(samples, CUSTOMER)
+        held.join(one_each, CUSTOMER)
         .join(sketches, AGREEMENT)
         .groupBy("portfolio")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("material_count"))
     )
-    return attach(portfolios, reach, ["portfolio"]).select(CUSTOMER, "agreement_count", "material_count")
+    return attach(portfolios, reach, ["portfolio"]).drop("portfolio")
 
 
 def expiring(holders: DataFrame, offers: DataFrame, horizon: str) -> DataFrame:
@@ -132,7 +136,8 @@ def expiring(holders: DataFrame, offers: DataFrame, horizon: str) -> DataFrame:
     that no usable agreement offers beyond the horizon.
     """
     customers = holders.groupBy(AGREEMENT).agg(
-        F.max("customer_valid_to").alias("held_to"), F.count_distinct(CUSTOMER).alias("customer_count")
+        F.max("customer_valid_to").alias("held_to"),
+        F.count_distinct(CUSTOMER).alias("customer_count"),
     )
     offered = stored(offers.groupBy(AGREEMENT, MATERIAL).agg(F.max(VALID_TO).alias("offered_to")))
     usable = stored(
@@ -142,10 +147,11 @@ def expiring(holders: DataFrame, offers: DataFrame, horizon: str) -> DataFrame:
         .selectExpr(AGREEMENT, "least(held_to, offered_to) AS last_day", "customer_count")
     )
     ends_soon = F.col("last_day") <= horizon
-    lasting = offered.join(usable.where(~ends_soon), AGREEMENT).select(MATERIAL, F.lit(True).alias("lasts"))
+    lasting = offered.join(usable.where(~ends_soon), AGREEMENT)
+    still_offered = lasting.select(MATERIAL, F.lit(True).alias("lasts")).distinct()
     at_stake = offered.join(usable.where(ends_soon), AGREEMENT)
     return (
-        attach(at_stake, lasting.distinct(), [MATERIAL], "left")
+        attach(at_stake, still_offered, [MATERIAL], "left")
         .groupBy(AGREEMENT, "last_day", "customer_count")
         .agg(
             F.count(MATERIAL).alias("material_count"),
@@ -157,6 +163,7 @@ def expiring(holders: DataFrame, offers: DataFrame, horizon: str) -> DataFrame:
 def supplier_discounts(offers: DataFrame) -> DataFrame:
     """Coverage and discounts by supplier and way of matching, with subtotals and a grand total."""
     detail = [SUPPLIER, "eligibility_type"]
+    offers = stored(offers.select(*detail, AGREEMENT, MATERIAL, "percentage"))
     measures = (
         F.count("*").alias("row_count"),
         F.count_distinct(AGREEMENT).alias("agreement_count"),
@@ -165,7 +172,8 @@ def supplier_discounts(offers: DataFrame) -> DataFrame:
         F.expr("try_divide(double(sum(percentage)), count(percentage)) AS avg_percentage"),
     )
     level = F.when(F.grouping("eligibility_type") == 0, "detail").otherwise("supplier")
-    by_supplier = offers.groupingSets([detail, detail[:1]], *detail).agg(level.alias("level"), *measures)
+    both_levels = offers.groupingSets([detail, detail[:1]], *detail)
+    by_supplier = both_levels.agg(level.alias("level"), *measures)
     # A rollup has no total for empty input, whereas an aggregate without groups has.
     total = offers.agg(F.lit("total").alias("level"), *measures)
     return union_all([by_supplier, total]).select("level", *detail, *total.columns[1:])
@@ -193,7 +201,9 @@ def cost_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def look_alikes(offers: DataFrame, similarity: Fraction = Fraction(4, 5), min_materials: int = 5) -> DataFrame:
+def look_alikes(
+    offers: DataFrame, similarity: Fraction = Fraction(4, 5), min_materials: int = 5
+) -> DataFrame:
     """The pairs of agreements whose sets of materials have at least this Jaccard similarity."""
     members = offers.select(AGREEMENT, MATERIAL).dropna().toDF("set", "member")
     return similar_sets(members, similarity, min_materials).withColumnsRenamed(
@@ -204,4 +214,5 @@ def look_alikes(offers: DataFrame, similarity: Fraction = Fraction(4, 5), min_ma
 def _weighted(offers: DataFrame, holders: DataFrame) -> DataFrame:
     """The offers of a material that somebody holds, each with its agreement's `holder_rows`."""
     weights = holders.groupBy(AGREEMENT).agg(F.count("*").alias("holder_rows"))
-    return attach(offers.dropna(subset=[MATERIAL]), weights, [AGREEMENT])
+    rates = offers.dropna(subset=[MATERIAL]).select(AGREEMENT, MATERIAL, "net_rate", UNIT)
+    return attach(rates, weights, [AGREEMENT])

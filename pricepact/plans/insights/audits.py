@@ -14,7 +14,7 @@ from pricepact.columns import (
 )
 from pricepact.functions.codes import is_set
 from pricepact.functions.dates import in_force
-from pricepact.operators.joins import attach, fan_out_join, union_all
+from pricepact.operators.joins import attach, found_in, union_all
 from pricepact.operators.ranking import medians
 from pricepact.plans.nightly.conditions import (
     MATCH_KEY,
@@ -58,7 +58,7 @@ _ROUNDING_ALLOWANCE = 1 + 1e-14
 
 
 def condition_outcomes(tables: NightlyTables) -> DataFrame:
-    """Every agreement condition with its `outcome`: 'published', or the first rule that drops it."""
+    """Every condition with its `outcome`: 'published', or the first rule that drops it."""
     conditions = tables.extracts["agreement_conditions"]
     early = (
         F.when(~F.col(ORGANIZATION).eqNullSafe(tables.organization), "other_organization")
@@ -85,11 +85,12 @@ def _progress(active: DataFrame, tables: NightlyTables) -> DataFrame:
 
     The questions are asked of match keys, so no condition is expanded to its materials.
     """
-    material_keys = keyed_materials(tables.extracts["materials"]).select(MATERIAL, *MATCH_KEY)
-    price_key = [*MATCH_KEY, PRICE_LIST, "test_date"]
-    priced_keys = (
-        fan_out_join(tables.list_prices().select(*PRICE_KEY).distinct(), material_keys, [MATERIAL])
-        .select(*price_key, F.lit(True).alias("listed"))
+    materials = tables.extracts["materials"]
+    list_key = [*MATCH_KEY, PRICE_LIST, "test_date"]
+    with_price = tables.list_prices(tables.rated_conditions()).select(*PRICE_KEY).distinct()
+    listed_keys = (
+        keyed_materials(materials.join(with_price, MATERIAL), PRICE_LIST, "test_date")
+        .select(*list_key, F.lit(True).alias("listed"))
         .distinct()
     )
     kinds = (
@@ -98,15 +99,15 @@ def _progress(active: DataFrame, tables: NightlyTables) -> DataFrame:
         .agg(F.bool_or(~is_percent()).alias("has_amount"))
     )
     keyed = keyed_conditions(active, tables.extracts["agreement_scopes"])
-    matched = attach(keyed, material_keys.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
-    rated = attach(matched, kinds, [RECORD], "left").withColumn("test_date", pricing_day(tables.run_day))
+    matched = found_in(keyed, keyed_materials(materials), MATCH_KEY)
+    dated = matched.withColumn("test_date", pricing_day(tables.run_day))
     return (
-        attach(rated, priced_keys, price_key, "left")
+        attach(attach(dated, kinds, [RECORD], "left"), listed_keys, list_key, "left")
         .groupBy("_condition")
         .agg(
             F.lit(True).alias("matched"),
             F.expr("bool_or(has_amount IS NOT NULL) AS rated"),
-            F.expr("bool_or(has_amount OR has_amount IS NOT NULL AND listed) AS priced"),
+            F.expr("bool_or(has_amount OR (has_amount IS NOT NULL AND listed)) AS priced"),
         )
     )
 
@@ -145,15 +146,17 @@ def dangling_pointers(extracts: Extracts) -> DataFrame:
     names, findings = [], []
     for (target, key), pointers in POINTERS.items():
         values = union_all(
-            extracts[table].where(is_set(column)).selectExpr(f"'{table}.{column}' AS reference", f"{column} AS value")
+            extracts[table].selectExpr(f"'{table}.{column}' AS reference", f"{column} AS value")
             for table, column in pointers
-        )
+        ).where(is_set("value"))
         present = extracts[target].selectExpr(f"{key} AS value", "true AS present").distinct()
         findings.append(values.groupBy("reference", "value").count().join(present, "value", "left"))
         names += [f"{table}.{column}" for table, column in pointers]
     # A row of no weight for each column, so that one without any values is reported too.
     always = extracts.spark.range(0, 1, 1, 1).select(
-        F.explode(F.lit(names)).alias("reference"), F.lit(0).alias("count"), F.lit(True).alias("present")
+        F.explode(F.lit(names)).alias("reference"),
+        F.lit(0).alias("count"),
+        F.lit(True).alias("present"),
     )
     return (
         union_all([*findings, always])
@@ -167,7 +170,7 @@ def dangling_pointers(extracts: Extracts) -> DataFrame:
 
 
 def stock_outliers(stock_cost: DataFrame, factor: int = 3, min_rows: int = 3) -> DataFrame:
-    """The stock rows whose price is over `factor` times their material's median, or as far under."""
+    """The stock rows priced over `factor` times their material's median, or as far under it."""
     priced = stored(stock_cost.where(F.col(STOCK_PRICE) > 0).drop("mrp_type_dismm"))
     usual = medians(priced, [MATERIAL], STOCK_PRICE).where(F.col("total") >= min_rows)
     ratio, limit = F.col(STOCK_PRICE) / F.col("median"), factor * _ROUNDING_ALLOWANCE

@@ -1,13 +1,13 @@
 """How often each agreement is the cheapest one open to its customers.
 
 An agreement makes one offer per customer and material, so listing all offers would be the full
-join. Instead agreements are told apart as broad or narrow:
+join. Their number is a product, and only those that meet a rival have to be found:
 
-* A narrow one has few customers or few materials, so its offers are listed at linear cost.
-* Broad ones are compared once per *bundle*, a set of them that customers hold in common, and each
+* A *narrow* agreement has few customers or few materials, so its offers are listed at linear cost.
+* *Broad* ones are compared once per *bundle*, a set of them that customers hold in common, and each
   result counts for all the bundle's customers.
-* Where a customer's narrow offer meets an offer of the bundle, that customer is taken off the
-  bundle's count.
+* The largest agreement of a bundle, its *anchor*, is not listed at all. It is only looked up for
+  the materials that its rivals offer, so a national agreement costs no more than a small one.
 """
 
 from pyspark.sql import DataFrame
@@ -19,62 +19,87 @@ from pricepact.operators.sets import fingerprint
 from pricepact.session import side_by_side
 from pricepact.sources.scratch import stored
 
-NARROW_LIMIT = 32
+NARROW_LIMIT = 8
 
 
-def win_share(holders: DataFrame, costs: DataFrame, narrow_limit: int = NARROW_LIMIT) -> DataFrame:
+def win_share(held: DataFrame, costs: DataFrame, narrow_limit: int = NARROW_LIMIT) -> DataFrame:
     """Per agreement: its offers, those without a rival, and those that no rival undercuts.
 
-    `costs` has the exact `cost` of each agreement and material.
+    `held` has each customer and agreement once, and `costs` the exact `cost` of each agreement and
+    material.
     """
-    held = holders.select(CUSTOMER, AGREEMENT).distinct()
-    sizes = (
+    sizes = stored(
         held.groupBy(AGREEMENT)
         .agg(F.count("*").alias("customers"))
         .join(costs.groupBy(AGREEMENT).agg(F.count("*").alias("materials")), AGREEMENT)
-        .select(AGREEMENT, (F.least("customers", "materials") > narrow_limit).alias("broad"))
+        .withColumn("broad", F.least("customers", "materials") > narrow_limit)
+    )
+    own, shared = _offers(_with_bundles(held.join(sizes, AGREEMENT)), costs)
+    losses = (
+        _losses(own, shared)
+        .groupBy(AGREEMENT)
+        .agg(F.sum("rivalled").alias("rivalled"), F.sum("undercut").alias("undercut"))
+    )
+    return sizes.join(losses, AGREEMENT, "left").selectExpr(
+        AGREEMENT,
+        "customers * materials AS offer_count",
+        "customers * materials - coalesce(rivalled, 0) AS sole_count",
+        "customers * materials - coalesce(undercut, 0) AS best_count",
     )
-    held = stored(attach(held, sizes, [AGREEMENT]))
-    bundles = held.where("broad").groupBy(CUSTOMER).agg(fingerprint(AGREEMENT).alias("bundle"))
-    held = stored(attach(held, bundles, [CUSTOMER], "left"))
 
-    bundled = held.where("broad").groupBy("bundle", AGREEMENT).agg(F.count("*").alias("customers"))
-    shared, own = side_by_side(
-        held.sparkSession,
-        lambda: stored(fan_out_join(bundled, costs, [AGREEMENT])),
-        lambda: stored(fan_out_join(held.where("NOT broad").drop("broad"), costs, [AGREEMENT])),
+
+def _with_bundles(held: DataFrame) -> DataFrame:
+    """Each holding with its customer's `bundle` and `anchor`, null without a broad agreement."""
+    anchor = F.max(F.struct("materials", AGREEMENT))[AGREEMENT]
+    bundles = (
+        held.where("broad")
+        .groupBy(CUSTOMER)
+        .agg(fingerprint(AGREEMENT).alias("bundle"), anchor.alias("anchor"))
+    )
+    return stored(attach(held.select(CUSTOMER, AGREEMENT, "broad"), bundles, [CUSTOMER], "left"))
+
+
+def _offers(held: DataFrame, costs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The narrow offers of each customer, and those of each bundle that can meet a rival."""
+    bundled = (
+        held.where("broad")
+        .groupBy("bundle", "anchor", AGREEMENT)
+        .agg(F.count("*").alias("customers"))
     )
-    shared_best = _best(shared, "shared", "bundle", MATERIAL)
-    contests = stored(
-        attach(_best(own, "own", CUSTOMER, "bundle", MATERIAL), shared_best, ["bundle", MATERIAL], "left")
+    is_anchor = F.col(AGREEMENT) == F.col("anchor")
+    own, listed = side_by_side(
+        held.sparkSession,
+        lambda: stored(fan_out_join(held.where("NOT broad").drop("anchor"), costs, [AGREEMENT])),
+        lambda: stored(fan_out_join(bundled.where(~is_anchor).drop("anchor"), costs, [AGREEMENT])),
     )
-    own_results = own.join(contests.drop("bundle"), [CUSTOMER, MATERIAL]).selectExpr(
-        AGREEMENT,
-        "1L AS offers",
-        "bigint(own_offers = 1 AND shared_offers IS NULL) AS sole",
-        "bigint(cost = least(own_cost, shared_cost)) AS best",
+    contested = union_all(offers.select("bundle", MATERIAL) for offers in (own, listed)).distinct()
+    anchors = bundled.where(is_anchor).drop("anchor")
+    looked_up = contested.join(anchors, "bundle").join(costs, [AGREEMENT, MATERIAL])
+    return own, listed.unionByName(stored(looked_up))
+
+
+def _losses(own: DataFrame, shared: DataFrame) -> DataFrame:
+    """For each offer, the number of customers for whom it is `rivalled`, and `undercut`."""
+    in_bundle = ["bundle", MATERIAL]
+    shared_best = _best(shared, "shared", *in_bundle)
+    own_best = _best(own, "own", CUSTOMER, *in_bundle)
+    both_best = attach(own_best, shared_best, in_bundle, "left")
+    contests = stored(both_best.where("own_offers > 1 OR shared_offers > 0"))
+    own_losses = own.join(contests.drop("bundle"), [CUSTOMER, MATERIAL]).selectExpr(
+        AGREEMENT, "1L AS rivalled", "bigint(cost > least(own_cost, shared_cost)) AS undercut"
     )
     challenges = (
-        contests.where("shared_offers IS NOT NULL")
-        .groupBy("bundle", MATERIAL)
-        .agg(F.count("*").alias("rivalled"), F.expr("count_if(own_cost < shared_cost) AS undercut"))
+        contests.where("shared_offers > 0")
+        .groupBy(in_bundle)
+        .agg(F.count("*").alias("met"), F.expr("count_if(own_cost < shared_cost) AS beaten"))
     )
-    standing = shared_best.join(challenges, ["bundle", MATERIAL], "left").fillna(0, ["rivalled", "undercut"])
-    shared_results = attach(shared, standing, ["bundle", MATERIAL]).selectExpr(
+    standing = shared_best.join(challenges, in_bundle, "left").where("shared_offers > 1 OR met > 0")
+    shared_losses = attach(shared, standing, in_bundle).selectExpr(
         AGREEMENT,
-        "customers AS offers",
-        "if(shared_offers = 1, customers - rivalled, 0) AS sole",
-        "if(cost = shared_cost, customers - undercut, 0) AS best",
-    )
-    return (
-        union_all([own_results, shared_results])
-        .groupBy(AGREEMENT)
-        .agg(
-            F.sum("offers").alias("offer_count"),
-            F.sum("sole").alias("sole_count"),
-            F.sum("best").alias("best_count"),
-        )
+        "if(shared_offers > 1, customers, met) AS rivalled",
+        "if(cost > shared_cost, customers, beaten) AS undercut",
     )
+    return own_losses.unionByName(shared_losses)
 
 
 def _best(offers: DataFrame, name: str, *keys: str) -> DataFrame:

@@ -22,34 +22,32 @@ from pricepact.columns import (
 )
 from pricepact.functions.codes import deepest, is_set
 from pricepact.functions.dates import real_date
-from pricepact.operators.joins import fan_out_join, union_all
+from pricepact.operators.joins import union_all
 from pricepact.operators.periods import flag_in_force, merge_periods, overlapping
 from pricepact.plans.nightly import conditions, customers
 from pricepact.plans.nightly.hierarchy import LEVELS, pricing_links
-from pricepact.rules import HIERARCHY, HOME_ORGANIZATION
-from pricepact.session import side_by_side
+from pricepact.rules import DIRECT, DISTRICT, HIERARCHY, HOME_ORGANIZATION, OFFICE
 from pricepact.sources.extracts import Extracts
-from pricepact.sources.scratch import stored
+from pricepact.sources.scratch import stored, stored_together
 
 _PERIOD = (VALID_FROM, VALID_TO)
 
 
-def audit_lines(lines: DataFrame, extracts: Extracts, organization: str = HOME_ORGANIZATION) -> DataFrame:
+def audit_lines(
+    lines: DataFrame, extracts: Extracts, organization: str = HOME_ORGANIZATION
+) -> DataFrame:
     """For each line that cites an agreement: `customer_eligible` and `material_covered`.
 
     Both are null for a line without a real date. Accounts and materials are taken as they are now.
     """
-    citing = lines.where(is_set(AGREEMENT)).select(DOCUMENT, ITEM, AGREEMENT, CUSTOMER, MATERIAL, INVOICE_DAY)
-    citing, links = side_by_side(
-        extracts.spark, lambda: stored(citing), lambda: stored(_link_periods(extracts, organization))
-    )
-    covered, held = side_by_side(
-        extracts.spark,
-        lambda: stored(_coverage_periods(citing, extracts, organization)),
-        lambda: stored(_holding_periods(citing, links, extracts, organization)),
+    line = (DOCUMENT, ITEM, AGREEMENT)
+    citing, links = stored_together(
+        lines.where(is_set(AGREEMENT)).select(*line, CUSTOMER, MATERIAL, INVOICE_DAY),
+        _link_periods(extracts, organization),
     )
+    held = stored(_holding_periods(citing, links, extracts, organization))
     checks = {
-        "covered": (covered, [AGREEMENT, MATERIAL]),
+        "covered": (_coverage_periods(citing, extracts, organization), [AGREEMENT, MATERIAL]),
         "held": (held.where("NOT if_childless"), [AGREEMENT, CUSTOMER]),
         "held_if_childless": (held.where("if_childless"), [AGREEMENT, CUSTOMER]),
         "has_children": (links.selectExpr(f"{PARENT} AS {CUSTOMER}", *_PERIOD), [CUSTOMER]),
@@ -57,11 +55,10 @@ def audit_lines(lines: DataFrame, extracts: Extracts, organization: str = HOME_O
     for flag, (periods, keys) in checks.items():
         citing = flag_in_force(citing, periods, keys, INVOICE_DAY, flag)
     dated = real_date(INVOICE_DAY).isNotNull()
+    eligible = F.expr("held OR (held_if_childless AND NOT has_children)")
     return citing.select(
-        DOCUMENT,
-        ITEM,
-        AGREEMENT,
-        F.when(dated, F.expr("held OR held_if_childless AND NOT has_children")).alias("customer_eligible"),
+        *line,
+        F.when(dated, eligible).alias("customer_eligible"),
         F.when(dated, F.col("covered")).alias("material_covered"),
     )
 
@@ -71,32 +68,33 @@ def _coverage_periods(lines: DataFrame, extracts: Extracts, organization: str) -
     key = [AGREEMENT, *conditions.MATCH_KEY]
     admitted = conditions.admitted_conditions(extracts["agreement_conditions"], organization)
     keyed = conditions.keyed_conditions(admitted, extracts["agreement_scopes"])
-    material_keys = conditions.keyed_materials(extracts["materials"]).select(MATERIAL, *conditions.MATCH_KEY)
-    invoiced = fan_out_join(lines.select(AGREEMENT, MATERIAL).distinct(), material_keys.distinct(), [MATERIAL])
-    return invoiced.join(keyed.select(*key, *_PERIOD).distinct(), key).select(AGREEMENT, MATERIAL, *_PERIOD)
+    pairs = lines.select(AGREEMENT, MATERIAL).distinct()
+    invoiced = conditions.keyed_materials(pairs.join(extracts["materials"], MATERIAL), AGREEMENT)
+    covering = invoiced.join(keyed.select(*key, *_PERIOD).distinct(), key)
+    return covering.select(AGREEMENT, MATERIAL, *_PERIOD)
 
 
-def _holding_periods(lines: DataFrame, links: DataFrame, extracts: Extracts, organization: str) -> DataFrame:
+def _holding_periods(
+    lines: DataFrame, links: DataFrame, extracts: Extracts, organization: str
+) -> DataFrame:
     """When the customer held the agreement, for each invoiced pair of them.
 
     `if_childless` marks periods that count only on days when the customer ends a hierarchy path.
     """
     key = [AGREEMENT, *customers.ROUTE_KEY]
     served = customers.served_customers(extracts["customer_accounts"], organization)
-    own_keys = customers.own_route_keys(served).select(
-        CUSTOMER, *customers.ROUTE_KEY, F.lit(False).alias("if_childless")
-    )
-    node_keys = _granting_nodes(links).join(served, CUSTOMER, "left_semi")
-    pairs = lines.select(AGREEMENT, CUSTOMER).distinct()
-    invoiced = fan_out_join(pairs, union_all([own_keys, node_keys]).distinct(), [CUSTOMER])
-    granted = overlapping(
-        customers.grants(extracts["agreement_scopes"], organization).dropna(
-            subset=["customer_valid_from", "customer_valid_to"]
-        ),
-        "customer_valid_from",
-        "customer_valid_to",
+    buyers = stored(lines.select(AGREEMENT, CUSTOMER).distinct().join(served, CUSTOMER))
+    own_keys = customers.route_keys_of(buyers, DIRECT, DISTRICT, OFFICE)
+    node_keys = buyers.join(_granting_nodes(links), CUSTOMER)
+    invoiced = union_all([own_keys.withColumn("if_childless", F.lit(False)), node_keys])
+
+    header_period = ["customer_valid_from", "customer_valid_to"]
+    grants = customers.grants(extracts["agreement_scopes"], organization)
+    granted = (
+        overlapping(grants.dropna(subset=header_period), *header_period)
+        .selectExpr(*key, f"{VALID_FROM} AS _from", f"{VALID_TO} AS _to")
+        .distinct()
     )
-    granted = granted.selectExpr(*key, f"{VALID_FROM} AS _from", f"{VALID_TO} AS _to").distinct()
     held = overlapping(invoiced.join(granted, key), "_from", "_to")
     return held.select(AGREEMENT, CUSTOMER, "if_childless", *_PERIOD)
 
@@ -104,7 +102,8 @@ def _holding_periods(lines: DataFrame, links: DataFrame, extracts: Extracts, org
 def _link_periods(extracts: Extracts, organization: str) -> DataFrame:
     """When each account hung below each parent in the pricing hierarchy."""
     links = pricing_links(extracts["hierarchy_links"], organization)
-    return merge_periods(links.join(extracts["customer_accounts"], CUSTOMER, "left_semi"), [CUSTOMER, PARENT])
+    of_accounts = links.join(extracts["customer_accounts"], CUSTOMER, "left_semi")
+    return merge_periods(of_accounts, [CUSTOMER, PARENT])
 
 
 def _granting_nodes(links: DataFrame) -> DataFrame:

@@ -20,25 +20,27 @@ from pricepact.functions.dates import date_text, in_force, real_date
 from pricepact.functions.prices import MONEY, both_positive, per_piece
 from pricepact.operators.joins import attach, fan_out_join
 from pricepact.operators.periods import record_counts
-from pricepact.plans.nightly.pricing import OTHER_SOURCE, STANDARD_SOURCE, list_rates
+from pricepact.plans.nightly.pricing import MAIN_LIST, OTHER_SOURCE, STANDARD_SOURCE, list_rates
 from pricepact.sources.scratch import stored
 
-MAIN_LIST = "L"
 _SERIES = ("source", MATERIAL, PRICE_LIST, "vendor_lifnr")
 
 
 def validity_conflicts(price_records: DataFrame) -> DataFrame:
     """The longest runs of days on which a price has no record in force, or more than one."""
+    # Zero-padded numbers are slow to sort, so a hash of the series leads its keys.
+    series = ("_hash", *_SERIES)
     periods = price_records.select(
+        F.xxhash64(*_SERIES).alias("_hash"),
         *_SERIES,
         RECORD,
         F.unix_date(real_date(VALID_FROM)).alias("first"),
         F.unix_date(real_date(VALID_TO)).alias("last"),
     ).where(F.col(MATERIAL).isNotNull() & F.expr("first <= last"))
     finding = F.when(F.col("records") == 0, "gap").when(F.col("records") > 1, "overlap")
-    by_day = Window.partitionBy(*_SERIES).orderBy("day")
+    by_day = Window.partitionBy(*series).orderBy("day")
     return (
-        record_counts(periods, _SERIES, RECORD)
+        record_counts(periods, series, RECORD)
         .withColumn("finding", finding)
         .withColumn("before", F.lag("finding").over(by_day))
         .where("finding IS DISTINCT FROM before")
@@ -80,11 +82,17 @@ def realization(lines: DataFrame, price_records: DataFrame, rates: DataFrame) ->
     Where periods overlap the latest start counts. Prices are looked up once per material and day.
     """
     sold = stored(
-        lines.where((F.col(QUANTITY) > 0) & F.col(NET_VALUE).isNotNull() & real_date(INVOICE_DAY).isNotNull())
+        lines.where((F.col(QUANTITY) > 0) & real_date(INVOICE_DAY).isNotNull())
+        .dropna(subset=[NET_VALUE])
         .groupBy(MATERIAL, INVOICE_DAY, PLANT)
-        .agg(F.count("*").alias("lines"), F.sum(QUANTITY).alias("pieces"), F.sum(NET_VALUE).alias("net"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(QUANTITY).alias("pieces"),
+            F.sum(NET_VALUE).alias("net"),
+        )
     )
-    records = price_records.where((F.col("source") == STANDARD_SOURCE) & (F.col(PRICE_LIST) == MAIN_LIST))
+    on_main_list = (F.col("source") == STANDARD_SOURCE) & (F.col(PRICE_LIST) == MAIN_LIST)
+    records = price_records.where(on_main_list)
     periods = _lowest_piece_prices(records, rates, MATERIAL, VALID_FROM, VALID_TO)
     latest_then_lowest = F.max(F.struct(VALID_FROM, (-F.col("piece_price")).alias("negated")))
     prices = (

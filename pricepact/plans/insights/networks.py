@@ -7,8 +7,7 @@ from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, NET_VALUE, PARENT,
 from pricepact.functions.codes import if_set, is_set
 from pricepact.functions.prices import money_sum
 from pricepact.operators.graphs import ancestors, components, links_by_shared_key
-from pricepact.operators.joins import attach, fan_out_join
-from pricepact.sources.scratch import stored
+from pricepact.operators.joins import attach, fan_out_join, found_in
 
 ANCESTOR = "ancestor_kunnr"
 
@@ -22,12 +21,15 @@ def closure(edges: DataFrame) -> DataFrame:
 def defects(edges: DataFrame, lineage: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each node's parents and depth, whether it is in a cycle, and whether it has an account."""
     edges = edges.where(is_set(CUSTOMER))
-    nodes = edges.groupBy(CUSTOMER).agg(F.count_distinct(if_set(PARENT)).cast("int").alias("parent_count"))
-    roots = edges.where(F.col(PARENT) == "").selectExpr(f"{CUSTOMER} AS {ANCESTOR}").distinct()
+    parent_count = F.count_distinct(if_set(PARENT)).cast("int")
+    nodes = edges.groupBy(CUSTOMER).agg(parent_count.alias("parent_count"))
+    roots = edges.where(F.col(PARENT) == "").withColumnRenamed(CUSTOMER, ANCESTOR)
     lineage = _with_themselves(lineage, nodes)
-    depths = attach(lineage, roots, [ANCESTOR]).groupBy(CUSTOMER).agg((F.min("distance") + 1).alias("depth"))
+    rooted = found_in(lineage, roots, [ANCESTOR])
+    depths = rooted.groupBy(CUSTOMER).agg((F.min("distance") + 1).alias("depth"))
     # A node is in a cycle if it is one of its own parents, or an ancestor of one.
-    looped = edges.join(lineage.selectExpr(f"{CUSTOMER} AS {PARENT}", f"{ANCESTOR} AS {CUSTOMER}"), [CUSTOMER, PARENT])
+    downward = lineage.selectExpr(f"{CUSTOMER} AS {PARENT}", f"{ANCESTOR} AS {CUSTOMER}")
+    looped = edges.join(downward, [CUSTOMER, PARENT])
     return (
         nodes.join(depths, CUSTOMER, "left")
         .join(looped.select(CUSTOMER, F.lit(True).alias("in_cycle")).distinct(), CUSTOMER, "left")
@@ -42,7 +44,7 @@ def missed_eligibility(
     """The agreements granted to a customer or a node above it that the customer does not hold."""
     customers = customers.select(CUSTOMER).distinct()
     below = _with_themselves(attach(lineage, customers, [CUSTOMER]), customers)
-    granted = headers.where(is_set("customer_hienr")).selectExpr(AGREEMENT, f"customer_hienr AS {ANCESTOR}")
+    granted = headers.selectExpr(AGREEMENT, f"customer_hienr AS {ANCESTOR}").where(is_set(ANCESTOR))
     return (
         fan_out_join(below, granted.distinct(), [ANCESTOR])
         .groupBy(CUSTOMER, AGREEMENT)
@@ -54,15 +56,15 @@ def missed_eligibility(
 
 def billed_per_customer(lines: DataFrame) -> DataFrame:
     """Each customer's invoiced value, in all and under agreements."""
-    return lines.groupBy(CUSTOMER).agg(
-        F.sum(NET_VALUE).alias("billed"), F.sum(F.when(is_set(AGREEMENT), F.col(NET_VALUE))).alias("agreed")
-    )
+    agreed = F.sum(F.when(is_set(AGREEMENT), F.col(NET_VALUE)))
+    return lines.groupBy(CUSTOMER).agg(F.sum(NET_VALUE).alias("billed"), agreed.alias("agreed"))
 
 
 def sales_rollup(edges: DataFrame, lineage: DataFrame, billed: DataFrame) -> DataFrame:
     """For each node, the value billed to itself and to everybody below it, each counted once."""
-    nodes = edges.select(F.explode(F.array(CUSTOMER, PARENT)).alias(CUSTOMER)).where(is_set(CUSTOMER))
-    members = attach(_with_themselves(lineage, nodes.distinct()), billed, [CUSTOMER], "left")
+    ends = edges.select(F.explode(F.array(CUSTOMER, PARENT)).alias(CUSTOMER))
+    nodes = ends.where(is_set(CUSTOMER)).distinct()
+    members = attach(_with_themselves(lineage, nodes), billed, [CUSTOMER], "left")
     return members.groupBy(F.col(ANCESTOR).alias(CUSTOMER)).agg(
         F.count("*").alias("member_count"),
         money_sum(F.when(F.col("distance") == 0, F.col("billed"))).alias("own_value"),
@@ -80,22 +82,24 @@ def families(accounts: DataFrame, edges: DataFrame) -> DataFrame:
         .join(numbers, "node", "left_semi")
         .join(numbers.toDF("other"), "other", "left_semi")
     )
-    grouped = accounts.where(is_set("group_key_konzs")).selectExpr(f"{CUSTOMER} AS node", "group_key_konzs AS key")
+    grouped = accounts.select(CUSTOMER, "group_key_konzs").toDF("node", "key").where(is_set("key"))
     joined = components(linked.unionByName(links_by_shared_key(grouped)))
     return numbers.join(joined, "node", "left").selectExpr(
-        f"node AS {CUSTOMER}", "coalesce(lead, node) AS family_kunnr", "coalesce(size, 1) AS family_size"
+        f"node AS {CUSTOMER}",
+        "coalesce(lead, node) AS family_kunnr",
+        "coalesce(size, 1) AS family_size",
     )
 
 
 def duplicates(materials: DataFrame) -> DataFrame:
     """The material numbers that share a barcode, or a supplier and part number, with another."""
     part = F.upper(F.regexp_replace("manufacturer_part_no_mfrpn", "[^A-Za-z0-9]", ""))
-    # Part keys hold only letters and digits, so the prefixes keep all keys apart.
+    # Part keys hold only letters and digits, so the colon keeps all keys apart.
     keys = F.array(
         F.concat(F.nullif(part, F.lit("")), F.lit(":"), if_set(SUPPLIER)),
         F.concat(F.lit(":"), if_set("eanupc_ean11")),
     )
-    members = stored(materials.select(F.col(MATERIAL).alias("node"), F.explode(keys).alias("key")).dropna())
+    members = materials.select(MATERIAL, F.explode(keys)).toDF("node", "key").dropna()
     return components(links_by_shared_key(members)).selectExpr(
         f"node AS {MATERIAL}", "lead AS lead_matnr", "size AS cluster_size"
     )
@@ -103,4 +107,5 @@ def duplicates(materials: DataFrame) -> DataFrame:
 
 def _with_themselves(lineage: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add each node as its own ancestor, at distance 0."""
-    return lineage.unionByName(nodes.selectExpr(CUSTOMER, f"{CUSTOMER} AS {ANCESTOR}", "0 AS distance"))
+    themselves = nodes.selectExpr(CUSTOMER, f"{CUSTOMER} AS {ANCESTOR}", "0 AS distance")
+    return lineage.unionByName(themselves)

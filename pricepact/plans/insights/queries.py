@@ -4,74 +4,81 @@ Further options are those of `open_tables`; with `published_dir` the nightly tab
 instead of being built.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, ROUTE, SUPPLIER, UNIT, VALID_TO
+from pricepact.columns import AGREEMENT, CUSTOMER
 from pricepact.functions.dates import days_after, month_before
-from pricepact.plans.insights import agreements, audits, competition, compliance, list_prices, networks, sales
+from pricepact.plans.insights import (
+    agreements,
+    audits,
+    benefits,
+    competition,
+    compliance,
+    list_prices,
+    networks,
+    sales,
+)
 from pricepact.plans.nightly.customers import served_customers
-from pricepact.plans.nightly.pricing import lowest_costs
-from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher, read_columns
+from pricepact.plans.nightly.pricing import agreement_terms, is_percent, lowest_costs
+from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher
 from pricepact.session import side_by_side
 from pricepact.sources.scratch import stored
 
-_HOLDING = (CUSTOMER, AGREEMENT)
-_OFFER = (AGREEMENT, MATERIAL)
-_RATED_OFFER = (*_OFFER, "net_rate", UNIT)
-
 
 def attribute_pick_lists(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The attribute values that a request can select, with the customers and agreements of each."""
-    return agreements.pick_lists(open_tables(spark, data_dir, **options).read("customer_eligibility"))
+    tables = open_tables(spark, data_dir, **options)
+    return agreements.pick_lists(tables.read("customer_eligibility"))
 
 
 def full_join_size(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The size that the join of all customers and all materials would have, per agreement."""
-    return agreements.join_size(*_eligibility(open_tables(spark, data_dir, **options), _HOLDING, _OFFER))
+    return agreements.join_size(*_eligibility(open_tables(spark, data_dir, **options)))
 
 
 def all_customer_rate_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every material's agreed rates across all eligible customers."""
     tables = open_tables(spark, data_dir, **options)
-    return agreements.rates_for_all_customers(*_eligibility(tables, (AGREEMENT,), _RATED_OFFER))
+    return agreements.rates_for_all_customers(*_eligibility(tables))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every material's low, middle and high agreed cost across all eligible customers."""
     tables = open_tables(spark, data_dir, **options)
-    return agreements.cost_quantiles(*_eligibility(tables, (AGREEMENT,), _RATED_OFFER))
+    return agreements.cost_quantiles(*_eligibility(tables))
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """About how many different materials each customer can buy under an agreement."""
-    return agreements.customer_reach(*_eligibility(open_tables(spark, data_dir, **options), _HOLDING, _OFFER))
+    return agreements.customer_reach(*_eligibility(open_tables(spark, data_dir, **options)))
 
 
 def agreement_win_share(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How often each agreement is the only or the cheapest one open to its customers."""
-    tables = open_tables(spark, data_dir, **options)
-    return competition.win_share(*side_by_side(spark, lambda: _holdings(tables), lambda: _costs(tables)))
+    return competition.win_share(*_holdings_and_costs(open_tables(spark, data_dir, **options)))
 
 
 def customer_agreement_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each customer's number of agreements by route, including customers who hold none."""
     tables = open_tables(spark, data_dir, **options)
-    holders, offers = _eligibility(tables, (*_HOLDING, ROUTE), (AGREEMENT,))
+    holders, offers = _eligibility(tables)
     return agreements.customer_coverage(_served(tables), holders, offers)
 
 
 def expiring_agreements(spark: SparkSession, data_dir: str, days: int = 30, **options) -> DataFrame:
     """The usable agreements that end within so many days, with what is at stake."""
     tables = open_tables(spark, data_dir, **options)
-    holders, offers = _eligibility(tables, (*_HOLDING, "customer_valid_to"), (*_OFFER, VALID_TO))
+    holders, offers = _eligibility(tables)
     return agreements.expiring(holders, offers, days_after(tables.run_day, days))
 
 
 def supplier_discount_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Agreement coverage and discounts by supplier and way of matching, with totals."""
     offers = open_tables(spark, data_dir, **options).read("material_eligibility")
-    return agreements.supplier_discounts(stored(offers.select(*_OFFER, SUPPLIER, "eligibility_type", "percentage")))
+    return agreements.supplier_discounts(offers)
 
 
 def material_rate_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -83,7 +90,24 @@ def material_rate_changes(spark: SparkSession, data_dir: str, **options) -> Data
 
 def similar_agreements(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Pairs of agreements that price nearly the same materials."""
-    return agreements.look_alikes(open_tables(spark, data_dir, **options).read("material_eligibility"))
+    tables = open_tables(spark, data_dir, **options)
+    return agreements.look_alikes(tables.read("material_eligibility"))
+
+
+def agreed_cost_inversions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The agreed costs that are higher than the material's list price or net cost."""
+    tables = open_tables(spark, data_dir, **options)
+    costs = lowest_costs(tables.read("material_eligibility"))
+    return benefits.cost_inversions(costs, tables.material_costs())
+
+
+def supplier_rebate_claims(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The rebate that the sales under each agreement are worth, and how much of it is at risk."""
+    tables = open_tables(spark, data_dir, **options)
+    (holders, costs), stock_cost = side_by_side(
+        spark, lambda: _holdings_and_costs(tables), lambda: tables.read("stock_cost")
+    )
+    return benefits.rebate_claims(tables.current_invoice_lines(), holders, costs, stock_cost)
 
 
 def condition_drop_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -98,8 +122,10 @@ def condition_drop_funnel(spark: SparkSession, data_dir: str, **options) -> Data
 def unpriced_percent_terms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The missing list prices that keep percentage terms out of the material eligibility."""
     tables = open_tables(spark, data_dir, **options)
-    rates = tables.extracts["condition_rates"]
-    return audits.unpriced_terms(tables.agreement_terms, tables.list_price_resolution(), rates)
+    percentages = stored(tables.rated_conditions().where(is_percent()))
+    terms = agreement_terms(percentages, tables.extracts["materials"])
+    records = tables.list_price_records(percentages)
+    return audits.unpriced_terms(terms, records, tables.extracts["condition_rates"])
 
 
 def source_integrity_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -114,7 +140,8 @@ def stock_cost_outliers(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def price_validity_conflicts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The periods in which a material's price has several records in force, or none."""
-    return list_prices.validity_conflicts(open_tables(spark, data_dir, **options).extracts["price_records"])
+    extracts = open_tables(spark, data_dir, **options).extracts
+    return list_prices.validity_conflicts(extracts["price_records"])
 
 
 def list_price_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -139,7 +166,8 @@ def agreement_utilization(spark: SparkSession, data_dir: str, **options) -> Data
 def invoice_agreement_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether each line's customer and material were eligible for the agreement that it cites."""
     tables = open_tables(spark, data_dir, **options)
-    return compliance.audit_lines(tables.current_invoice_lines(), tables.extracts, tables.organization)
+    lines = tables.current_invoice_lines()
+    return compliance.audit_lines(lines, tables.extracts, tables.organization)
 
 
 def agreement_opportunities(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -165,7 +193,8 @@ def top_materials_by_class(spark: SparkSession, data_dir: str, **options) -> Dat
 
 def approx_frequent_materials(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The materials that make up a large share of each plant's invoice traffic."""
-    return sales.frequent_materials(open_tables(spark, data_dir, **options).extracts["invoice_lines"])
+    extracts = open_tables(spark, data_dir, **options).extracts
+    return sales.frequent_materials(extracts["invoice_lines"])
 
 
 def hierarchy_closure(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -186,7 +215,8 @@ def hierarchy_missed_eligibility(spark: SparkSession, data_dir: str, **options)
     lineage, holders = side_by_side(
         spark, lambda: networks.closure(tables.read("hierarchy_edges")), lambda: _holdings(tables)
     )
-    return networks.missed_eligibility(tables.agreement_headers(), lineage, _served(tables), holders)
+    headers = tables.agreement_headers()
+    return networks.missed_eligibility(headers, lineage, _served(tables), holders)
 
 
 def hierarchy_sales_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -210,17 +240,23 @@ def duplicate_materials(spark: SparkSession, data_dir: str, **options) -> DataFr
     return networks.duplicates(open_tables(spark, data_dir, **options).extracts["materials"])
 
 
-def _eligibility(tables: NightlyTables, holders: tuple[str, ...], offers: tuple[str, ...]) -> list[DataFrame]:
-    return read_columns(tables, customer_eligibility=holders, material_eligibility=offers)
+def _eligibility(tables: NightlyTables) -> list[DataFrame]:
+    """The customer eligibility and the material eligibility, prepared side by side."""
+    names = ("customer_eligibility", "material_eligibility")
+    return side_by_side(tables.spark, *(partial(tables.read, name) for name in names))
 
 
 def _holdings(tables: NightlyTables) -> DataFrame:
-    return stored(tables.read("customer_eligibility").select(*_HOLDING).distinct())
+    return stored(tables.read("customer_eligibility").select(CUSTOMER, AGREEMENT).distinct())
 
 
 def _costs(tables: NightlyTables) -> DataFrame:
     return stored(lowest_costs(tables.read("material_eligibility")))
 
 
+def _holdings_and_costs(tables: NightlyTables) -> list[DataFrame]:
+    return side_by_side(tables.spark, lambda: _holdings(tables), lambda: _costs(tables))
+
+
 def _served(tables: NightlyTables) -> DataFrame:
     return served_customers(tables.extracts["customer_accounts"], tables.organization)

@@ -5,15 +5,22 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import AGREEMENT, CUSTOMER, INVOICE_DAY, MATERIAL, NET_VALUE, PLANT, QUANTITY
+from pricepact.columns import (
+    AGREEMENT,
+    CLASS_OF_TRADE,
+    CUSTOMER,
+    INVOICE_DAY,
+    MATERIAL,
+    NET_VALUE,
+    PLANT,
+    QUANTITY,
+)
 from pricepact.functions.codes import if_set, is_set
 from pricepact.functions.dates import date_text, real_date
-from pricepact.functions.prices import MONEY
-from pricepact.operators.joins import attach, triangle_join
+from pricepact.functions.prices import money_sum
+from pricepact.operators.joins import attach, found_in, triangle_join
 from pricepact.operators.ranking import top_per_group
 
-CLASS_OF_TRADE = "customer_classific_kukla"
-
 
 def utilization(lines: DataFrame, agreements: DataFrame) -> DataFrame:
     """What was invoiced under each agreement, including those never used or without a header."""
@@ -31,7 +38,8 @@ def utilization(lines: DataFrame, agreements: DataFrame) -> DataFrame:
     headers = agreements.selectExpr(f"agreement_knuma AS {AGREEMENT}", "true AS has_header")
     return (
         headers.join(used, AGREEMENT, "full")
-        .fillna({"has_header": False, "line_count": 0, "customer_count": 0, "material_count": 0, "net_value": 0})
+        .fillna(False)
+        .fillna(0)
         .withColumn("last_invoice_day", date_text(F.col("last_date")))
         .drop("last_date")
     )
@@ -67,7 +75,7 @@ def best_sellers(lines: DataFrame, accounts: DataFrame, count: int = 10) -> Data
         .agg(F.sum(NET_VALUE).alias("net_value"))
         .join(classes, CUSTOMER)
         .groupBy(CLASS_OF_TRADE, MATERIAL)
-        .agg(F.sum("net_value").cast(MONEY).alias("net_value"), F.count("*").alias("customer_count"))
+        .agg(money_sum("net_value").alias("net_value"), F.count("*").alias("customer_count"))
     )
     ranked = top_per_group(totals, [CLASS_OF_TRADE], [F.desc("net_value"), MATERIAL], count)
     return ranked.select(CLASS_OF_TRADE, "position", MATERIAL, "net_value", "customer_count")
@@ -75,13 +83,16 @@ def best_sellers(lines: DataFrame, accounts: DataFrame, count: int = 10) -> Data
 
 def with_agreement_count(materials: DataFrame, offers: DataFrame) -> DataFrame:
     """Add to each row the number of agreements that price its material."""
-    counts = offers.groupBy(MATERIAL).agg(F.count_distinct(AGREEMENT).alias("agreement_count"))
+    relevant = found_in(offers, materials, [MATERIAL])
+    counts = relevant.groupBy(MATERIAL).agg(F.count_distinct(AGREEMENT).alias("agreement_count"))
     return attach(materials, counts, [MATERIAL], "left").select(
         *materials.columns, F.coalesce("agreement_count", F.lit(0)).alias("agreement_count")
     )
 
 
-def frequent_materials(deliveries: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
+def frequent_materials(
+    deliveries: DataFrame, share: float = 0.005, error: float = 0.0005
+) -> DataFrame:
     """The materials that make up at least `share` of a plant's rows, in one pass.
 
     Each task keeps a frequent-items sketch per plant, so only sketches are shuffled. A count is off

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.operators.joins import attach
+from pricepact.sources.scans import fits_broadcast
 from pricepact.sources.scratch import stored
 
 
@@ -31,17 +31,30 @@ def fit_and_estimate(rows: DataFrame, target: str, effects: Sequence[Effect]) ->
     Each step gives its categories the mean logarithmic error that the steps before it have left
     (backfitting). A category without training rows gets no correction.
     """
-    fitted = rows.withColumn("_log_estimate", F.lit(0.0))
-    for effect in effects:
-        fitted = stored(fitted).withColumn("_category", F.xxhash64(F.lit(0), *effect.by))
-        error = F.log(target) - F.col("_log_estimate")
-        clipped = F.greatest(F.least(error, F.lit(effect.clip)), F.lit(-effect.clip))
-        corrections = (
-            fitted.where(F.col(target) > 0)
-            .groupBy("_category")
-            .agg((F.sum(clipped) / (F.count("*") + effect.shrinkage)).alias("_correction"))
-        )
-        fitted = attach(fitted, corrections, ["_category"], "left").select(
-            *rows.columns, F.expr("_log_estimate + coalesce(_correction, 0) AS _log_estimate")
-        )
-    return fitted.select(*rows.columns, F.exp("_log_estimate").alias("estimate"))
+    categories = {f"_category_{step}": effect for step, effect in enumerate(effects)}
+    hashes = {name: F.xxhash64(F.lit(0), *effect.by) for name, effect in categories.items()}
+    estimated = stored(rows.withColumns({**hashes, "_log_estimate": F.lit(0.0)}))
+    training = estimated.where(F.col(target) > 0).select(target, *categories, "_log_estimate")
+    for category, effect in categories.items():
+        corrections = stored(_corrections(training, target, category, effect))
+        estimated = _corrected(estimated, corrections, category)
+        training = _corrected(training, corrections, category)
+        if not fits_broadcast(corrections):
+            # This join takes a shuffle, which the later steps should not repeat.
+            training = stored(training)
+    return estimated.select(*rows.columns, F.exp("_log_estimate").alias("estimate"))
+
+
+def _corrections(training: DataFrame, target: str, category: str, effect: Effect) -> DataFrame:
+    error = F.log(target) - F.col("_log_estimate")
+    clipped = F.greatest(F.least(error, F.lit(effect.clip)), F.lit(-effect.clip))
+    mean = F.sum(clipped) / (F.count("*") + effect.shrinkage)
+    return training.groupBy(category).agg(mean.alias("_correction"))
+
+
+def _corrected(rows: DataFrame, corrections: DataFrame, category: str) -> DataFrame:
+    return (
+        rows.join(corrections, category, "left")
+        .withColumn("_log_estimate", F.expr("_log_estimate + coalesce(_correction, 0)"))
+        .drop(category, "_correction")
+    )

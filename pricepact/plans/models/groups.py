@@ -3,58 +3,73 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import MATERIAL
+from pricepact.columns import MATERIAL, MATERIAL_GROUP
 from pricepact.functions.codes import if_set
-from pricepact.operators.joins import attach, fan_out_join
+from pricepact.operators.joins import attach, fan_out_join, found_in
 from pricepact.plans.models.prices import is_held_out
 from pricepact.plans.nightly.descriptions import descriptions_of_material
-from pricepact.sources.scratch import stored
+from pricepact.sources.scratch import stored, stored_together
 
 SMOOTHING = 0.1
+_WORD = r"[\p{L}\p{N}]+"
 
 
 def propose_groups(materials: DataFrame) -> DataFrame:
     """A `predicted_group` for each described material that has no group or is held out.
 
-    A description is scored only against the groups in which one of its words occurs, so the model
-    stays a sparse table. One with no known word gets the most frequent group.
+    A description without any known word gets the most frequent group.
     """
-    described = stored(
-        materials.dropna(subset=[MATERIAL])
-        .groupBy(MATERIAL)
+    described = stored(_described(materials))
+    in_training = F.col("known_group").isNotNull() & ~is_held_out()
+    training = described.where(in_training).selectExpr("known_group AS group", "words")
+    word_counts, groups = stored_together(
+        training.selectExpr("group", "explode(words) AS word").groupBy("word", "group").count(),
+        training.groupBy("group").agg(
+            F.count("*").alias("members"), F.sum(F.size("words")).alias("uses")
+        ),
+    )
+    commonest = groups.orderBy(F.desc("members"), "group").first()
+    fallback = F.lit(commonest["group"] if commonest else None).cast("string")
+    asked = described.where(~in_training)
+    return asked.join(_likeliest_groups(asked, word_counts, groups), MATERIAL, "left").select(
+        MATERIAL, "known_group", F.coalesce("group", fallback).alias("predicted_group")
+    )
+
+
+def _described(materials: DataFrame) -> DataFrame:
+    """Each material number that has a description, with its distinct `words` and its group."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0))
+    return (
+        materials.groupBy(MATERIAL)
         .agg(
             F.min(F.array_min(descriptions_of_material())).alias("description"),
-            F.min(if_set("material_group_matkl")).alias("known_group"),
+            F.min(if_set(MATERIAL_GROUP)).alias("known_group"),
         )
-        .dropna(subset=["description"])
-        .withColumn("words", F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)))
-        .drop("description")
+        .dropna(subset=[MATERIAL, "description"])
+        .select(MATERIAL, "known_group", words.alias("words"))
     )
-    in_training = F.col("known_group").isNotNull() & ~is_held_out()
-    training = described.where(in_training).selectExpr("known_group AS group", "words")
-    asked = described.where(~in_training)
-    counts = stored(training.select("group", F.explode("words").alias("word")).groupBy("word", "group").count())
-    groups = stored(training.groupBy("group").agg(F.count("*").alias("members"), F.sum(F.size("words")).alias("uses")))
-    commonest = groups.orderBy(F.desc("members"), "group").first()
-    vocabulary = counts.select("word").distinct()
-    unseen = F.log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary.count()))
 
-    words = attach(asked.select(MATERIAL, F.explode("words").alias("word")), vocabulary, ["word"])
+
+def _likeliest_groups(asked: DataFrame, word_counts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Score each description against the groups in which any of its words occurs.
+
+    A score starts as if the group had none of the words, and each word that it has adds evidence.
+    That keeps the model a sparse table.
+    """
+    vocabulary = word_counts.select("word").distinct().count()
+    words = found_in(asked.selectExpr(MATERIAL, "explode(words) AS word"), word_counts, ["word"])
     lengths = words.groupBy(MATERIAL).agg(F.count("*").alias("length"))
     evidence = (
-        fan_out_join(words, counts, ["word"])
+        fan_out_join(words, word_counts, ["word"])
         .groupBy(MATERIAL, "group")
         .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
     )
+    unseen = F.log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary))
     # Rounding keeps the order of a sum from deciding between two equal scores.
-    score = F.round(F.log("members") + F.col("length") * unseen + F.col("evidence"), 6)
-    best = (
+    score = F.rint((F.log("members") + F.col("length") * unseen + F.col("evidence")) * 1e6)
+    return (
         attach(evidence, lengths, [MATERIAL])
         .join(groups, "group")
         .groupBy(MATERIAL)
         .agg(F.min(F.struct(-score, "group"))["group"].alias("group"))
     )
-    fallback = F.lit(commonest["group"] if commonest else None).cast("string")
-    return asked.join(best, MATERIAL, "left").select(
-        MATERIAL, "known_group", F.coalesce("group", fallback).alias("predicted_group")
-    )

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from pricepact.columns import (
     AGREEMENT,
+    CLASS_OF_TRADE,
     CUSTOMER,
     DOCUMENT,
     INVOICE_DAY,
     ITEM,
     MATERIAL,
+    MATERIAL_GROUP,
     NET_VALUE,
     PRICE_LIST,
     QUANTITY,
@@ -24,8 +26,8 @@ from pricepact.functions.dates import real_date
 from pricepact.functions.prices import both_positive, per_piece
 from pricepact.operators.joins import attach
 from pricepact.operators.ranking import medians
-from pricepact.plans.insights.list_prices import MAIN_LIST
 from pricepact.plans.models.effects import Effect, fit_and_estimate
+from pricepact.plans.nightly.pricing import MAIN_LIST
 
 _DAYS_PER_PERIOD = 120
 
@@ -41,11 +43,13 @@ def agreed_costs(costs: DataFrame, offers: DataFrame, materials: DataFrame) -> D
     The model learns the share of the list cost that remains, by supplier and product group.
     """
     listed = (
-        costs.where((F.col("cost_kind") == "list") & (F.col(PRICE_LIST) == MAIN_LIST) & both_positive(RATE, UNIT))
+        costs.where((F.col("cost_kind") == "list") & (F.col(PRICE_LIST) == MAIN_LIST))
+        .where(both_positive(RATE, UNIT))
         .groupBy(MATERIAL)
         .agg(F.min(per_piece(RATE, UNIT)).alias("list_cost"))
     )
-    agreed = offers.where(both_positive("net_rate", UNIT)).withColumn("cost", per_piece("net_rate", UNIT))
+    usable = offers.where(both_positive("net_rate", UNIT))
+    agreed = usable.withColumn("cost", per_piece("net_rate", UNIT))
     traits = _traits(materials, SUPPLIER, "product_hierarchy_prdha", "vendor_hierarchy_1_zzvendh1")
     rows = (
         listed.join(medians(agreed, [MATERIAL], "cost").drop("total"), MATERIAL, "left")
@@ -67,31 +71,34 @@ def agreed_costs(costs: DataFrame, offers: DataFrame, materials: DataFrame) -> D
     )
 
 
-def selling_prices(lines: DataFrame, accounts: DataFrame, materials: DataFrame, first_day: str) -> DataFrame:
+def selling_prices(
+    lines: DataFrame, accounts: DataFrame, materials: DataFrame, first_day: str
+) -> DataFrame:
     """The price per piece of each line from `first_day` on, and its prediction from earlier lines.
 
     The model has factors for the material, the price level of the time, the class of trade, the
     size of the order, the agreement and the customer. Later lines get the latest price level.
     """
     age = F.datediff(F.to_date(F.lit(first_day), "yyyyMMdd"), real_date(INVOICE_DAY))
-    sold = lines.where(both_positive(NET_VALUE, QUANTITY) & age.isNotNull()).select(
+    dated = lines.withColumn("age", age).dropna(subset=["age"])
+    sold = dated.where(both_positive(NET_VALUE, QUANTITY)).select(
         DOCUMENT,
         ITEM,
         CUSTOMER,
         MATERIAL,
         if_set(AGREEMENT).alias(AGREEMENT),
         per_piece(NET_VALUE, QUANTITY).alias("piece_price"),
-        F.when(age > 0, per_piece(NET_VALUE, QUANTITY)).alias("known_price"),
-        F.floor(F.greatest(age, F.lit(0)) / _DAYS_PER_PERIOD).alias("period"),
+        F.when(F.col("age") > 0, per_piece(NET_VALUE, QUANTITY)).alias("known_price"),
+        F.floor(F.greatest("age", F.lit(0)) / _DAYS_PER_PERIOD).alias("period"),
         F.floor(F.log2(QUANTITY)).alias("order_size"),
     )
-    sold = sold.join(accounts.selectExpr(CUSTOMER, "customer_classific_kukla AS trade"), CUSTOMER, "left")
-    sold = attach(sold, _traits(materials, "material_group_matkl"), [MATERIAL], "left")
+    sold = sold.join(accounts.select(CUSTOMER, CLASS_OF_TRADE), CUSTOMER, "left")
+    sold = attach(sold, _traits(materials, MATERIAL_GROUP), [MATERIAL], "left")
     effects = (
-        Effect(["material_group_matkl"], shrinkage=0, clip=math.inf),
+        Effect([MATERIAL_GROUP], shrinkage=0, clip=math.inf),
         Effect([MATERIAL], shrinkage=0, clip=math.inf),
         Effect(["period"], clip=1),
-        Effect(["trade", "order_size", F.isnull(AGREEMENT)], shrinkage=5),
+        Effect([CLASS_OF_TRADE, "order_size", F.isnull(AGREEMENT)], shrinkage=5),
         Effect([MATERIAL], shrinkage=0.1),
         Effect([AGREEMENT], shrinkage=2),
         Effect([CUSTOMER], shrinkage=3),
@@ -103,4 +110,5 @@ def selling_prices(lines: DataFrame, accounts: DataFrame, materials: DataFrame,
 
 def _traits(materials: DataFrame, *columns: str) -> DataFrame:
     """One row per material number, even where the extract repeats it."""
-    return materials.groupBy(MATERIAL).agg(*(F.min(if_set(column)).alias(column) for column in columns))
+    smallest = (F.min(if_set(column)).alias(column) for column in columns)
+    return materials.groupBy(MATERIAL).agg(*smallest)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import CUSTOMER, MATERIAL, NET_VALUE
+from pricepact.columns import CUSTOMER, MATERIAL, MATERIAL_GROUP, NET_VALUE
 from pricepact.functions.codes import is_set
 from pricepact.functions.prices import MONEY
 from pricepact.operators.joins import attach
@@ -24,38 +24,43 @@ def segment_customers(
 
     A customer's profile is the share of its turnover in each material group.
     """
-    groups = (
-        materials.where(is_set("material_group_matkl"))
-        .groupBy(MATERIAL)
-        .agg(F.min("material_group_matkl").alias("group"))
-    )
+    shares = stored(_turnover_shares(lines, materials))
+    return _distances(stored(shares.join(_cluster(shares, segments, seed), CUSTOMER)))
+
+
+def _turnover_shares(lines: DataFrame, materials: DataFrame) -> DataFrame:
+    """Each customer's `value` in each material group, and its `share` of the `net_value`."""
+    grouped = materials.where(is_set(MATERIAL_GROUP))
+    groups = grouped.groupBy(MATERIAL).agg(F.min(MATERIAL_GROUP).alias("group"))
     bought = lines.where(F.col(CUSTOMER).isNotNull() & (F.col(NET_VALUE) > 0))
     turnover = stored(
-        attach(bought, groups, [MATERIAL]).groupBy(CUSTOMER, "group").agg(F.sum(NET_VALUE).alias("value"))
+        attach(bought, groups, [MATERIAL])
+        .groupBy(CUSTOMER, "group")
+        .agg(F.sum(NET_VALUE).alias("value"))
     )
     totals = turnover.groupBy(CUSTOMER).agg(F.sum("value").cast(MONEY).alias("net_value"))
-    shares = attach(turnover, totals, [CUSTOMER]).withColumn("share", F.expr("double(value) / double(net_value)"))
-    shares = stored(shares)
-    assigned = stored(shares.join(_cluster(shares, segments, seed), CUSTOMER))
-    return _distances(assigned)
+    share = F.expr("double(value) / double(net_value)")
+    return attach(turnover, totals, [CUSTOMER]).withColumn("share", share)
 
 
 def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     """(customer_kunnr, segment), from MLlib's k-means over the profiles."""
-    ranked = shares.groupBy("group").agg(F.sum("value").alias("value")).orderBy(F.desc("value"), "group")
-    names = [row["group"] for row in ranked.limit(MAX_DIMENSIONS).collect()]
+    ranked = shares.groupBy("group").agg(F.sum("value").alias("value"))
+    largest = ranked.orderBy(F.desc("value"), "group").limit(MAX_DIMENSIONS)
+    names = [row["group"] for row in largest.collect()]
     if not names:
         return shares.select(CUSTOMER, F.lit(0).alias("segment"))
     dimension = F.when(F.col("group").isin(names), F.col("group")).otherwise(names[-1])
+    dense = F.transform(F.lit(names), lambda name: F.zeroifnull(F.try_element_at("shares", name)))
     profiles = stored(
         shares.groupBy(CUSTOMER, dimension.alias("group"))
         .agg(F.sum("share").alias("share"))
         .groupBy(CUSTOMER)
         .agg(F.map_from_entries(F.collect_list(F.struct("group", "share"))).alias("shares"))
+        .select(CUSTOMER, dense.alias("features"))
     )
-    dense = F.transform(F.lit(names), lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0)))
-    vectors = profiles.select(CUSTOMER, array_to_vector(dense).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-4, predictionCol="segment").fit(vectors)
+    vectors = profiles.withColumn("features", array_to_vector(F.col("features")))
+    model = KMeans(k=segments, seed=seed, maxIter=200, predictionCol="segment").fit(vectors)
     return model.transform(vectors).select(CUSTOMER, "segment")
 
 

@@ -21,8 +21,8 @@ from pricepact.columns import (
     VALID_TO,
 )
 from pricepact.functions.dates import in_force
-from pricepact.operators.joins import attach, fan_out_join, union_all
-from pricepact.rules import HOME_ORGANIZATION
+from pricepact.operators.joins import fan_out_join, found_in, union_all
+from pricepact.rules import HOME_ORGANIZATION, SUPPLIER_SCOPE
 
 PRICING_DATE = "conditn_pricing_date_kdatu"
 
@@ -127,39 +127,34 @@ def keyed_conditions(conditions: DataFrame, scopes: DataFrame) -> DataFrame:
     by_vendor = F.col("source").isin(
         [source for way in MATCHINGS.values() if SUPPLIER in way.columns for source in way.sources]
     )
-    suppliers = scopes.where(F.col("source") == "A515").select(AGREEMENT, SUPPLIER)
-    supplied = union_all(
-        [
-            conditions.where(~by_vendor),
-            fan_out_join(conditions.where(by_vendor), suppliers, [AGREEMENT]),
-        ]
-    )
+    suppliers = scopes.where(F.col("source") == SUPPLIER_SCOPE).select(AGREEMENT, SUPPLIER)
+    supplied = conditions.where(by_vendor).join(suppliers, AGREEMENT)
     key = F.coalesce(
         *(F.when(F.col("source").isin(*way.sources), _key(name)) for name, way in MATCHINGS.items())
     )
     kept = [column for column in conditions.columns if column not in _MATERIAL_COLUMNS]
-    return supplied.withColumn("_key", key).select(*kept, "_key.*")
+    everything = union_all([conditions.where(~by_vendor), supplied])
+    return everything.withColumn("_key", key).select(*kept, "_key.*")
 
 
-def keyed_materials(materials: DataFrame) -> DataFrame:
+def keyed_materials(materials: DataFrame, *carried: str) -> DataFrame:
     """Each material with its product groups, once for every match key that it answers to."""
     groups = {
         name: F.substring("product_hierarchy_prdha", start, length)
         for name, (start, length) in _PRODUCT_GROUPS.items()
     }
     keys = F.inline(F.array(*map(_key, MATCHINGS)))
-    return materials.withColumns(groups).select(*_MATERIAL_COLUMNS, keys)
+    return materials.withColumns(groups).select(*carried, *_MATERIAL_COLUMNS, keys)
 
 
 def match_materials(keyed: DataFrame, materials: DataFrame) -> DataFrame:
     """One row per keyed condition and material that it covers, with all their columns."""
-    return fan_out_join(keyed, keyed_materials(materials), MATCH_KEY).drop(*MATCH_KEY[1:])
+    return fan_out_join(keyed_materials(materials), keyed, MATCH_KEY).drop(*MATCH_KEY[1:])
 
 
 def covered_materials(keyed: DataFrame, materials: DataFrame) -> DataFrame:
     """The materials that any of the keyed conditions covers, without expanding the conditions."""
-    keys = keyed.select(*MATCH_KEY).distinct()
-    return attach(keyed_materials(materials), keys, MATCH_KEY, "left_semi").select(MATERIAL)
+    return found_in(keyed_materials(materials), keyed, MATCH_KEY).select(MATERIAL)
 
 
 def _key(matching: str) -> Column:

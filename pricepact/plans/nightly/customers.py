@@ -1,7 +1,8 @@
 """Customer eligibility: which customer holds which agreement, and by which route.
 
-Each route is a key of the same shape. An agreement grants itself to some keys, a customer belongs
-to some keys, and a single join on the key finds all four routes.
+An agreement is granted to a customer, to a node of the pricing hierarchy, or to a class of trade
+within a district or a sales office. All four grants have the same shape: route, beneficiary and
+territory.
 """
 
 from collections.abc import Sequence
@@ -9,14 +10,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import AGREEMENT, CUSTOMER, ORGANIZATION, ROUTE, VALID_FROM, VALID_TO
+from pricepact.columns import (
+    AGREEMENT,
+    CLASS_OF_TRADE,
+    CUSTOMER,
+    DELIVERING_PLANT,
+    ORGANIZATION,
+    ROUTE,
+    VALID_FROM,
+    VALID_TO,
+)
 from pricepact.functions.codes import if_set, is_set
-from pricepact.functions.dates import in_force
 from pricepact.operators.joins import fan_out_join, union_all
 from pricepact.operators.lookups import decode, lookup
 from pricepact.plans.nightly.hierarchy import level_column
-from pricepact.rules import DIRECT, DISTRICT, HIERARCHY, HOME_ORGANIZATION, OFFICE
-from pricepact.sources.scratch import stored
+from pricepact.rules import (
+    BENEFICIARY_SCOPE,
+    DIRECT,
+    DISTRICT,
+    HIERARCHY,
+    HOME_ORGANIZATION,
+    OFFICE,
+    TERRITORY_SCOPE,
+)
+from pricepact.sources.scratch import stored_together
 
 # The zones at the top of the location tree, which are never replaced by a zone above them.
 TOP_ZONES = (
@@ -31,7 +48,7 @@ GRANTING_LEVELS = (2, 3, 4)
 CUSTOMER_TEXTS = {
     "district_name_bztxt": ("district", "sales_district_bzirk"),
     "vertical_mkt_desc": ("vertical_market", "vertical_mkt_attrib_zzbran6"),
-    "cot_desc": ("cot", "customer_classific_kukla"),
+    "cot_desc": ("cot", CLASS_OF_TRADE),
     "customer_market_description": ("customer_market", "customer_market_zzmarket"),
     "customer_submarket_description": ("customer_submarket", "customer_submarket_zzsubmarket"),
 }
@@ -40,15 +57,16 @@ _ACCOUNT_COLUMNS = (
     CUSTOMER,
     "name_name1",
     "account_group_ktokd",
-    "customer_classific_kukla",
+    CLASS_OF_TRADE,
     "vertical_mkt_attrib_zzbran6",
     "customer_market_zzmarket",
     "customer_submarket_zzsubmarket",
 )
-_AREA_COLUMNS = ("delivering_plant_vwerk", "sales_district_bzirk", "sales_office_vkbur")
+_AREA_COLUMNS = (DELIVERING_PLANT, "sales_district_bzirk", "sales_office_vkbur")
 MASTER_COLUMNS = (*_ACCOUNT_COLUMNS, *_AREA_COLUMNS, "zone_zzone", *CUSTOMER_TEXTS)
 
 ROUTE_KEY = (ROUTE, "beneficiary", "territory")
+_HEADER_COLUMNS = (AGREEMENT, "customer_valid_from", "customer_valid_to")
 
 
 def served_customers(accounts: DataFrame, organization: str = HOME_ORGANIZATION) -> DataFrame:
@@ -61,33 +79,29 @@ def served_customers(accounts: DataFrame, organization: str = HOME_ORGANIZATION)
 
 
 def zone_parents(code_texts: DataFrame, top_zones: Sequence[str] = TOP_ZONES) -> DataFrame:
-    """Each zone that itself lies in a zone, with each distinct `parent_zone`."""
+    """Each location other than a top zone, with each distinct `parent_zone` that it lies in."""
     locations = lookup(code_texts, "location", "zone_zzone", parent_zone="zone_zzone")
-    zones = locations.select(F.col("parent_zone").alias("zone_zzone"))
-    return (
-        locations.where(~F.col("zone_zzone").isin(*top_zones))
-        .join(zones, "zone_zzone", "left_semi")
-        .distinct()
-    )
+    return locations.where(~F.col("zone_zzone").isin(*top_zones)).distinct()
 
 
 def customer_master(
     accounts: DataFrame, code_texts: DataFrame, organization: str = HOME_ORGANIZATION
 ) -> DataFrame:
     """Each customer's sales areas with the plant's zone, rolled up one step, and the code texts."""
-    plants = (
-        lookup(code_texts, "location", "delivering_plant_vwerk", zone_zzone="zone_zzone")
+    plants = lookup(code_texts, "location", DELIVERING_PLANT, zone_zzone="zone_zzone")
+    zoned = (
+        served_customers(accounts, organization)
+        .join(plants, DELIVERING_PLANT, "left")
         .join(zone_parents(code_texts), "zone_zzone", "left")
-        .selectExpr("delivering_plant_vwerk", "coalesce(parent_zone, zone_zzone) AS zone_zzone")
+        .withColumn("zone_zzone", F.coalesce("parent_zone", "zone_zzone"))
     )
-    zoned = served_customers(accounts, organization).join(plants, "delivering_plant_vwerk", "left")
     return decode(zoned, code_texts, CUSTOMER_TEXTS).select(*MASTER_COLUMNS)
 
 
 def agreement_headers(scopes: DataFrame, organization: str = HOME_ORGANIZATION) -> DataFrame:
     """The rows that name an agreement's beneficiary and are not limited to a delivery address."""
     return scopes.where(
-        (F.col("source") == "A516")
+        (F.col("source") == BENEFICIARY_SCOPE)
         & (F.col(ORGANIZATION) == organization)
         & (F.col("shipto_party_kunwe") == "")
     ).selectExpr(
@@ -106,79 +120,56 @@ def grants(scopes: DataFrame, organization: str = HOME_ORGANIZATION) -> DataFram
     A class of trade is granted once per territory, whose own validity comes along.
     """
     headers = agreement_headers(scopes, organization)
-    header = (AGREEMENT, "customer_valid_from", "customer_valid_to")
-    named = _route_keys((DIRECT, if_set(CUSTOMER), None), (HIERARCHY, if_set("customer_hienr"), None))
-    district = F.col("sales_district_bzirk")
-    territories = scopes.where(
-        (F.col("source") == "A518") & (F.col(ORGANIZATION) == organization)
-    ).dropna(subset=["sales_district_bzirk", VALID_FROM, VALID_TO]).select(
-        AGREEMENT,
-        F.when(district == "", OFFICE).otherwise(DISTRICT).alias(ROUTE),
-        F.coalesce(if_set("sales_district_bzirk"), F.col("sales_office_vkbur")).alias("territory"),
-        VALID_FROM,
-        VALID_TO,
-    )
-    classes = headers.where(is_set("customer_classific_zkukla")).selectExpr(
-        *header, "customer_classific_zkukla AS beneficiary"
-    )
-    return union_all(
-        [headers.select(*header, named), fan_out_join(classes, territories, [AGREEMENT])]
-    ).dropna(subset=ROUTE_KEY)
-
-
-def own_route_keys(customers: DataFrame) -> DataFrame:
-    """Each customer row under the three route keys that don't depend on the hierarchy."""
-    trade = F.col("customer_classific_kukla")
-    keys = _route_keys(
-        (DIRECT, F.col(CUSTOMER), None),
-        (DISTRICT, trade, F.col("sales_district_bzirk")),
-        (OFFICE, trade, F.col("sales_office_vkbur")),
-    )
-    return customers.select("*", keys)
+    named = _route_keys((DIRECT, CUSTOMER, "''"), (HIERARCHY, "customer_hienr", "''"))
+    classes = headers.selectExpr(*_HEADER_COLUMNS, "customer_classific_zkukla AS beneficiary")
+    by_class = classes.join(_territories(scopes, organization), AGREEMENT)
+    granted = union_all([headers.select(*_HEADER_COLUMNS, named), by_class])
+    return granted.where(is_set("beneficiary"))
+
+
+def route_keys_of(customers: DataFrame, *routes: str) -> DataFrame:
+    """Each customer row under its key for each of these routes, none of them the hierarchy."""
+    keys = {
+        DIRECT: (CUSTOMER, "''"),
+        DISTRICT: (CLASS_OF_TRADE, "sales_district_bzirk"),
+        OFFICE: (CLASS_OF_TRADE, "sales_office_vkbur"),
+    }
+    return customers.select("*", _route_keys(*((route, *keys[route]) for route in routes)))
 
 
 def customer_eligibility(
-    master: DataFrame,
-    paths: DataFrame,
-    scopes: DataFrame,
-    run_day: str,
-    organization: str = HOME_ORGANIZATION,
-    levels: Sequence[int] = GRANTING_LEVELS,
+    master: DataFrame, paths: DataFrame, granted: DataFrame, levels: Sequence[int] = GRANTING_LEVELS
 ) -> DataFrame:
-    """One row per customer, agreement and way of holding it on the run day; repeats are kept."""
-    master = stored(master)
-    nodes = (
-        F.struct(
-            F.col(level_column(level)).alias("hierarchy_num"),
-            F.lit(str(level)).alias("hierarchy_lvl"),
-        )
-        for level in levels
+    """One row per customer, granted agreement and way of holding it; repeats are kept."""
+    master, granted = stored_together(master, granted)
+    by_class = fan_out_join(route_keys_of(master, DISTRICT, OFFICE), granted, ROUTE_KEY)
+
+    def granted_by(route: str, beneficiary: str) -> DataFrame:
+        return granted.where(F.col(ROUTE) == route).withColumnRenamed("beneficiary", beneficiary)
+
+    nodes = ", ".join(f"{level_column(level)}, '{level}'" for level in levels)
+    above = paths.selectExpr(
+        CUSTOMER, f"stack({len(levels)}, {nodes}) AS (hierarchy_num, hierarchy_lvl)"
     )
-    above = paths.select(CUSTOMER, F.inline(F.array(*nodes))).where(is_set("hierarchy_num"))
-    below_nodes = master.join(above, CUSTOMER).select(
-        "*", _route_keys((HIERARCHY, F.col("hierarchy_num"), None))
-    )
-    members = union_all([own_route_keys(master), below_nodes])
-    granted = grants(scopes.where(in_force(run_day)), organization).drop(VALID_FROM, VALID_TO)
-    return fan_out_join(members, granted, ROUTE_KEY).select(
-        *master.columns,
-        AGREEMENT,
-        "customer_valid_from",
-        "customer_valid_to",
-        ROUTE,
-        "hierarchy_num",
-        "hierarchy_lvl",
+    inherited = above.join(granted_by(HIERARCHY, "hierarchy_num"), "hierarchy_num")
+    by_number = master.join(union_all([granted_by(DIRECT, CUSTOMER), inherited]), CUSTOMER)
+    return union_all([by_class, by_number]).select(
+        *master.columns, *_HEADER_COLUMNS, ROUTE, "hierarchy_num", "hierarchy_lvl"
     )
 
 
-def _route_keys(*keys: tuple[str, Column, Column | None]) -> Column:
-    """One row per (route, beneficiary, territory); a route without territories has ''."""
-    rows = (
-        F.struct(
-            F.lit(route).alias(ROUTE),
-            beneficiary.alias("beneficiary"),
-            (F.lit("") if territory is None else territory).alias("territory"),
-        )
-        for route, beneficiary, territory in keys
+def _territories(scopes: DataFrame, organization: str) -> DataFrame:
+    """The districts of each agreement, and the sales offices that it names without a district."""
+    route = F.when(F.col("sales_district_bzirk") == "", OFFICE).otherwise(DISTRICT)
+    territory = F.coalesce(if_set("sales_district_bzirk"), "sales_office_vkbur")
+    return (
+        scopes.where((F.col("source") == TERRITORY_SCOPE) & (F.col(ORGANIZATION) == organization))
+        .dropna(subset=["sales_district_bzirk", VALID_FROM, VALID_TO])
+        .select(AGREEMENT, route.alias(ROUTE), territory.alias("territory"), VALID_FROM, VALID_TO)
     )
-    return F.inline(F.array(*rows))
+
+
+def _route_keys(*keys: tuple[str, str, str]) -> Column:
+    """One row per route and SQL for its beneficiary and territory, which is '' if there is none."""
+    rows = ", ".join(f"'{route}', {whom}, {where}" for route, whom, where in keys)
+    return F.expr(f"stack({len(keys)}, {rows})").alias(*ROUTE_KEY)

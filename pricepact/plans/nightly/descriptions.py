@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pricepact.columns import MATERIAL, PRICE_LIST, RATE, RECORD, SUPPLIER, UNIT
 from pricepact.functions.dates import in_force
-from pricepact.operators.joins import attach, fan_out_join, union_all
+from pricepact.operators.joins import attach, optional_join, union_all
 from pricepact.operators.lookups import decode, lookup
+from pricepact.plans.nightly.pricing import OTHER_SOURCE, STANDARD_SOURCE
 from pricepact.sources.scratch import stored
 
 # The language keys under which the ERP files a description and the full article number.
@@ -15,6 +16,9 @@ _DESCRIPTION_LANGUAGE, _ARTICLE_LANGUAGE = "Z", "E"
 # What the table shows in place of a missing material number.
 NO_MATERIAL = "NOF/LOT"
 
+# The tables of supplier net costs and of tier costs, and the tier that the table shows.
+_NET_COST_SOURCE, _TIER_SOURCE, _TIER = "A911", "A662", "T3"
+
 # The price lists that get a column of their own.
 _LIST_COSTS = {"SD": "sd_cost", "L": "l_cost", "A": "a_cost", "B": "b_cost"}
 
@@ -40,32 +44,36 @@ def descriptions_of_material() -> Column:
     return _texts_in(_DESCRIPTION_LANGUAGE)
 
 
-def material_attributes(materials: DataFrame, top_items: DataFrame, code_texts: DataFrame) -> DataFrame:
+def material_attributes(
+    materials: DataFrame, top_items: DataFrame, code_texts: DataFrame
+) -> DataFrame:
     """Each material with description, full article number, supplier, code texts and top item.
 
     Description and article number come in pairs: a material that lacks one shows neither.
     """
     descriptions, articles = descriptions_of_material(), _texts_in(_ARTICLE_LANGUAGE)
-    has_both = (F.size(descriptions) > 0) & (F.size(articles) > 0)
-    named = (
-        materials.withColumnsRenamed(_RENAMED)
-        .withColumn("material_desc", F.explode_outer(F.when(has_both, descriptions)))
-        .withColumn("mfrpn", F.explode_outer(F.when(has_both, articles)))
-    )
+    has_both = F.expr("size(_descriptions) > 0 AND size(_articles) > 0")
     supplier = {"supplier_name": "description", "supplier_status": "type_of_industry_j1kftind"}
-    named = named.join(lookup(code_texts, "supplier", "supplier_num", **supplier), "supplier_num", "left")
-    return attach(decode(named, code_texts, _MATERIAL_TEXTS), top_items, [MATERIAL], "left").select(
-        MATERIAL, *_RENAMED.values(), *supplier, *_MATERIAL_TEXTS, "material_desc", "mfrpn", "top_item"
+    named = (
+        attach(materials, top_items, [MATERIAL], "left")
+        .withColumnsRenamed(_RENAMED)
+        .withColumns({"_descriptions": descriptions, "_articles": articles})
+        .withColumn("material_desc", F.explode_outer(F.when(has_both, F.col("_descriptions"))))
+        .withColumn("mfrpn", F.explode_outer(F.when(has_both, F.col("_articles"))))
+        .join(lookup(code_texts, "supplier", "supplier_num", **supplier), "supplier_num", "left")
     )
+    texts = (*supplier, *_MATERIAL_TEXTS, "material_desc", "mfrpn")
+    decoded = decode(named, code_texts, _MATERIAL_TEXTS)
+    return decoded.select(MATERIAL, *_RENAMED.values(), *texts, "top_item")
 
 
 def material_costs(price_records: DataFrame, rates: DataFrame, run_day: str) -> DataFrame:
-    """The list prices, supplier net costs and tier costs in force, with whatever rates they have."""
+    """The list prices, supplier net costs and tier costs in force, with any rates they have."""
     source = F.col("source")
     kind = (
-        F.when(source.isin("A729", "A942"), "list")
-        .when(source == "A911", "net")
-        .when((source == "A662") & (F.col(PRICE_LIST) == "T3"), "t3")
+        F.when(source.isin(STANDARD_SOURCE, OTHER_SOURCE), "list")
+        .when(source == _NET_COST_SOURCE, "net")
+        .when((source == _TIER_SOURCE) & (F.col(PRICE_LIST) == _TIER), "t3")
     )
     columns = (MATERIAL, "cost_kind", PRICE_LIST, "vendor_lifnr", RECORD)
     records = (
@@ -74,10 +82,17 @@ def material_costs(price_records: DataFrame, rates: DataFrame, run_day: str) ->
         .dropna(subset=[MATERIAL, "cost_kind"])
         .select(*columns)
     )
-    rated = fan_out_join(records, rates.select(RECORD, RATE, UNIT), [RECORD], "left")
+    rated = optional_join(records, rates.select(RECORD, RATE, UNIT), [RECORD])
     return rated.select(*columns, RATE, UNIT)
 
 
+def list_cost_pivot(costs: DataFrame) -> DataFrame:
+    """Each material on a price list, with the mean rate of lists SD, L, A and B side by side."""
+    means = (_mean_rate(price_list).alias(name) for price_list, name in _LIST_COSTS.items())
+    on_lists = _costs_of(costs, "list", PRICE_LIST, RATE).dropna(subset=[PRICE_LIST])
+    return on_lists.groupBy(MATERIAL).agg(*means)
+
+
 def material_descriptions(attributes: DataFrame, costs: DataFrame) -> DataFrame:
     """The attributes with net cost, tier cost and the mean rate of each price list.
 
@@ -85,33 +100,41 @@ def material_descriptions(attributes: DataFrame, costs: DataFrame) -> DataFrame:
     without a list, or having none at all, gives rows whose four list costs are null.
     """
     costs = stored(costs)
-
-    def costs_of(kind: str, *columns: str) -> DataFrame:
-        return costs.where(F.col("cost_kind") == kind).selectExpr(MATERIAL, *columns)
-
-    net = costs_of("net", "vendor_lifnr AS supplier_num", f"{RATE} AS natl_net_cost")
-    tier = costs_of("t3", f"{RATE} AS t3_cost")
-    listed = costs_of("list", PRICE_LIST, RATE, f"{UNIT} AS slab_uom")
-    extended = fan_out_join(attributes, net, [MATERIAL, "supplier_num"], "left")
-    extended = stored(fan_out_join(extended, tier, [MATERIAL], "left"))
-
-    means = (
-        listed.where(F.col(PRICE_LIST).isNotNull())
-        .groupBy(MATERIAL)
-        .agg(*(_mean_rate(price_list).alias(name) for price_list, name in _LIST_COSTS.items()))
-    )
-    units = listed.where(F.col(RATE).isNotNull()).select(MATERIAL, "slab_uom").distinct()
-    on_lists = attach(extended.distinct(), units.join(means, MATERIAL), [MATERIAL])
-    listless = listed.where(F.col(PRICE_LIST).isNull()).select(MATERIAL, "slab_uom")
-    off_lists = fan_out_join(extended, listless, [MATERIAL])
-    unpriced = attach(extended, listed.select(MATERIAL).distinct(), [MATERIAL], "left_anti")
+    net = _costs_of(costs, "net", "vendor_lifnr AS supplier_num", f"{RATE} AS natl_net_cost")
+    rows = optional_join(attributes, _costs_of(costs, "t3", f"{RATE} AS t3_cost"), [MATERIAL])
+    rows = optional_join(rows, _list_entries(costs), [MATERIAL])
+    rows = stored(optional_join(rows, net, [MATERIAL, "supplier_num"]))
+    on_lists = rows.where("_entry = 'rated'").distinct()
+    off_lists = rows.where("_entry = 'listless' OR _entry IS NULL")
     return (
-        union_all([on_lists, off_lists, unpriced])
+        on_lists.unionByName(off_lists)
         .select(*attributes.columns, "natl_net_cost", "t3_cost", "slab_uom", *_LIST_COSTS.values())
         .fillna({MATERIAL: NO_MATERIAL})
     )
 
 
+def _list_entries(costs: DataFrame) -> DataFrame:
+    """What its list prices add to a material, by kind of `_entry`.
+
+    A material on a price list is 'rated' once per unit that has a rate, or else 'unrated'. Each
+    price without a list is an entry of its own, 'listless'.
+    """
+    listed = _costs_of(costs, "list", PRICE_LIST, RATE, f"{UNIT} AS slab_uom")
+    units = listed.dropna(subset=[RATE]).selectExpr(MATERIAL, "slab_uom", "'rated' AS _entry")
+    on_lists = list_cost_pivot(costs).join(units.distinct(), MATERIAL, "left")
+    listless = listed.where(F.col(PRICE_LIST).isNull())
+    return union_all(
+        [
+            on_lists.fillna({"_entry": "unrated"}),
+            listless.selectExpr(MATERIAL, "slab_uom", "'listless' AS _entry"),
+        ]
+    )
+
+
+def _costs_of(costs: DataFrame, kind: str, *columns: str) -> DataFrame:
+    return costs.where(F.col("cost_kind") == kind).selectExpr(MATERIAL, *columns)
+
+
 def _texts_in(language: str) -> Column:
     entries = F.filter("texts", lambda text: text["language_key_spras"] == language)
     return entries["material_description_maktx"]

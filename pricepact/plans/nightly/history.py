@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from pricepact.columns import AGREEMENT, CUSTOMER, ROUTE
 from pricepact.operators.joins import union_all
-from pricepact.plans.nightly import customers
 from pricepact.plans.nightly.tables import NightlyTables
 from pricepact.session import side_by_side
 from pricepact.sources.publishing import TableStore
@@ -40,18 +39,16 @@ def mark_changes(before: DataFrame, today: DataFrame) -> DataFrame:
     )
 
 
-def merge_holdings(store: TableStore, today: DataFrame, run_day: str) -> DataFrame:
+def merge_holdings(store: TableStore, today: DataFrame, run_day: str) -> None:
     """Merge a day's holdings into the stored ones, which stay readable until it is done.
 
     A day that is merged already, or older than the stored one, leaves the table as it is.
     """
     merged_day = store.label(HOLDINGS_TABLE)
     if merged_day is None:
-        return store.publish(HOLDINGS_TABLE, today.withColumn("status", F.lit("added")), run_day)
-    table = store.read(HOLDINGS_TABLE)
-    if run_day <= merged_day:
-        return table
-    return store.publish(HOLDINGS_TABLE, mark_changes(table, today), run_day)
+        store.publish(HOLDINGS_TABLE, today.withColumn("status", F.lit("added")), run_day)
+    elif merged_day < run_day:
+        store.publish(HOLDINGS_TABLE, mark_changes(store.read(HOLDINGS_TABLE), today), run_day)
 
 
 def backfill(
@@ -67,8 +64,7 @@ def backfill(
         return
 
     def add(day: str, master: DataFrame) -> None:
-        paths, scopes = tables.on(day).read("pricing_hierarchy"), tables.extracts["agreement_scopes"]
-        rows = customers.customer_eligibility(master, paths, scopes, day, tables.organization)
+        rows = tables.on(day).customer_eligibility(master)
         store.publish(_partition(day), rows.withColumn("run_day", F.lit(day)), day)
 
     with temporary_steps(tables.spark):

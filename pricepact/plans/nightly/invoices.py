@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pricepact.columns import DELIVERY, DOCUMENT, INVOICE_DAY, ITEM, MATERIAL
 from pricepact.operators.ranking import latest_per_key
 from pricepact.sources.publishing import TableStore
+from pricepact.sources.scans import fits_broadcast
+from pricepact.sources.scratch import stored
 
 TOP_ITEM_CODE = "material_group_2_mvgr2"
 FIRST_TOP_ITEM_YEAR = "2012"
@@ -25,8 +27,10 @@ def counts_for_top_item(first_year: str = FIRST_TOP_ITEM_YEAR) -> Column:
 
 def top_items(extract: DataFrame, first_year: str = FIRST_TOP_ITEM_YEAR) -> DataFrame:
     """Each material's greatest top-item code since the first year."""
-    recent = extract.where(counts_for_top_item(first_year))
-    return recent.groupBy(MATERIAL).agg(F.max(TOP_ITEM_CODE).alias("top_item"))
+    # Spark sorts its input to find the greatest text, so repeats are counted away by hashing first.
+    # The filter on the count keeps the optimizer from dropping that step.
+    uses = extract.where(counts_for_top_item(first_year)).groupBy(MATERIAL, TOP_ITEM_CODE).count()
+    return uses.where("count > 0").groupBy(MATERIAL).agg(F.max(TOP_ITEM_CODE).alias("top_item"))
 
 
 def current_lines(deliveries: DataFrame) -> DataFrame:
@@ -38,13 +42,16 @@ def current_lines(deliveries: DataFrame) -> DataFrame:
 def merge_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
     """Upsert deliveries into the stored current lines, which stay readable until it is done.
 
-    Only the lines that the deliveries name are ranked again; the others pass straight through.
+    For a small load only the lines that it names are shuffled; the others pass straight through.
     """
     incoming = deliveries.drop("loaded_at")
     if store.label(CURRENT_LINES_TABLE) is None:
         return store.publish(CURRENT_LINES_TABLE, current_lines(incoming))
-    table = store.read(CURRENT_LINES_TABLE)
-    named = incoming.select(*LINE).distinct()
-    untouched = table.join(named, list(LINE), "left_anti")
-    contested = table.join(named, list(LINE), "left_semi").unionByName(incoming)
-    return store.publish(CURRENT_LINES_TABLE, current_lines(contested).unionByName(untouched))
+    table, incoming = store.read(CURRENT_LINES_TABLE), stored(incoming)
+    if fits_broadcast(incoming):
+        named = F.broadcast(incoming.select(*LINE).distinct())
+        contested = table.join(named, list(LINE), "left_semi").unionByName(incoming)
+        merged = current_lines(contested).unionByName(table.join(named, list(LINE), "left_anti"))
+    else:
+        merged = current_lines(table.unionByName(incoming))
+    return store.publish(CURRENT_LINES_TABLE, merged)

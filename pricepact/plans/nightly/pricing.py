@@ -1,23 +1,23 @@
-"""Material eligibility: the net rate at which each agreement offers each material."""
+"""Material eligibility: the net rate at which each agreement offers each material.
+
+One condition can cover hundreds of materials. So rates and texts are joined to the conditions
+first, and only the list prices, which depend on the material, meet the expanded rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import (
-    AGREEMENT,
-    MATERIAL,
-    PRICE_LIST,
-    RATE,
-    RECORD,
-    UNIT,
-    VALID_FROM,
-    VALID_TO,
-)
+from pricepact.columns import AGREEMENT, MATERIAL, PRICE_LIST, RATE, RECORD, UNIT
 from pricepact.functions.dates import in_force
 from pricepact.functions.prices import both_positive, exact_per_piece
-from pricepact.operators.joins import attach, fan_out_join, union_all
+from pricepact.operators.joins import attach, optional_join
 from pricepact.operators.lookups import decode
-from pricepact.plans.nightly.conditions import MATCH_COLUMNS, PRICING_DATE, match_materials
+from pricepact.plans.nightly.conditions import (
+    MATCH_COLUMNS,
+    MATCH_KEY,
+    PRICING_DATE,
+    match_materials,
+)
 from pricepact.rules import NO_DATE
 from pricepact.sources.scratch import stored
 
@@ -30,8 +30,12 @@ PERCENT = "A"
 STANDARD_LISTS = ("L", "A", "B")
 STANDARD_SOURCE, OTHER_SOURCE, ARCHIVE_SOURCE = "A729", "A942", "A944"
 
+# The list that counts as a material's list price where only one can.
+MAIN_LIST = "L"
+
 CALCULATION = "calculation_type_krech"
 PRICE_KEY = (MATERIAL, PRICE_LIST, "test_date")
+_TITLES = ("description_botext", "external_description_abrex")
 
 
 def is_percent() -> Column:
@@ -59,98 +63,98 @@ def list_rates(rates: DataFrame) -> DataFrame:
     return rates.where(is_list_price).select(RECORD, CALCULATION, UNIT, RATE)
 
 
-def agreement_terms(
-    keyed: DataFrame, rates: DataFrame, materials: DataFrame, run_day: str
-) -> DataFrame:
-    """Each covered material with its rate; a percentage comes with the day of its list price.
-
-    Rates are joined before materials, while a condition is still one row and not hundreds. That
-    small table is stored, since expanding it again is cheaper than writing all terms.
-    """
-    rated = stored(keyed.join(agreement_rates(rates), RECORD))
+def rated_conditions(keyed: DataFrame, rates: DataFrame, run_day: str) -> DataFrame:
+    """Each keyed condition with its rate; a `percentage` comes with its list price's day."""
     # The ERP counts percentages in thousandths.
-    fraction = (F.col(RATE) * F.expr("0.001")).cast("decimal(11,5)")
-    return match_materials(rated, materials).select(
-        *MATCH_COLUMNS,
-        CALCULATION,
-        UNIT,
-        RATE,
+    fraction = F.expr(f"cast({RATE} * 0.001 AS decimal(11,5))")
+    return keyed.join(agreement_rates(rates), RECORD).select(
+        "*",
         F.when(is_percent(), fraction).alias("percentage"),
         F.when(is_percent(), pricing_day(run_day)).alias("test_date"),
     )
 
 
-def resolve_list_prices(terms: DataFrame, price_records: DataFrame) -> DataFrame:
-    """The list price records for each material, list and day that a percentage needs.
+def with_texts(rated: DataFrame, agreements: DataFrame, code_texts: DataFrame) -> DataFrame:
+    """The conditions with the text of their type and the titles of their agreement."""
+    headers = agreements.selectExpr(f"agreement_knuma AS {AGREEMENT}", *_TITLES)
+    type_text = {"condition_type_desc": ("condition_type", "condition_type_kschl")}
+    return decode(rated.join(headers, AGREEMENT, "left"), code_texts, type_text)
 
-    The archive serves only days that some term has frozen, and only where the current tables have
-    no record. Where both have some, each current record comes once per archived one.
-    """
-    wanted = (
-        terms.where(is_percent())
+
+def agreement_terms(rated: DataFrame, materials: DataFrame) -> DataFrame:
+    """One row per rated condition and material that it covers."""
+    terms = match_materials(rated, materials)
+    return terms.select(*MATCH_COLUMNS, CALCULATION, UNIT, RATE, "percentage", "test_date")
+
+
+def price_keys(rated: DataFrame, materials: DataFrame) -> DataFrame:
+    """Each material, list and day that a percentage needs, and whether any is `frozen` on it."""
+    frozen = (F.col(PRICING_DATE) != NO_DATE).alias("frozen")
+    needs = rated.where(is_percent()).select(*MATCH_KEY, PRICE_LIST, "test_date", frozen)
+    return (
+        match_materials(needs.dropna().distinct(), materials)
         .groupBy(*PRICE_KEY)
-        .agg(F.bool_or(F.col(PRICING_DATE) != NO_DATE).alias("_frozen"))
+        .agg(F.bool_or("frozen").alias("frozen"))
     )
+
+
+def resolve_list_prices(keys: DataFrame, price_records: DataFrame) -> DataFrame:
+    """The list price records in force for each of the price keys.
+
+    The archive serves only frozen days, and only where the current tables have no record. Where
+    both have some, each current record comes once per archived one.
+    """
     archived = F.col("r_source") == ARCHIVE_SOURCE
-    current = F.when(F.col(PRICE_LIST).isin(*STANDARD_LISTS), STANDARD_SOURCE).otherwise(OTHER_SOURCE)
-    records = price_records.selectExpr(
-        MATERIAL, PRICE_LIST, RECORD, "source AS r_source", VALID_FROM, VALID_TO
-    ).where(archived | (F.col("r_source") == current))
-    found = (
-        fan_out_join(wanted, records, [MATERIAL, PRICE_LIST])
-        .where(in_force(F.col("test_date")) & (F.col("_frozen") | ~archived))
+    is_standard = F.col(PRICE_LIST).isin(*STANDARD_LISTS)
+    current = F.col("r_source") == F.when(is_standard, STANDARD_SOURCE).otherwise(OTHER_SOURCE)
+    found = stored(
+        price_records.withColumnRenamed("source", "r_source")
+        .where(current | archived)
+        .join(keys, [MATERIAL, PRICE_LIST])
+        .where(in_force(F.col("test_date")) & (F.col("frozen") | ~archived))
         .select(*PRICE_KEY, RECORD, "r_source")
         .distinct()
     )
-    tallies = found.groupBy(*PRICE_KEY).agg(
-        F.count_if(archived).alias("_archived"), F.bool_and(archived).alias("_archive_only")
+    in_archive = (
+        found.groupBy(*PRICE_KEY)
+        .agg(F.count_if(archived).alias("_archived"), F.bool_and(archived).alias("_archive_only"))
+        .where("_archive_only OR _archived > 1")
     )
-    copies = F.when(archived, 1).otherwise(F.greatest("_archived", F.lit(1)))
+    copies = F.when(archived, 1).otherwise(F.coalesce("_archived", F.lit(1)))
     return (
-        attach(found, tallies, PRICE_KEY)
+        attach(found, in_archive, PRICE_KEY, "left")
         .where(F.col("_archive_only") | ~archived)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-        .select(*PRICE_KEY, RECORD, "r_source")
+        .select(*found.columns)
     )
 
 
 def list_prices(resolution: DataFrame, rates: DataFrame) -> DataFrame:
-    """The resolved records that have a list price, with that `price`."""
-    return resolution.join(list_rates(rates), RECORD).withColumnRenamed(RATE, "price")
+    """The resolved records that have a list price, with that price's rate row."""
+    return resolution.join(list_rates(rates), RECORD)
 
 
-def net_rates(terms: DataFrame, prices: DataFrame) -> DataFrame:
-    """The terms with their `net_rate`; a percentage without a list price gives no row.
+def material_eligibility(
+    described: DataFrame, materials: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """Expand rated conditions with their texts to materials, each with its `net_rate`.
 
-    A percentage takes record, calculation type and unit from the list price that it reduces.
+    A percentage takes record, calculation type and unit from the list price that it reduces, and
+    gives no row without one. A flat rate has no pricing day, so it meets no list price.
     """
-    flat = terms.where(~is_percent()).withColumn("net_rate", F.col(RATE))
-    percent = (
-        terms.where(is_percent())
-        .drop(RECORD, CALCULATION, UNIT)
-        .join(prices, list(PRICE_KEY))
-        .withColumn("source", F.concat_ws("-", "source", "r_source"))
-        .withColumn("net_rate", F.expr("price * (1 - percentage)"))
+    from_list = (RECORD, CALCULATION, UNIT)
+    listed = prices.selectExpr(
+        *PRICE_KEY, "r_source", f"{RATE} AS price", *(f"{name} AS _{name}" for name in from_list)
     )
-    return union_all([flat, percent]).select(
-        *MATCH_COLUMNS,
-        CALCULATION,
-        UNIT,
-        "percentage",
-        "price",
-        F.col("net_rate").cast("decimal(24,7)"),
-    )
-
-
-def material_eligibility(rated: DataFrame, agreements: DataFrame, code_texts: DataFrame) -> DataFrame:
-    """The net rates with the text of their condition type and the titles of their agreement."""
-    titles = ("description_botext", "external_description_abrex")
-    headers = agreements.selectExpr(f"agreement_knuma AS {AGREEMENT}", *titles)
-    typed = decode(
-        rated, code_texts, {"condition_type_desc": ("condition_type", "condition_type_kschl")}
-    )
-    return typed.join(headers, AGREEMENT, "left").select(
-        *rated.columns, "condition_type_desc", *titles
+    priced = {name: F.expr(f"nvl2(price, _{name}, {name})") for name in from_list}
+    priced["source"] = F.concat_ws("-", "source", "r_source")
+    priced["net_rate"] = F.expr(f"coalesce(price * (1 - percentage), {RATE})").cast("decimal(24,7)")
+    amounts = (CALCULATION, UNIT, "percentage", "price", "net_rate")
+    return (
+        optional_join(match_materials(described, materials), listed, PRICE_KEY)
+        .where(~is_percent() | F.col("price").isNotNull())
+        .withColumns(priced)
+        .select(*MATCH_COLUMNS, *amounts, "condition_type_desc", *_TITLES)
     )
 
 

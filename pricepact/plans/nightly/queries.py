@@ -5,12 +5,13 @@ options are those of `open_tables`.
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepact.functions.dates import days_after, month_ends_before
-from pricepact.plans.nightly import conditions, history, invoices
+from pricepact.plans.nightly import conditions, descriptions, history, invoices, pricing
 from pricepact.plans.nightly.refresh import refresh, table_sizes
 from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher
 from pricepact.session import side_by_side
@@ -98,12 +99,14 @@ def condition_material_matches(spark: SparkSession, data_dir: str, **options) ->
 
 def agreement_terms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each covered material with its flat rate, or its percentage and pricing day."""
-    return open_tables(spark, data_dir, **options).agreement_terms
+    tables = open_tables(spark, data_dir, **options)
+    return pricing.agreement_terms(tables.rated_conditions(), tables.extracts["materials"])
 
 
 def list_price_resolution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The list price record for each material, list and day that a percentage needs."""
-    return open_tables(spark, data_dir, **options).list_price_resolution()
+    tables = open_tables(spark, data_dir, **options)
+    return tables.list_price_records(tables.rated_conditions())
 
 
 def top_item_codes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -121,6 +124,11 @@ def material_costs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return open_tables(spark, data_dir, **options).material_costs()
 
 
+def list_cost_pivot(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each listed material's mean rate on the price lists SD, L, A and B, side by side."""
+    return descriptions.list_cost_pivot(open_tables(spark, data_dir, **options).material_costs())
+
+
 def invoice_delta_merge(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the deliveries of earlier years, then upsert the others, to one row per invoice line."""
     tables = publisher(spark, data_dir, **options)
@@ -136,13 +144,11 @@ def customer_eligibility_merge(spark: SparkSession, data_dir: str, **options) ->
     days = [tables.run_day]
     if tables.store.label(history.HOLDINGS_TABLE) is None:
         days.insert(0, days_after(tables.run_day, -1))
-
-    def holdings_on(day: str):
-        return lambda: stored(history.holdings(tables.on(day).read("customer_eligibility")))
-
-    for day, holdings in zip(days, side_by_side(spark, *map(holdings_on, days))):
-        merged = history.merge_holdings(tables.store, holdings, day)
-    return merged
+    master = stored(tables.customer_master())
+    builds = (partial(tables.on(day).customer_eligibility, master) for day in days)
+    for day, eligibility in zip(days, side_by_side(spark, *builds), strict=True):
+        history.merge_holdings(tables.store, history.holdings(eligibility), day)
+    return tables.store.read(history.HOLDINGS_TABLE)
 
 
 def eligibility_backfill(

@@ -6,18 +6,11 @@ WITH extended AS (
     LEFT JOIN material_costs t ON t.cost_kind = 't3' AND t.material_matnr = a.material_matnr
 ), listed AS (
     SELECT * FROM material_costs WHERE cost_kind = 'list'
-), mean AS (
-    SELECT material_matnr,
-           avg(rate_kbetr) FILTER (price_list_pltypd = 'SD') AS sd_cost,
-           avg(rate_kbetr) FILTER (price_list_pltypd = 'L') AS l_cost,
-           avg(rate_kbetr) FILTER (price_list_pltypd = 'A') AS a_cost,
-           avg(rate_kbetr) FILTER (price_list_pltypd = 'B') AS b_cost
-    FROM listed WHERE price_list_pltypd IS NOT NULL GROUP BY ALL
 )
 SELECT * REPLACE (coalesce(material_matnr, 'NOF/LOT') AS material_matnr)
 FROM (
     SELECT DISTINCT e.*, l.pricing_unit_kpein AS slab_uom, sd_cost, l_cost, a_cost, b_cost
-    FROM extended e JOIN mean USING (material_matnr) JOIN listed l USING (material_matnr)
+    FROM extended e JOIN list_cost_pivot USING (material_matnr) JOIN listed l USING (material_matnr)
     WHERE l.rate_kbetr IS NOT NULL
     UNION ALL
     SELECT e.*, l.pricing_unit_kpein, NULL, NULL, NULL, NULL

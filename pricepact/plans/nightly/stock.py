@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricepact.columns import MATERIAL, PLANT
 from pricepact.functions.prices import per_piece
-from pricepact.operators.joins import attach, fan_out_join
+from pricepact.operators.joins import attach
 from pricepact.operators.ranking import most_frequent
 from pricepact.sources.scratch import stored
 
@@ -18,11 +18,12 @@ NOT_STOCKED = ("ND", "ZD")
 
 def stocked_valuations(valuations: DataFrame, materials: DataFrame) -> DataFrame:
     """The valuations with a price, at the plants that stock the material."""
-    stocking = materials.select(MATERIAL, F.inline("plants")).where(
-        ~F.col("mrp_type_dismm").isin(*NOT_STOCKED)
+    plants = materials.select(MATERIAL, F.inline("plants"))
+    return (
+        valuations.where(F.col(STOCK_PRICE) != 0)
+        .withColumnRenamed("valuation_area_bwkey", PLANT)
+        .join(plants.where(~F.col("mrp_type_dismm").isin(*NOT_STOCKED)), [MATERIAL, PLANT])
     )
-    priced = valuations.where(F.col(STOCK_PRICE) != 0).withColumnRenamed("valuation_area_bwkey", PLANT)
-    return fan_out_join(priced, stocking, [MATERIAL, PLANT])
 
 
 def stock_cost(valuations: DataFrame, materials: DataFrame) -> DataFrame:

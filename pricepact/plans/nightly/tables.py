@@ -1,13 +1,20 @@
 """How the nightly tables follow from the extracts and from each other."""
 
 from collections.abc import Mapping
-from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepact.functions.dates import checked_day, in_force
-from pricepact.plans.nightly import conditions, customers, descriptions, hierarchy, invoices, pricing, stock
+from pricepact.plans.nightly import (
+    conditions,
+    customers,
+    descriptions,
+    hierarchy,
+    invoices,
+    pricing,
+    stock,
+)
 from pricepact.rules import HOME_ORGANIZATION, RUN_DAY
 from pricepact.session import side_by_side
 from pricepact.sources.catalog import rebuild_managed_table
@@ -61,7 +68,8 @@ class NightlyTables:
         return getattr(self, name)()
 
     def hierarchy_edges(self) -> DataFrame:
-        return hierarchy.edges_in_force(self.extracts["hierarchy_links"], self.run_day, self.organization)
+        links = self.extracts["hierarchy_links"]
+        return hierarchy.edges_in_force(links, self.run_day, self.organization)
 
     def pricing_hierarchy(self) -> DataFrame:
         return hierarchy.flatten(self.read("hierarchy_edges"), self.extracts["customer_accounts"])
@@ -71,37 +79,42 @@ class NightlyTables:
         return customers.customer_master(accounts, texts, self.organization)
 
     def agreement_headers(self) -> DataFrame:
-        scopes = self.extracts["agreement_scopes"].where(in_force(self.run_day))
-        return customers.agreement_headers(scopes, self.organization)
-
-    def customer_eligibility(self) -> DataFrame:
-        master, paths = side_by_side(
-            self.spark, lambda: stored(self.customer_master()), partial(self.read, "pricing_hierarchy")
+        return customers.agreement_headers(self._scopes_in_force(), self.organization)
+
+    def customer_eligibility(self, master: DataFrame | None = None) -> DataFrame:
+        """The master does not depend on the day, so several days can share a stored one."""
+        inputs = side_by_side(
+            self.spark,
+            lambda: stored(self.customer_master()) if master is None else master,
+            lambda: self.read("pricing_hierarchy"),
+            lambda: stored(customers.grants(self._scopes_in_force(), self.organization)),
         )
-        scopes = self.extracts["agreement_scopes"]
-        return customers.customer_eligibility(master, paths, scopes, self.run_day, self.organization)
+        return customers.customer_eligibility(*inputs)
 
     def active_conditions(self) -> DataFrame:
         listed = self.extracts["agreement_conditions"]
         return conditions.active_conditions(listed, self.run_day, self.organization)
 
     def keyed_conditions(self) -> DataFrame:
-        return conditions.keyed_conditions(self.active_conditions(), self.extracts["agreement_scopes"])
+        scopes = self.extracts["agreement_scopes"]
+        return conditions.keyed_conditions(self.active_conditions(), scopes)
 
-    @cached_property
-    def agreement_terms(self) -> DataFrame:
-        rates, materials = self.extracts["condition_rates"], self.extracts["materials"]
-        return pricing.agreement_terms(self.keyed_conditions(), rates, materials, self.run_day)
+    def rated_conditions(self) -> DataFrame:
+        rates = self.extracts["condition_rates"]
+        return pricing.rated_conditions(self.keyed_conditions(), rates, self.run_day)
 
-    def list_price_resolution(self) -> DataFrame:
-        return pricing.resolve_list_prices(self.agreement_terms, self.extracts["price_records"])
+    def list_price_records(self, rated: DataFrame) -> DataFrame:
+        keys = pricing.price_keys(rated, self.extracts["materials"])
+        return pricing.resolve_list_prices(keys, self.extracts["price_records"])
 
-    def list_prices(self) -> DataFrame:
-        return pricing.list_prices(self.list_price_resolution(), self.extracts["condition_rates"])
+    def list_prices(self, rated: DataFrame) -> DataFrame:
+        return pricing.list_prices(self.list_price_records(rated), self.extracts["condition_rates"])
 
     def material_eligibility(self) -> DataFrame:
-        rated = pricing.net_rates(self.agreement_terms, self.list_prices())
-        return pricing.material_eligibility(rated, self.extracts["agreements"], self.extracts["code_texts"])
+        agreements, texts = self.extracts["agreements"], self.extracts["code_texts"]
+        described = stored(pricing.with_texts(self.rated_conditions(), agreements, texts))
+        prices = self.list_prices(described)
+        return pricing.material_eligibility(described, self.extracts["materials"], prices)
 
     def stock_cost(self) -> DataFrame:
         return stock.stock_cost(self.extracts["stock_valuations"], self.extracts["materials"])
@@ -128,6 +141,9 @@ class NightlyTables:
         )
         return descriptions.material_descriptions(attributes, costs)
 
+    def _scopes_in_force(self) -> DataFrame:
+        return self.extracts["agreement_scopes"].where(in_force(self.run_day))
+
 
 def open_tables(
     spark: SparkSession,
@@ -146,9 +162,11 @@ def open_tables(
     """
     extracts = Extracts(spark, data_dir)
     if text_files:
-        extracts = extracts.replacing(code_texts=with_text_files(extracts["code_texts"], text_files))
+        texts = with_text_files(extracts["code_texts"], text_files)
+        extracts = extracts.replacing(code_texts=texts)
     if conditions_dir:
-        extracts = extracts.replacing(agreement_conditions=conditions.read_sources(spark, conditions_dir))
+        stacked = conditions.read_sources(spark, conditions_dir)
+        extracts = extracts.replacing(agreement_conditions=stacked)
     store = TableStore(spark, published_dir) if published_dir else None
     return NightlyTables(extracts, run_day, organization, store)
 
@@ -164,12 +182,3 @@ def publisher(
     tables = open_tables(spark, data_dir, **options)
     store = TableStore(spark, output_dir or scratch_path(spark, "published"))
     return NightlyTables(tables.extracts, tables.run_day, tables.organization, store, catalog_table)
-
-
-def read_columns(tables: Tables, **columns: tuple[str, ...]) -> list[DataFrame]:
-    """The given columns of several tables, built side by side and cheap to read repeatedly."""
-
-    def read(name: str) -> DataFrame:
-        return stored(tables.read(name).select(*columns[name]))
-
-    return side_by_side(tables.spark, *(partial(read, name) for name in columns))

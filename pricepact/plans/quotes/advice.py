@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PROJECT
-from pricepact.operators.joins import attach, fan_out_join, union_all
+from pricepact.operators.joins import attach, fan_out_join, found_in, union_all
 from pricepact.operators.ranking import top_per_group
 from pricepact.operators.sets import greedy_cover, top_partners
 from pricepact.plans.nightly.pricing import lowest_costs
@@ -44,14 +44,14 @@ def cost_versus_stock(rate_stats: DataFrame, stock_stats: DataFrame) -> DataFram
     )
 
 
-def coverage_gaps(matches: Matches, known: DataFrame, covered: DataFrame, priced: DataFrame) -> DataFrame:
+def coverage_gaps(matches: Matches, known: DataFrame, covered: DataFrame) -> DataFrame:
     """Why each requested material without a match has none.
 
-    The three tables name the materials that exist, that a condition covers, and that have a rate.
+    The two tables name the materials that exist, and those that a condition covers.
     """
     stages = union_all(
         rows.select(MATERIAL, F.lit(stage).alias("stage"))
-        for stage, rows in enumerate((known, covered, priced))
+        for stage, rows in enumerate((known, covered, matches.offers))
     )
     furthest = stages.groupBy(MATERIAL).agg(F.max("stage").alias("stage"))
     served = matches.holders.select(PROJECT, F.lit(True).alias("has_holders")).distinct()
@@ -76,8 +76,8 @@ def agreement_cover(matches: Matches) -> DataFrame:
 
 def co_quoted(requests: Requests, materials: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """For each material, those most often requested with it, at least twice."""
-    baskets = requests.materials().join(materials, MATERIAL, "left_semi")
-    partners = top_partners(baskets.selectExpr(f"{PROJECT} AS basket", f"{MATERIAL} AS item"), count)
+    known = found_in(requests.materials(), materials, [MATERIAL])
+    partners = top_partners(known.select(PROJECT, MATERIAL).toDF("basket", "item"), count)
     return partners.selectExpr(
         f"item AS {MATERIAL}",
         "position",

@@ -5,86 +5,62 @@ one request's share of it multiplies customers by materials. So the matches are
 factors, and only results that list every match multiply them out.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricepact.columns import (
-    AGREEMENT,
-    CUSTOMER,
-    MATERIAL,
-    PRICE_LIST,
-    PROJECT,
-    ROUTE,
-    UNIT,
-    VALID_FROM,
-    VALID_TO,
-)
+from pricepact.columns import AGREEMENT, CUSTOMER, DELIVERING_PLANT, MATERIAL, PROJECT, ROUTE, UNIT
 from pricepact.functions.codes import switched_on
-from pricepact.operators.joins import attach, fan_out_join, triangle_join, union_all
+from pricepact.operators.joins import fan_out_join, found_in, triangle_join, union_all
 from pricepact.plans.nightly.tables import Tables
-from pricepact.plans.quotes.requests import ATTRIBUTES, BY_ATTRIBUTES, Requests, attribute_items
+from pricepact.plans.quotes.requests import ATTRIBUTES, BY_ATTRIBUTES, Requests, chosen_values
 from pricepact.rules import ROUTES
 from pricepact.session import side_by_side
 from pricepact.sources.scratch import stored
 
-HOLDER_COLUMNS = (CUSTOMER, AGREEMENT, ROUTE, "delivering_plant_vwerk", "zone_zzone", "sales_office_vkbur")
-CUSTOMER_DETAILS = (
-    "name_name1",
-    "customer_classific_kukla",
-    "vertical_mkt_attrib_zzbran6",
-    "customer_market_zzmarket",
-    "customer_submarket_zzsubmarket",
-    "sales_district_bzirk",
-)
-TERM_COLUMNS = (
-    "condition_type_desc",
-    "condition_type_kschl",
-    "eligibility_type",
-    "description_botext",
-    "external_description_abrex",
-    MATERIAL,
-    VALID_FROM,
-    VALID_TO,
-    "percentage",
-    "price",
-    PRICE_LIST,
-    UNIT,
-    AGREEMENT,
-    "net_rate",
-)
-
 MATCH_SCHEMA = f"""
     {PROJECT} string, {AGREEMENT} string, {CUSTOMER} string, {ROUTE} string,
-    delivering_plant_vwerk string, {MATERIAL} string, eligibility_type string, {UNIT} int,
+    {DELIVERING_PLANT} string, {MATERIAL} string, eligibility_type string, {UNIT} int,
     net_rate decimal(24,7)"""
 
+_HOLDER_COLUMNS = (CUSTOMER, AGREEMENT, ROUTE, DELIVERING_PLANT)
+_TERM_COLUMNS = (AGREEMENT, MATERIAL, "eligibility_type", UNIT, "net_rate")
+
+_OFFICE = "sales_office"
+_OTHER_KEYS = tuple(key for key in ATTRIBUTES if key != _OFFICE)
+
 
 @dataclass(frozen=True)
 class Matches:
     """A batch of requests with its matches, in factored form.
 
-    `holders` are the customer eligibility rows that each request selects. `terms` are the material
-    eligibility rows of its upload lines under the agreements that it has holders for, each with the
-    number of those, `holder_rows`. A match is a term and a holder of one request and agreement.
-    `offers` is the whole material eligibility, from which the terms were taken.
+    `holders` are the customer eligibility rows that each request selects. `offers` are the material
+    eligibility rows of all requested materials. `terms` are the offers for a request's upload lines
+    under the agreements that it has holders for, each with the number of those, `holder_rows`. A
+    match is a term and a holder of one request and agreement.
     """
 
     requests: Requests
     holders: DataFrame
-    terms: DataFrame
     offers: DataFrame
+    terms: DataFrame
 
     def only(self, projects: DataFrame) -> "Matches":
         """The matches of some of the requests."""
-        holders, terms = (rows.join(projects, PROJECT, "left_semi") for rows in (self.holders, self.terms))
-        return Matches(self.requests.only(projects), holders, terms, self.offers)
+        return Matches(
+            self.requests.only(projects),
+            self.holders.join(projects, PROJECT, "left_semi"),
+            self.offers,
+            self.terms.join(projects, PROJECT, "left_semi"),
+        )
 
     def rows(self) -> DataFrame:
         """Every single match."""
-        return fan_out_join(self.terms, self.holders, [PROJECT, AGREEMENT])
+        holders = self.holders.select(PROJECT, *_HOLDER_COLUMNS)
+        return fan_out_join(self.terms, holders, [PROJECT, AGREEMENT])
 
     def listing(self) -> DataFrame:
         """Every single match in the short form of `MATCH_SCHEMA`."""
@@ -92,56 +68,70 @@ class Matches:
 
     def matched_holders(self) -> DataFrame:
         """The holders that are part of at least one match."""
-        agreements = self.terms.select(PROJECT, AGREEMENT).distinct()
-        return attach(self.holders, agreements, [PROJECT, AGREEMENT], "left_semi")
+        return found_in(self.holders, self.terms, [PROJECT, AGREEMENT])
+
 
+def find_matches(
+    requests: Requests,
+    tables: Tables,
+    holder_details: Sequence[str] = (),
+    term_details: Sequence[str] = (),
+) -> Matches:
+    """Narrow both eligibility tables down to the requests, and only then to each other.
+
+    The details are further columns of the two tables for the holders and the terms to carry.
+    """
+
+    def select_offers() -> DataFrame:
+        columns = dict.fromkeys((*_TERM_COLUMNS, *term_details))
+        return requests.narrow(tables.read("material_eligibility").select(*columns))
 
-def find_matches(requests: Requests, tables: Tables) -> Matches:
-    """Narrow both eligibility tables down to the requests, and only then to each other."""
     holders, offers = side_by_side(
         tables.spark,
-        lambda: stored(select_holders(requests, tables)),
-        lambda: stored(tables.read("material_eligibility").select(*TERM_COLUMNS)),
+        lambda: stored(select_holders(requests, tables, holder_details)),
+        lambda: stored(select_offers()),
     )
     held = holders.groupBy(PROJECT, AGREEMENT).agg(F.count("*").alias("holder_rows"))
     terms = triangle_join(requests.materials(), offers, held, (PROJECT, MATERIAL, AGREEMENT))
-    return Matches(requests, holders, stored(terms), offers)
+    return Matches(requests, holders, offers, stored(terms))
+
 
+def select_holders(requests: Requests, tables: Tables, details: Sequence[str] = ()) -> DataFrame:
+    """Each request's customer eligibility rows, by its route switches and its choice of customers.
 
-def select_holders(requests: Requests, tables: Tables) -> DataFrame:
-    """Each request's customer eligibility rows, by its route switches and its choice of customers."""
-    needed = dict.fromkeys((*HOLDER_COLUMNS, *CUSTOMER_DETAILS, *ATTRIBUTES.values()))
-    switches = requests.accepted().select(PROJECT, "eligibility_options")
-    eligibility, listed = side_by_side(
+    One pass over the table serves all kinds of request: a row is looked up by its customer, and by
+    its sales office, the finest attribute. The other six attributes are then checked, so a request
+    that leaves out a key selects nothing.
+    """
+    eligibility, choices = side_by_side(
         tables.spark,
-        lambda: stored(tables.read("customer_eligibility").select(*needed)),
-        lambda: stored(requests.customers(tables.read("hierarchy_edges")).join(switches, PROJECT)),
-    )
-    selected = union_all(
-        [
-            fan_out_join(eligibility, listed, [CUSTOMER]),
-            _select_by_attributes(requests.accepted(), eligibility),
-        ]
+        lambda: tables.read("customer_eligibility"),
+        lambda: stored(_choices(requests, tables.read("hierarchy_edges"))),
     )
+    lookups = f"stack(2, true, {CUSTOMER}, false, {ATTRIBUTES[_OFFICE]}) AS (_listed, _choice)"
+    is_chosen = " AND ".join(f"array_contains(_{key}, {ATTRIBUTES[key]})" for key in _OTHER_KEYS)
     switch = F.array_position(F.lit(list(ROUTES)), F.col(ROUTE)).cast("int")
-    return selected.where(switched_on("eligibility_options", switch)).select(
-        PROJECT, *HOLDER_COLUMNS, *CUSTOMER_DETAILS
+    return (
+        eligibility.selectExpr("*", lookups)
+        .join(choices, ["_listed", "_choice"])
+        .where(switched_on("eligibility_options", switch) & F.expr(f"_listed OR {is_chosen}"))
+        .select(*dict.fromkeys((PROJECT, *_HOLDER_COLUMNS, *details)))
     )
 
 
-def _select_by_attributes(accepted: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """The rows that have a chosen value for all seven keys; a key left out selects nothing.
-
-    The sales office is the finest attribute, so it is the join key and the others are filters.
-    """
+def _choices(requests: Requests, edges: DataFrame) -> DataFrame:
+    """A `_choice` per `_listed` customer, and per chosen office with the other keys' values."""
+    request = (PROJECT, "eligibility_options")
+    listed = (
+        requests.customers(edges)
+        .join(requests.accepted(), PROJECT)
+        .selectExpr(*request, "true AS _listed", f"{CUSTOMER} AS _choice")
+    )
+    values = (chosen_values(key).alias(f"_{key}") for key in _OTHER_KEYS)
     offices = (
-        accepted.where(F.col("mode") == BY_ATTRIBUTES)
-        .select(PROJECT, "eligibility_options", F.array_distinct(attribute_items()).alias("_items"))
-        .withColumn("_office", F.explode("_items"))
-        .where(F.col("_office").startswith("sales_office:"))
+        requests.accepted()
+        .where(F.col("mode") == BY_ATTRIBUTES)
+        .select(*request, *values, chosen_values(_OFFICE).alias("_choice"))
+        .withColumns({"_listed": F.lit(False), "_choice": F.explode("_choice")})
     )
-    items = {key: F.concat(F.lit(f"{key}:"), F.col(column)) for key, column in ATTRIBUTES.items()}
-    selected = fan_out_join(offices, eligibility.withColumn("_office", items.pop("sales_office")), ["_office"])
-    for item in items.values():
-        selected = selected.where(F.array_contains("_items", item))
-    return selected
+    return union_all([listed, offices])

@@ -1,6 +1,7 @@
 """The quote jobs and their steps, each callable with a session and the folder of extracts.
 
-They answer all of `quote_requests`. Further options are those of `open_tables`.
+They answer all of `quote_requests`. The reports are written to `output_dir`, one CSV folder per
+request, or to a scratch folder if there is none. Further options are those of `open_tables`.
 """
 
 from collections.abc import Mapping
@@ -12,10 +13,10 @@ from pricepact.plans.nightly.conditions import covered_materials
 from pricepact.plans.nightly.refresh import refresh
 from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher
 from pricepact.plans.quotes import advice, reports, statistics
-from pricepact.plans.quotes.matching import HOLDER_COLUMNS, Matches, find_matches, select_holders
+from pricepact.plans.quotes.matching import Matches, find_matches, select_holders
 from pricepact.plans.quotes.requests import Requests
 from pricepact.session import side_by_side
-from pricepact.sources.csv_files import with_lookup_files
+from pricepact.sources.csv_files import with_lookup_files, write_reports
 from pricepact.sources.scratch import scratch_path, stored
 
 
@@ -40,37 +41,55 @@ def quote_request_run(
     return reports.answer(_requests(tables), tables.store, texts, output_dir)
 
 
-def material_summary_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each requested material with description, list costs, stock costs and agreed rates."""
+def material_summary_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Report each requested material with description, list costs, stock costs and agreed rates."""
     tables = open_tables(spark, data_dir, **options)
     matches, descriptions, stock_cost = side_by_side(
         spark,
-        lambda: _matches(tables, reports.SUMMARY),
-        lambda: stored(tables.read("material_descriptions")),
+        lambda: _report_matches(tables, reports.SUMMARY),
+        lambda: tables.read("material_descriptions"),
         lambda: tables.read("stock_cost"),
     )
-    return reports.material_summary(matches, descriptions, stock_cost)
+    rows = reports.material_summary(matches, descriptions, stock_cost)
+    return _written(rows, matches, reports.SUMMARY, output_dir)
 
 
-def customer_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each request's customers who hold an agreement for one of its materials."""
+def customer_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookup_files: Mapping[str, str] | None = None,
+    **options,
+) -> DataFrame:
+    """Report each request's customers who hold an agreement for one of its materials."""
     tables = open_tables(spark, data_dir, **options)
-    return reports.customer_list(_matches(tables, reports.CUSTOMERS), tables.extracts["code_texts"])
+    texts = with_lookup_files(tables.extracts["code_texts"], lookup_files or {})
+    matches = _report_matches(tables, reports.CUSTOMERS)
+    return _written(reports.customer_list(matches, texts), matches, reports.CUSTOMERS, output_dir)
 
 
-def agreement_report_condensed(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each request's agreement and material terms once, without the customers."""
-    return reports.condensed_terms(_matches(open_tables(spark, data_dir, **options), reports.CONDENSED))
+def agreement_report_condensed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Report each request's agreement and material terms once, without the customers."""
+    matches = _report_matches(open_tables(spark, data_dir, **options), reports.CONDENSED)
+    return _written(reports.condensed_terms(matches), matches, reports.CONDENSED, output_dir)
 
 
-def agreement_report_long(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Every customer, material and agreement line of each request."""
-    return reports.long_lines(_matches(open_tables(spark, data_dir, **options), reports.LONG))
+def agreement_report_long(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Report every customer, material and agreement line of each request."""
+    matches = _report_matches(open_tables(spark, data_dir, **options), reports.LONG)
+    return _written(reports.long_lines(matches), matches, reports.LONG, output_dir)
 
 
 def request_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each request's way of choosing customers, and 'ok' or the reason for rejecting it."""
-    return _requests(open_tables(spark, data_dir, **options)).headers.select(PROJECT, "mode", "status")
+    requests = _requests(open_tables(spark, data_dir, **options))
+    return requests.headers.select(PROJECT, "mode", "status")
 
 
 def request_materials(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -87,7 +106,7 @@ def request_customers(spark: SparkSession, data_dir: str, **options) -> DataFram
 def request_eligibility(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The customer eligibility rows that each request selects."""
     tables = open_tables(spark, data_dir, **options)
-    return select_holders(_requests(tables), tables).select(PROJECT, *HOLDER_COLUMNS)
+    return select_holders(_requests(tables), tables, ("zone_zzone", "sales_office_vkbur"))
 
 
 def request_matches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -121,9 +140,13 @@ def quote_cost_vs_stock(spark: SparkSession, data_dir: str, **options) -> DataFr
 def quote_coverage_gaps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The reason for each requested material that found no agreement."""
     tables = open_tables(spark, data_dir, **options)
-    matches, materials = _matches(tables), tables.extracts["materials"]
-    covered = covered_materials(tables.keyed_conditions(), materials)
-    return advice.coverage_gaps(matches, materials, covered, matches.offers)
+    materials = _requests(tables).narrow(tables.extracts["materials"])
+    matches, covered = side_by_side(
+        spark,
+        lambda: _matches(tables),
+        lambda: stored(covered_materials(tables.keyed_conditions(), materials)),
+    )
+    return advice.coverage_gaps(matches, materials, covered)
 
 
 def quote_agreement_cover(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -137,14 +160,26 @@ def co_quoted_materials(spark: SparkSession, data_dir: str, **options) -> DataFr
     return advice.co_quoted(_requests(tables), tables.extracts["materials"])
 
 
-def _requests(tables: NightlyTables, report: reports.Report | None = None) -> Requests:
-    table = tables.extracts["quote_requests"]
-    return Requests.from_table(report.chosen_by(table) if report else table)
+def _requests(tables: NightlyTables) -> Requests:
+    return Requests.from_table(tables.extracts["quote_requests"])
 
 
-def _matches(tables: NightlyTables, report: reports.Report | None = None) -> Matches:
-    return find_matches(_requests(tables, report), tables)
+def _matches(tables: NightlyTables) -> Matches:
+    return find_matches(_requests(tables), tables)
 
 
 def _matches_and_stock(tables: NightlyTables) -> list:
-    return side_by_side(tables.spark, lambda: _matches(tables), lambda: stored(tables.read("stock_cost")))
+    return side_by_side(tables.spark, lambda: _matches(tables), lambda: tables.read("stock_cost"))
+
+
+def _report_matches(tables: NightlyTables, report: reports.Report) -> Matches:
+    requests = Requests.from_table(report.chosen_by(tables.extracts["quote_requests"]))
+    return find_matches(requests, tables, report.holder_details, report.term_details)
+
+
+def _written(
+    rows: DataFrame, matches: Matches, report: reports.Report, output_dir: str | None
+) -> DataFrame:
+    rows, root = stored(rows), output_dir or scratch_path(rows.sparkSession, "reports")
+    write_reports(rows, matches.requests.accepted().select(PROJECT), root, report.folder)
+    return rows

@@ -1,6 +1,5 @@
 """The four reports that a request can switch on, and the job that writes them."""
 
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -9,7 +8,9 @@ from pyspark.sql import functions as F
 
 from pricepact.columns import (
     AGREEMENT,
+    CLASS_OF_TRADE,
     CUSTOMER,
+    DELIVERING_PLANT,
     MATERIAL,
     PRICE_LIST,
     PROJECT,
@@ -18,10 +19,10 @@ from pricepact.columns import (
     VALID_TO,
 )
 from pricepact.functions.codes import switched_on
-from pricepact.operators.joins import attach, fan_out_join, union_all
+from pricepact.operators.joins import attach, optional_join, union_all
 from pricepact.operators.lookups import decode
 from pricepact.plans.nightly.tables import Tables
-from pricepact.plans.quotes.matching import CUSTOMER_DETAILS, TERM_COLUMNS, Matches, find_matches
+from pricepact.plans.quotes.matching import Matches, find_matches
 from pricepact.plans.quotes.requests import OK, Requests
 from pricepact.plans.quotes.statistics import RATE_STATS, STOCK_STATS, rate_stats, stock_stats
 from pricepact.session import side_by_side
@@ -38,20 +39,58 @@ REQUIRED_TABLES = (
 
 # The layouts of the report files, which have no header: their readers go by position.
 _SUMMARY_COLUMNS = (
-    MATERIAL, "supplier_name", "supplier_num", "supplier_status", "product_hierarchy",
-    "vendor_hierarchy_1", "vendor_hierarchy_2", "vendor_hierarchy_3", "mfrpn", "mfrpn_abbreviated",
-    "material_desc", "material_grp_desc", "material_grp_num", "material_type", "natl_dno_code",
-    "t3_cost", "l_cost", "a_cost", "b_cost", "sd_cost", "natl_net_cost", "slab_uom", *STOCK_STATS,
-    "top_item", "upc", *RATE_STATS,
+    MATERIAL,
+    "supplier_name",
+    "supplier_num",
+    "supplier_status",
+    "product_hierarchy",
+    "vendor_hierarchy_1",
+    "vendor_hierarchy_2",
+    "vendor_hierarchy_3",
+    "mfrpn",
+    "mfrpn_abbreviated",
+    "material_desc",
+    "material_grp_desc",
+    "material_grp_num",
+    "material_type",
+    "natl_dno_code",
+    "t3_cost",
+    "l_cost",
+    "a_cost",
+    "b_cost",
+    "sd_cost",
+    "natl_net_cost",
+    "slab_uom",
+    *STOCK_STATS,
+    "top_item",
+    "upc",
+    *RATE_STATS,
 )
-_CUSTOMER_COLUMNS = (CUSTOMER, "sales_office_vkbur", "delivering_plant_vwerk", "name_name1")
+_CUSTOMER_COLUMNS = (CUSTOMER, "sales_office_vkbur", DELIVERING_PLANT, "name_name1")
 _CUSTOMER_TEXTS = {
-    "class_of_trade": ("cot", "customer_classific_kukla"),
+    "class_of_trade": ("cot", CLASS_OF_TRADE),
     "vertical_market": ("vertical_market", "vertical_mkt_attrib_zzbran6"),
     "customer_market": ("customer_market", "customer_market_zzmarket"),
     "customer_submarket": ("customer_submarket", "customer_submarket_zzsubmarket"),
     "district": ("district", "sales_district_bzirk"),
 }
+_CUSTOMER_DETAILS = (*_CUSTOMER_COLUMNS, *(code for _, code in _CUSTOMER_TEXTS.values()))
+_CONDENSED_COLUMNS = (
+    "condition_type_desc",
+    "condition_type_kschl",
+    "eligibility_type",
+    "description_botext",
+    "external_description_abrex",
+    MATERIAL,
+    VALID_FROM,
+    VALID_TO,
+    "percentage",
+    "price",
+    PRICE_LIST,
+    UNIT,
+    AGREEMENT,
+    "net_rate",
+)
 _LONG_COLUMNS = {
     "condition_type_description": "condition_type_desc",
     "condition_type": "condition_type_kschl",
@@ -72,41 +111,51 @@ _LONG_COLUMNS = {
 
 
 class Report(NamedTuple):
-    """A report's name, the digit of `report_options` that switches it on, and its folder's name."""
+    """A report, the digit of `report_options` that switches it on, and the details it shows."""
 
     name: str
     switch: int
     folder: str
+    holder_details: tuple[str, ...] = ()
+    term_details: tuple[str, ...] = ()
 
     def chosen_by(self, requests: DataFrame) -> DataFrame:
+        """The requests that switch the report on."""
         return requests.where(switched_on("report_options", self.switch))
 
 
 SUMMARY = Report("material_summary_report", 1, "material_summary")
-CUSTOMERS = Report("customer_report", 2, "customer_report")
-CONDENSED = Report("agreement_report_condensed", 3, "material_agreement_report_condensed")
-LONG = Report("agreement_report_long", 4, "material_agreement_report_long")
+CUSTOMERS = Report("customer_report", 2, "customer_report", holder_details=_CUSTOMER_DETAILS)
+CONDENSED = Report(
+    "agreement_report_condensed",
+    3,
+    "material_agreement_report_condensed",
+    term_details=_CONDENSED_COLUMNS,
+)
+LONG = Report(
+    "agreement_report_long", 4, "material_agreement_report_long", term_details=_CONDENSED_COLUMNS
+)
 
 
 def material_summary(matches: Matches, descriptions: DataFrame, stock_cost: DataFrame) -> DataFrame:
     """Each uploaded material, known or not, with its description, stock costs and agreed rates."""
-    summary = fan_out_join(matches.requests.materials(), descriptions, [MATERIAL], "left")
+    summary = matches.requests.materials()
     for stats in (stock_stats(matches, stock_cost), rate_stats(matches)):
         summary = attach(summary, stats, [PROJECT, MATERIAL], "left")
-    return summary.select(PROJECT, *_SUMMARY_COLUMNS)
+    described = optional_join(summary, matches.requests.narrow(descriptions), [MATERIAL])
+    return described.select(PROJECT, *_SUMMARY_COLUMNS)
 
 
 def customer_list(matches: Matches, code_texts: DataFrame) -> DataFrame:
-    """The customers who hold an agreement for a requested material, with their codes spelled out."""
-    described = dict.fromkeys((PROJECT, *_CUSTOMER_COLUMNS, *CUSTOMER_DETAILS))
-    customers = matches.matched_holders().select(*described).distinct()
+    """The customers who hold an agreement for a requested material, with codes spelled out."""
+    customers = matches.matched_holders().select(PROJECT, *_CUSTOMER_DETAILS).distinct()
     spelled_out = decode(customers, code_texts, _CUSTOMER_TEXTS)
     return spelled_out.select(PROJECT, *_CUSTOMER_COLUMNS, *_CUSTOMER_TEXTS)
 
 
 def condensed_terms(matches: Matches) -> DataFrame:
     """Each request's terms once, without the customers."""
-    return matches.terms.select(PROJECT, *TERM_COLUMNS).distinct()
+    return matches.terms.select(PROJECT, *_CONDENSED_COLUMNS).distinct()
 
 
 def long_lines(matches: Matches) -> DataFrame:
@@ -122,8 +171,8 @@ def answer(requests: Requests, tables: Tables, code_texts: DataFrame, output_dir
     Raises `NotPublished` before anything is written if one of the tables is missing.
     """
     published = {name: tables.read(name) for name in REQUIRED_TABLES}
-    matches = find_matches(requests, tables)
-    builders: dict[Report, Callable[[Matches], DataFrame]] = {
+    matches = find_matches(requests, tables, _CUSTOMER_DETAILS, _CONDENSED_COLUMNS)
+    builders = {
         SUMMARY: partial(
             material_summary,
             descriptions=published["material_descriptions"],
@@ -134,14 +183,14 @@ def answer(requests: Requests, tables: Tables, code_texts: DataFrame, output_dir
         LONG: long_lines,
     }
 
-    def write(report: Report) -> DataFrame | None:
+    def write(report: Report) -> DataFrame:
         projects = report.chosen_by(requests.accepted()).select(PROJECT)
         if projects.isEmpty():
-            return None
+            return projects
         rows = builders[report](matches.only(projects))
         counts = write_reports(rows, projects, output_dir, report.folder)
         return counts.withColumns({"report": F.lit(report.name), "status": F.lit(OK)})
 
     written = side_by_side(tables.spark, *(partial(write, report) for report in builders))
-    rejected = requests.rejected().selectExpr(PROJECT, "'none' AS report", "status", "0L AS row_count")
-    return union_all([rejected, *(counts for counts in written if counts is not None)])
+    unanswered = (PROJECT, "'none' AS report", "status", "0L AS row_count")
+    return union_all([requests.rejected().selectExpr(*unanswered), *written])

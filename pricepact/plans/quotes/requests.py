@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricepact.columns import CUSTOMER, MATERIAL, PROJECT
 from pricepact.functions.codes import is_set, padded
-from pricepact.operators.joins import fan_out_join, union_all
+from pricepact.operators.joins import fan_out_join, found_in, union_all
 from pricepact.plans.nightly.hierarchy import path_ends
 from pricepact.rules import CUSTOMER_WIDTH, MATERIAL_WIDTH
 from pricepact.sources.csv_files import read_upload
@@ -100,6 +100,10 @@ class Requests:
         lines = self.material_lines.where(is_set("line"))
         return lines.select(PROJECT, padded("line", MATERIAL_WIDTH).alias(MATERIAL))
 
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows of a table whose material any of the requests lists."""
+        return found_in(table, self.materials(), [MATERIAL])
+
     def customers(self, edges: DataFrame) -> DataFrame:
         """(project_id, customer_kunnr) for each listed customer or end of a listed node's paths.
 
@@ -111,17 +115,19 @@ class Requests:
         listed = numbers.where(F.col("mode") == BY_CUSTOMERS).withColumnRenamed("node", CUSTOMER)
         nodes = numbers.where(F.col("mode") == BY_HIERARCHIES)
         ends = path_ends(nodes.select("node").distinct(), edges)
-        expanded = fan_out_join(nodes, ends, ["node"])
+        expanded = fan_out_join(ends, nodes, ["node"])
         return union_all([listed, expanded]).select(PROJECT, CUSTOMER)
 
 
 def validate(requests: DataFrame) -> DataFrame:
     """Add each request's `mode` and `status`: 'ok', or the first thing that is wrong with it."""
     option = F.col("customer_option")
-    mode = F.when(option == "1", BY_CUSTOMERS).when(option == "2", BY_HIERARCHIES).otherwise(BY_ATTRIBUTES)
+    by_list = F.when(option == "1", BY_CUSTOMERS).when(option == "2", BY_HIERARCHIES)
+    mode = by_list.otherwise(BY_ATTRIBUTES)
     by_attributes = F.col("mode") == BY_ATTRIBUTES
+    items = F.split("customer_attributes", r"\|")
     known_item = f"^(?:{'|'.join(ATTRIBUTES)}):"
-    well_formed = F.forall(attribute_items(), lambda item: item.rlike(known_item))
+    well_formed = F.forall(items, lambda item: item.rlike(known_item))
     status = (
         F.when(_fails(_four_switches("eligibility_options")), "bad_eligibility_options")
         .when(_fails(_four_switches("report_options")), "bad_report_options")
@@ -133,9 +139,10 @@ def validate(requests: DataFrame) -> DataFrame:
     return requests.withColumn("mode", mode).withColumn("status", status)
 
 
-def attribute_items() -> Column:
-    """A request's attribute selection as an array of `key:value` texts."""
-    return F.split("customer_attributes", r"\|")
+def chosen_values(key: str) -> Column:
+    """The distinct values that a request's `key:value|key:value` selection gives for a key."""
+    item = rf"(?:^|\|){key}:([^|]*)"
+    return F.array_distinct(F.regexp_extract_all("customer_attributes", F.lit(item)))
 
 
 def upload_summary(lines: DataFrame, accounts: DataFrame, materials: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PLANT, PROJECT, UNIT
+from pricepact.columns import AGREEMENT, CUSTOMER, DELIVERING_PLANT, MATERIAL, PLANT, PROJECT, UNIT
 from pricepact.functions.prices import exact_per_piece, per_piece
-from pricepact.operators.joins import attach, fan_out_join
+from pricepact.operators.joins import found_in
 from pricepact.operators.ranking import most_frequent
 from pricepact.plans.nightly.stock import STOCK_PRICE
 from pricepact.plans.quotes.matching import Matches
@@ -57,21 +57,26 @@ def summarize_rates(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def rate_stats(matches: Matches) -> DataFrame:
     """Per request and material, the agreed rates; customers and routes weight the mean."""
-    return summarize_rates(matches.terms, [PROJECT, MATERIAL]).select(PROJECT, MATERIAL, *RATE_STATS)
+    keys = [PROJECT, MATERIAL]
+    return summarize_rates(matches.terms, keys).select(*keys, *RATE_STATS)
 
 
 def stock_stats(matches: Matches, stock_cost: DataFrame) -> DataFrame:
     """Per request and material, the stock costs at the plants of all its matched customers."""
-    plants = matches.matched_holders().selectExpr(PROJECT, f"delivering_plant_vwerk AS {PLANT}")
-    per_plant = stock_cost.groupBy(MATERIAL, PLANT, "common_per_stock").agg(
-        F.min(STOCK_PRICE).alias("low"),
-        F.max(STOCK_PRICE).alias("high"),
-        F.sum(STOCK_PRICE).alias("amount"),
-        F.count(STOCK_PRICE).alias("priced"),
+    plants = matches.matched_holders().withColumnRenamed(DELIVERING_PLANT, PLANT)
+    per_plant = (
+        matches.requests.narrow(stock_cost)
+        .groupBy(MATERIAL, PLANT, "common_per_stock")
+        .agg(
+            F.min(STOCK_PRICE).alias("low"),
+            F.max(STOCK_PRICE).alias("high"),
+            F.sum(STOCK_PRICE).alias("amount"),
+            F.count(STOCK_PRICE).alias("priced"),
+        )
     )
-    stocked = fan_out_join(matches.requests.materials().distinct(), per_plant, [MATERIAL])
+    stocked = matches.requests.materials().distinct().join(per_plant, MATERIAL)
     return (
-        attach(stocked, plants.distinct(), [PROJECT, PLANT], "left_semi")
+        found_in(stocked, plants, [PROJECT, PLANT])
         .groupBy(PROJECT, MATERIAL, "common_per_stock")
         .agg(
             F.min("low").alias("min_stock_price"),

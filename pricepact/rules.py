@@ -13,6 +13,11 @@ NO_DATE = "00000000"
 CUSTOMER_WIDTH = 10
 MATERIAL_WIDTH = 18
 
+# The tables among the agreement scopes that name a supplier, a beneficiary and a territory.
+SUPPLIER_SCOPE = "A515"
+BENEFICIARY_SCOPE = "A516"
+TERRITORY_SCOPE = "A518"
+
 # The ways in which a customer holds an agreement, in the order of a request's four switches.
 DIRECT = "Customer"
 HIERARCHY = "Hierarchy"

@@ -7,8 +7,19 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Split a skewed join even where that costs the following aggregation a shuffle of its own.
-_RUNTIME_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_MAX_STEPS_AT_ONCE = 8
+
+_RUNTIME_SETTINGS = {
+    # Split a skewed join even where that costs the following aggregation a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # ERP codes compress more than tenfold, so bytes stand for more rows than Spark assumes.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Zero-padded keys are slow to sort, so a join side whose partitions all prove small is hashed.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,7 +55,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     All steps run to their end; then their results are returned, or the first error is raised.
     """
-    with ThreadPoolExecutor(max_workers=min(len(steps), 8) or 1) as pool:
-        inheriting = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+    with ThreadPoolExecutor(_MAX_STEPS_AT_ONCE) as pool:
+        # Each step needs its own copy of the job properties, which hold its running query's id.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]

@@ -1,12 +1,14 @@
 """Headerless CSV: uploaded lists and code texts coming in, reports going out."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepact.columns import PROJECT
-from pricepact.operators.joins import attach, union_all
+from pricepact.operators.joins import union_all
+from pricepact.session import side_by_side
 from pricepact.sources.scratch import stored
 
 MAX_FILES_PER_REPORT = 32
@@ -38,7 +40,9 @@ def read_upload_folders(spark: SparkSession, root: str, line_end: str | None = N
 
 
 def with_text_files(
-    code_texts: DataFrame, files: Mapping[str, str], columns: Sequence[str] = ("code", "description")
+    code_texts: DataFrame,
+    files: Mapping[str, str],
+    columns: Sequence[str] = ("code", "description"),
 ) -> DataFrame:
     """The code texts with some kinds taken from two-column files instead: `{kind: path}`."""
     if not files:
@@ -59,14 +63,15 @@ def with_lookup_files(code_texts: DataFrame, files: Mapping[str, str]) -> DataFr
 def write_reports(
     rows: DataFrame, projects: DataFrame, root: str, name: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Write each project's rows to `<root>/project_id=<id>/report=<name>/`, all in one job.
+    """Write each project's rows to `<root>/report=<project_id>_<name>/`, all projects at once.
 
-    Each folder is replaced and all others are left alone. A project without rows gets an empty
-    file, so that no earlier answer lingers. Returns each project's `row_count`.
+    Each folder is replaced and all others are left alone. A large report is dealt over several
+    tasks and files. A project without rows gets an empty file, so that no earlier answer lingers.
+    Returns each project's `row_count`.
     """
     rows = stored(rows)
     counts = rows.groupBy(PROJECT).agg(F.count("*").alias("row_count"))
-    counts = stored(attach(projects, counts, [PROJECT], "left").fillna({"row_count": 0}))
+    counts = stored(projects.join(counts, PROJECT, "left").fillna({"row_count": 0}))
     files = F.least(F.ceil(F.col("row_count") / rows_per_file), F.lit(MAX_FILES_PER_REPORT))
     dealt = (
         rows.withColumn("_position", F.monotonically_increasing_id())
@@ -76,12 +81,16 @@ def write_reports(
     )
     # The CSV writer skips a row that consists of a single null.
     blank = counts.where("row_count = 0").selectExpr(PROJECT, "string(NULL) AS nothing")
-    for part in (dealt, blank):
+
+    def write(part: DataFrame) -> None:
         (
-            part.withColumn("report", F.lit(name))
+            part.withColumn("report", F.concat(PROJECT, F.lit(f"_{name}")))
+            .drop(PROJECT)
             .write.mode("overwrite")
             .options(**DIALECT, partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-            .partitionBy(PROJECT, "report")
+            .partitionBy("report")
             .csv(root, compression="none")
         )
+
+    side_by_side(rows.sparkSession, partial(write, dealt), partial(write, blank))
     return counts

@@ -3,42 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepact.session import prepare
+from pricepact.sources import erp
 from pricepact.sources.filesystem import Location
 from pricepact.sources.schemas import SCHEMAS
 
-CATALOG_PREFIX = "catalog:"
+_CATALOG, _ERP = "catalog:", "erp:"
 
 
 class Extracts:
     """The tables of `SCHEMAS`, by name: `extracts["materials"]`.
 
-    `origin` is a folder that holds each table as a file or folder `<name>.parquet`, or
-    `catalog:<database>`. A DataFrame passed under a table's name takes that table's place.
+    `origin` is a folder that holds each table as a file or folder `<name>.parquet`;
+    `catalog:<database>` for tables of these names; or `erp:<database>` for the ERP's own tables.
+    A DataFrame passed under a table's name takes that table's place.
     """
 
     def __init__(self, spark: SparkSession, origin: str, **replacements: DataFrame):
         self.spark = prepare(spark)
         self._origin = origin.rstrip("/")
+        self._replacements = replacements
         self._tables = dict(replacements)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if self._origin.startswith(CATALOG_PREFIX):
-                self._tables[name] = self.spark.table(self._catalog_name(name))
-            else:
-                self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._tables[name] = self._read(name)
         return self._tables[name]
 
     def replacing(self, **replacements: DataFrame) -> "Extracts":
         """The same extracts with some tables taken from elsewhere."""
-        return Extracts(self.spark, self._origin, **{**self._tables, **replacements})
+        return Extracts(self.spark, self._origin, **{**self._replacements, **replacements})
+
+    def latest(self, name: str) -> DataFrame:
+        """The table as it is now, for a job that outlives the files it first saw."""
+        return self._replacements[name] if name in self._replacements else self._read(name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each file added to it."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._origin.startswith(CATALOG_PREFIX):
+        if self._origin.startswith(_ERP):
+            raise ValueError("streams read the extracts, not the ERP's own tables")
+        if self._origin.startswith(_CATALOG):
             return reader.table(self._catalog_name(name))
         path = self._path(name)
         if Location(self.spark, path).is_file():
@@ -46,8 +52,15 @@ class Extracts:
             path = f"{self._origin}/{{{name}}}.parquet"
         return reader.schema(SCHEMAS[name]).parquet(path)
 
+    def _read(self, name: str) -> DataFrame:
+        if self._origin.startswith(_ERP):
+            return erp.assemble(name, lambda table: self.spark.table(self._catalog_name(table)))
+        if self._origin.startswith(_CATALOG):
+            return self.spark.table(self._catalog_name(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self._origin}/{name}.parquet"
 
     def _catalog_name(self, name: str) -> str:
-        return f"{self._origin.removeprefix(CATALOG_PREFIX)}.{name}"
+        return f"{self._origin.partition(':')[2]}.{name}"

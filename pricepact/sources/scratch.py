@@ -9,14 +9,14 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricepact.session import side_by_side
 from pricepact.sources.filesystem import Location
-
-_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate"}
-_STORED_INPUTS = {"LogicalRelation", "LocalRelation"}
+from pricepact.sources.scans import is_plain_scan
 
 # Without dictionaries the files are quicker to write, and their size says more about their rows.
 _WRITE_OPTIONS = {
@@ -24,7 +24,7 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-_own_folders: dict[str, str] = {}
+_own_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
@@ -44,12 +44,13 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in a folder of this application's own, which is removed when it ends."""
     with _lock:
-        shared = shared_folder(spark)
-        if shared not in _own_folders:
-            own = f"{shared.rstrip('/')}/pricepact-{uuid4().hex}"
-            Location(spark, own).create_temporary()
-            _own_folders[shared] = own
-    return f"{_own_folders[shared]}/{purpose}-{uuid4().hex}"
+        shared = shared_folder(spark).rstrip("/")
+        owner = (shared, spark.sparkContext.applicationId)
+        if owner not in _own_folders:
+            folder = f"{shared}/pricepact-{uuid4().hex}"
+            Location(spark, folder).create_temporary()
+            _own_folders[owner] = folder
+    return f"{_own_folders[owner]}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -77,20 +78,6 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether the rows come straight from one table, without a join or a shuffle on the way."""
-    step = rows._jdf.queryExecution().optimizedPlan()
-    while step.nodeName() in _ROW_BY_ROW_STEPS:
-        step = step.child()
-    return step.nodeName() in _STORED_INPUTS
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for the rows: from the files for a scan, an upper bound for a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows stay within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+def stored_together(*tables: DataFrame) -> list[DataFrame]:
+    """Like `stored` for several independent tables, which are written side by side."""
+    return side_by_side(tables[0].sparkSession, *(partial(stored, rows) for rows in tables))

@@ -25,17 +25,24 @@ from pricepact.functions.prices import MONEY, money_sum
 from pricepact.operators.joins import attach
 from pricepact.operators.periods import flag_in_force
 from pricepact.plans.nightly.invoices import LINE, TOP_ITEM_CODE, counts_for_top_item
-from pricepact.rules import HOME_ORGANIZATION
+from pricepact.rules import BENEFICIARY_SCOPE, HOME_ORGANIZATION
 from pricepact.streaming.runner import StreamJob
 from pricepact.streaming.tables import AppendTable, UpsertTable
 
 LATE_AFTER_DAYS = 3
 
 _TOP_ITEMS = f"{MATERIAL} string, top_item string, last_delivery_id bigint"
-_LINES = f"{DOCUMENT} string, {ITEM} string, net_value decimal(15,2), cites boolean, corrected boolean"
-_TOTALS = f"{DOCUMENT} string, line_count bigint, corrected_count bigint, net_value {MONEY}, agreement_lines bigint"
-_LOADS = f"load_day date, {PLANT} string, delivery_count bigint, undated_count bigint, late_count bigint, max_delay_days int"
-_ALERTS = f"{DELIVERY} bigint, {DOCUMENT} string, {ITEM} string, {AGREEMENT} string, {INVOICE_DAY} string, reason string"
+_LINES = f"""
+    {DOCUMENT} string, {ITEM} string, net_value decimal(15,2), cites boolean, corrected boolean"""
+_TOTALS = f"""
+    {DOCUMENT} string, line_count bigint, corrected_count bigint, net_value {MONEY},
+    agreement_lines bigint"""
+_LOADS = f"""
+    load_day date, {PLANT} string, delivery_count bigint, undated_count bigint, late_count bigint,
+    max_delay_days int"""
+_ALERTS = f"""
+    {DELIVERY} bigint, {DOCUMENT} string, {ITEM} string, {AGREEMENT} string, {INVOICE_DAY} string,
+    reason string"""
 
 
 def top_items(job: StreamJob) -> DataFrame:
@@ -71,8 +78,9 @@ def document_totals(job: StreamJob) -> DataFrame:
     )
 
     def add_up(batch: int, changed: DataFrame) -> None:
-        documents = lines.upsert(batch, changed).select(DOCUMENT).distinct()
-        sums = lines.read(matching=documents).groupBy(DOCUMENT).agg(
+        documents = lines.upsert(batch, changed).select(DOCUMENT)
+        their_lines = lines.read(matching=documents)
+        sums = their_lines.groupBy(DOCUMENT).agg(
             F.count("*").alias("line_count"),
             F.count_if("corrected").alias("corrected_count"),
             money_sum("net_value").alias("net_value"),
@@ -88,9 +96,10 @@ def load_monitor(job: StreamJob) -> DataFrame:
     """Count the deliveries of each load day and plant, and those that are late or undated."""
     table = UpsertTable(job.extracts.spark, job.path("loads"), _LOADS, ["load_day", PLANT])
     load_day = utc_date("loaded_at")
+    delay = F.datediff(load_day, real_date(INVOICE_DAY))
     loads = (
         job.source("invoice_lines")
-        .select(DELIVERY, PLANT, load_day.alias("load_day"), F.datediff(load_day, real_date(INVOICE_DAY)).alias("delay"))
+        .select(DELIVERY, PLANT, load_day.alias("load_day"), delay.alias("delay"))
         .dropDuplicates([DELIVERY])
         .groupBy("load_day", PLANT)
         .agg(
@@ -118,23 +127,26 @@ def lapsed_agreement_alerts(job: StreamJob, organization: str = HOME_ORGANIZATIO
     )
 
     def check(batch: int, deliveries: DataFrame) -> None:
-        found = out_of_force(deliveries, job.extracts["agreement_scopes"], organization).distinct()
+        scopes = job.extracts.latest("agreement_scopes")
+        found = out_of_force(deliveries, scopes, organization).distinct()
         alerts.write(batch, found.join(alerts.read(before=batch), DELIVERY, "left_anti"))
 
     job.run(citing, check)
     return alerts.read()
 
 
-def out_of_force(deliveries: DataFrame, scopes: DataFrame, organization: str = HOME_ORGANIZATION) -> DataFrame:
+def out_of_force(
+    deliveries: DataFrame, scopes: DataFrame, organization: str = HOME_ORGANIZATION
+) -> DataFrame:
     """The deliveries dated outside all periods of their agreement, with the `reason`."""
-    periods = scopes.where((F.col("source") == "A516") & (F.col(ORGANIZATION) == organization)).dropna(
-        subset=[VALID_FROM, VALID_TO]
-    )
+    is_header = (F.col("source") == BENEFICIARY_SCOPE) & (F.col(ORGANIZATION) == organization)
+    periods = scopes.where(is_header).dropna(subset=[VALID_FROM, VALID_TO])
     starts = periods.groupBy(AGREEMENT).agg(F.min(VALID_FROM).alias("first_day"))
-    outside = flag_in_force(deliveries, periods, [AGREEMENT], INVOICE_DAY, "in_force").where("NOT in_force")
+    checked = flag_in_force(deliveries, periods, [AGREEMENT], INVOICE_DAY, "in_force")
     reason = (
         F.when(F.col("first_day").isNull(), "unknown")
         .when(F.col(INVOICE_DAY) < F.col("first_day"), "early")
         .otherwise("lapsed")
     )
-    return attach(outside, starts, [AGREEMENT], "left").select(*deliveries.columns, reason.alias("reason"))
+    outside = attach(checked.where("NOT in_force"), starts, [AGREEMENT], "left")
+    return outside.select(*deliveries.columns, reason.alias("reason"))

@@ -24,11 +24,15 @@ DEMAND_WINDOW_DAYS = 7
 CONVERSION_DAYS = 14
 
 _STATUSES = f"{PROJECT} string, status string"
-_ANSWERS = f"{_STATUSES}, match_count bigint, customer_count bigint, material_count bigint, agreement_count bigint"
+_ANSWERS = f"""
+    {_STATUSES}, match_count bigint, customer_count bigint, material_count bigint,
+    agreement_count bigint"""
 _DEMAND = f"window_start date, {MATERIAL} string, request_count bigint"
 _QUOTED_CUSTOMERS = f"{PROJECT} string, {CUSTOMER} string"
 _QUOTED_MATERIALS = f"{PROJECT} string, {MATERIAL} string, submitted_at timestamp"
-_SALES = f"{DELIVERY} bigint, {CUSTOMER} string, {MATERIAL} string, {INVOICE_DAY} string, loaded_at timestamp"
+_SALES = f"""
+    {DELIVERY} bigint, {CUSTOMER} string, {MATERIAL} string, {INVOICE_DAY} string,
+    loaded_at timestamp"""
 _CONVERSIONS = f"{PROJECT} string, {CUSTOMER} string, {MATERIAL} string, {DELIVERY} bigint"
 
 
@@ -86,34 +90,40 @@ def quote_conversion(job: StreamJob, tables: Tables) -> DataFrame:
     materials = AppendTable(spark, job.path("quoted_materials"), _QUOTED_MATERIALS)
     sales = AppendTable(spark, job.path("sales"), _SALES)
     conversions = AppendTable(spark, job.path("conversions"), _CONVERSIONS)
-    sold = job.source("invoice_lines").where(F.col(QUANTITY) > 0)
+    sale = F.struct(DELIVERY, CUSTOMER, MATERIAL, INVOICE_DAY, "loaded_at")
     arrivals = union_all(
         [
             job.source("quote_requests").select(F.struct("*").alias("request")),
-            sold.select(F.struct(DELIVERY, CUSTOMER, MATERIAL, INVOICE_DAY, "loaded_at").alias("sale")),
+            job.source("invoice_lines").where(F.col(QUANTITY) > 0).select(sale.alias("sale")),
         ]
     )
 
     def follow_up(batch: int, arrived: DataFrame) -> None:
         arrived = stored(arrived)
         requests = Requests.from_table(arrived.where("request IS NOT NULL").select("request.*"))
-        listing = requests.accepted().where(F.col("mode") != BY_ATTRIBUTES).select(PROJECT, "submitted_at")
+        by_list = requests.accepted().where(F.col("mode") != BY_ATTRIBUTES)
+        quoted = requests.materials().join(by_list.select(PROJECT, "submitted_at"), PROJECT)
+        edges = tables.read("hierarchy_edges")
         new_customers, new_materials, new_sales = side_by_side(
             spark,
-            lambda: customers.write(batch, requests.customers(tables.read("hierarchy_edges")).distinct()),
-            lambda: materials.write(batch, requests.materials().distinct().join(listing, PROJECT)),
+            lambda: customers.write(batch, requests.customers(edges).distinct()),
+            lambda: materials.write(batch, quoted.distinct()),
             lambda: sales.write(batch, arrived.where("sale IS NOT NULL").select("sale.*")),
         )
         found = [following(new_customers, new_materials, sales.read())]
         if batch > 0:
-            found.append(following(customers.read(before=batch), materials.read(before=batch), new_sales))
+            earlier = (customers.read(before=batch), materials.read(before=batch))
+            found.append(following(*earlier, new_sales))
         conversions.write(batch, union_all(found))
 
     job.run(arrivals, follow_up)
     return (
         conversions.read()
         .groupBy(PROJECT, CUSTOMER, MATERIAL)
-        .agg(F.min(DELIVERY).alias("first_delivery_id"), F.count_distinct(DELIVERY).alias("delivery_count"))
+        .agg(
+            F.min(DELIVERY).alias("first_delivery_id"),
+            F.count_distinct(DELIVERY).alias("delivery_count"),
+        )
     )
 
 
@@ -139,4 +149,5 @@ def following(customers: DataFrame, materials: DataFrame, sales: DataFrame) -> D
 
 
 def _within(timestamp: str, first_micros: int, last_micros: int) -> Column:
-    return F.col(timestamp).between(*(F.timestamp_micros(F.lit(at)) for at in (first_micros, last_micros)))
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
+    return F.col(timestamp).between(first, last)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepact.operators.joins import attach
+from pricepact.operators.joins import found_in
 from pricepact.operators.ranking import latest_per_key
 from pricepact.sources.filesystem import Location
 from pricepact.sources.publishing import TableStore
@@ -59,19 +59,23 @@ class UpsertTable:
         if batch - self._slots > self._folded():
             self._snapshots.publish("snapshot", self.read(), str(batch - 1))
         folder = f"{self._path}/changes/slot={batch % self._slots}"
-        rows.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("overwrite").parquet(folder)
+        numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        numbered.write.mode("overwrite").parquet(folder)
         return self._spark.read.schema(self._schema).parquet(folder)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a distinct row of `matching` in its columns."""
-        folded = self._folded()
-        rows = _read_folder(self._spark, f"{self._path}/changes", f"{self._schema}, batch bigint, slot int")
+        """The current rows, or those that agree with a row of `matching` in its columns."""
+        folded, changes = self._folded(), f"{self._path}/changes"
+        rows = _read_folder(self._spark, changes, f"{self._schema}, batch bigint, slot int")
         rows = rows.where(F.col("batch") > folded).drop("slot")
         if folded >= 0:
-            rows = rows.unionByName(self._snapshots.read("snapshot").withColumn("batch", F.lit(folded)))
+            snapshot = self._snapshots.read("snapshot")
+            rows = rows.unionByName(snapshot.withColumn("batch", F.lit(folded)))
         if matching is not None:
-            rows = attach(rows, matching, matching.columns, "left_semi").select(*rows.columns)
-        return latest_per_key(rows, self._keys, "batch").drop("batch")
+            rows = found_in(rows, matching, matching.columns).select(*rows.columns)
+        if folded >= 0 or len(Location(self._spark, changes).names()) > 1:
+            rows = latest_per_key(rows, self._keys, "batch")
+        return rows.drop("batch")
 
     def _folded(self) -> int:
         """The last batch that the snapshot includes."""

@@ -1,16 +1,37 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
 import os
-from collections.abc import Iterable
+import random
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pricepact.sources.schemas import SCHEMAS
 
+# What the ERP guarantees: columns that are always filled, and tables with a unique key.
+_RELIABLE = {
+    "customer_accounts": ("customer_kunnr",),
+    "hierarchy_links": ("customer_kunnr",),
+    "agreements": ("agreement_knuma",),
+    "agreement_scopes": ("sales_deal_knumaag", "source"),
+    "agreement_conditions": ("condition_record_no_knumh", "source"),
+    "price_records": ("condition_record_no_knumh", "source"),
+    "condition_rates": ("condition_record_no_knumh",),
+    "invoice_lines": ("billing_document_vbeln", "delivery_id", "item_posnr", "loaded_at"),
+    "quote_requests": ("project_id", "submitted_at"),
+    "code_texts": ("kind",),
+}
+_WITHOUT_REPEATS = ("customer_accounts", "agreements", "quote_requests")
+
 
 def sample_folder(scale: str) -> str:
     """The folder of sample extracts at a scale such as 'sf0.01'."""
@@ -62,3 +83,62 @@ def _same_value(value, other) -> bool:
     if isinstance(value, float) and other is not None:
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12)
     return value == other
+
+
+def arrow_schema(name: str) -> pa.Schema:
+    """The declared schema of an extract; needs a running session."""
+    return to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+
+
+def write_extracts(folder: Path, **tables: list[dict]) -> str:
+    """Write all extracts; tables that are not given are empty, and columns that are not, null."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        rows, schema = tables.pop(name, []), arrow_schema(name)
+        assert all(row.keys() <= set(schema.names) for row in rows)
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    assert not tables
+    return str(folder)
+
+
+def roughen(source: str, target: Path) -> str:
+    """Copy extracts with made-up damage: nulls, blanks, repeated keys and repeated rows."""
+    dice = random.Random(7)
+    tables = {}
+    for name in SCHEMAS:
+        rows = pq.read_table(f"{source}/{name}.parquet").to_pylist()
+        if name == "invoice_lines":
+            rows = list({row["delivery_id"]: row for row in rows}.values())
+        for row in rows:
+            column = dice.choice(list(row))
+            if column not in _RELIABLE.get(name, ()) and dice.random() < 0.1:
+                blank = "" if isinstance(row[column], str) else None
+                row[column] = dice.choice([None, blank, dice.choice(rows)[column]])
+        if name not in _WITHOUT_REPEATS:
+            rows += dice.sample(rows, len(rows) // 30)
+        tables[name] = rows
+    return write_extracts(target, **tables)
+
+
+def report_rows(root: Path, project: str, report: str) -> list[list[str]]:
+    """The records of one report folder, read as a spreadsheet would."""
+    folder = root / f"report={project}_{report}"
+    assert folder.is_dir()
+    records = []
+    for path in folder.glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.reader(file)
+    return sorted(records)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of the block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
