@@ -3,18 +3,18 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepact.columns import AGREEMENT, CUSTOMER, ROUTE
-from pricepact.operators.joins import union_all
 from pricepact.plans.nightly.tables import NightlyTables
 from pricepact.session import side_by_side
+from pricepact.sources.filesystem import Location
 from pricepact.sources.publishing import TableStore
 from pricepact.sources.scratch import stored, temporary_steps
 
 HOLDINGS_TABLE = "customer_holdings"
-_HISTORY_TABLE = "customer_eligibility_history"
+HISTORY_TABLE = "customer_eligibility_history"
 _HOLDING = [CUSTOMER, AGREEMENT, ROUTE]
 
 
@@ -51,30 +51,31 @@ def merge_holdings(store: TableStore, today: DataFrame, run_day: str) -> None:
         store.publish(HOLDINGS_TABLE, mark_changes(store.read(HOLDINGS_TABLE), today), run_day)
 
 
-def backfill(
-    tables: NightlyTables, store: TableStore, days: Sequence[str], rebuild: bool = False
-) -> None:
-    """Add the customer eligibility of each day to the history table.
+def backfill(tables: NightlyTables, path: str, days: Sequence[str], rebuild: bool = False) -> None:
+    """Add the customer eligibility of each day to the history table, partitioned by `run_day`.
 
-    Each day is a partition that is published on its own. So a restart does only the missing days,
-    and a day that is rebuilt replaces its own rows and nothing else.
+    Each partition is written on its own. So a restart does only the days that lack their success
+    marker, and a day that is rebuilt replaces its own rows and nothing else.
     """
-    missing = [day for day in days if rebuild or store.label(_partition(day)) is None]
-    if not missing:
-        return
+
+    def is_complete(day: str) -> bool:
+        return Location(tables.spark, f"{path}/run_day={day}/_SUCCESS").exists()
 
     def add(day: str, master: DataFrame) -> None:
         rows = tables.on(day).customer_eligibility(master)
-        store.publish(_partition(day), rows.withColumn("run_day", F.lit(day)), day)
+        rows.write.mode("overwrite").parquet(f"{path}/run_day={day}")
 
-    with temporary_steps(tables.spark):
-        master = stored(tables.customer_master())
-        side_by_side(tables.spark, *(partial(add, day, master) for day in missing))
+    missing = [day for day in days if rebuild or not is_complete(day)]
+    if missing:
+        with temporary_steps(tables.spark):
+            master = stored(tables.customer_master())
+            side_by_side(tables.spark, *(partial(add, day, master) for day in missing))
 
 
-def read_history(store: TableStore, days: Sequence[str]) -> DataFrame:
+def read_history(spark: SparkSession, path: str, days: Sequence[str]) -> DataFrame:
     """The history table's rows for these days."""
-    return union_all(store.read(_partition(day)) for day in days)
+    history = spark.read.parquet(path).withColumn("run_day", F.col("run_day").cast("string"))
+    return history.where(F.col("run_day").isin(*days))
 
 
 def size_by_route(history: DataFrame) -> DataFrame:
@@ -84,7 +85,3 @@ def size_by_route(history: DataFrame) -> DataFrame:
         F.count_distinct(CUSTOMER).alias("customer_count"),
         F.count_distinct(AGREEMENT).alias("agreement_count"),
     )
-
-
-def _partition(day: str) -> str:
-    return f"{_HISTORY_TABLE}/{day}"

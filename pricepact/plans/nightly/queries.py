@@ -157,8 +157,9 @@ def eligibility_backfill(
     """Store customer eligibility for the past month ends, and report its size by route."""
     tables = publisher(spark, data_dir, **options)
     days = month_ends_before(tables.run_day, months)
-    history.backfill(tables, tables.store, days, rebuild)
-    return history.size_by_route(history.read_history(tables.store, days))
+    path = f"{tables.store.root}/{history.HISTORY_TABLE}"
+    history.backfill(tables, path, days, rebuild)
+    return history.size_by_route(history.read_history(spark, path, days))
 
 
 def _publish(tables: NightlyTables, *names: str) -> DataFrame:

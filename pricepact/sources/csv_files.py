@@ -35,8 +35,12 @@ def read_upload(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_upload_folders(spark: SparkSession, root: str, line_end: str | None = None) -> DataFrame:
-    """All uploads below `<root>/project_id=<id>/list_kind=<customer|material>/`."""
-    return read_csv(spark, root, f"line string, {PROJECT} string, list_kind string", line_end)
+    """(project_id, list_kind, line) for all uploads in `<root>/upload=<project_id>_<kind>/`."""
+    return read_csv(spark, root, "line string, upload string", line_end).selectExpr(
+        f"left(upload, length(upload) - instr(reverse(upload), '_')) AS {PROJECT}",
+        "substring_index(upload, '_', -1) AS list_kind",
+        "line",
+    )
 
 
 def with_text_files(

@@ -115,11 +115,16 @@ def test_merging_a_day_again_keeps_its_statuses(spark, extracts, store):
         assert statuses == [(status, status) for status in ("added", "changed", "ended", "kept")]
 
 
-def test_a_backfill_adds_missing_days_and_rebuilds_one_alone(spark, extracts, store, tmp_path):
+def test_a_backfill_completes_missing_days_and_leaves_the_others(spark, extracts, tmp_path):
     tables, days = open_tables(spark, extracts), ["20240430", "20240531"]
-    history.backfill(tables, store, days[:1])
-    history.backfill(tables, store, days)
-    history.backfill(tables, store, days[1:], rebuild=True)
-    sizes = history.size_by_route(history.read_history(store, days))
+    path = tmp_path / "history"
+    history.backfill(tables, str(path), days[:1])
+    april = set(path.glob("run_day=20240430/*"))
+    # Made up for the test: what a write that was killed might leave behind.
+    (path / "run_day=20240531").mkdir()
+    (path / "run_day=20240531" / "part-0.parquet").write_text("half a file")
+    history.backfill(tables, str(path), days)
+    history.backfill(tables, str(path), days[1:], rebuild=True)
+    sizes = history.size_by_route(history.read_history(spark, str(path), days))
     assert rows_of(sizes, "run_day", "row_count") == [("20240430", 1), ("20240531", 2)]
-    assert [pushes(tmp_path, f"customer_eligibility_history/{day}") for day in days] == [1, 2]
+    assert set(path.glob("run_day=20240430/*")) == april
