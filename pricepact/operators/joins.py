@@ -6,11 +6,11 @@ exactly the rows of the plain join; samples and limits only decide which task do
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepact.sources.scans import fits_broadcast, is_plain_scan, scanned_bytes
@@ -55,6 +55,27 @@ def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return attach(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> bool:
+    """Whether any key has more rows than one task should get; a small table is not even read."""
+    return not fits_broadcast(rows) and _has_key_above(rows, keys, rows_per_task)
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot_keys: bool = True
+) -> DataFrame:
+    """Add to each row the named aggregates over all rows with its keys, which are never null.
+
+    A window does that in one pass, but takes a group to one task. So it is used only if the caller
+    has checked that there are no `hot_keys`.
+    """
+    if not hot_keys:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    rows = stored(rows)
+    per_key = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return attach(rows, per_key, keys)
+
+
 def optional_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -63,7 +84,7 @@ def optional_join(
     Spark cannot split that side, so if it has one, matched and unmatched rows are found apart.
     """
     partners = stored(partners)
-    if fits_broadcast(partners) or not _has_key_above(partners, keys, rows_per_task):
+    if not has_hot_key(partners, keys, rows_per_task):
         return rows.join(partners, list(keys), "left")
     rows = stored(rows)
     matched = fan_out_join(rows, partners, keys, rows_per_task)
@@ -71,19 +92,24 @@ def optional_join(
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    with_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """An inner join in which a key may have many rows on both sides; `right` is the smaller one.
 
     The work of such a join lies in its output, which input bytes don't reveal. If `right` passes
     the broadcast size check, it is sent to evenly dealt rows of `left`. Otherwise each key with
-    too many pairs for one task is cut into a grid of salted cells.
+    too many pairs for one task is cut into a grid of salted cells. Where a left row answers to
+    several keys, `with_keys` repeats it under each, which is put off until the rows are dealt.
     """
     keys = list(keys)
     right = stored(right)
     if fits_broadcast(right):
-        return dealt_evenly(left).join(F.broadcast(right), keys)
-    left = stored(left)
+        return with_keys(_dealt_evenly(left)).join(F.broadcast(right), keys)
+    left = with_keys(stored(left))
     grids = _hot_key_grids(left, right, keys, rows_per_task).toArrow()
     if grids.num_rows > 0:
         return _salted_join(left, right, keys, grids)
@@ -120,7 +146,7 @@ def triangle_join(
     return union_all(closed).drop("_wants", "_holds")
 
 
-def dealt_evenly(rows: DataFrame) -> DataFrame:
+def _dealt_evenly(rows: DataFrame) -> DataFrame:
     """The rows dealt in turn over all cores, and over more tasks than that for a large table."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     by_size = scanned_bytes(rows) // _BYTES_PER_TASK if is_plain_scan(rows) else 0

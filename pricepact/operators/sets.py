@@ -6,7 +6,7 @@ No set is gathered into one task, and none is expanded into all pairs of its mem
 import heapq
 from fractions import Fraction
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -208,9 +208,11 @@ def _undisputed_members(members: DataFrame) -> DataFrame:
 
 
 def _cover_in_tasks(members: DataFrame) -> DataFrame:
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+    """The picks for problems of checked size; a set's gain is recounted only when it leads."""
+
+    def solve(problem: tuple, rows: pa.Table) -> pa.Table:
         uncovered: dict[str, set] = {}
-        for name, member in zip(rows["set"], rows["member"]):
+        for name, member in zip(rows["set"].to_pylist(), rows["member"].to_pylist()):
             uncovered.setdefault(name, set()).add(member)
         queue = sorted((-len(contents), name) for name, contents in uncovered.items())
         covered, picks = set(), []
@@ -219,9 +221,9 @@ def _cover_in_tasks(members: DataFrame) -> DataFrame:
             fresh = uncovered[name] = uncovered[name] - covered
             if len(fresh) == -promised:
                 covered |= fresh
-                picks.append((rows["problem"].iat[0], name, len(fresh)))
+                picks.append({"problem": problem[0].as_py(), "set": name, "gain": len(fresh)})
             elif fresh:
                 heapq.heappush(queue, (-len(fresh), name))
-        return pd.DataFrame(picks, columns=["problem", "set", "gain"])
+        return pa.Table.from_pylist(picks)
 
-    return members.groupBy("problem").applyInPandas(solve, "problem string, set string, gain long")
+    return members.groupBy("problem").applyInArrow(solve, "problem string, set string, gain long")

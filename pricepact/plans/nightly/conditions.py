@@ -149,7 +149,8 @@ def keyed_materials(materials: DataFrame, *carried: str) -> DataFrame:
 
 def match_materials(keyed: DataFrame, materials: DataFrame) -> DataFrame:
     """One row per keyed condition and material that it covers, with all their columns."""
-    return fan_out_join(keyed_materials(materials), keyed, MATCH_KEY).drop(*MATCH_KEY[1:])
+    matches = fan_out_join(materials, keyed, MATCH_KEY, with_keys=keyed_materials)
+    return matches.drop(*MATCH_KEY[1:])
 
 
 def covered_materials(keyed: DataFrame, materials: DataFrame) -> DataFrame:

@@ -142,7 +142,9 @@ def customer_eligibility(
 ) -> DataFrame:
     """One row per customer, granted agreement and way of holding it; repeats are kept."""
     master, granted = stored_together(master, granted)
-    by_class = fan_out_join(route_keys_of(master, DISTRICT, OFFICE), granted, ROUTE_KEY)
+    by_class = fan_out_join(
+        master, granted, ROUTE_KEY, with_keys=lambda rows: route_keys_of(rows, DISTRICT, OFFICE)
+    )
 
     def granted_by(route: str, beneficiary: str) -> DataFrame:
         return granted.where(F.col(ROUTE) == route).withColumnRenamed("beneficiary", beneficiary)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricepact.columns import AGREEMENT, MATERIAL, PRICE_LIST, RATE, RECORD, UNIT
 from pricepact.functions.dates import in_force
 from pricepact.functions.prices import both_positive, exact_per_piece
-from pricepact.operators.joins import attach, optional_join
+from pricepact.operators.joins import has_hot_key, optional_join, with_group_totals
 from pricepact.operators.lookups import decode
 from pricepact.plans.nightly.conditions import (
     MATCH_COLUMNS,
@@ -19,7 +19,7 @@ from pricepact.plans.nightly.conditions import (
     match_materials,
 )
 from pricepact.rules import NO_DATE
-from pricepact.sources.scratch import stored
+from pricepact.sources.scans import fits_broadcast
 
 # The condition types of agreed rates and of list prices, and the calculation type of percentages.
 AGREEMENT_RATE_TYPES = ("Z008", "Z009", "Z011", "Z013")
@@ -90,12 +90,11 @@ def agreement_terms(rated: DataFrame, materials: DataFrame) -> DataFrame:
 def price_keys(rated: DataFrame, materials: DataFrame) -> DataFrame:
     """Each material, list and day that a percentage needs, and whether any is `frozen` on it."""
     frozen = (F.col(PRICING_DATE) != NO_DATE).alias("frozen")
-    needs = rated.where(is_percent()).select(*MATCH_KEY, PRICE_LIST, "test_date", frozen)
-    return (
-        match_materials(needs.dropna().distinct(), materials)
-        .groupBy(*PRICE_KEY)
-        .agg(F.bool_or("frozen").alias("frozen"))
-    )
+    needs = rated.where(is_percent()).select(*MATCH_KEY, PRICE_LIST, "test_date", frozen).dropna()
+    if not fits_broadcast(needs):
+        needs = needs.distinct()
+    per_material = match_materials(needs, materials)
+    return per_material.groupBy(*PRICE_KEY).agg(F.bool_or("frozen").alias("frozen"))
 
 
 def resolve_list_prices(keys: DataFrame, price_records: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def resolve_list_prices(keys: DataFrame, price_records: DataFrame) -> DataFrame:
     archived = F.col("r_source") == ARCHIVE_SOURCE
     is_standard = F.col(PRICE_LIST).isin(*STANDARD_LISTS)
     current = F.col("r_source") == F.when(is_standard, STANDARD_SOURCE).otherwise(OTHER_SOURCE)
-    found = stored(
+    found = (
         price_records.withColumnRenamed("source", "r_source")
         .where(current | archived)
         .join(keys, [MATERIAL, PRICE_LIST])
@@ -115,14 +114,11 @@ def resolve_list_prices(keys: DataFrame, price_records: DataFrame) -> DataFrame:
         .select(*PRICE_KEY, RECORD, "r_source")
         .distinct()
     )
-    in_archive = (
-        found.groupBy(*PRICE_KEY)
-        .agg(F.count_if(archived).alias("_archived"), F.bool_and(archived).alias("_archive_only"))
-        .where("_archive_only OR _archived > 1")
-    )
-    copies = F.when(archived, 1).otherwise(F.coalesce("_archived", F.lit(1)))
+    totals = {"_archived": F.count_if(archived), "_archive_only": F.bool_and(archived)}
+    hot_keys = has_hot_key(price_records, [MATERIAL, PRICE_LIST])
+    copies = F.when(archived, 1).otherwise(F.greatest("_archived", F.lit(1)))
     return (
-        attach(found, in_archive, PRICE_KEY, "left")
+        with_group_totals(found, PRICE_KEY, totals, hot_keys)
         .where(F.col("_archive_only") | ~archived)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
         .select(*found.columns)

@@ -16,6 +16,7 @@ _RUNTIME_SETTINGS = {
     # ERP codes compress more than tenfold, so bytes stand for more rows than Spark assumes.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
     # Zero-padded keys are slow to sort, so a join side whose partitions all prove small is hashed.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",

@@ -84,7 +84,7 @@ def write_reports(
         .select(*rows.columns)
     )
     # The CSV writer skips a row that consists of a single null.
-    blank = counts.where("row_count = 0").selectExpr(PROJECT, "string(NULL) AS nothing")
+    blank = counts.where("row_count = 0").repartition(PROJECT).selectExpr(PROJECT, "string(NULL)")
 
     def write(part: DataFrame) -> None:
         (

@@ -6,7 +6,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pricepact.operators.joins import attach, fan_out_join, optional_join, triangle_join
+from pricepact.operators.joins import (
+    attach,
+    fan_out_join,
+    has_hot_key,
+    optional_join,
+    triangle_join,
+    with_group_totals,
+)
 from tests.support import rows_of, settings
 
 
@@ -76,3 +83,13 @@ def test_triangles_equal_the_plain_three_way_join(spark, offers_per_item):
     expected = wants.join(offers, "item").join(holds, ["buyer", "seller"])
     found = triangle_join(wants, offers, holds, keys, offers_per_item)
     assert rows_of(found, *keys) == rows_of(expected, *keys)
+
+
+def test_group_totals_are_the_same_with_and_without_a_window(spark, no_broadcasts):
+    rows = side(spark, "a", 3000).dropna()
+    assert has_hot_key(rows, ["key"], 500) and not has_hot_key(rows, ["key"], 2000)
+    joined, windowed = (
+        rows_of(with_group_totals(rows, ["key"], {"total": F.sum("a")}, hot_keys))
+        for hot_keys in (True, False)
+    )
+    assert joined == windowed and (0, 1, 500) in joined
