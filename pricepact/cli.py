@@ -56,6 +56,7 @@ def _refresh(spark: SparkSession, given: Namespace) -> int:
         given.input,
         output_dir=given.output,
         catalog_table=given.catalog_table,
+        view_database=given.views,
         rebuild=given.rebuild,
         **_table_options(given),
     )
@@ -75,6 +76,8 @@ def _run(spark: SparkSession, given: Namespace) -> int:
     options = {**_table_options(given), **{name: _typed(value) for name, value in given.option}}
     if given.published:
         options["published_dir"] = given.published
+    if given.output:
+        options["output_dir"] = given.output
     result = jobs()[given.job](spark, given.input, **options)
     if given.result:
         result.write.parquet(given.result)
@@ -129,6 +132,7 @@ def _parser() -> ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[tables], help="publish the nightly tables")
     refresh.add_argument("--output", required=True, help="folder of the published tables")
     refresh.add_argument("--catalog-table", help="managed table for the invoice extract")
+    refresh.add_argument("--views", metavar="DATABASE", help="keep a view of each table there")
     refresh.add_argument("--rebuild", action="store_true", help="redo tables done for this day")
     refresh.set_defaults(handler=_refresh)
 
@@ -143,6 +147,7 @@ def _parser() -> ArgumentParser:
     run = commands.add_parser("run", parents=[tables], help="run any job of the list")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--published", help="folder of published tables to read instead of building")
+    run.add_argument("--output", help="folder for the job's own tables, reports or stream state")
     run.add_argument("--option", **pairs, metavar="NAME=VALUE", help="an argument of the job")
     run.add_argument("--result", help="new Parquet folder for the result; else it is shown")
     run.set_defaults(handler=_run)

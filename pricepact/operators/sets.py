@@ -1,21 +1,13 @@
-"""Exact algorithms over sets that are stored as one row per member.
+"""Equal and similar sets, which are stored as one row per member and never gathered in one task."""
 
-No set is gathered into one task, and none is expanded into all pairs of its members.
-"""
-
-import heapq
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepact.operators.joins import attach, fan_out_join, union_all
-from pricepact.operators.ranking import top_per_group
+from pricepact.operators.joins import attach, fan_out_join, with_group_totals
 from pricepact.sources.scratch import stored
 
-COVER_ROWS_PER_TASK = 200_000
-UNEXPANDED_BASKETS = 5
 _BANDS_PER_RARITY = 256
 
 
@@ -28,9 +20,8 @@ def fingerprint(member: str) -> Column:
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets in `members` (set, member) whose Jaccard similarity reaches the threshold.
 
-    Gives (first, second, first_size, second_size, similarity) with first < second. Equal sets are
-    compared once, through one of them. Candidates come from prefix filtering (Bayardo, Ma and
-    Srikant, 2007): similar sets must share one of their rarest members.
+    Gives (first, second, first_size, second_size, similarity) with first < second. Equal sets have
+    the same `shape`, and only shapes are compared.
     """
     members = stored(members.distinct())
     sets = stored(
@@ -39,34 +30,11 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         .where(F.col("size") >= min_size)
     )
     shapes = sets.groupBy("shape", "size").agg(F.min("set").alias("set"))
-    members = stored(attach(members, shapes, ["set"]).drop("set"))
-
-    def side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.selectExpr(f"shape AS {name}_shape", f"size AS {name}_size", *columns)
-
-    def reaches(part: str, whole: str) -> Column:
-        return F.expr(f"({part}) * {threshold.denominator} >= ({whole}) * {threshold.numerator}")
-
-    prefixes = stored(_rarest_members(members, threshold))
-    candidates = (
-        fan_out_join(side(prefixes, "a", "member"), side(prefixes, "b", "member"), ["member"])
-        .where("a_shape < b_shape")
-        .where(reaches("least(a_size, b_size)", "greatest(a_size, b_size)"))
-        .drop("member")
-        .distinct()
-    )
-    similar = (
-        fan_out_join(candidates, members.selectExpr("shape AS a_shape", "member"), ["a_shape"])
-        .join(members.selectExpr("shape AS b_shape", "member"), ["b_shape", "member"], "left_semi")
-        .groupBy("a_shape", "b_shape")
-        .agg(F.count("*").alias("shared"), F.expr("max(a_size + b_size) - count(*) AS joint"))
-        .where(reaches("shared", "joint"))
-        .selectExpr("a_shape", "b_shape", "shared / joint AS similarity")
-    )
+    similar = _similar_shapes(stored(attach(members, shapes, ["set"]).drop("set")), threshold)
     equal = shapes.selectExpr("shape AS a_shape", "shape AS b_shape", "1D AS similarity")
-    pairs = similar.unionByName(equal).join(side(sets, "a", "set AS a"), "a_shape")
+    pairs = similar.unionByName(equal).join(_side(sets, "a", "set AS a"), "a_shape")
     return (
-        fan_out_join(pairs, side(sets, "b", "set AS b"), ["b_shape"])
+        fan_out_join(pairs, _side(sets, "b", "set AS b"), ["b_shape"])
         .where("a_shape <> b_shape OR a < b")
         .selectExpr(
             "least(a, b) AS first",
@@ -78,152 +46,54 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
 
 
-def _rarest_members(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """So many of each set's rarest members that a similar set cannot miss them all.
+def _similar_shapes(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """(a_shape, b_shape, similarity) for each similar pair, once, with the smaller shape as `a`.
 
-    Members are ordered in a bounded number of bands and whole bands are taken, so that no task has
-    to sort a set. Members of a single set take up their places, but need not be returned.
+    Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, 2008): a set can miss only a
+    share of a similar one's members, so the two have one of their rarest members in common. The
+    smaller set may miss fewer, which keeps members that most sets have from pairing them all.
     """
-    band = f"floor(log2(sets)) * {_BANDS_PER_RARITY} + pmod(hash(member), {_BANDS_PER_RARITY})"
-    rarity = members.groupBy("member").agg(F.count("*").alias("sets"))
-    banded = attach(members, rarity, ["member"]).withColumn("band", F.expr(band))
-    before = F.sum("count").over(Window.partitionBy("shape").orderBy("band")) - F.col("count")
-    may_miss = f"size * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}"
-    last_bands = (
-        banded.groupBy("shape", "size", "band")
-        .count()
-        .withColumn("before", before)
-        .where(f"before <= {may_miss}")
-        .groupBy("shape")
-        .agg(F.max("band").alias("last_band"))
+    banded = stored(_in_rarity_bands(members))
+    smaller = _side(_rarest_members(banded, (1 - threshold) / (1 + threshold)), "a", "member")
+    larger = _side(_rarest_members(banded, 1 - threshold), "b", "member")
+    candidates = (
+        fan_out_join(larger, smaller, ["member"])
+        .where("a_size < b_size OR (a_size = b_size AND a_shape < b_shape)")
+        .where(_at_least("a_size", threshold, "b_size"))
+        .drop("member")
+        .distinct()
     )
     return (
-        attach(banded, last_bands, ["shape"])
-        .where("band <= last_band AND sets > 1")
-        .select("shape", "size", "member")
+        fan_out_join(members.selectExpr("shape AS a_shape", "member"), candidates, ["a_shape"])
+        .join(members.selectExpr("shape AS b_shape", "member"), ["b_shape", "member"], "left_semi")
+        .groupBy("a_shape", "b_shape")
+        .agg(F.count("*").alias("shared"), F.expr("max(a_size + b_size) - count(*) AS joint"))
+        .where(_at_least("shared", threshold, "joint"))
+        .selectExpr("a_shape", "b_shape", "shared / joint AS similarity")
     )
 
 
-def top_partners(baskets: DataFrame, count: int, unexpanded: int = UNEXPANDED_BASKETS) -> DataFrame:
-    """For each item of `baskets` (basket, item), those that share most baskets with it.
+def _in_rarity_bands(members: DataFrame) -> DataFrame:
+    """The members that occur in several sets, with the number of their set's `rarer` members.
 
-    Gives (item, baskets, position, partner, together) for partners that share at least two; ties go
-    to the smaller partner. An item's few largest baskets, its wide ones, are never expanded into
-    pairs. A partner met in another basket gets the shared wide baskets added to its count. Any
-    other partner shares a subset of the wide ones, and of all items with that subset only the
-    smallest few can be among the best.
+    Members are ordered in a bounded number of bands, so that no task has to sort a set.
     """
-    baskets = baskets.distinct()
-    recurring = baskets.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets > 1")
-    baskets = stored(attach(baskets, recurring, ["item"]))
-    sized = attach(baskets, baskets.groupBy("basket").count(), ["basket"])
-    items = stored(
-        top_per_group(sized, ["item"], [F.desc("count"), "basket"], unexpanded)
-        .groupBy("item", "baskets")
-        .agg(F.sort_array(F.collect_list("basket")).alias("wide"))
-    )
-    candidates = _met_in_narrow_baskets(baskets, items).unionByName(_wide_partners(items, count))
-    pairs = candidates.groupBy("item", "partner").agg(F.max("together").alias("together"))
-    best = top_per_group(pairs, ["item"], [F.desc("together"), "partner"], count)
-    return best.join(items.drop("wide"), "item")
+    band = f"floor(log2(sets)) * {_BANDS_PER_RARITY} + pmod(hash(member), {_BANDS_PER_RARITY})"
+    counted = with_group_totals(members, ["member"], {"sets": F.count("*")})
+    banded = counted.withColumn("band", F.expr(band))
+    rarer = F.sum("count").over(Window.partitionBy("shape").orderBy("band")) - F.col("count")
+    bands = banded.groupBy("shape", "band").count().withColumn("rarer", rarer)
+    shared = attach(banded.where("sets > 1"), bands, ["shape", "band"])
+    return shared.select("shape", "size", "member", "rarer")
 
 
-def _met_in_narrow_baskets(baskets: DataFrame, items: DataFrame) -> DataFrame:
-    """Exact counts for the pairs that share a basket which is not wide for both."""
-    entries = stored(
-        baskets.join(items, "item").selectExpr(
-            "basket", "item AS partner", "array_contains(wide, basket) AS is_wide"
-        )
-    )
-    narrow = entries.where("NOT is_wide").selectExpr("basket", "partner AS item")
-    return (
-        fan_out_join(narrow, entries, ["basket"])
-        .where("is_wide OR item < partner")
-        .groupBy(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
-        .count()
-        .join(items.selectExpr("item AS a", "wide AS a_wide"), "a")
-        .join(items.selectExpr("item AS b", "wide AS b_wide"), "b")
-        .withColumn("together", F.expr("count + size(array_intersect(a_wide, b_wide))"))
-        .where("together > 1")
-        .selectExpr("stack(2, a, b, b, a) AS (item, partner)", "together")
-    )
-
+def _rarest_members(banded: DataFrame, may_miss: Fraction) -> DataFrame:
+    return banded.where(_at_least("size - rarer", 1 - may_miss, "size"))
 
-def _wide_partners(items: DataFrame, count: int) -> DataFrame:
-    """For each subset of an item's wide baskets, the smallest other items that have it too."""
-    subsets = (
-        items.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(wide)) - 1))"))
-        .where("bit_count(mask) > 1")
-        .selectExpr("item", "filter(wide, (basket, i) -> getbit(mask, i) = 1) AS subset")
-    )
-    smallest = (
-        top_per_group(subsets, ["subset"], ["item"], count + 1)
-        .groupBy("subset")
-        .agg(F.collect_list("item").alias("partners"))
-        .where("size(partners) > 1")
-    )
-    return (
-        attach(subsets, smallest, ["subset"])
-        .selectExpr("item", "explode(partners) AS partner", "bigint(size(subset)) AS together")
-        .where("item <> partner")
-    )
 
+def _at_least(part: str, share: Fraction, whole: str) -> Column:
+    return F.expr(f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}")
 
-def greedy_cover(members: DataFrame, rows_per_task: int = COVER_ROWS_PER_TASK) -> DataFrame:
-    """Cover the members of each problem in `members` (problem, set, member), greedily.
 
-    The next pick is always the set that adds most members, the smallest one on a tie. Gives
-    (problem, pick, set, gain). A problem that fits `rows_per_task` is solved in one task. A larger
-    one is first shrunk by passes over the cluster, which take all sets that are the best choice for
-    every one of their members: nothing picked before such a set could lower its gain.
-    """
-    remaining = stored(members.distinct())
-    picks = []
-    while True:
-        large = remaining.groupBy("problem").count().where(F.col("count") > rows_per_task)
-        if large.isEmpty():
-            picks.append(_cover_in_tasks(remaining))
-            break
-        picks.append(_cover_in_tasks(attach(remaining, large, ["problem"], "left_anti")))
-        remaining = attach(remaining, large, ["problem"], "left_semi")
-        taken = stored(_undisputed_members(remaining))
-        picks.append(taken.select("problem", "set", "gain").distinct())
-        remaining = stored(remaining.join(taken, ["problem", "member"], "left_anti"))
-    # Gains never rise, so sorting by them restores the order in which the sets would be picked.
-    pick = F.row_number().over(Window.partitionBy("problem").orderBy(F.desc("gain"), "set"))
-    return union_all(picks).select("problem", pick.alias("pick"), "set", "gain")
-
-
-def _undisputed_members(members: DataFrame) -> DataFrame:
-    """The members of those sets that beat every set with which they overlap."""
-    gains = members.groupBy("problem", "set").agg(F.count("*").alias("gain"))
-    claims = (
-        attach(members, gains, ["problem", "set"])
-        .groupBy("problem", "member")
-        .agg(F.expr("min((-gain AS loss, set)) AS best"))
-        .selectExpr("problem", "member", "best.set", "-best.loss AS gain")
-    )
-    winners = claims.groupBy("problem", "set", "gain").count().where("count = gain")
-    return attach(claims, winners, ["problem", "set"], "left_semi")
-
-
-def _cover_in_tasks(members: DataFrame) -> DataFrame:
-    """The picks for problems of checked size; a set's gain is recounted only when it leads."""
-
-    def solve(problem: tuple, rows: pa.Table) -> pa.Table:
-        uncovered: dict[str, set] = {}
-        for name, member in zip(rows["set"].to_pylist(), rows["member"].to_pylist()):
-            uncovered.setdefault(name, set()).add(member)
-        queue = sorted((-len(contents), name) for name, contents in uncovered.items())
-        covered, picks = set(), []
-        while queue:
-            promised, name = heapq.heappop(queue)
-            fresh = uncovered[name] = uncovered[name] - covered
-            if len(fresh) == -promised:
-                covered |= fresh
-                picks.append({"problem": problem[0].as_py(), "set": name, "gain": len(fresh)})
-            elif fresh:
-                heapq.heappush(queue, (-len(fresh), name))
-        return pa.Table.from_pylist(picks)
-
-    return members.groupBy("problem").applyInArrow(solve, "problem string, set string, gain long")
+def _side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    return rows.selectExpr(f"shape AS {name}_shape", f"size AS {name}_size", *columns)

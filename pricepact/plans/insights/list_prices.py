@@ -18,7 +18,7 @@ from pricepact.columns import (
 )
 from pricepact.functions.dates import date_text, in_force, real_date
 from pricepact.functions.prices import MONEY, both_positive, per_piece
-from pricepact.operators.joins import attach, fan_out_join
+from pricepact.operators.joins import attach
 from pricepact.operators.periods import record_counts
 from pricepact.plans.nightly.pricing import MAIN_LIST, OTHER_SOURCE, STANDARD_SOURCE, list_rates
 from pricepact.sources.scratch import stored
@@ -94,13 +94,7 @@ def realization(lines: DataFrame, price_records: DataFrame, rates: DataFrame) ->
     on_main_list = (F.col("source") == STANDARD_SOURCE) & (F.col(PRICE_LIST) == MAIN_LIST)
     records = price_records.where(on_main_list)
     periods = _lowest_piece_prices(records, rates, MATERIAL, VALID_FROM, VALID_TO)
-    latest_then_lowest = F.max(F.struct(VALID_FROM, (-F.col("piece_price")).alias("negated")))
-    prices = (
-        fan_out_join(sold.select(MATERIAL, INVOICE_DAY).distinct(), periods, [MATERIAL])
-        .where(in_force(F.col(INVOICE_DAY)))
-        .groupBy(MATERIAL, INVOICE_DAY)
-        .agg((-latest_then_lowest["negated"]).alias("price"))
-    )
+    prices = _prices_on(sold.select(MATERIAL, INVOICE_DAY).distinct(), stored(periods))
     priced = F.col("price").isNotNull()
     return (
         attach(sold, prices, [MATERIAL, INVOICE_DAY], "left")
@@ -114,6 +108,24 @@ def realization(lines: DataFrame, price_records: DataFrame, rates: DataFrame) ->
     )
 
 
+def _prices_on(days: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each material and day with its `price`: the lowest of the latest start that is in force.
+
+    Days are compared with distinct starts only, so the calendar bounds the pairs per material.
+    """
+    starts = periods.groupBy(MATERIAL, VALID_FROM).agg(F.max(VALID_TO).alias(VALID_TO))
+    return (
+        attach(days, starts, [MATERIAL])
+        .where(in_force(F.col(INVOICE_DAY)))
+        .groupBy(MATERIAL, INVOICE_DAY)
+        .agg(F.max(VALID_FROM).alias(VALID_FROM))
+        .join(periods, [MATERIAL, VALID_FROM])
+        .where(F.col(INVOICE_DAY) <= F.col(VALID_TO))
+        .groupBy(MATERIAL, INVOICE_DAY)
+        .agg(F.min("piece_price").alias("price"))
+    )
+
+
 def _lowest_piece_prices(records: DataFrame, rates: DataFrame, *keys: str) -> DataFrame:
     lowest = F.min("piece_price").alias("piece_price")
     per_record = (

@@ -1,7 +1,7 @@
 """The nightly jobs and their steps, each callable with a session and the folder of extracts.
 
-The jobs that publish take `output_dir`; without it they publish to a scratch folder. Further
-options are those of `open_tables`.
+The jobs that publish take the options of `publisher`, above all `output_dir`; without it they
+publish to a scratch folder. The other jobs take those of `open_tables`.
 """
 
 from datetime import UTC, datetime
@@ -62,15 +62,10 @@ def material_descriptions_build(
 
 
 def nightly_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    catalog_table: str | None = None,
-    rebuild: bool = False,
-    **options,
+    spark: SparkSession, data_dir: str, rebuild: bool = False, **options
 ) -> DataFrame:
     """Publish all seven tables for the run day, resuming after a stop, and report their sizes."""
-    table = catalog_table or scratch_table_name(spark, "invoice_extract")
-    tables = publisher(spark, data_dir, catalog_table=table, **options)
+    tables = publisher(spark, data_dir, **options)
     refresh(tables, rebuild=rebuild)
     return table_sizes(tables.store)
 

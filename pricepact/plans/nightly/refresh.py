@@ -48,10 +48,12 @@ def refresh(tables: NightlyTables, names: Collection[str] = TABLES, rebuild: boo
     """
 
     def run(chain: tuple[Job, ...]) -> None:
-        for job in chain:
-            if job.table in names and (rebuild or not tables.is_published(job.table)):
+        for name in (job.table for job in chain if job.table in names):
+            if rebuild or not tables.is_published(name):
                 with temporary_steps(tables.spark):
-                    tables.store.publish(job.table, tables.build(job.table), tables.run_day)
+                    tables.store.publish(name, tables.build(name), tables.run_day)
+            else:
+                tables.store.update_view(name)
 
     side_by_side(tables.spark, *(partial(run, chain) for chain in CHAINS))
 

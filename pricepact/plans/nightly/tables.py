@@ -176,9 +176,14 @@ def publisher(
     data_dir: str,
     output_dir: str | None = None,
     catalog_table: str | None = None,
+    view_database: str | None = None,
     **options,
 ) -> NightlyTables:
-    """Like `open_tables`, but publishing to `output_dir`, or else to a scratch folder."""
+    """Like `open_tables`, but publishing to `output_dir`, or else to a scratch folder.
+
+    `catalog_table` names the managed table of the invoice extract, and `view_database` a database
+    in which each published table gets a view.
+    """
     tables = open_tables(spark, data_dir, **options)
-    store = TableStore(spark, output_dir or scratch_path(spark, "published"))
+    store = TableStore(spark, output_dir or scratch_path(spark, "published"), view_database)
     return NightlyTables(tables.extracts, tables.run_day, tables.organization, store, catalog_table)

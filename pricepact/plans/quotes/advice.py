@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PROJECT
+from pricepact.operators.baskets import top_partners
+from pricepact.operators.cover import greedy_cover
 from pricepact.operators.joins import attach, fan_out_join, found_in, union_all
 from pricepact.operators.ranking import top_per_group
-from pricepact.operators.sets import greedy_cover, top_partners
 from pricepact.plans.nightly.pricing import lowest_costs
 from pricepact.plans.quotes.matching import Matches
 from pricepact.plans.quotes.requests import Requests

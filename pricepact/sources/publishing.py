@@ -30,11 +30,16 @@ class _Version(NamedTuple):
 
 
 class TableStore:
-    """The published tables under one folder."""
+    """The published tables under one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a `database`, each push also points a catalog view of the table's name at the new version,
+    for readers who use plain SQL.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
 
     def publish(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Make the rows the table's live version, and return them as read back."""
@@ -58,6 +63,14 @@ class TableStore:
             Location(self.spark, folder).discard()
             raise
         Location(self.spark, f"{self.root}/{name}/live/{number:08d}-{label}").create_empty()
+        self.update_view(name)
+
+    def update_view(self, name: str) -> None:
+        """Point the table's view, if the store keeps views, at the live version."""
+        if self.database:
+            folder = Location(self.spark, self._folder(name, self._live(name).number)).uri()
+            view = f"{self.database}.{name}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
 
     def read(self, name: str) -> DataFrame:
         """The table's live version."""

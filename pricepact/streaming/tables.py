@@ -64,7 +64,7 @@ class UpsertTable:
         return self._spark.read.schema(self._schema).parquet(folder)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of `matching` in its columns."""
+        """The current rows, or those whose value is in `matching`, a table of one key column."""
         folded, changes = self._folded(), f"{self._path}/changes"
         rows = _read_folder(self._spark, changes, f"{self._schema}, batch bigint, slot int")
         rows = rows.where(F.col("batch") > folded).drop("slot")
@@ -72,7 +72,7 @@ class UpsertTable:
             snapshot = self._snapshots.read("snapshot")
             rows = rows.unionByName(snapshot.withColumn("batch", F.lit(folded)))
         if matching is not None:
-            rows = found_in(rows, matching, matching.columns).select(*rows.columns)
+            rows = _restricted(rows, matching)
         if folded >= 0 or len(Location(self._spark, changes).names()) > 1:
             rows = latest_per_key(rows, self._keys, "batch")
         return rows.drop("batch")
@@ -86,3 +86,11 @@ def _read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not Location(spark, path).exists():
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def _restricted(rows: DataFrame, matching: DataFrame) -> DataFrame:
+    """The rows with a matching key; the filter on its range lets the scan skip older numbers."""
+    (key,) = matching.columns
+    lowest, highest = matching.agg(F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    return found_in(in_range, matching, [key]).select(*rows.columns)

@@ -9,10 +9,12 @@ from itertools import combinations, permutations
 import pytest
 
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, VALID_FROM, VALID_TO
+from pricepact.operators.baskets import top_partners
+from pricepact.operators.cover import greedy_cover
 from pricepact.operators.graphs import ancestors, components
 from pricepact.operators.periods import flag_in_force
 from pricepact.operators.ranking import medians
-from pricepact.operators.sets import greedy_cover, similar_sets, top_partners
+from pricepact.operators.sets import similar_sets
 from pricepact.plans.insights.competition import win_share
 from tests.support import rows_of
 
@@ -77,16 +79,18 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     assert rows_of(similar_sets(members, threshold, min_size=3)) == expected
 
 
-@pytest.mark.parametrize("unexpanded", [1, 3, 5])
-def test_top_partners_are_exact_however_many_baskets_stay_unexpanded(spark, unexpanded):
-    baskets = random_sets(4, sets=20, members=60)
+@pytest.mark.parametrize("size, wide_baskets", [(20, 1), (20, 5), (5, 2)])
+def test_top_partners_are_exact_despite_twins_and_wide_baskets(spark, size, wide_baskets):
+    baskets = random_sets(4, sets=size, members=60)
+    for basket in (0, 2, 4):
+        baskets[name(basket)] |= {f"{name(number)} twin" for number in range(0, 60, 5)}
     together = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
     ranked = defaultdict(list)
     for (item, partner), count in sorted(together.items(), key=lambda pair: (-pair[1], pair[0])):
         if count > 1 and len(ranked[item]) < 3:
             ranked[item].append((item, len(ranked[item]) + 1, partner, count))
     rows = spark.createDataFrame(listed(baskets) * 2, ["basket", "item"])
-    found = rows_of(top_partners(rows, 3, unexpanded), "item", "position", "partner", "together")
+    found = rows_of(top_partners(rows, 3, wide_baskets), "item", "position", "partner", "together")
     assert found == sorted(row for best in ranked.values() for row in best)
 
 

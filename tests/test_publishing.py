@@ -71,6 +71,15 @@ def test_a_reader_outlasts_the_next_push_and_storage_stays_bounded(spark, store,
     assert len(list(tmp_path.glob("published/numbers/data-*"))) == 3
 
 
+def test_a_view_follows_the_live_version(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), database="default")
+    for size in (1, 2):
+        store.publish("numbers", spark.range(size))
+        with pytest.raises(ValueError), store.staging("numbers", spark.range(9)):
+            raise ValueError("too many rows")
+        assert spark.table("default.numbers").count() == size
+
+
 def test_a_restarted_refresh_does_only_what_is_left(spark, extracts, store, tmp_path, monkeypatch):
     def fail(tables):
         raise OSError("disk full")
