@@ -13,15 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepact.sources.scans import fits_broadcast, is_plain_scan, scanned_bytes
+from pricepact.sources.scans import MAX_TASKS, fits_broadcast, tasks_for
 from pricepact.sources.scratch import stored, stored_together
 
 ROWS_PER_TASK = 1_000_000
 OFFERS_PER_ITEM = 500
 
 _MAX_SALTED_KEYS = 10_000
-_MAX_TASKS = 20_000
-_BYTES_PER_TASK = 32 * 2**20
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 # A sample is dense enough if a key at the limit in question is expected this often in it.
@@ -108,7 +106,7 @@ def fan_out_join(
     keys = list(keys)
     right = stored(right)
     if fits_broadcast(right):
-        return with_keys(_dealt_evenly(left)).join(F.broadcast(right), keys)
+        return with_keys(left.repartition(tasks_for(left))).join(F.broadcast(right), keys)
     left = with_keys(stored(left))
     grids = _hot_key_grids(left, right, keys, rows_per_task).toArrow()
     if grids.num_rows > 0:
@@ -146,19 +144,12 @@ def triangle_join(
     return union_all(closed).drop("_wants", "_holds")
 
 
-def _dealt_evenly(rows: DataFrame) -> DataFrame:
-    """The rows dealt in turn over all cores, and over more tasks than that for a large table."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    by_size = scanned_bytes(rows) // _BYTES_PER_TASK if is_plain_scan(rows) else 0
-    return rows.repartition(max(cores, min(by_size, _MAX_TASKS)))
-
-
 def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], grids: pa.Table) -> DataFrame:
     """Join the hot keys cell by cell and all other keys plainly; both sides are stored tables."""
     spark = left.sparkSession
     hot = F.broadcast(spark.createDataFrame(grids))
     cells = sum(grids["_cells"].to_pylist())
-    tasks = max(spark.sparkContext.defaultParallelism, min(cells, _MAX_TASKS))
+    tasks = max(spark.sparkContext.defaultParallelism, min(cells, MAX_TASKS))
     cell = [*keys, "_row", "_column"]
 
     def in_cells(rows: DataFrame, dealt_over: str, copied_over: str) -> DataFrame:
@@ -202,7 +193,7 @@ def _hot_key_grids(
         _sampled_keys(rows, keys, step).withColumn(side, F.lit(step))
         for rows, side in ((left, "_left"), (right, "_right"))
     )
-    cells = f"least(ceil(double(_left) * _right / {rows_per_task}), {_MAX_TASKS})"
+    cells = f"least(ceil(double(_left) * _right / {rows_per_task}), {MAX_TASKS})"
     return (
         sides.groupBy(*keys)
         .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))

@@ -17,11 +17,11 @@ from pricepact.columns import (
     VALID_TO,
 )
 from pricepact.functions.dates import date_text, in_force, real_date
-from pricepact.functions.prices import MONEY, both_positive, per_piece
+from pricepact.functions.prices import both_positive, per_piece
 from pricepact.operators.joins import attach
 from pricepact.operators.periods import record_counts
 from pricepact.plans.nightly.pricing import MAIN_LIST, OTHER_SOURCE, STANDARD_SOURCE, list_rates
-from pricepact.sources.scratch import stored
+from pricepact.sources.scratch import stored_together
 
 _SERIES = ("source", MATERIAL, PRICE_LIST, "vendor_lifnr")
 
@@ -81,29 +81,23 @@ def realization(lines: DataFrame, price_records: DataFrame, rates: DataFrame) ->
 
     Where periods overlap the latest start counts. Prices are looked up once per material and day.
     """
-    sold = stored(
-        lines.where((F.col(QUANTITY) > 0) & real_date(INVOICE_DAY).isNotNull())
-        .dropna(subset=[NET_VALUE])
-        .groupBy(MATERIAL, INVOICE_DAY, PLANT)
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(QUANTITY).alias("pieces"),
-            F.sum(NET_VALUE).alias("net"),
-        )
-    )
+    sales = lines.where((F.col(QUANTITY) > 0) & real_date(INVOICE_DAY).isNotNull())
     on_main_list = (F.col("source") == STANDARD_SOURCE) & (F.col(PRICE_LIST) == MAIN_LIST)
     records = price_records.where(on_main_list)
-    periods = _lowest_piece_prices(records, rates, MATERIAL, VALID_FROM, VALID_TO)
-    prices = _prices_on(sold.select(MATERIAL, INVOICE_DAY).distinct(), stored(periods))
-    priced = F.col("price").isNotNull()
+    sold, periods = stored_together(
+        sales.select(MATERIAL, INVOICE_DAY, PLANT, QUANTITY, NET_VALUE).dropna(subset=[NET_VALUE]),
+        _lowest_piece_prices(records, rates, MATERIAL, VALID_FROM, VALID_TO),
+    )
+    prices = _prices_on(sold.select(MATERIAL, INVOICE_DAY).distinct(), periods)
+    priced_value = F.when(F.col("price").isNotNull(), F.col(NET_VALUE))
     return (
         attach(sold, prices, [MATERIAL, INVOICE_DAY], "left")
         .groupBy(F.substring(INVOICE_DAY, 1, 6).alias("month"), PLANT)
         .agg(
-            F.sum("lines").alias("line_count"),
-            F.sum(F.when(priced, F.col("lines")).otherwise(0)).alias("priced_count"),
-            F.sum(F.when(priced, F.col("net"))).cast(MONEY).alias("net_value"),
-            F.sum(F.col("pieces") * F.col("price")).alias("list_value"),
+            F.count("*").alias("line_count"),
+            F.count("price").alias("priced_count"),
+            F.sum(priced_value).alias("net_value"),
+            F.sum(F.col(QUANTITY) * F.col("price")).alias("list_value"),
         )
     )
 

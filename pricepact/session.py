@@ -18,6 +18,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
+    # Uploads lie in one folder per request, and listing a folder is too little work for a task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Zero-padded keys are slow to sort, so a join side whose partitions all prove small is hashed.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
 }

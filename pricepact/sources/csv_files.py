@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricepact.columns import PROJECT
 from pricepact.operators.joins import union_all
 from pricepact.session import side_by_side
+from pricepact.sources.scans import tasks_for
 from pricepact.sources.scratch import stored
 
 MAX_FILES_PER_REPORT = 32
@@ -80,11 +81,12 @@ def write_reports(
     dealt = (
         rows.withColumn("_position", F.monotonically_increasing_id())
         .join(counts, PROJECT)
-        .repartition(PROJECT, F.pmod(F.xxhash64("_position"), files))
+        .repartition(tasks_for(rows), PROJECT, F.pmod(F.xxhash64("_position"), files))
         .select(*rows.columns)
     )
+    unanswered = counts.where("row_count = 0").repartition(tasks_for(counts), PROJECT)
     # The CSV writer skips a row that consists of a single null.
-    blank = counts.where("row_count = 0").repartition(PROJECT).selectExpr(PROJECT, "string(NULL)")
+    blank = unanswered.selectExpr(PROJECT, "string(NULL) AS nothing")
 
     def write(part: DataFrame) -> None:
         (

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+MAX_TASKS = 20_000
+_BYTES_PER_TASK = 32 * 2**20
+
 _ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "SubqueryAlias"}
 _TABLES = {"LogicalRelation", "HiveTableRelation", "LocalRelation"}
 
@@ -23,3 +26,9 @@ def fits_broadcast(scan: DataFrame) -> bool:
     """Whether the scanned bytes stay within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = scan.sparkSession._jsparkSession.sessionState().conf()
     return scanned_bytes(scan) <= settings.autoBroadcastJoinThreshold()
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share work on the rows: one per core, or more for a large table."""
+    by_size = scanned_bytes(rows) // _BYTES_PER_TASK if is_plain_scan(rows) else 0
+    return max(rows.sparkSession.sparkContext.defaultParallelism, min(by_size, MAX_TASKS))
