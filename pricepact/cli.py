@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -43,6 +44,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, job in jobs().items():
             print(f"{name:32}{job.__doc__.splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("pricepact").setLevel(logging.INFO)
     try:
         return given.handler(spark or build_session(f"pricepact {given.command}"), given)
     except NotPublished as error:

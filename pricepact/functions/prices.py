@@ -16,6 +16,14 @@ def per_piece(amount: str, unit: str) -> Column:
     return F.try_divide(F.col(amount).cast("double"), F.col(unit))
 
 
+def in_unit(amount: str, unit: str, new_unit: str) -> Column:
+    """The amount for another number of pieces, as a double; null for a unit of 0.
+
+    Counting in cents rounds only once, so a price whose unit stays the same reads the same.
+    """
+    return F.expr(f"try_divide(double({amount} * 100) * {new_unit}, {unit} * 100D)")
+
+
 def exact_per_piece(amount: str, unit: str) -> Column:
     """The price of one piece for comparing: 12.30 per 100 equals 123.00 per 1000.
 

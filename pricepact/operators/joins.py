@@ -17,7 +17,7 @@ from pricepact.sources.scans import MAX_TASKS, fits_broadcast, tasks_for
 from pricepact.sources.scratch import stored, stored_together
 
 ROWS_PER_TASK = 1_000_000
-OFFERS_PER_ITEM = 500
+OFFERS_PER_ITEM = 250
 
 _MAX_SALTED_KEYS = 10_000
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1

@@ -29,80 +29,119 @@ from pricepact.sources.scratch import stored
 
 
 def attribute_pick_lists(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The attribute values that a request can select, with the customers and agreements of each."""
+    """The attribute values that a request can select, with the customers and agreements of each.
+
+    They fill the web form, so that it offers only choices that select something.
+    """
     tables = open_tables(spark, data_dir, **options)
     return agreements.pick_lists(tables.read("customer_eligibility"))
 
 
 def full_join_size(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The size that the join of all customers and all materials would have, per agreement."""
+    """The size that the join of all customers and all materials would have, per agreement.
+
+    It shows why that join is not stored, and which agreements make a request large.
+    """
     return agreements.join_size(*_eligibility(open_tables(spark, data_dir, **options)))
 
 
 def all_customer_rate_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Every material's agreed rates across all eligible customers."""
+    """Every material's agreed rates across all eligible customers.
+
+    This is the benchmark against which the rates of a single quote can be held.
+    """
     tables = open_tables(spark, data_dir, **options)
     return agreements.rates_for_all_customers(*_eligibility(tables))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Every material's low, middle and high agreed cost across all eligible customers."""
+    """Every material's low, middle and high agreed cost across all eligible customers.
+
+    The 10th, 50th and 90th percentiles are not misled by a mistyped rate, as a mean is.
+    """
     tables = open_tables(spark, data_dir, **options)
     return agreements.cost_quantiles(*_eligibility(tables))
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """About how many different materials each customer can buy under an agreement."""
+    """About how many different materials each customer can buy under an agreement.
+
+    Customers with a small reach are the ones to negotiate for. The error is about one percent.
+    """
     return agreements.customer_reach(*_eligibility(open_tables(spark, data_dir, **options)))
 
 
 def agreement_win_share(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """How often each agreement is the only or the cheapest one open to its customers."""
+    """How often each agreement is the only or the cheapest one open to its customers.
+
+    One that never wins is not worth renewing. An offer is one customer and one material.
+    """
     return competition.win_share(*_holdings_and_costs(open_tables(spark, data_dir, **options)))
 
 
 def customer_agreement_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each customer's number of agreements by route, including customers who hold none."""
+    """Each customer's number of agreements by route, including customers who hold none.
+
+    It finds customers without special prices, and agreements that are granted twice over.
+    """
     tables = open_tables(spark, data_dir, **options)
     holders, offers = _eligibility(tables)
     return agreements.customer_coverage(_served(tables), holders, offers)
 
 
 def expiring_agreements(spark: SparkSession, data_dir: str, days: int = 30, **options) -> DataFrame:
-    """The usable agreements that end within so many days, with what is at stake."""
+    """The usable agreements that end within so many days, with what is at stake.
+
+    They are the ones to renegotiate, above all where no other agreement offers their materials.
+    """
     tables = open_tables(spark, data_dir, **options)
     holders, offers = _eligibility(tables)
     return agreements.expiring(holders, offers, days_after(tables.run_day, days))
 
 
 def supplier_discount_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Agreement coverage and discounts by supplier and way of matching, with totals."""
+    """Agreement coverage and discounts by supplier and way of matching, with totals.
+
+    It is the overview for talks with suppliers.
+    """
     offers = open_tables(spark, data_dir, **options).read("material_eligibility")
     return agreements.supplier_discounts(offers)
 
 
 def material_rate_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The agreed costs that appeared, vanished, rose or fell in the month up to the run day."""
+    """The agreed costs that appeared, vanished, rose or fell in the month up to the run day.
+
+    Open quotes may need a new price for them. The same cost in another unit is no change.
+    """
     new = open_tables(spark, data_dir, **options)
     old = new.on(month_before(new.run_day))
     return agreements.cost_changes(*side_by_side(spark, lambda: _costs(old), lambda: _costs(new)))
 
 
 def similar_agreements(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Pairs of agreements that price nearly the same materials."""
+    """Pairs of agreements that price nearly the same materials.
+
+    They could be merged. Both have five materials or more, and share four fifths of their union.
+    """
     tables = open_tables(spark, data_dir, **options)
     return agreements.look_alikes(tables.read("material_eligibility"))
 
 
 def agreed_cost_inversions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The agreed costs that are higher than the material's list price or net cost."""
+    """The agreed costs that are higher than the material's list price or net cost.
+
+    Such terms help nobody, and are often rates entered for the wrong unit.
+    """
     tables = open_tables(spark, data_dir, **options)
     costs = lowest_costs(tables.read("material_eligibility"))
     return benefits.cost_inversions(costs, tables.material_costs())
 
 
 def supplier_rebate_claims(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The rebate that the sales under each agreement are worth, and how much of it is at risk."""
+    """The rebate that the sales under each agreement are worth, and how much of it is at risk.
+
+    It is valued at the costs of the run day, as an estimate of what to claim from suppliers.
+    """
     tables = open_tables(spark, data_dir, **options)
     (holders, costs), stock_cost = side_by_side(
         spark, lambda: _holdings_and_costs(tables), lambda: tables.read("stock_cost")
@@ -111,7 +150,10 @@ def supplier_rebate_claims(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 def condition_drop_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Count the conditions by what becomes of them, and publish those that are dropped."""
+    """Count the conditions by what becomes of them, and publish those that are dropped.
+
+    The nightly joins drop rows silently; the table `dropped_conditions` names the rule for each.
+    """
     tables = publisher(spark, data_dir, **options)
     outcomes = stored(audits.condition_outcomes(tables))
     dropped = outcomes.where(F.col("outcome") != audits.PUBLISHED)
@@ -120,7 +162,10 @@ def condition_drop_funnel(spark: SparkSession, data_dir: str, **options) -> Data
 
 
 def unpriced_percent_terms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The missing list prices that keep percentage terms out of the material eligibility."""
+    """The missing list prices that keep percentage terms out of the material eligibility.
+
+    It is a work list: each price that is entered brings its terms into the quotes.
+    """
     tables = open_tables(spark, data_dir, **options)
     percentages = stored(tables.rated_conditions().where(is_percent()))
     terms = agreement_terms(percentages, tables.extracts["materials"])
@@ -129,49 +174,73 @@ def unpriced_percent_terms(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 def source_integrity_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The numbers in the extracts that point to no agreement, rate, material or customer."""
+    """The numbers in the extracts that point to no agreement, rate, material or customer.
+
+    Run before the refresh, it reveals an incomplete extract.
+    """
     return audits.dangling_pointers(open_tables(spark, data_dir, **options).extracts)
 
 
 def stock_cost_outliers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The plant stock costs that are far from their material's usual cost."""
+    """The plant stock costs that are far from their material's usual cost.
+
+    More than three times the median, or less than a third, usually means a wrong price unit.
+    """
     return audits.stock_outliers(open_tables(spark, data_dir, **options).read("stock_cost"))
 
 
 def price_validity_conflicts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The periods in which a material's price has several records in force, or none."""
+    """The periods in which a material's price has several records in force, or none.
+
+    An overlap doubles rows of the material eligibility, and a gap drops them.
+    """
     extracts = open_tables(spark, data_dir, **options).extracts
     return list_prices.validity_conflicts(extracts["price_records"])
 
 
 def list_price_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each material's list prices over time, with the step from the previous price."""
+    """Each material's list prices over time, with the step from the previous price.
+
+    Percentage terms follow the list, so these steps explain most changes of agreed costs.
+    """
     extracts = open_tables(spark, data_dir, **options).extracts
     return list_prices.price_history(extracts["price_records"], extracts["condition_rates"])
 
 
 def list_price_realization(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Invoiced value against the list price of each invoice day, by month and plant."""
+    """Invoiced value against the list price of each invoice day, by month and plant.
+
+    It shows how much of the list price is given away in discounts.
+    """
     tables = open_tables(spark, data_dir, **options)
     records, rates = tables.extracts["price_records"], tables.extracts["condition_rates"]
     return list_prices.realization(tables.current_invoice_lines(), records, rates)
 
 
 def agreement_utilization(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """How much has been invoiced under each agreement, including those never used."""
+    """How much has been invoiced under each agreement, including those never used.
+
+    It tells which agreements earn their upkeep. Corrected lines count in their last version.
+    """
     tables = open_tables(spark, data_dir, **options)
     return sales.utilization(tables.current_invoice_lines(), tables.extracts["agreements"])
 
 
 def invoice_agreement_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Whether each line's customer and material were eligible for the agreement that it cites."""
+    """Whether each line's customer and material were eligible for the agreement that it cites.
+
+    Suppliers refuse claims for lines that were not. Each line is judged as of its own date.
+    """
     tables = open_tables(spark, data_dir, **options)
     lines = tables.current_invoice_lines()
     return compliance.audit_lines(lines, tables.extracts, tables.organization)
 
 
 def agreement_opportunities(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """What customers bought outside any agreement but could buy under one today."""
+    """What customers bought outside any agreement but could buy under one today.
+
+    Each row names the cheapest agreement to cite the next time.
+    """
     tables = open_tables(spark, data_dir, **options)
     purchases, holders, costs = side_by_side(
         spark,
@@ -183,7 +252,10 @@ def agreement_opportunities(spark: SparkSession, data_dir: str, **options) -> Da
 
 
 def top_materials_by_class(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each class of trade's ten best-selling materials, and how many agreements price them."""
+    """Each class of trade's ten best-selling materials, and how many agreements price them.
+
+    A best seller without an agreement is the first thing to negotiate.
+    """
     tables = open_tables(spark, data_dir, **options)
     best = sales.best_sellers(tables.current_invoice_lines(), tables.extracts["customer_accounts"])
     return sales.with_agreement_count(
@@ -192,25 +264,37 @@ def top_materials_by_class(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 def approx_frequent_materials(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The materials that make up a large share of each plant's invoice traffic."""
+    """The materials that make up a large share of each plant's invoice traffic.
+
+    At half a percent of the rows or more, they are candidates for top items.
+    """
     extracts = open_tables(spark, data_dir, **options).extracts
     return sales.frequent_materials(extracts["invoice_lines"])
 
 
 def hierarchy_closure(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Every customer with all its ancestors, at any depth."""
+    """Every customer with all its ancestors, at any depth.
+
+    The nightly paths stop at five levels; this has no such limit, and tolerates cycles.
+    """
     return networks.closure(open_tables(spark, data_dir, **options).read("hierarchy_edges"))
 
 
 def hierarchy_defects(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each node's parents and depth, and whether it is in a cycle or lacks an account."""
+    """Each node's parents and depth, and whether it is in a cycle or lacks an account.
+
+    Each of these defects loses or doubles eligibility. A node that no root reaches has no depth.
+    """
     tables = open_tables(spark, data_dir, **options)
     edges = tables.read("hierarchy_edges")
     return networks.defects(edges, networks.closure(edges), tables.extracts["customer_accounts"])
 
 
 def hierarchy_missed_eligibility(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The hierarchy agreements that the five-level paths keep from customers below their node."""
+    """The hierarchy agreements that the five-level paths keep from customers below their node.
+
+    The nightly job serves only the ends of paths, and only from levels two to four.
+    """
     tables = open_tables(spark, data_dir, **options)
     lineage, holders = side_by_side(
         spark, lambda: networks.closure(tables.read("hierarchy_edges")), lambda: _holdings(tables)
@@ -220,7 +304,10 @@ def hierarchy_missed_eligibility(spark: SparkSession, data_dir: str, **options)
 
 
 def hierarchy_sales_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Invoiced value for every hierarchy node together with all customers below it."""
+    """Invoiced value for every hierarchy node together with all customers below it.
+
+    It is the volume that a group can bring to a negotiation.
+    """
     tables = open_tables(spark, data_dir, **options)
     edges = tables.read("hierarchy_edges")
     billed = networks.billed_per_customer(tables.current_invoice_lines())
@@ -230,13 +317,19 @@ def hierarchy_sales_rollup(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 def customer_families(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each account's corporate family, joined by hierarchy links or a shared group key."""
+    """Each account's corporate family, joined by hierarchy links or a shared group key.
+
+    A family can negotiate agreements together. It is named by its smallest number.
+    """
     tables = open_tables(spark, data_dir, **options)
     return networks.families(tables.extracts["customer_accounts"], tables.read("hierarchy_edges"))
 
 
 def duplicate_materials(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Clusters of material numbers that stand for one article."""
+    """Clusters of material numbers that stand for one article.
+
+    An agreement on one number misses the others. They share a barcode, or supplier and part number.
+    """
     return networks.duplicates(open_tables(spark, data_dir, **options).extracts["materials"])
 
 

@@ -1,38 +1,41 @@
-"""Proposing a material group from a material's description, with naive Bayes over its words."""
+"""Proposing a material group from a material's description, by letting its words vote."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.columns import MATERIAL, MATERIAL_GROUP
 from pricepact.functions.codes import if_set
-from pricepact.operators.joins import attach, fan_out_join, found_in
+from pricepact.operators.joins import with_group_totals
+from pricepact.operators.ranking import most_frequent
 from pricepact.plans.models.prices import is_held_out
 from pricepact.plans.nightly.descriptions import descriptions_of_material
-from pricepact.sources.scratch import stored, stored_together
+from pricepact.sources.scratch import stored
 
-SMOOTHING = 0.1
+# A word tells nothing about a group that has less than this share of its uses.
+TELLING_SHARE = 0.05
 _WORD = r"[\p{L}\p{N}]+"
 
 
 def propose_groups(materials: DataFrame) -> DataFrame:
     """A `predicted_group` for each described material that has no group or is held out.
 
-    A description without any known word gets the most frequent group.
+    The group with most votes wins. A description without a telling word gets the commonest group.
     """
     described = stored(_described(materials))
     in_training = F.col("known_group").isNotNull() & ~is_held_out()
-    training = described.where(in_training).selectExpr("known_group AS group", "words")
-    word_counts, groups = stored_together(
-        training.selectExpr("group", "explode(words) AS word").groupBy("word", "group").count(),
-        training.groupBy("group").agg(
-            F.count("*").alias("members"), F.sum(F.size("words")).alias("uses")
-        ),
-    )
-    commonest = groups.orderBy(F.desc("members"), "group").first()
-    fallback = F.lit(commonest["group"] if commonest else None).cast("string")
+    training = described.where(in_training).withColumnRenamed("known_group", "group")
     asked = described.where(~in_training)
-    return asked.join(_likeliest_groups(asked, word_counts, groups), MATERIAL, "left").select(
-        MATERIAL, "known_group", F.coalesce("group", fallback).alias("predicted_group")
+    winners = (
+        asked.selectExpr(MATERIAL, "explode(words) AS word")
+        .join(stored(_votes(training)), "word")
+        .groupBy(MATERIAL, "group")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy(MATERIAL)
+        .agg(most_frequent("group", "votes").alias("group"))
+    )
+    commonest = training.groupBy("group").count().agg(most_frequent("group", "count")).first()[0]
+    return asked.join(winners, MATERIAL, "left").select(
+        MATERIAL, "known_group", F.coalesce("group", F.lit(commonest)).alias("predicted_group")
     )
 
 
@@ -50,26 +53,16 @@ def _described(materials: DataFrame) -> DataFrame:
     )
 
 
-def _likeliest_groups(asked: DataFrame, word_counts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Score each description against the groups in which any of its words occurs.
+def _votes(training: DataFrame) -> DataFrame:
+    """The `votes` that each word gives each group: the square of the group's share of its uses.
 
-    A score starts as if the group had none of the words, and each word that it has adds evidence.
-    That keeps the model a sparse table.
+    One extra use makes a rare word count less. Votes are whole numbers, so that the order of a sum
+    cannot decide a tie.
     """
-    vocabulary = word_counts.select("word").distinct().count()
-    words = found_in(asked.selectExpr(MATERIAL, "explode(words) AS word"), word_counts, ["word"])
-    lengths = words.groupBy(MATERIAL).agg(F.count("*").alias("length"))
-    evidence = (
-        fan_out_join(words, word_counts, ["word"])
-        .groupBy(MATERIAL, "group")
-        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
-    )
-    unseen = F.log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary))
-    # Rounding keeps the order of a sum from deciding between two equal scores.
-    score = F.rint((F.log("members") + F.col("length") * unseen + F.col("evidence")) * 1e6)
+    uses = training.selectExpr("group", "explode(words) AS word").groupBy("word", "group").count()
     return (
-        attach(evidence, lengths, [MATERIAL])
-        .join(groups, "group")
-        .groupBy(MATERIAL)
-        .agg(F.min(F.struct(-score, "group"))["group"].alias("group"))
+        with_group_totals(uses, ["word"], {"total": F.sum("count")})
+        .withColumn("share", F.expr("count / (total + 1)"))
+        .where(F.col("share") >= TELLING_SHARE)
+        .selectExpr("word", "group", "bigint(share * share * 1e6) AS votes")
     )

@@ -12,14 +12,20 @@ from pricepact.plans.nightly.tables import open_tables
 
 
 def learned_agreed_cost(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The agreed cost to expect for each listed material, also where no agreement covers it."""
+    """The agreed cost to expect for each listed material, also where no agreement covers it.
+
+    It gives a quote a figure to start from. Numbers that end in 0 or 5 are held out of training.
+    """
     tables = open_tables(spark, data_dir, **options)
     offers = tables.read("material_eligibility")
     return prices.agreed_costs(tables.material_costs(), offers, tables.extracts["materials"])
 
 
 def learned_selling_price(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The price per piece of this quarter's invoice lines, predicted from the earlier ones."""
+    """The price per piece of this quarter's invoice lines, predicted from the earlier ones.
+
+    It guides the selling price in a quote.
+    """
     tables = open_tables(spark, data_dir, **options)
     accounts, materials = tables.extracts["customer_accounts"], tables.extracts["materials"]
     return prices.selling_prices(
@@ -28,11 +34,17 @@ def learned_selling_price(spark: SparkSession, data_dir: str, **options) -> Data
 
 
 def learned_material_group(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """A material group for each material that lacks one, learned from the descriptions."""
+    """A material group for each material that lacks one, learned from the descriptions.
+
+    Numbers that end in 0 or 5 are held out of training and predicted too, to show the accuracy.
+    """
     return groups.propose_groups(open_tables(spark, data_dir, **options).extracts["materials"])
 
 
 def customer_segments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Eight segments of customers who buy from similar material groups."""
+    """Eight segments of customers who buy from similar material groups.
+
+    They are a check on the classes of trade to which agreements are granted.
+    """
     tables = open_tables(spark, data_dir, **options)
     return segments.segment_customers(tables.current_invoice_lines(), tables.extracts["materials"])

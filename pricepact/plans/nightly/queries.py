@@ -14,127 +14,242 @@ from pricepact.functions.dates import days_after, month_ends_before
 from pricepact.plans.nightly import conditions, descriptions, history, invoices, pricing
 from pricepact.plans.nightly.refresh import refresh, table_sizes
 from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher
+from pricepact.rules import RUN_DAY
 from pricepact.session import side_by_side
 from pricepact.sources.catalog import scratch_table_name
 from pricepact.sources.scratch import stored
 
 
-def hierarchy_edges(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish the child-to-parent links of the pricing hierarchy that are in force."""
-    return _publish(publisher(spark, data_dir, **options), "hierarchy_edges")
+def hierarchy_edges(
+    spark: SparkSession,
+    data_dir: str,
+    run_day: str = RUN_DAY,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Publish the child-to-parent links of the pricing hierarchy that are in force.
+
+    Requests that name hierarchy nodes are expanded along them. The parent '' marks a root.
+    """
+    tables = publisher(spark, data_dir, run_day, output_dir, **options)
+    return _publish(tables, "hierarchy_edges")
+
+
+def pricing_hierarchy_build(
+    spark: SparkSession,
+    data_dir: str,
+    run_day: str = RUN_DAY,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Publish the links, and the tree flattened into paths of up to five named levels.
+
+    An agreement granted to a node reaches the customers at the ends of its paths. Nodes without an
+    account, and those that no root reaches, have no path.
+    """
+    tables = publisher(spark, data_dir, run_day, output_dir, **options)
+    return _publish(tables, "hierarchy_edges", "pricing_hierarchy")
+
 
+def customer_eligibility_build(
+    spark: SparkSession,
+    data_dir: str,
+    run_day: str = RUN_DAY,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Publish each customer's agreements, held directly, by hierarchy or by class of trade.
 
-def pricing_hierarchy_build(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish the links, and the tree flattened into paths of up to five named levels."""
-    return _publish(publisher(spark, data_dir, **options), "hierarchy_edges", "pricing_hierarchy")
+    This is the customer side of every quote: one row per way of holding an agreement, with the
+    customer's master data. `text_files` can supply the market and submarket texts as CSV.
+    """
+    tables = publisher(spark, data_dir, run_day, output_dir, **options)
+    return _publish(tables, "customer_eligibility")
 
 
-def customer_eligibility_build(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish each customer's agreements, held directly, by hierarchy or by class of trade."""
-    return _publish(publisher(spark, data_dir, **options), "customer_eligibility")
+def material_eligibility_build(
+    spark: SparkSession,
+    data_dir: str,
+    run_day: str = RUN_DAY,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Publish the materials that each agreement covers, with their net rates.
 
+    This is the material side of every quote. A net rate is a flat amount, or the list price less a
+    percentage; a percentage without a list price gives no row.
+    """
+    tables = publisher(spark, data_dir, run_day, output_dir, **options)
+    return _publish(tables, "material_eligibility")
 
-def material_eligibility_build(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish the materials that each agreement covers, with their net rates."""
-    return _publish(publisher(spark, data_dir, **options), "material_eligibility")
 
+def stock_cost_build(
+    spark: SparkSession,
+    data_dir: str,
+    run_day: str = RUN_DAY,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Publish the cost of each stocked material per plant, in the material's usual unit.
 
-def stock_cost_build(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish the cost of each stocked material per plant, in the material's usual unit."""
-    return _publish(publisher(spark, data_dir, **options), "stock_cost")
+    Plants value a material per 1, 100 or 1000 pieces; one unit makes their costs comparable.
+    """
+    tables = publisher(spark, data_dir, run_day, output_dir, **options)
+    return _publish(tables, "stock_cost")
 
 
 def invoice_extract_build(
     spark: SparkSession, data_dir: str, catalog_table: str | None = None, **options
 ) -> DataFrame:
-    """Rebuild the managed table of invoice materials, dates and top-item codes."""
+    """Rebuild the managed table of invoice materials, dates and top-item codes.
+
+    The descriptions then read three plain columns instead of the transactional invoice table.
+    Without `catalog_table` the table goes to a new database whose files are scratch space.
+    """
     table = catalog_table or scratch_table_name(spark, "invoice_extract")
     return publisher(spark, data_dir, catalog_table=table, **options).invoice_extract()
 
 
 def material_descriptions_build(
-    spark: SparkSession, data_dir: str, catalog_table: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    run_day: str = RUN_DAY,
+    output_dir: str | None = None,
+    catalog_table: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Publish the wide material table, with top-item codes from the managed invoice extract."""
+    """Publish the wide material table, with top-item codes from the managed invoice extract.
+
+    It holds all that a quote shows about a material: texts, supplier, and list, net and tier costs.
+    """
     table = catalog_table or scratch_table_name(spark, "invoice_extract")
-    tables = publisher(spark, data_dir, catalog_table=table, **options)
+    tables = publisher(spark, data_dir, run_day, output_dir, catalog_table=table, **options)
     return _publish(tables, "material_descriptions")
 
 
 def nightly_refresh(
-    spark: SparkSession, data_dir: str, rebuild: bool = False, **options
+    spark: SparkSession,
+    data_dir: str,
+    run_day: str = RUN_DAY,
+    output_dir: str | None = None,
+    rebuild: bool = False,
+    **options,
 ) -> DataFrame:
-    """Publish all seven tables for the run day, resuming after a stop, and report their sizes."""
-    tables = publisher(spark, data_dir, **options)
+    """Publish all seven tables for the run day, resuming after a stop, and report their sizes.
+
+    Tables are built in the order of their dependencies, so none is made from yesterday's input.
+    `rebuild` also redoes those that are already published for the day.
+    """
+    tables = publisher(spark, data_dir, run_day, output_dir, **options)
     refresh(tables, rebuild=rebuild)
     return table_sizes(tables.store)
 
 
 def customer_master(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each home-market customer with plant, zone, district, office and the texts of its codes."""
+    """Each home-market customer with plant, zone, district, office and the texts of its codes.
+
+    Requests select customers by these attributes. A code with several texts gives a row for each.
+    """
     return open_tables(spark, data_dir, **options).customer_master()
 
 
 def active_agreement_headers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The customers, classes of trade and hierarchy nodes for which agreements are in force."""
+    """The customers, classes of trade and hierarchy nodes for which agreements are in force.
+
+    All four routes to an agreement start here. Headers for one delivery address are left out.
+    """
     return open_tables(spark, data_dir, **options).agreement_headers()
 
 
 def active_conditions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The agreement conditions that are in force and pass the rule of their table."""
+    """The agreement conditions that are in force and pass the rule of their table.
+
+    Only these can reach the material eligibility, so look here first for a missing price.
+    """
     return open_tables(spark, data_dir, **options).active_conditions()
 
 
 def condition_material_matches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each active condition with the materials it covers by number, product group or line."""
+    """Each active condition with the materials it covers by number, product group or line.
+
+    It shows what an agreement is meant to cover, whether or not there is a rate.
+    """
     tables = open_tables(spark, data_dir, **options)
     matches = conditions.match_materials(tables.keyed_conditions(), tables.extracts["materials"])
     return matches.select(*conditions.MATCH_COLUMNS)
 
 
 def agreement_terms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each covered material with its flat rate, or its percentage and pricing day."""
+    """Each covered material with its flat rate, or its percentage and pricing day.
+
+    These are the terms as negotiated, before percentages are turned into amounts.
+    """
     tables = open_tables(spark, data_dir, **options)
     return pricing.agreement_terms(tables.rated_conditions(), tables.extracts["materials"])
 
 
 def list_price_resolution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The list price record for each material, list and day that a percentage needs."""
+    """The list price record for each material, list and day that a percentage needs.
+
+    It shows which price a percentage was applied to, and whether that came from the archive.
+    """
     tables = open_tables(spark, data_dir, **options)
     return tables.list_price_records(tables.rated_conditions())
 
 
 def top_item_codes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each material's top-item code, from all deliveries since 2012."""
+    """Each material's top-item code, from all deliveries since 2012.
+
+    The ERP keeps the code only on invoice lines; where they differ, the greatest counts.
+    """
     return invoices.top_items(open_tables(spark, data_dir, **options).read("invoice_extract"))
 
 
 def material_attributes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each material with description, article number, supplier, code texts and top-item code."""
+    """Each material with description, article number, supplier, code texts and top-item code.
+
+    This is the part of the descriptions that does not depend on prices.
+    """
     return open_tables(spark, data_dir, **options).material_attributes()
 
 
 def material_costs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The list prices, supplier net costs and tier costs in force, with their rates."""
+    """The list prices, supplier net costs and tier costs in force, with their rates.
+
+    They are what a material costs without an agreement. Units are not converted.
+    """
     return open_tables(spark, data_dir, **options).material_costs()
 
 
 def list_cost_pivot(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each listed material's mean rate on the price lists SD, L, A and B, side by side."""
+    """Each listed material's mean rate on the price lists SD, L, A and B, side by side.
+
+    These are the four list columns of the descriptions. Units are not converted.
+    """
     return descriptions.list_cost_pivot(open_tables(spark, data_dir, **options).material_costs())
 
 
 def invoice_delta_merge(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Load the deliveries of earlier years, then upsert the others, to one row per invoice line."""
+    """Upsert the deliveries into a table of the current version of every invoice line.
+
+    The delta load sends corrections and repeats, and only the greatest delivery of a line counts.
+    The first run starts the table with the deliveries loaded before the run day's year.
+    """
     tables = publisher(spark, data_dir, **options)
     deliveries = tables.extracts["invoice_lines"]
-    earlier = F.col("loaded_at") < F.lit(datetime(int(tables.run_day[:4]), 1, 1, tzinfo=UTC))
-    invoices.merge_deliveries(tables.store, deliveries.where(earlier))
-    return invoices.merge_deliveries(tables.store, deliveries.where(~earlier))
+    if tables.store.label(invoices.CURRENT_LINES_TABLE) is None:
+        earlier = F.col("loaded_at") < datetime(int(tables.run_day[:4]), 1, 1, tzinfo=UTC)
+        invoices.merge_deliveries(tables.store, deliveries.where(earlier))
+        deliveries = deliveries.where(~earlier)
+    return invoices.merge_deliveries(tables.store, deliveries)
 
 
 def customer_eligibility_merge(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Bring the stored holdings from yesterday to the run day, marking what changed overnight."""
+    """Bring the stored holdings from yesterday to the run day, marking what changed overnight.
+
+    Sales can then tell customers what they gained or lost. Ended holdings are marked, not deleted;
+    the first run starts the table with yesterday's holdings.
+    """
     tables = publisher(spark, data_dir, **options)
     days = [tables.run_day]
     if tables.store.label(history.HOLDINGS_TABLE) is None:
@@ -149,7 +264,10 @@ def customer_eligibility_merge(spark: SparkSession, data_dir: str, **options) ->
 def eligibility_backfill(
     spark: SparkSession, data_dir: str, months: int = 6, rebuild: bool = False, **options
 ) -> DataFrame:
-    """Store customer eligibility for the past month ends, and report its size by route."""
+    """Store customer eligibility for the past month ends, and report its size by route.
+
+    The history answers who was eligible when. A restart adds only the missing days.
+    """
     tables = publisher(spark, data_dir, **options)
     days = month_ends_before(tables.run_day, months)
     path = f"{tables.store.root}/{history.HISTORY_TABLE}"

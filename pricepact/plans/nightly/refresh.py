@@ -1,5 +1,6 @@
 """The nightly refresh: build and publish the tables of one run day."""
 
+import logging
 from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
@@ -14,8 +15,12 @@ from pricepact.session import side_by_side
 from pricepact.sources.publishing import TableStore
 from pricepact.sources.scratch import temporary_steps
 
+_log = logging.getLogger(__name__)
+
 
 class Job(NamedTuple):
+    """A nightly job, the table that it publishes, and the column whose values are counted."""
+
     name: str
     table: str
     key: str
@@ -50,14 +55,23 @@ def refresh(tables: NightlyTables, names: Collection[str] = TABLES, rebuild: boo
     def run(chain: tuple[Job, ...]) -> None:
         for name in (job.table for job in chain if job.table in names):
             if rebuild or not tables.is_published(name):
-                with temporary_steps(tables.spark):
-                    tables.store.publish(name, tables.build(name), tables.run_day)
+                _publish(tables, name)
             else:
+                _log.info("%s: already published for %s", name, tables.run_day)
                 tables.store.update_view(name)
 
     side_by_side(tables.spark, *(partial(run, chain) for chain in CHAINS))
 
 
+def _publish(tables: NightlyTables, name: str) -> None:
+    try:
+        with temporary_steps(tables.spark):
+            tables.store.publish(name, tables.build(name), tables.run_day)
+    except Exception:
+        _log.exception("%s: failed for %s", name, tables.run_day)
+        raise
+
+
 def table_sizes(store: TableStore) -> DataFrame:
     """For each job, the rows and the distinct customers or materials in its live table."""
     return union_all(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.columns import MATERIAL, PLANT
-from pricepact.functions.prices import per_piece
+from pricepact.functions.prices import in_unit
 from pricepact.operators.joins import attach
 from pricepact.operators.ranking import most_frequent
 from pricepact.sources.scratch import stored
@@ -35,7 +35,7 @@ def stock_cost(valuations: DataFrame, materials: DataFrame) -> DataFrame:
         .groupBy(MATERIAL)
         .agg(most_frequent(_STOCK_UNIT, "count").alias("common_per_stock"))
     )
-    converted = per_piece(STOCK_PRICE, _STOCK_UNIT) * F.col("common_per_stock")
+    converted = in_unit(STOCK_PRICE, _STOCK_UNIT, "common_per_stock")
     return attach(stocked, common, [MATERIAL]).select(
         MATERIAL, PLANT, converted.alias(STOCK_PRICE), "mrp_type_dismm", "common_per_stock"
     )

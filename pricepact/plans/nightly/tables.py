@@ -174,6 +174,7 @@ def open_tables(
 def publisher(
     spark: SparkSession,
     data_dir: str,
+    run_day: str = RUN_DAY,
     output_dir: str | None = None,
     catalog_table: str | None = None,
     view_database: str | None = None,
@@ -184,6 +185,6 @@ def publisher(
     `catalog_table` names the managed table of the invoice extract, and `view_database` a database
     in which each published table gets a view.
     """
-    tables = open_tables(spark, data_dir, **options)
+    tables = open_tables(spark, data_dir, run_day, **options)
     store = TableStore(spark, output_dir or scratch_path(spark, "published"), view_database)
     return NightlyTables(tables.extracts, tables.run_day, tables.organization, store, catalog_table)

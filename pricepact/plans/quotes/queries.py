@@ -33,7 +33,7 @@ def quote_request_run(
     Without `published_dir` the tables are first published to a scratch folder. `lookup_files` maps
     kinds of code to headerless CSV files of name and value for the customer report.
     """
-    tables = publisher(spark, data_dir, published_dir, **options)
+    tables = publisher(spark, data_dir, output_dir=published_dir, **options)
     if published_dir is None:
         refresh(tables, reports.REQUIRED_TABLES)
     texts = with_lookup_files(tables.extracts["code_texts"], lookup_files or {})
@@ -44,7 +44,10 @@ def quote_request_run(
 def material_summary_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Report each requested material with description, list costs, stock costs and agreed rates."""
+    """Report each requested material with description, list costs, stock costs and agreed rates.
+
+    This is the sheet from which a quote is priced, so unknown materials keep their line too.
+    """
     tables = open_tables(spark, data_dir, **options)
     matches, descriptions, stock_cost = side_by_side(
         spark,
@@ -63,7 +66,11 @@ def customer_report(
     lookup_files: Mapping[str, str] | None = None,
     **options,
 ) -> DataFrame:
-    """Report each request's customers who hold an agreement for one of its materials."""
+    """Report each request's customers who hold an agreement for one of its materials.
+
+    It tells whom a quote can be offered to. `lookup_files` maps kinds of code to headerless CSV
+    files of name and value that replace their texts.
+    """
     tables = open_tables(spark, data_dir, **options)
     texts = with_lookup_files(tables.extracts["code_texts"], lookup_files or {})
     matches = _report_matches(tables, reports.CUSTOMERS)
@@ -73,7 +80,10 @@ def customer_report(
 def agreement_report_condensed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Report each request's agreement and material terms once, without the customers."""
+    """Report each request's agreement and material terms once, without the customers.
+
+    It lists the agreements to choose from, and stays short however many customers hold them.
+    """
     matches = _report_matches(open_tables(spark, data_dir, **options), reports.CONDENSED)
     return _written(reports.condensed_terms(matches), matches, reports.CONDENSED, output_dir)
 
@@ -81,56 +91,86 @@ def agreement_report_condensed(
 def agreement_report_long(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Report every customer, material and agreement line of each request."""
+    """Report every customer, material and agreement line of each request.
+
+    This is the evidence behind the other reports; an agreement held by two routes shows twice.
+    """
     matches = _report_matches(open_tables(spark, data_dir, **options), reports.LONG)
     return _written(reports.long_lines(matches), matches, reports.LONG, output_dir)
 
 
 def request_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each request's way of choosing customers, and 'ok' or the reason for rejecting it."""
+    """Each request's way of choosing customers, and 'ok' or the reason for rejecting it.
+
+    A bad request is thereby answered with a reason and stops no other.
+    """
     requests = _requests(open_tables(spark, data_dir, **options))
     return requests.headers.select(PROJECT, "mode", "status")
 
 
 def request_materials(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each accepted request's uploaded materials as padded numbers."""
+    """Each accepted request's uploaded materials as padded numbers.
+
+    Users leave out the ERP's leading zeros. Empty lines are skipped; nothing is trimmed or checked.
+    """
     return _requests(open_tables(spark, data_dir, **options)).materials()
 
 
 def request_customers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each accepted request's uploaded customers, or the customers below its uploaded nodes."""
+    """Each accepted request's uploaded customers, or the customers below its uploaded nodes.
+
+    A node stands for the ends of its paths, up to four steps down. Repeats are kept.
+    """
     tables = open_tables(spark, data_dir, **options)
     return _requests(tables).customers(tables.read("hierarchy_edges"))
 
 
 def request_eligibility(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The customer eligibility rows that each request selects."""
+    """The customer eligibility rows that each request selects.
+
+    Narrowing the customers first is what keeps the join with the materials small.
+    """
     tables = open_tables(spark, data_dir, **options)
     return select_holders(_requests(tables), tables, ("zone_zzone", "sales_office_vkbur"))
 
 
 def request_matches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Every agreement open to a request's customers for its materials, with the net rate."""
+    """Every agreement open to a request's customers for its materials, with the net rate.
+
+    This is the core lookup: one row per upload line, term and way of holding the agreement.
+    """
     return _matches(open_tables(spark, data_dir, **options)).listing()
 
 
 def request_rate_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each requested material's agreed rates, in their most frequent unit."""
+    """Each requested material's agreed rates, in their most frequent unit.
+
+    The range shows how much room a quote has. Customers and routes weight the mean.
+    """
     return statistics.rate_stats(_matches(open_tables(spark, data_dir, **options)))
 
 
 def request_stock_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each requested material's stock costs at the plants of the request's matched customers."""
+    """Each requested material's stock costs at the plants of the request's matched customers.
+
+    That is what supplying it costs without an agreement.
+    """
     return statistics.stock_stats(*_matches_and_stock(open_tables(spark, data_dir, **options)))
 
 
 def best_agreement_per_quote(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The cheapest agreement for each customer and material of a request, and the runner-up."""
+    """The cheapest agreement for each customer and material of a request, and the runner-up.
+
+    It names the agreement to cite, and what losing it would cost. Costs are per piece.
+    """
     return advice.best_agreements(_matches(open_tables(spark, data_dir, **options)))
 
 
 def quote_cost_vs_stock(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each requested material's lowest agreed cost against the cost of supplying it from stock."""
+    """Each requested material's lowest agreed cost against the cost of supplying it from stock.
+
+    A ratio below 1 means that the agreement is worth using.
+    """
     matches, stock_cost = _matches_and_stock(open_tables(spark, data_dir, **options))
     return advice.cost_versus_stock(
         statistics.rate_stats(matches), statistics.stock_stats(matches, stock_cost)
@@ -138,7 +178,10 @@ def quote_cost_vs_stock(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 
 def quote_coverage_gaps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The reason for each requested material that found no agreement."""
+    """The reason for each requested material that found no agreement.
+
+    The reason tells whom to ask: the requester, the master data team or the supplier.
+    """
     tables = open_tables(spark, data_dir, **options)
     materials = _requests(tables).narrow(tables.extracts["materials"])
     matches, covered = side_by_side(
@@ -150,12 +193,18 @@ def quote_coverage_gaps(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 
 def quote_agreement_cover(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """A short list of agreements per request that covers all materials that can be covered."""
+    """A short list of agreements per request that covers all materials that can be covered.
+
+    Each agreement cited means a claim to handle, so fewer are better. They are picked greedily.
+    """
     return advice.agreement_cover(_matches(open_tables(spark, data_dir, **options)))
 
 
 def co_quoted_materials(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """For each material, the five that are most often requested together with it."""
+    """For each material, the five that are most often requested together with it.
+
+    They are suggestions for what a request may have forgotten; a pair must occur at least twice.
+    """
     tables = open_tables(spark, data_dir, **options)
     return advice.co_quoted(_requests(tables), tables.extracts["materials"])
 

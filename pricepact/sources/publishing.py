@@ -9,6 +9,7 @@ data folders take turns, which bounds the storage and leaves a replaced version
 who are still at work on it. A table must have only one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepact.sources.filesystem import Location
 
 _DATA_FOLDERS = 3
+_log = logging.getLogger(__name__)
 
 
 class NotPublished(LookupError):
@@ -63,6 +65,7 @@ class TableStore:
             Location(self.spark, folder).discard()
             raise
         Location(self.spark, f"{self.root}/{name}/live/{number:08d}-{label}").create_empty()
+        _log.info("%s: version %d (%s) is live in %s", name, number, label, folder)
         self.update_view(name)
 
     def update_view(self, name: str) -> None:

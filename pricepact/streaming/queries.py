@@ -16,31 +16,46 @@ from pricepact.streaming.runner import StreamJob
 
 
 def stream_top_item(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Keep each material's top-item code current from the invoice stream."""
+    """Keep each material's top-item code current from the invoice stream.
+
+    That spares reading all invoices again every night.
+    """
     job, _ = _open(spark, data_dir, **options)
     return invoices.top_items(job)
 
 
 def stream_invoice_totals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Keep each billing document's totals current as lines arrive and are corrected."""
+    """Keep each billing document's totals current as lines arrive and are corrected.
+
+    A line counts in its greatest delivery, even if a smaller one arrives later.
+    """
     job, _ = _open(spark, data_dir, **options)
     return invoices.document_totals(job)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Watch the delta load, by day and plant, for late deliveries and unusable dates."""
+    """Watch the delta load, by day and plant, for late deliveries and unusable dates.
+
+    Sales figures are incomplete while deliveries lag. One that is sent twice counts once.
+    """
     job, _ = _open(spark, data_dir, **options)
     return invoices.load_monitor(job)
 
 
 def stream_lapsed_agreement_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Raise an alert for each delivery that cites an agreement not in force on its date."""
+    """Raise an alert for each delivery that cites an agreement not in force on its date.
+
+    The line can then be corrected before the supplier refuses its claim.
+    """
     job, tables = _open(spark, data_dir, **options)
     return invoices.lapsed_agreement_alerts(job, tables.organization)
 
 
 def stream_quote_requests(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Answer requests as they are submitted, from `published_dir` or freshly published tables."""
+    """Answer requests as they are submitted, from `published_dir` or freshly published tables.
+
+    Nobody has to wait for a job to start. Matches and rejections go to tables of their own.
+    """
     job, tables = _open(spark, data_dir, **options)
     if tables.store is None:
         tables.store = TableStore(spark, job.path("published"))
@@ -49,13 +64,19 @@ def stream_quote_requests(spark: SparkSession, data_dir: str, **options) -> Data
 
 
 def stream_material_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Spot the materials that several requests ask for within a week."""
+    """Spot the materials that several requests ask for within a week.
+
+    Such demand is a reason to ask the supplier for an agreement.
+    """
     job, _ = _open(spark, data_dir, **options)
     return requests.material_demand(job)
 
 
 def stream_quote_conversion(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """See which quoted materials the customers of a request went on to buy."""
+    """See which quoted materials the customers of a request went on to buy.
+
+    It measures which quotes are won. A sale counts if it is loaded within two weeks.
+    """
     return requests.quote_conversion(*_open(spark, data_dir, **options))
 
 
