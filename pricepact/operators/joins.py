@@ -67,7 +67,8 @@ def with_group_totals(
     has checked that there are no `hot_keys`.
     """
     if not hot_keys:
-        group = Window.partitionBy(*keys)
+        # Zero-padded numbers are slow to sort, so their hash leads.
+        group = Window.partitionBy(F.xxhash64(*keys), *keys)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
     rows = stored(rows)
     per_key = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

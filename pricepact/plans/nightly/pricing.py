@@ -87,18 +87,17 @@ def agreement_terms(rated: DataFrame, materials: DataFrame) -> DataFrame:
     return terms.select(*MATCH_COLUMNS, CALCULATION, UNIT, RATE, "percentage", "test_date")
 
 
-def price_keys(rated: DataFrame, materials: DataFrame) -> DataFrame:
-    """Each material, list and day that a percentage needs, and whether any is `frozen` on it."""
+def price_needs(rated: DataFrame, materials: DataFrame) -> DataFrame:
+    """The material, list and day that each percentage needs, and whether that day is `frozen`."""
     frozen = (F.col(PRICING_DATE) != NO_DATE).alias("frozen")
     needs = rated.where(is_percent()).select(*MATCH_KEY, PRICE_LIST, "test_date", frozen).dropna()
     if not fits_broadcast(needs):
         needs = needs.distinct()
-    per_material = match_materials(needs, materials)
-    return per_material.groupBy(*PRICE_KEY).agg(F.bool_or("frozen").alias("frozen"))
+    return match_materials(needs, materials).select(*PRICE_KEY, "frozen")
 
 
-def resolve_list_prices(keys: DataFrame, price_records: DataFrame) -> DataFrame:
-    """The list price records in force for each of the price keys.
+def resolve_list_prices(needs: DataFrame, price_records: DataFrame) -> DataFrame:
+    """The list price records in force for each material, list and day that is needed.
 
     The archive serves only frozen days, and only where the current tables have no record. Where
     both have some, each current record comes once per archived one.
@@ -109,16 +108,18 @@ def resolve_list_prices(keys: DataFrame, price_records: DataFrame) -> DataFrame:
     found = (
         price_records.withColumnRenamed("source", "r_source")
         .where(current | archived)
-        .join(keys, [MATERIAL, PRICE_LIST])
+        .join(needs, [MATERIAL, PRICE_LIST])
         .where(in_force(F.col("test_date")) & (F.col("frozen") | ~archived))
         .select(*PRICE_KEY, RECORD, "r_source")
-        .distinct()
     )
-    totals = {"_archived": F.count_if(archived), "_archive_only": F.bool_and(archived)}
     hot_keys = has_hot_key(price_records, [MATERIAL, PRICE_LIST])
+    if not hot_keys:
+        # One shuffle then serves both the removal of repeats and the totals.
+        found = found.repartition(MATERIAL, PRICE_LIST)
+    totals = {"_archived": F.count_if(archived), "_archive_only": F.bool_and(archived)}
     copies = F.when(archived, 1).otherwise(F.greatest("_archived", F.lit(1)))
     return (
-        with_group_totals(found, PRICE_KEY, totals, hot_keys)
+        with_group_totals(found.distinct(), PRICE_KEY, totals, hot_keys)
         .where(F.col("_archive_only") | ~archived)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
         .select(*found.columns)

@@ -104,8 +104,8 @@ class NightlyTables:
         return pricing.rated_conditions(self.keyed_conditions(), rates, self.run_day)
 
     def list_price_records(self, rated: DataFrame) -> DataFrame:
-        keys = pricing.price_keys(rated, self.extracts["materials"])
-        return pricing.resolve_list_prices(keys, self.extracts["price_records"])
+        needs = pricing.price_needs(rated, self.extracts["materials"])
+        return pricing.resolve_list_prices(needs, self.extracts["price_records"])
 
     def list_prices(self, rated: DataFrame) -> DataFrame:
         return pricing.list_prices(self.list_price_records(rated), self.extracts["condition_rates"])
