@@ -59,12 +59,15 @@ class NightlyTables:
         return NightlyTables(self.extracts, run_day, self.organization, self.store)
 
     def is_published(self, name: str) -> bool:
+        """Whether the table's live version is that of the run day."""
         return self.store is not None and self.store.label(name) == self.run_day
 
     def read(self, name: str) -> DataFrame:
+        """The table as published, or else freshly built."""
         return self.store.read(name) if self.is_published(name) else self.build(name)
 
     def build(self, name: str) -> DataFrame:
+        """The table made from the extracts and from the tables that it depends on."""
         return getattr(self, name)()
 
     def hierarchy_edges(self) -> DataFrame:

@@ -78,10 +78,12 @@ def write_reports(
     counts = rows.groupBy(PROJECT).agg(F.count("*").alias("row_count"))
     counts = stored(projects.join(counts, PROJECT, "left").fillna({"row_count": 0}))
     files = F.least(F.ceil(F.col("row_count") / rows_per_file), F.lit(MAX_FILES_PER_REPORT))
+    # Writing costs per file, not per byte, so Spark must not merge these tasks for being small.
+    tasks = max(tasks_for(rows), MAX_FILES_PER_REPORT)
     dealt = (
         rows.withColumn("_position", F.monotonically_increasing_id())
         .join(counts, PROJECT)
-        .repartition(tasks_for(rows), PROJECT, F.pmod(F.xxhash64("_position"), files))
+        .repartition(tasks, PROJECT, F.pmod(F.xxhash64("_position"), files))
         .select(*rows.columns)
     )
     unanswered = counts.where("row_count = 0").repartition(tasks_for(counts), PROJECT)

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
             # Two attempts per task, so that a test can lose one.
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            # The jobs are too short to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -84,7 +84,7 @@ def test_a_restarted_refresh_does_only_what_is_left(spark, extracts, store, tmp_
     def fail(tables):
         raise OSError("disk full")
 
-    tables = publisher(spark, extracts, store.root)
+    tables = publisher(spark, extracts, output_dir=store.root)
     store.publish("pricing_hierarchy", spark.range(1), "20240613")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(NightlyTables, "pricing_hierarchy", fail)

@@ -1,5 +1,7 @@
 """Every job with an exact result agrees with its plain SQL statement, on damaged extracts."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricepact.plans.insights import queries as insights
@@ -80,19 +82,28 @@ FROM_PUBLISHED_TABLES = {
     insights.duplicate_materials: "duplicate_materials",
 }
 
+STATEMENTS = FROM_EXTRACTS | FROM_PUBLISHED_TABLES
 
-@pytest.mark.parametrize("job", FROM_EXTRACTS)
-def test_nightly_job(spark, rough_sample, job):
-    expected = run_sql(statement(FROM_EXTRACTS[job]), rough_sample)
-    assert expected.num_rows > 0
-    assert_same_rows(job(spark, rough_sample), expected)
+
+@pytest.fixture(scope="module")
+def results(request, spark, rough_sample, published):
+    """The future result of each selected job; small jobs mostly wait, so several run at once."""
+
+    def run(job):
+        options = {"published_dir": published} if job in FROM_PUBLISHED_TABLES else {}
+        return job(spark, rough_sample, **options).toArrow()
+
+    selected = (test for test in request.session.items if "results" in test.fixturenames)
+    jobs = [test.callspec.params["job"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job) for job in jobs}
 
 
-@pytest.mark.parametrize("job", FROM_PUBLISHED_TABLES)
-def test_job_on_published_tables(spark, rough_sample, published, job):
-    expected = run_sql(statement(FROM_PUBLISHED_TABLES[job]), rough_sample)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_agrees_with_its_statement(results, rough_sample, job):
+    expected = run_sql(statement(STATEMENTS[job]), rough_sample)
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, rough_sample, published_dir=published), expected)
+    assert_same_rows(results[job].result(), expected)
 
 
 def test_summary_from_scratch_on_another_day_without_broadcasts(spark, no_broadcasts):
