@@ -19,7 +19,7 @@ def per_piece(amount: str, unit: str) -> Column:
 def in_unit(amount: str, unit: str, new_unit: str) -> Column:
     """The amount for another number of pieces, as a double; null for a unit of 0.
 
-    Counting in cents rounds only once, so a price whose unit stays the same reads the same.
+    Cents are exact as doubles, so a price whose unit stays the same also reads the same.
     """
     return F.expr(f"try_divide(double({amount} * 100) * {new_unit}, {unit} * 100D)")
 

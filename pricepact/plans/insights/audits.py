@@ -65,9 +65,9 @@ def condition_outcomes(tables: NightlyTables) -> DataFrame:
         .when(~in_force(tables.run_day).eqNullSafe(True), "not_in_force")
         .when(~passes_source_rule().eqNullSafe(True), "source_rule")
     )
-    judged = conditions.withColumn("outcome", early)
+    screened = conditions.withColumn("outcome", early)
     # Record numbers are not unique, so an active condition is known by all of its columns.
-    active = judged.where("outcome IS NULL").drop("outcome").withColumn("_condition", F.struct("*"))
+    active = screened.where("outcome IS NULL").drop("outcome").withColumn("_condition", F.struct("*"))
     late = (
         F.when(F.col("priced"), PUBLISHED)
         .when(F.col("rated"), "no_list_price")
@@ -75,7 +75,7 @@ def condition_outcomes(tables: NightlyTables) -> DataFrame:
         .otherwise("no_material")
     )
     followed = attach(active, _progress(active.distinct(), tables), ["_condition"], "left")
-    return judged.where("outcome IS NOT NULL").unionByName(
+    return screened.where("outcome IS NOT NULL").unionByName(
         followed.select(*conditions.columns, late.alias("outcome"))
     )
 

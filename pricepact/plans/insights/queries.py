@@ -229,7 +229,7 @@ def agreement_utilization(spark: SparkSession, data_dir: str, **options) -> Data
 def invoice_agreement_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether each line's customer and material were eligible for the agreement that it cites.
 
-    Suppliers refuse claims for lines that were not. Each line is judged as of its own date.
+    Suppliers refuse claims for lines that were not. Each line is checked as of its own date.
     """
     tables = open_tables(spark, data_dir, **options)
     lines = tables.current_invoice_lines()

@@ -9,7 +9,7 @@ WITH reached AS (
         AND p.test_date = if(term.conditn_pricing_date_kdatu = '00000000', $run_day,
                              term.conditn_pricing_date_kdatu)
     GROUP BY term
-), judged AS (
+), screened AS (
     SELECT c.source, c.sales_deal_knumaag,
            CASE WHEN (sales_organization_vkorg = '1000') IS NOT TRUE THEN 'other_organization'
                 WHEN ($run_day BETWEEN valid_from_datab AND valid_to_datbi) IS NOT TRUE
@@ -22,4 +22,4 @@ WITH reached AS (
     FROM agreement_conditions c LEFT JOIN reached ON to_json(term) = to_json(c)
 )
 SELECT source, outcome, count(*) AS row_count, count(DISTINCT sales_deal_knumaag) AS agreement_count
-FROM judged GROUP BY ALL
+FROM screened GROUP BY ALL

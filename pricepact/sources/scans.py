@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 MAX_TASKS = 20_000
 _BYTES_PER_TASK = 32 * 2**20
 
-_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "SubqueryAlias"}
-_TABLES = {"LogicalRelation", "HiveTableRelation", "LocalRelation"}
+_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "SubqueryAlias", "View"}
+_TABLES = {"LogicalRelation", "HiveTableRelation", "DataSourceV2Relation", "LocalRelation"}
 
 
 def is_plain_scan(rows: DataFrame) -> bool:

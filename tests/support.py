@@ -4,6 +4,7 @@ import csv
 import math
 import os
 import random
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -120,6 +121,21 @@ def roughen(source: str, target: Path) -> str:
     return write_extracts(target, **tables)
 
 
+def greedy_picks(rows: Iterable[tuple[str, str, str]]) -> list[tuple]:
+    """(problem, pick, set, gain) for rows of (problem, set, member), one pick at a time."""
+    problems = defaultdict(lambda: defaultdict(set))
+    for problem, name, member in rows:
+        problems[problem][name].add(member)
+    picks = []
+    for problem, sets in problems.items():
+        pick = 0
+        while any(sets.values()):
+            pick, (_, best) = pick + 1, min((-len(held), name) for name, held in sets.items())
+            picks.append((problem, pick, best, len(sets[best])))
+            sets = {name: held - sets[best] for name, held in sets.items()}
+    return sorted(picks)
+
+
 def report_rows(root: Path, project: str, report: str) -> list[list[str]]:
     """The records of one report folder, read as a spreadsheet would."""
     folder = root / f"report={project}_{report}"

@@ -20,8 +20,10 @@ from pricepact.columns import (
 from pricepact.plans.insights import queries as insights
 from pricepact.plans.insights.sales import frequent_materials
 from pricepact.plans.models import queries as models
+from pricepact.plans.models.prices import agreed_costs, is_held_out
+from pricepact.plans.nightly.tables import open_tables
 from pricepact.statements import compose, statement
-from tests.support import arrow_schema, assert_same_rows, rows_of, run_sql, sample_folder
+from tests.support import arrow_schema, assert_same_rows, rows_of, run_sql
 
 
 def select(sql: str, folder: str) -> pd.DataFrame:
@@ -70,14 +72,22 @@ def test_frequent_materials_of_each_plant(spark, rough_sample):
     assert found and not estimates
 
 
-def test_agreed_costs_beat_a_flat_discount(spark):
-    costs = models.learned_agreed_cost(spark, sample_folder("sf0.01")).toPandas()
+def test_agreed_costs_beat_a_flat_discount_without_peeking(spark, rough_sample, published):
+    estimated = models.learned_agreed_cost(spark, rough_sample, published_dir=published).toArrow()
+    costs = estimated.to_pandas()
     assert np.isfinite(costs.estimated_cost).all() and (costs.estimated_cost > 0).all()
     known = costs.dropna()
     seen, unseen = known[~known.held_out], known[known.held_out]
     flat = unseen.list_cost * (seen.agreed_cost / seen.list_cost).median()
     error = typical_error(unseen.estimated_cost, unseen.agreed_cost)
     assert error <= 0.8 * typical_error(flat, unseen.agreed_cost)
+    exact = run_sql(statement("list_and_agreed_costs"), rough_sample)
+    assert_same_rows(estimated.drop_columns("estimated_cost"), exact)
+
+    tables = open_tables(spark, rough_sample, published_dir=published)
+    offers = tables.read("material_eligibility").where(~is_held_out())
+    blind = agreed_costs(tables.material_costs(), offers, tables.extracts["materials"])
+    assert_same_rows(blind.drop("agreed_cost"), estimated.drop_columns("agreed_cost"))
 
 
 def test_selling_prices_beat_the_usual_price_without_peeking(spark, rough_sample, tmp_path):

@@ -16,7 +16,7 @@ from pricepact.operators.periods import flag_in_force
 from pricepact.operators.ranking import medians
 from pricepact.operators.sets import similar_sets
 from pricepact.plans.insights.competition import win_share
-from tests.support import rows_of
+from tests.support import greedy_picks, rows_of
 
 
 def name(number: int) -> str:
@@ -96,17 +96,12 @@ def test_top_partners_are_exact_despite_twins_and_wide_baskets(spark, size, wide
 
 @pytest.mark.parametrize("rows_per_task", [0, 100, 10_000])
 def test_the_distributed_cover_picks_what_the_greedy_rule_does(spark, rows_per_task):
-    rows, expected = [], []
+    rows = []
     for problem, size in (("small", 8), ("large", 40)):
         sets = {key: held for key, held in random_sets(size, size, 50).items() if len(held) < 20}
         rows += [(problem, *entry) for entry in listed(sets)] * 2
-        pick = 0
-        while any(sets.values()):
-            pick, best = pick + 1, min(sets, key=lambda key: (-len(sets[key]), key))
-            expected.append((problem, pick, best, len(sets[best])))
-            sets = {key: held - sets[best] for key, held in sets.items()}
     members = spark.createDataFrame(rows, ["problem", "set", "member"])
-    assert rows_of(greedy_cover(members, rows_per_task)) == sorted(expected)
+    assert rows_of(greedy_cover(members, rows_per_task)) == greedy_picks(rows)
 
 
 @pytest.mark.parametrize("narrow_limit", [0, 4, 1000])

@@ -5,10 +5,12 @@ import json
 import pytest
 
 from pricepact.cli import EXIT_NOT_PUBLISHED, EXIT_REJECTED, main
+from pricepact.columns import AGREEMENT, MATERIAL, PROJECT
 from pricepact.plans.quotes import queries as quotes
 from pricepact.sources.csv_files import write_reports
+from pricepact.statements import statement
 from tests import rows as r
-from tests.support import report_rows, rows_of, settings, write_extracts
+from tests.support import greedy_picks, report_rows, rows_of, run_sql, settings, write_extracts
 
 ONE, TWO, FUSE = "1".zfill(10), "2".zfill(10), "42".zfill(18)
 # A made-up name with everything that CSV has to quote.
@@ -109,6 +111,21 @@ def test_the_same_cost_in_another_unit_is_a_tie(spark, shop):
     assert found == [(TWO, "A", 0.123, None), (ONE, "A", 0.123, 0.123)]
 
 
+def test_each_request_is_covered_as_by_hand(spark, rough_sample, published):
+    matches = run_sql(statement("request_matches"), rough_sample)
+    expected = greedy_picks(rows_of(matches, PROJECT, AGREEMENT, MATERIAL))
+    cover = quotes.quote_agreement_cover(spark, rough_sample, published_dir=published)
+    assert expected and rows_of(cover) == expected
+
+
+def test_a_report_job_writes_a_folder_for_each_request(spark, shop, tmp_path):
+    quotes.agreement_report_long(spark, shop, output_dir=str(tmp_path))
+    lines = {"list": 3, "all keys": 2, "no zone": 0, "switched off": 0}
+    for project, count in lines.items():
+        records = report_rows(tmp_path, project, "material_agreement_report_long")
+        assert [len(record) for record in records] == [15] * count
+
+
 def test_one_request_from_uploads_to_report_files(quote, tmp_path, capsys):
     lookup = tmp_path / "classes.csv"
     lookup.write_text('"Farms, large",20\n')
