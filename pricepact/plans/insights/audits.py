@@ -66,8 +66,9 @@ def condition_outcomes(tables: NightlyTables) -> DataFrame:
         .when(~passes_source_rule().eqNullSafe(True), "source_rule")
     )
     screened = conditions.withColumn("outcome", early)
+    active = screened.where("outcome IS NULL").drop("outcome")
     # Record numbers are not unique, so an active condition is known by all of its columns.
-    active = screened.where("outcome IS NULL").drop("outcome").withColumn("_condition", F.struct("*"))
+    active = active.withColumn("_condition", F.struct("*"))
     late = (
         F.when(F.col("priced"), PUBLISHED)
         .when(F.col("rated"), "no_list_price")

@@ -1,7 +1,8 @@
 WITH reached AS (
     SELECT term,
            max(CASE WHEN r.calculation_type_krech IS NULL THEN 1
-                    WHEN r.calculation_type_krech = 'A' AND p.price IS NULL THEN 2 ELSE 3 END) AS stage
+                    WHEN r.calculation_type_krech = 'A' AND p.price IS NULL THEN 2 ELSE 3 END)
+                        AS stage
     FROM admitted_materials m
     LEFT JOIN agreement_rates r ON r.condition_record_no_knumh = term.condition_record_no_knumh
     LEFT JOIN resolved_list_prices p
@@ -14,8 +15,10 @@ WITH reached AS (
            CASE WHEN (sales_organization_vkorg = '1000') IS NOT TRUE THEN 'other_organization'
                 WHEN ($run_day BETWEEN valid_from_datab AND valid_to_datbi) IS NOT TRUE
                     THEN 'not_in_force'
-                WHEN (source IN ('A524', 'A528', 'A529', 'A530') AND shipment_category_zzshiptype = 'S'
-                      OR source IN ('A525', 'A526', 'A527', 'A587') AND condition_type_kschl <> 'Z012'
+                WHEN (source IN ('A524', 'A528', 'A529', 'A530')
+                    AND shipment_category_zzshiptype = 'S'
+                      OR source IN ('A525', 'A526', 'A527', 'A587')
+                          AND condition_type_kschl <> 'Z012'
                       OR source = 'A586') IS NOT TRUE THEN 'source_rule'
                 ELSE coalesce(['no_rate', 'no_list_price', 'published'][stage], 'no_material')
            END AS outcome

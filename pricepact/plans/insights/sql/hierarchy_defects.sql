@@ -7,7 +7,8 @@ SELECT e.customer_kunnr,
        END::INTEGER AS depth,
        coalesce(bool_or(higherlevel_customer_hkunnr = e.customer_kunnr), false) OR EXISTS (
            SELECT 1 FROM hierarchy_closure up JOIN hierarchy_closure back
-               ON back.customer_kunnr = up.ancestor_kunnr AND back.ancestor_kunnr = up.customer_kunnr
+               ON back.customer_kunnr = up.ancestor_kunnr
+                   AND back.ancestor_kunnr = up.customer_kunnr
            WHERE up.customer_kunnr = e.customer_kunnr) AS in_cycle,
        e.customer_kunnr IN (SELECT customer_kunnr FROM customer_accounts) AS has_account
 FROM hierarchy_edges e WHERE e.customer_kunnr <> '' GROUP BY e.customer_kunnr

@@ -1,5 +1,6 @@
 WITH period AS (
-    SELECT dense_rank() OVER (ORDER BY source, material_matnr, price_list_pltypd, vendor_lifnr) AS id,
+    SELECT dense_rank() OVER (ORDER BY source, material_matnr, price_list_pltypd, vendor_lifnr)
+        AS id,
            source, material_matnr, price_list_pltypd, vendor_lifnr, condition_record_no_knumh,
            a.day AS opens, b.day + 1 AS closes
     FROM price_records
