@@ -8,6 +8,7 @@ exactly the rows of the plain join; samples and limits only decide which task do
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -146,12 +147,14 @@ def triangle_join(
 
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], grids: pa.Table) -> DataFrame:
-    """Join the hot keys cell by cell and all other keys plainly; both sides are stored tables."""
+    """Join the hot keys cell by cell and all other keys plainly; both sides are stored tables.
+
+    The cells of all grids are numbered through and given to the tasks in turn, since hashing them
+    would leave some tasks with several.
+    """
     spark = left.sparkSession
-    hot = F.broadcast(spark.createDataFrame(grids))
-    cells = sum(grids["_cells"].to_pylist())
-    tasks = max(spark.sparkContext.defaultParallelism, min(cells, MAX_TASKS))
-    cell = [*keys, "_row", "_column"]
+    *first_cells, cells = accumulate(grids["_cells"].to_pylist(), initial=0)
+    hot = F.broadcast(spark.createDataFrame(grids.append_column("_first", pa.array(first_cells))))
 
     def in_cells(rows: DataFrame, dealt_over: str, copied_over: str) -> DataFrame:
         # Dealing by position spreads equal rows too; a retried scan gives the same positions.
@@ -160,12 +163,12 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], grids: pa.T
             .join(hot, keys)
             .withColumn(dealt_over, F.expr(f"pmod(xxhash64(_position), {dealt_over}s)"))
             .withColumn(copied_over, F.expr(f"explode(sequence(0L, {copied_over}s - 1))"))
-            .select(*rows.columns, "_row", "_column")
-            .repartition(tasks, *cell)
+            .select(*rows.columns, F.expr("int(_first + _row * _columns + _column) AS _cell"))
+            .repartitionById(min(cells, MAX_TASKS), "_cell")
         )
 
     by_row, by_column = in_cells(left, "_row", "_column"), in_cells(right, "_column", "_row")
-    salted = by_row.join(by_column.hint("merge"), cell).drop("_row", "_column")
+    salted = by_row.join(by_column.hint("merge"), [*keys, "_cell"]).drop("_cell")
     plain = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys)
     return plain.unionByName(salted)
 
@@ -204,5 +207,6 @@ def _hot_key_grids(
         .orderBy(F.desc("_cells"))
         .limit(_MAX_SALTED_KEYS)
         .withColumn("_rows", F.expr("least(ceil(sqrt(_left / _right * _cells)), _cells)"))
-        .selectExpr(*keys, "_cells", "_rows", "ceil(_cells / _rows) AS _columns")
+        .withColumn("_columns", F.expr("ceil(_cells / _rows)"))
+        .selectExpr(*keys, "_rows", "_columns", "_rows * _columns AS _cells")
     )

@@ -1,7 +1,7 @@
 -- Prices are compared as fractions of whole numbers: cents times the common unit, over the unit.
 WITH priced AS (
-    SELECT *, (standard_price_stprs * 100)::HUGEINT * common_per_stock * sign(price_unit_peinh)
-        AS n,
+    SELECT *,
+           (standard_price_stprs * 100)::HUGEINT * common_per_stock * sign(price_unit_peinh) AS n,
            abs(price_unit_peinh)::HUGEINT AS d
     FROM stocked_valuations WHERE n > 0
 ), middle AS (

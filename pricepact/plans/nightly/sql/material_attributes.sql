@@ -6,8 +6,8 @@ pair AS (
     WHERE z.language_key_spras = 'Z' AND e.language_key_spras = 'E'
 )
 SELECT m.material_matnr, m.manufacturer_mfrnr AS supplier_num,
-       m.manufacturer_part_no_mfrpn AS mfrpn_abbreviated, m.material_group_matkl
-           AS material_grp_num,
+       m.manufacturer_part_no_mfrpn AS mfrpn_abbreviated,
+       m.material_group_matkl AS material_grp_num,
        m.product_hierarchy_prdha AS product_hierarchy,
        m.vendor_hierarchy_1_zzvendh1 AS vendor_hierarchy_1,
        m.vendor_hierarchy_2_zzvendh2 AS vendor_hierarchy_2,
