@@ -1,7 +1,6 @@
 """Walks, closures and connected components over tables of links."""
 
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Hashable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,14 +81,12 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     """
     merges = []
     graph = _simple_graph(links)
-    for seed in count():
-        merges.append(stored(_merge_targets(graph, seed)))
+    while graph.count() > links_per_task:
+        merges.append(stored(_merge_targets(graph, seed=len(merges))))
         for end in ("node", "other"):
             renamed = graph.join(merges[-1].toDF(end, "_into"), end)
             graph = renamed.drop(end).withColumnRenamed("_into", end)
         graph = _simple_graph(graph)
-        if graph.count() <= links_per_task:
-            break
     labels = _merge_remainder(graph)
     for merged in reversed(merges):
         relabelled = merged.join(labels.toDF("label", "_final"), "label", "left")
@@ -118,9 +115,9 @@ def _merge_remainder(graph: DataFrame) -> DataFrame:
     """(node, label) for a graph of checked size, by union-find."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
+        parents: dict[Hashable, Hashable] = {}
 
-        def root(node: str) -> str:
+        def root(node: Hashable) -> Hashable:
             while (parent := parents.setdefault(node, node)) != node:
                 parents[node] = parents[parent]
                 node = parent
@@ -130,6 +127,7 @@ def _merge_remainder(graph: DataFrame) -> DataFrame:
             for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
                 parents[root(node)] = root(other)
         if parents:
-            yield pa.record_batch({"node": list(parents), "label": list(map(root, parents))})
+            columns = {"node": list(parents), "other": list(map(root, parents))}
+            yield pa.record_batch(columns, batch.schema)
 
-    return graph.coalesce(1).mapInArrow(merge, "node string, label string")
+    return graph.coalesce(1).mapInArrow(merge, graph.schema).toDF("node", "label")

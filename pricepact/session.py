@@ -22,6 +22,10 @@ _RUNTIME_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Zero-padded keys are slow to sort, so a join side whose partitions all prove small is hashed.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # A step ends in a written table, after which its shuffle files only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers need many times a batch's size, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _SESSION_SETTINGS = {

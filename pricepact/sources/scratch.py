@@ -70,11 +70,14 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and cheap to read again; a plain scan is left as it is."""
-    if is_plain_scan(rows):
-        return rows
+    return rows if is_plain_scan(rows) else written(rows)
+
+
+def written(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Like `stored`, also for a scan whose expressions are too costly to evaluate twice."""
     folder = _steps_folder.get()
     path = f"{folder}/{uuid4().hex}" if folder else scratch_path(rows.sparkSession, "step")
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
