@@ -110,12 +110,12 @@ def _best_threshold(
 
 def _prune(
     thresholds: list[Threshold], examples: pd.DataFrame, positive: np.ndarray
-) -> tuple[Rule, float]:
-    """The shortest start of the rule with the best (right - wrong) / covered, and that worth."""
+) -> tuple[Rule, int]:
+    """The shortest start of the rule with most right hits less wrong ones, and that worth."""
 
-    def worth(rule: Rule) -> float:
+    def worth(rule: Rule) -> int:
         hits = positive[rule.holds(examples).to_numpy()]
-        return 2 * hits.mean() - 1 if len(hits) else 0.0
+        return 2 * hits.sum() - len(hits)
 
     best = max((Rule(tuple(thresholds[: n + 1])) for n in range(len(thresholds))), key=worth)
     return best, worth(best)
