@@ -6,8 +6,8 @@ still finds every repeated window:
 - In each window, the `seed` tokens with the lowest hash are an *anchor*. Equal windows have their
   anchors at the same offset, so only suffixes at anchors are indexed, each with the `lead` before it.
 - An anchor whose seed occurs once in the corpus is in no repeat, and is left out.
-- Around a very frequent seed, every window becomes a suffix of its own, without a lead. These spread
-  over the index, where the anchors would all meet in one task.
+- Around a seed with very many surroundings, every window becomes a suffix of its own, without a
+  lead. These spread over the index, where the anchors would all meet in one task.
 - Suffixes that a shard holds several times, lead and all, enter the index once.
 
 Hashes only ever rule suffixes out. Tokens are removed after comparing the tokens themselves.
@@ -18,12 +18,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from pricepact.llm.shards import Shards, Tally, texts_of
-from pricepact.llm.tokens import Tokens, as_lists, numbers, ranges, refine, sliding
+from pricepact.llm.tokens import Tokens, as_lists, chain_hashes, numbers, ranges, refine, sliding
 from pricepact.sources.scratch import stored
 
 FREQUENT_SEED = 2_000
@@ -78,9 +79,7 @@ def remove_repeats(
     )
     chosen = stored(
         shards.with_tally(
-            lambda shard: _anchors(windows.split(texts_of(shard)), windows)[1],
-            partial(_choose_suffixes, windows),
-            schema,
+            partial(_seeds_to_count, windows), partial(_choose_suffixes, windows), schema
         )
     )
     matches = stored(match(chosen.where("suffix IS NOT NULL").drop("shift", "end")))
@@ -136,7 +135,25 @@ def _anchors(tokens: Tokens, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         places.append(first + found)
         hashes.append(seeds[found])
     distinct, firsts = np.unique(np.concatenate(places), return_index=True)
-    return distinct, np.concatenate(hashes)[firsts]
+    # These were picked for being low, so they are mixed again to spread evenly over their owners.
+    return distinct, chain_hashes(np.concatenate(hashes)[firsts], np.uint64(1))
+
+
+def _seeds_to_count(windows: Windows, shard: pa.Table) -> np.ndarray:
+    """Each seed about as often as it would enter the index, and twice if it repeats right here."""
+    tokens = windows.split(texts_of(shard))
+    places, hashes = _anchors(tokens, windows)
+    counted = ~pd.Index(hashes).duplicated(keep=False)
+    for batch in _batches(np.flatnonzero(~counted)):
+        contexts = _Contexts(tokens, windows, places[batch], anchored=True)
+        repeats = np.flatnonzero(contexts.is_repeat)
+        _, once_each = np.unique(contexts.first[repeats], return_index=True)
+        counted[batch[contexts.is_new]] = counted[batch[repeats[once_each]]] = True
+    return hashes[counted]
+
+
+def _batches(places: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(places, len(places) // _SUFFIXES_AT_ONCE + 1)
 
 
 def _choose_suffixes(windows: Windows, shard: pa.Table, tally: Tally) -> pa.Table:
@@ -148,61 +165,61 @@ def _choose_suffixes(windows: Windows, shard: pa.Table, tally: Tally) -> pa.Tabl
     around = ranges(starts, ends - starts)
     around = around[tokens.starts_window(windows.length)[around]]
     anchors = places[(counts > 1) & (counts <= windows.frequent_seed)]
-    padded = np.pad(tokens.ids, (windows.lead, windows.length + 2))
-    describe = partial(_describe, windows, tokens, padded, numbers(shard, "doc_id"))
     return pa.concat_tables(
-        describe(chosen[first : first + _SUFFIXES_AT_ONCE], anchored)
+        _describe(_Contexts(tokens, windows, batch, anchored), numbers(shard, "doc_id"))
         for chosen, anchored in ((anchors, True), (around, False))
-        for first in range(0, len(chosen) or 1, _SUFFIXES_AT_ONCE)
+        for batch in _batches(chosen)
     )
 
 
-def _describe(
-    windows: Windows,
-    tokens: Tokens,
-    padded: np.ndarray,
-    doc_ids: np.ndarray,
-    places: np.ndarray,
-    anchored: bool,
-) -> pa.Table:
-    """Three kinds of rows for the suffixes at the ascending places.
+class _Contexts:
+    """The suffixes at ascending places, with their leads, and the `first` that is equal to each."""
+
+    def __init__(self, tokens: Tokens, windows: Windows, places: np.ndarray, anchored: bool):
+        self.tokens, self.places, self.anchored = tokens, places, anchored
+        text = tokens.text_of(places)
+        self.behind = np.int16(np.minimum(places - tokens.bounds[text], windows.lead * anchored))
+        self.ahead = np.int16(np.minimum(tokens.bounds[text + 1] - places, windows.length))
+        self.offsets = np.arange(-windows.lead, windows.length + 2, dtype=np.int16)
+        self.inside = (self.offsets >= -self.behind[:, None]) & (self.offsets < self.ahead[:, None])
+        padded = np.pad(tokens.ids, (windows.lead, windows.length + 2))
+        self.ids = sliding_window_view(padded, len(self.offsets))[places] * self.inside
+        # Zero is a token too, so the two spare columns record how much of a row is real.
+        self.ids[:, -2], self.ids[:, -1] = self.behind, self.ahead
+        self.first = _first_equal_rows(self.ids)
+        self.is_new = self.first == np.arange(len(places))
+        self.is_repeat = ~self.is_new & (windows.within_documents | (text[self.first] != text))
+
+
+def _describe(contexts: _Contexts, doc_ids: np.ndarray) -> pa.Table:
+    """Three kinds of rows.
 
     The first of equal suffixes is spelled out. A later one is a repeat up to its `end`, unless it
     is in the same document and those don't count: then it shares the first one's fate at a `shift`.
     """
-    text = tokens.text_of(places)
-    position = places - tokens.bounds[text]
-    behind = np.minimum(position, windows.lead * anchored)
-    ahead = np.minimum(tokens.bounds[text + 1] - places, windows.length)
-    offsets = np.arange(-windows.lead, windows.length + 2, dtype=np.int16)
-    inside = (offsets >= -behind[:, None].astype(np.int16)) & (offsets < ahead[:, None].astype(np.int16))
-    context = sliding_window_view(padded, len(offsets))[places] * inside
-    # Zero is a token too, so the two spare columns record how much of the context is real.
-    context[:, -2], context[:, -1] = behind, ahead
-    first = _first_equal_rows(context)
+    tokens, places = contexts.tokens, contexts.places
+    new, repeat = contexts.is_new, contexts.is_repeat
 
     def rows(at: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
         owner = tokens.text_of(at)
         key = {
             "doc_id": doc_ids[owner],
-            "position": (at - tokens.bounds[owner]).astype(np.int32),
-            "anchored": np.full(len(at), anchored),
+            "position": np.int32(at - tokens.bounds[owner]),
+            "anchored": np.full(len(at), contexts.anchored),
         }
         return pa.table(key | columns)
 
-    new = first == np.arange(len(places))
-    echo = ~new & (text[first] == text) & (not windows.within_documents)
-    repeat = ~new & ~echo
-    context, inside = context[new], inside[new]
-    starts, ends = _merged_by_text(tokens, (places - behind)[repeat], (places + ahead)[repeat])
+    ids, inside = contexts.ids[new], contexts.inside[new]
+    lead = tokens.spell(ids[inside & (contexts.offsets < 0)], contexts.behind[new])
+    suffix = tokens.spell(ids[inside & (contexts.offsets >= 0)], contexts.ahead[new])
+    echoed = places[contexts.first[~new & ~repeat]]
+    starts, ends = _merged_by_text(
+        tokens, (places - contexts.behind)[repeat], (places + contexts.ahead)[repeat]
+    )
     kinds = [
-        rows(
-            places[new],
-            lead=tokens.spell(context[inside & (offsets < 0)], behind[new]),
-            suffix=tokens.spell(context[inside & (offsets >= 0)], ahead[new]),
-        ),
-        rows(places[first[echo]], shift=(places - places[first])[echo].astype(np.int32)),
-        rows(starts, end=(ends - tokens.bounds[tokens.text_of(starts)]).astype(np.int32)),
+        rows(places[new], lead=lead, suffix=suffix),
+        rows(echoed, shift=np.int32(places[~new & ~repeat] - echoed)),
+        rows(starts, end=np.int32(ends - tokens.bounds[tokens.text_of(starts)])),
     ]
     return pa.concat_tables(kinds, promote_options="default")
 
