@@ -8,19 +8,16 @@ exactly the rows of the plain join; samples and limits only decide which task do
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepact.sources.scans import MAX_TASKS, fits_broadcast, tasks_for
+from pricepact.sources.scans import MAX_TASKS, fits_broadcast, is_small_scan, on_all_cores
 from pricepact.sources.scratch import stored, stored_together
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 500_000
 OFFERS_PER_ITEM = 250
 
-_MAX_SALTED_KEYS = 10_000
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 # A sample is dense enough if a key at the limit in question is expected this often in it.
@@ -56,7 +53,7 @@ def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> bool:
     """Whether any key has more rows than one task should get; a small table is not even read."""
-    return not fits_broadcast(rows) and _has_key_above(rows, keys, rows_per_task)
+    return not is_small_scan(rows) and _has_key_above(rows, keys, rows_per_task)
 
 
 def with_group_totals(
@@ -108,13 +105,12 @@ def fan_out_join(
     keys = list(keys)
     right = stored(right)
     if fits_broadcast(right):
-        return with_keys(left.repartition(tasks_for(left))).join(F.broadcast(right), keys)
+        return with_keys(on_all_cores(left)).join(F.broadcast(right), keys)
     left = with_keys(stored(left))
-    grids = _hot_key_grids(left, right, keys, rows_per_task).toArrow()
-    if grids.num_rows > 0:
-        return _salted_join(left, right, keys, grids)
-    # Spark would broadcast small files even where each of their rows is exploded into many.
-    return (left.hint("shuffle_hash") if fits_broadcast(left) else left).join(right, keys)
+    grids = stored(_hot_key_grids(left, right, keys, rows_per_task))
+    if cells := grids.agg(F.sum("_cells")).first()[0]:
+        return _salted_join(left, right, keys, grids, min(cells, MAX_TASKS))
+    return _shuffled_join(left, right, keys)
 
 
 def triangle_join(
@@ -146,31 +142,36 @@ def triangle_join(
     return union_all(closed).drop("_wants", "_holds")
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], grids: pa.Table) -> DataFrame:
-    """Join the hot keys cell by cell and all other keys plainly; both sides are stored tables.
+def _shuffled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Unasked, Spark would broadcast small files even where their rows have proved too many."""
+    return left.join(right.hint("merge"), keys)
 
-    The cells of all grids are numbered through and given to the tasks in turn, since hashing them
-    would leave some tasks with several.
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, keys: list[str], grids: DataFrame, tasks: int
+) -> DataFrame:
+    """Join the hot keys cell by cell and all other keys plainly; all three are stored tables.
+
+    A key's cells go to consecutive tasks, since hashing them would leave some tasks with several.
     """
-    spark = left.sparkSession
-    *first_cells, cells = accumulate(grids["_cells"].to_pylist(), initial=0)
-    hot = F.broadcast(spark.createDataFrame(grids.append_column("_first", pa.array(first_cells))))
+    task = F.pmod(F.hash(*keys) + F.col("_cell"), F.lit(tasks)).cast("int")
 
     def in_cells(rows: DataFrame, dealt_over: str, copied_over: str) -> DataFrame:
         # Dealing by position spreads equal rows too; a retried scan gives the same positions.
         return (
             rows.withColumn("_position", F.monotonically_increasing_id())
-            .join(hot, keys)
+            .join(grids, keys)
             .withColumn(dealt_over, F.expr(f"pmod(xxhash64(_position), {dealt_over}s)"))
             .withColumn(copied_over, F.expr(f"explode(sequence(0L, {copied_over}s - 1))"))
-            .select(*rows.columns, F.expr("int(_first + _row * _columns + _column) AS _cell"))
-            .repartitionById(min(cells, MAX_TASKS), "_cell")
+            .select(*rows.columns, F.expr("_row * _columns + _column AS _cell"))
+            .withColumn("_task", task)
+            .repartitionById(tasks, "_task")
         )
 
     by_row, by_column = in_cells(left, "_row", "_column"), in_cells(right, "_column", "_row")
-    salted = by_row.join(by_column.hint("merge"), [*keys, "_cell"]).drop("_cell")
-    plain = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys)
-    return plain.unionByName(salted)
+    salted = _shuffled_join(by_row, by_column, [*keys, "_cell", "_task"]).drop("_cell", "_task")
+    cold_left, cold_right = (rows.join(grids, keys, "left_anti") for rows in (left, right))
+    return _shuffled_join(cold_left, cold_right, keys).unionByName(salted)
 
 
 def _sampling_step(limit: int) -> int:
@@ -191,7 +192,7 @@ def _has_key_above(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
 def _hot_key_grids(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int
 ) -> DataFrame:
-    """The heaviest keys, each with a grid whose shape follows its two sides' row counts."""
+    """The hot keys, each with a grid whose shape follows its two sides' row counts."""
     step = _sampling_step(math.isqrt(rows_per_task))
     sides = union_all(
         _sampled_keys(rows, keys, step).withColumn(side, F.lit(step))
@@ -204,8 +205,6 @@ def _hot_key_grids(
         .fillna(step, ["_left", "_right"])
         .withColumn("_cells", F.expr(cells))
         .where("_cells > 1")
-        .orderBy(F.desc("_cells"))
-        .limit(_MAX_SALTED_KEYS)
         .withColumn("_rows", F.expr("least(ceil(sqrt(_left / _right * _cells)), _cells)"))
         .withColumn("_columns", F.expr("ceil(_cells / _rows)"))
         .selectExpr(*keys, "_rows", "_columns", "_rows * _columns AS _cells")

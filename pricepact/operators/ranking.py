@@ -24,6 +24,20 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def numbered(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Add each row's `number` in the order, from 0, by a distributed sort."""
+    places = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ordered = stored(rows.orderBy(*order).withColumns(places))
+    # One row per partition of the sort, so this window stays small however many rows there are.
+    through = F.sum("_rows").over(Window.orderBy("_part"))
+    shifts = (
+        ordered.groupBy("_part")
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+        .select("_part", (through - F.col("_rows") - F.col("_first")).alias("_shift"))
+    )
+    return ordered.join(shifts, "_part").selectExpr(*rows.columns, "_row + _shift AS number")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """For each key, one row with the greatest version."""
     return top_per_group(rows, keys, [F.desc(version)], 1).drop("position")

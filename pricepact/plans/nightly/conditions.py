@@ -128,7 +128,7 @@ def keyed_conditions(conditions: DataFrame, scopes: DataFrame) -> DataFrame:
         [source for way in MATCHINGS.values() if SUPPLIER in way.columns for source in way.sources]
     )
     suppliers = scopes.where(F.col("source") == SUPPLIER_SCOPE).select(AGREEMENT, SUPPLIER)
-    supplied = conditions.where(by_vendor).join(suppliers, AGREEMENT)
+    supplied = fan_out_join(conditions.where(by_vendor), suppliers, [AGREEMENT])
     key = F.coalesce(
         *(F.when(F.col("source").isin(*way.sources), _key(name)) for name, way in MATCHINGS.items())
     )

@@ -122,7 +122,7 @@ def grants(scopes: DataFrame, organization: str = HOME_ORGANIZATION) -> DataFram
     headers = agreement_headers(scopes, organization)
     named = _route_keys((DIRECT, CUSTOMER, "''"), (HIERARCHY, "customer_hienr", "''"))
     classes = headers.selectExpr(*_HEADER_COLUMNS, "customer_classific_zkukla AS beneficiary")
-    by_class = classes.join(_territories(scopes, organization), AGREEMENT)
+    by_class = fan_out_join(classes, _territories(scopes, organization), [AGREEMENT])
     granted = union_all([headers.select(*_HEADER_COLUMNS, named), by_class])
     return granted.where(is_set("beneficiary"))
 
@@ -153,7 +153,7 @@ def customer_eligibility(
     above = paths.selectExpr(
         CUSTOMER, f"stack({len(levels)}, {nodes}) AS (hierarchy_num, hierarchy_lvl)"
     )
-    inherited = above.join(granted_by(HIERARCHY, "hierarchy_num"), "hierarchy_num")
+    inherited = fan_out_join(above, granted_by(HIERARCHY, "hierarchy_num"), ["hierarchy_num"])
     by_number = master.join(union_all([granted_by(DIRECT, CUSTOMER), inherited]), CUSTOMER)
     return union_all([by_class, by_number]).select(
         *master.columns, *_HEADER_COLUMNS, ROUTE, "hierarchy_num", "hierarchy_lvl"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricepact.columns import AGREEMENT, MATERIAL, PRICE_LIST, RATE, RECORD, UNIT
 from pricepact.functions.dates import in_force
 from pricepact.functions.prices import both_positive, exact_per_piece
-from pricepact.operators.joins import has_hot_key, optional_join, with_group_totals
+from pricepact.operators.joins import fan_out_join, has_hot_key, optional_join, with_group_totals
 from pricepact.operators.lookups import decode
 from pricepact.plans.nightly.conditions import (
     MATCH_COLUMNS,
@@ -19,7 +19,6 @@ from pricepact.plans.nightly.conditions import (
     match_materials,
 )
 from pricepact.rules import NO_DATE
-from pricepact.sources.scans import fits_broadcast
 
 # The condition types of agreed rates and of list prices, and the calculation type of percentages.
 AGREEMENT_RATE_TYPES = ("Z008", "Z009", "Z011", "Z013")
@@ -43,7 +42,7 @@ def is_percent() -> Column:
     return F.col(CALCULATION) == PERCENT
 
 
-def pricing_day(run_day: str) -> Column:
+def pricing_day(run_day: str | Column) -> Column:
     """The day of the list price that a condition's percentage applies to."""
     return F.when(F.col(PRICING_DATE) == NO_DATE, run_day).otherwise(F.col(PRICING_DATE))
 
@@ -91,9 +90,8 @@ def price_needs(rated: DataFrame, materials: DataFrame) -> DataFrame:
     """The material, list and day that each percentage needs, and whether that day is `frozen`."""
     frozen = (F.col(PRICING_DATE) != NO_DATE).alias("frozen")
     needs = rated.where(is_percent()).select(*MATCH_KEY, PRICE_LIST, "test_date", frozen).dropna()
-    if not fits_broadcast(needs):
-        needs = needs.distinct()
-    return match_materials(needs, materials).select(*PRICE_KEY, "frozen")
+    expanded = match_materials(needs.distinct(), materials)
+    return expanded.groupBy(*PRICE_KEY).agg(F.bool_or("frozen").alias("frozen"))
 
 
 def resolve_list_prices(needs: DataFrame, price_records: DataFrame) -> DataFrame:
@@ -105,10 +103,9 @@ def resolve_list_prices(needs: DataFrame, price_records: DataFrame) -> DataFrame
     archived = F.col("r_source") == ARCHIVE_SOURCE
     is_standard = F.col(PRICE_LIST).isin(*STANDARD_LISTS)
     current = F.col("r_source") == F.when(is_standard, STANDARD_SOURCE).otherwise(OTHER_SOURCE)
+    records = price_records.withColumnRenamed("source", "r_source").where(current | archived)
     found = (
-        price_records.withColumnRenamed("source", "r_source")
-        .where(current | archived)
-        .join(needs, [MATERIAL, PRICE_LIST])
+        fan_out_join(records, needs, [MATERIAL, PRICE_LIST])
         .where(in_force(F.col("test_date")) & (F.col("frozen") | ~archived))
         .select(*PRICE_KEY, RECORD, "r_source")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 MAX_TASKS = 20_000
 _BYTES_PER_TASK = 32 * 2**20
+_LEAST_BYTES_PER_ROW = 16
 
 _ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "SubqueryAlias", "View"}
 _TABLES = {"LogicalRelation", "HiveTableRelation", "DataSourceV2Relation", "LocalRelation"}
@@ -22,13 +23,27 @@ def scanned_bytes(scan: DataFrame) -> int:
     return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(scan: DataFrame) -> bool:
-    """Whether the scanned bytes stay within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = scan.sparkSession._jsparkSession.sessionState().conf()
-    return scanned_bytes(scan) <= settings.autoBroadcastJoinThreshold()
+def is_small_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from files within `spark.sql.autoBroadcastJoinThreshold`."""
+    return is_plain_scan(rows) and scanned_bytes(rows) <= _broadcast_bytes(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether files and rows are both few; compressed or exploded, little can hold a lot."""
+    return is_small_scan(rows) and rows.count() * _LEAST_BYTES_PER_ROW <= _broadcast_bytes(rows)
 
 
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks should share work on the rows: one per core, or more for a large table."""
     by_size = scanned_bytes(rows) // _BYTES_PER_TASK if is_plain_scan(rows) else 0
     return max(rows.sparkSession.sparkContext.defaultParallelism, min(by_size, MAX_TASKS))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """The rows dealt over the cores, unless they are a scan that is large enough to fill them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if tasks_for(rows) > cores else rows.repartition(cores)
+
+
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -6,13 +6,14 @@ columns they need, and tells the optimizer its true size.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pricepact.session import side_by_side
 from pricepact.sources.filesystem import Location
@@ -68,17 +69,28 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).discard()
 
 
+def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job, store its result, and remove the steps that led to it."""
+    path = scratch_path(spark, "result")
+    with temporary_steps(spark):
+        rows = job()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and cheap to read again; a plain scan is left as it is."""
     return rows if is_plain_scan(rows) else written(rows)
 
 
-def written(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+def written(
+    rows: DataFrame, compression: str = "snappy", read_as: StructType | None = None
+) -> DataFrame:
     """Like `stored`, also for a scan whose expressions are too costly to evaluate twice."""
     folder = _steps_folder.get()
     path = f"{folder}/{uuid4().hex}" if folder else scratch_path(rows.sparkSession, "step")
     rows.write.options(**_WRITE_OPTIONS).parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
 
 
 def stored_together(*tables: DataFrame) -> list[DataFrame]:
