@@ -1,21 +1,20 @@
 """Customer segments by what the customers buy."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricepact.columns import CUSTOMER, MATERIAL, MATERIAL_GROUP, NET_VALUE
 from pricepact.functions.codes import is_set
 from pricepact.functions.prices import MONEY
 from pricepact.operators.joins import attach
-from pricepact.sources.scratch import stored
+from pricepact.operators.ranking import numbered
+from pricepact.sources.scratch import stored, written
 
 SEGMENTS = 8
 
-# The most groups that the clustering tells apart; those with the least turnover share the last.
-MAX_DIMENSIONS = 4096
-
 
 def segment_customers(
     lines: DataFrame, materials: DataFrame, segments: int = SEGMENTS, seed: int = 1
@@ -44,24 +43,22 @@ def _turnover_shares(lines: DataFrame, materials: DataFrame) -> DataFrame:
 
 
 def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
-    """(customer_kunnr, segment), from MLlib's k-means over the profiles."""
-    ranked = shares.groupBy("group").agg(F.sum("value").alias("value"))
-    largest = ranked.orderBy(F.desc("value"), "group").limit(MAX_DIMENSIONS)
-    names = [row["group"] for row in largest.collect()]
-    if not names:
-        return shares.select(CUSTOMER, F.lit(0).alias("segment"))
-    dimension = F.when(F.col("group").isin(names), F.col("group")).otherwise(names[-1])
-    dense = F.transform(F.lit(names), lambda name: F.zeroifnull(F.try_element_at("shares", name)))
-    profiles = stored(
-        shares.groupBy(CUSTOMER, dimension.alias("group"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy(CUSTOMER)
-        .agg(F.map_from_entries(F.collect_list(F.struct("group", "share"))).alias("shares"))
-        .select(CUSTOMER, dense.alias("features"))
+    """(customer_kunnr, segment), from MLlib's k-means over sparse profiles of all the groups."""
+    groups = numbered(shares.select("group").distinct(), "group")
+    entries = F.sort_array(F.collect_list(F.expr("(int(number) AS number, share)")))
+    profiles = stored(shares.join(groups, "group").groupBy(CUSTOMER).agg(entries.alias("entries")))
+    segments = profiles.select("entries").distinct().limit(segments).count()
+    if segments < 2:
+        return profiles.select(CUSTOMER, F.lit(0).alias("segment"))
+    # SQL has no constructor for sparse vectors, but this is the form in which Parquet holds them.
+    size = groups.count()
+    sparse = f"0Y AS type, {size} AS size, entries.number AS indices, entries.share AS values"
+    vectors = written(
+        profiles.selectExpr(CUSTOMER, f"({sparse}) AS features"),
+        read_as=StructType().add(CUSTOMER, "string").add("features", VectorUDT()),
     )
-    vectors = profiles.withColumn("features", array_to_vector(F.col("features")))
-    model = KMeans(k=segments, seed=seed, maxIter=200, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select(CUSTOMER, "segment")
+    means = KMeans(k=segments, seed=seed, maxIter=200, initSteps=5, predictionCol="segment")
+    return means.fit(vectors).transform(vectors).select(CUSTOMER, "segment")
 
 
 def _distances(assigned: DataFrame) -> DataFrame:
