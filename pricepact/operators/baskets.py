@@ -7,17 +7,24 @@ Two things keep a large basket from being expanded into all pairs of its items:
 * An item's few largest baskets, its *wide* ones, are never expanded for it. A partner met in
   another basket gets the shared wide baskets added to its count. Any other partner shares a subset
   of the wide ones, and of all items with that subset only the smallest few can be among the best.
+
+The pairs that remain are never shuffled. Items are dealt into blocks, and a task gets the slices of
+the baskets that fall into two blocks. It counts their pairs and passes on each item's best few.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.operators.joins import attach, fan_out_join
 from pricepact.operators.ranking import top_per_group
 from pricepact.operators.sets import fingerprint
+from pricepact.sources.scans import MAX_TASKS, tasks_for
 from pricepact.sources.scratch import stored
 
 WIDE_BASKETS = 5
+PAIRS_PER_TASK = 10_000_000
 
 
 def top_partners(baskets: DataFrame, count: int, wide_baskets: int = WIDE_BASKETS) -> DataFrame:
@@ -54,29 +61,43 @@ def _best_partners(baskets: DataFrame, count: int, wide_baskets: int) -> DataFra
         .groupBy("item")
         .agg(F.sort_array(F.collect_list("basket")).alias("wide"))
     )
-    candidates = _met_in_narrow_baskets(baskets, items).unionByName(_wide_partners(items, count))
+    order = [F.desc("together"), "partner"]
+    met = top_per_group(_met_in_narrow_baskets(baskets, items), ["item"], order, count)
+    candidates = met.drop("position").unionByName(_wide_partners(items, count))
     pairs = candidates.groupBy("item", "partner").agg(F.max("together").alias("together"))
-    return top_per_group(pairs, ["item"], [F.desc("together"), "partner"], count)
+    return top_per_group(pairs, ["item"], order, count)
 
 
 def _met_in_narrow_baskets(baskets: DataFrame, items: DataFrame) -> DataFrame:
     """Exact counts for the pairs that share a basket which is not wide for both."""
     entries = stored(
-        baskets.join(items, "item").selectExpr(
-            "basket", "item AS partner", "array_contains(wide, basket) AS is_wide"
-        )
+        baskets.join(items, "item").withColumn("is_wide", F.expr("array_contains(wide, basket)"))
+    )
+    pairs = entries.groupBy("basket").agg(F.expr("double(count(*)) * count_if(NOT is_wide) AS n"))
+    tasks = max(tasks_for(entries), (pairs.agg(F.sum("n")).first()[0] or 0) / PAIRS_PER_TASK)
+    blocks = math.ceil(math.sqrt(2 * tasks))
+    slices = stored(
+        entries.groupBy("basket", "is_wide", F.expr(f"pmod(xxhash64(item), {blocks}) AS block"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "wide"))).alias("items"))
+        .selectExpr("basket", "(block, is_wide, items) AS slice")
     )
-    narrow = entries.where("NOT is_wide").selectExpr("basket", "partner AS item")
+    cells = min(blocks * (blocks + 1) // 2, MAX_TASKS)
+    cell = f"int((two.block * (two.block + 1) DIV 2 + one.block) % {cells}) AS cell"
     return (
-        fan_out_join(narrow, entries, ["basket"])
-        .where("is_wide OR item < partner")
-        .groupBy(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
-        .count()
-        .join(items.selectExpr("item AS a", "wide AS a_wide"), "a")
-        .join(items.selectExpr("item AS b", "wide AS b_wide"), "b")
-        .withColumn("together", F.expr("count + size(array_intersect(a_wide, b_wide))"))
+        fan_out_join(slices.toDF("basket", "one"), slices.toDF("basket", "two"), ["basket"])
+        .where("one.block <= two.block AND NOT (one.is_wide AND two.is_wide)")
+        .withColumns({"ones": F.col("one.items"), "twos": F.col("two.items")})
+        .selectExpr(cell, "one.block < two.block AS apart", "ones", "twos")
+        .groupBy("cell", "apart", "ones", "twos")
+        .agg(F.count("*").alias("baskets"))
+        .repartitionById(cells, "cell")
+        .selectExpr("cell", "apart", "baskets", "twos", "explode(ones) AS a")
+        .selectExpr("cell", "apart", "baskets", "a", "explode(twos) AS b")
+        .where("apart OR a.item < b.item")
+        .groupBy("cell", "a", "b")
+        .agg(F.expr("sum(baskets) + size(array_intersect(a.wide, b.wide)) AS together"))
         .where("together > 1")
-        .selectExpr("stack(2, a, b, b, a) AS (item, partner)", "together")
+        .selectExpr("stack(2, a.item, b.item, b.item, a.item) AS (item, partner)", "together")
     )
 
 

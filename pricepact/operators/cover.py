@@ -6,67 +6,100 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepact.operators.graphs import components, links_by_shared_key
 from pricepact.operators.joins import attach, union_all
+from pricepact.operators.sets import fingerprint
 from pricepact.sources.scratch import stored
 
 COVER_ROWS_PER_TASK = 200_000
 
+_PART, _SET, _MEMBER = (["problem", column] for column in ("part", "set", "member"))
+
 
 def greedy_cover(members: DataFrame, rows_per_task: int = COVER_ROWS_PER_TASK) -> DataFrame:
     """Cover the members of each problem in `members` (problem, set, member), greedily.
 
     The next pick is always the set that adds most members, the smallest one on a tie. Gives
     (problem, pick, set, gain). A problem that fits `rows_per_task` is solved in one task. A larger
-    one is first shrunk by passes over the cluster, which take all sets that are the best choice for
-    every one of their members: nothing picked before such a set could lower its gain.
+    one is shrunk over the cluster until its parts fit, in three ways that change no pick.
     """
-    remaining = stored(members.distinct())
+    remaining = stored(members.distinct().selectExpr("*", "'' AS part", "1L AS weight"))
     picks = []
     while True:
-        large = remaining.groupBy("problem").count().where(F.col("count") > rows_per_task)
-        if large.isEmpty():
-            picks.append(_cover_in_tasks(remaining))
-            break
-        picks.append(_cover_in_tasks(attach(remaining, large, ["problem"], "left_anti")))
-        remaining = attach(remaining, large, ["problem"], "left_semi")
-        taken = stored(_undisputed_members(remaining))
-        picks.append(taken.select("problem", "set", "gain").distinct())
-        remaining = stored(remaining.join(taken, ["problem", "member"], "left_anti"))
-    # Gains never rise, so sorting by them restores the order in which the sets would be picked.
+        for shrink in (_merge_twins, _split_apart, _take_undisputed):
+            large = remaining.groupBy(_PART).count().where(F.col("count") > max(rows_per_task, 1))
+            if large.isEmpty():
+                return _in_order(union_all([*picks, _cover_in_tasks(remaining)]))
+            picks.append(_cover_in_tasks(attach(remaining, large, _PART, "left_anti")))
+            remaining = stored(shrink(stored(attach(remaining, large, _PART, "left_semi"))))
+
+
+def _in_order(picks: DataFrame) -> DataFrame:
+    """Gains never rise, so sorting by them restores the order in which the sets would be picked."""
     pick = F.row_number().over(Window.partitionBy("problem").orderBy(F.desc("gain"), "set"))
-    return union_all(picks).select("problem", pick.alias("pick"), "set", "gain")
+    return picks.select("problem", pick.alias("pick"), "set", "gain")
+
+
+def _merge_twins(members: DataFrame) -> DataFrame:
+    """Members that lie in the same sets become one, of their total weight."""
+    merged = (
+        members.groupBy(*_MEMBER, "weight")
+        .agg(fingerprint("set").alias("sets"))
+        .groupBy("problem", "sets")
+        .agg(F.min("member").alias("member"), F.sum("weight").alias("weight"))
+    )
+    return members.drop("weight").join(merged.drop("sets"), _MEMBER)
 
 
-def _undisputed_members(members: DataFrame) -> DataFrame:
-    """The members of those sets that beat every set with which they overlap."""
-    gains = members.groupBy("problem", "set").agg(F.count("*").alias("gain"))
-    claims = (
-        attach(members, gains, ["problem", "set"])
-        .groupBy("problem", "member")
+def _split_apart(members: DataFrame) -> DataFrame:
+    """Sets that no chain of shared members connects go to different parts."""
+    named = members.withColumns({"node": F.to_json(F.array(_SET)), "key": F.array(_MEMBER)})
+    parts = components(links_by_shared_key(named.select("node", "key")))
+    apart = named.join(parts, "node", "left").withColumn("part", F.coalesce("lead", "node"))
+    return apart.select(members.columns)
+
+
+def _take_undisputed(members: DataFrame) -> DataFrame:
+    """A set that beats all that overlap it keeps its members, and becomes a part of one row.
+
+    Nothing that is picked before such a set could lower its gain.
+    """
+    gains = members.groupBy(_SET).agg(F.sum("weight").alias("gain"))
+    claims = stored(
+        attach(members, gains, _SET)
+        .groupBy(*_MEMBER, "weight")
         .agg(F.expr("min((-gain AS loss, set)) AS best"))
-        .selectExpr("problem", "member", "best.set", "-best.loss AS gain")
+        .selectExpr(*_MEMBER, "weight", "best.set", "-best.loss AS gain")
+    )
+    winners = (
+        claims.groupBy(*_SET, "gain")
+        .agg(F.sum("weight").alias("weight"), F.min("member").alias("member"))
+        .where("weight = gain")
     )
-    winners = claims.groupBy("problem", "set", "gain").count().where("count = gain")
-    return attach(claims, winners, ["problem", "set"], "left_semi")
+    rest = members.join(attach(claims, winners, _SET, "left_semi"), _MEMBER, "left_anti")
+    settled = winners.withColumn("part", F.concat(F.lit("settled "), "set"))
+    return rest.unionByName(settled.drop("gain"))
 
 
 def _cover_in_tasks(members: DataFrame) -> DataFrame:
-    """The picks for problems of checked size; a set's gain is recounted only when it leads."""
+    """The picks for parts of checked size; a set's gain is recounted only when it leads."""
 
-    def solve(problem: tuple, rows: pa.Table) -> pa.Table:
+    def solve(part: tuple, rows: pa.Table) -> pa.Table:
+        weights = dict(zip(rows["member"].to_pylist(), rows["weight"].to_pylist()))
         uncovered: dict[str, set] = {}
         for name, member in zip(rows["set"].to_pylist(), rows["member"].to_pylist()):
             uncovered.setdefault(name, set()).add(member)
-        queue = sorted((-len(contents), name) for name, contents in uncovered.items())
+        queue = sorted((-sum(map(weights.get, held)), name) for name, held in uncovered.items())
         covered, picks = set(), []
         while queue:
             promised, name = heapq.heappop(queue)
             fresh = uncovered[name] = uncovered[name] - covered
-            if len(fresh) == -promised:
+            gain = sum(map(weights.get, fresh))
+            if gain == -promised:
                 covered |= fresh
-                picks.append({"problem": problem[0].as_py(), "set": name, "gain": len(fresh)})
+                picks.append({"problem": part[0].as_py(), "set": name, "gain": gain})
             elif fresh:
-                heapq.heappush(queue, (-len(fresh), name))
+                heapq.heappush(queue, (-gain, name))
         return pa.Table.from_pylist(picks)
 
-    return members.groupBy("problem").applyInArrow(solve, "problem string, set string, gain long")
+    return members.groupBy(_PART).applyInArrow(solve, "problem string, set string, gain long")

@@ -11,10 +11,10 @@ from pricepact.sources.scratch import stored
 _BANDS_PER_RARITY = 256
 
 
-def fingerprint(member: str) -> Column:
+def fingerprint(*member: str, among: str = "true") -> Column:
     """Aggregate distinct members to 128 bits that equal sets share, in whatever order they come."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), member)).alias(f"half_{half}") for half in (1, 2))
-    return F.struct(*halves)
+    hashes = (F.when(F.expr(among), F.xxhash64(F.lit(half), *member)) for half in (1, 2))
+    return F.struct(*(F.bit_xor(half).alias(f"half_{n}") for n, half in enumerate(hashes, 1)))
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:

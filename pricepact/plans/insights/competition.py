@@ -1,26 +1,32 @@
 """How often each agreement is the cheapest one open to its customers.
 
 An agreement makes one offer per customer and material, so listing all offers would be the full
-join. Their number is a product, and only those that meet a rival have to be found:
+join. Instead a customer's agreements are ranked in four tiers:
 
-* A *narrow* agreement has few customers or few materials, so its offers are listed at linear cost.
-* *Broad* ones are compared once per *bundle*, a set of them that customers hold in common, and each
-  result counts for all the bundle's customers.
-* The largest agreement of a bundle, its *anchor*, is not listed at all. It is only looked up for
-  the materials that its rivals offer, so a national agreement costs no more than a small one.
+0. its broad agreement with most materials,
+1. its other large broad ones,
+2. its small broad ones,
+3. the *narrow* ones, which have few customers or few materials.
+
+Customers who hold the same agreements down to a tier form a *group*, and that tier's offers are
+listed once for the group. So national agreements are compared once per distinct set of them,
+however many different small ones are held beside them. A group looks up the best offers of the
+tiers above it, and reports back for how many of their customers it has a rival or a cheaper offer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL
-from pricepact.operators.joins import attach, fan_out_join, union_all
+from pricepact.operators.joins import attach, fan_out_join
 from pricepact.operators.sets import fingerprint
-from pricepact.session import side_by_side
 from pricepact.sources.scratch import stored
 
 NARROW_LIMIT = 8
 
+_UPPER_TIERS = (0, 1, 2)
+_CONTEST = ["tier", "group", MATERIAL]
+
 
 def win_share(held: DataFrame, costs: DataFrame, narrow_limit: int = NARROW_LIMIT) -> DataFrame:
     """Per agreement: its offers, those without a rival, and those that no rival undercuts.
@@ -34,11 +40,17 @@ def win_share(held: DataFrame, costs: DataFrame, narrow_limit: int = NARROW_LIMI
         .join(costs.groupBy(AGREEMENT).agg(F.count("*").alias("materials")), AGREEMENT)
         .withColumn("broad", F.least("customers", "materials") > narrow_limit)
     )
-    own, shared = _offers(_with_bundles(held.join(sizes, AGREEMENT)), costs)
+    groups = _groups(stored(_with_tiers(held.join(sizes, AGREEMENT))))
+    offers = stored(fan_out_join(groups, costs, [AGREEMENT]))
+    standings = stored(_standings(offers))
+    contested = standings.join(_challenges(standings), _CONTEST, "left").where("rivals OR met > 0")
     losses = (
-        _losses(own, shared)
+        attach(offers, contested.select(*_CONTEST, "rivals", "lowest", "met", "beaten"), _CONTEST)
         .groupBy(AGREEMENT)
-        .agg(F.sum("rivalled").alias("rivalled"), F.sum("undercut").alias("undercut"))
+        .agg(
+            F.expr("sum(if(rivals, customers, met)) AS rivalled"),
+            F.expr("sum(if(cost > lowest, customers, beaten)) AS undercut"),
+        )
     )
     return sizes.join(losses, AGREEMENT, "left").selectExpr(
         AGREEMENT,
@@ -48,61 +60,79 @@ def win_share(held: DataFrame, costs: DataFrame, narrow_limit: int = NARROW_LIMI
     )
 
 
-def _with_bundles(held: DataFrame) -> DataFrame:
-    """Each holding with its customer's `bundle` and `anchor`, null without a broad agreement."""
-    anchor = F.max(F.struct("materials", AGREEMENT))[AGREEMENT]
-    bundles = (
+def _with_tiers(held: DataFrame) -> DataFrame:
+    """Large is what exceeds the geometric mean of a customer's largest and smallest broad one."""
+    extremes = (
         held.where("broad")
         .groupBy(CUSTOMER)
-        .agg(fingerprint(AGREEMENT).alias("bundle"), anchor.alias("anchor"))
+        .agg(F.expr(f"max((materials, {AGREEMENT})) AS most"), F.min("materials").alias("fewest"))
     )
-    return stored(attach(held.select(CUSTOMER, AGREEMENT, "broad"), bundles, [CUSTOMER], "left"))
-
-
-def _offers(held: DataFrame, costs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The narrow offers of each customer, and those of each bundle that can meet a rival."""
-    bundled = (
-        held.where("broad")
-        .groupBy("bundle", "anchor", AGREEMENT)
+    tier = f"""CASE WHEN NOT broad THEN 3 WHEN {AGREEMENT} = most.{AGREEMENT} THEN 0
+        WHEN materials > sqrt(double(most.materials) * fewest) THEN 1 ELSE 2 END AS tier"""
+    return attach(held, extremes, [CUSTOMER], "left").selectExpr(CUSTOMER, AGREEMENT, tier)
+
+
+def _groups(held: DataFrame) -> DataFrame:
+    """Each group's own agreements, with its number of customers and the groups `above` it."""
+    down_to = (fingerprint(AGREEMENT, "tier", among=f"tier <= {n}") for n in (*_UPPER_TIERS, 3))
+    paths = held.groupBy(CUSTOMER).agg(F.array(*down_to).alias("path"))
+    return (
+        attach(held, paths, [CUSTOMER])
+        .selectExpr(AGREEMENT, "tier", "path[tier] AS group", "slice(path, 1, tier) AS above")
+        .groupBy(AGREEMENT, "tier", "group", "above")
         .agg(F.count("*").alias("customers"))
     )
-    is_anchor = F.col(AGREEMENT) == F.col("anchor")
-    own, listed = side_by_side(
-        held.sparkSession,
-        lambda: stored(fan_out_join(held.where("NOT broad").drop("anchor"), costs, [AGREEMENT])),
-        lambda: stored(fan_out_join(bundled.where(~is_anchor).drop("anchor"), costs, [AGREEMENT])),
-    )
-    contested = union_all(offers.select("bundle", MATERIAL) for offers in (own, listed)).distinct()
-    anchors = bundled.where(is_anchor).drop("anchor")
-    looked_up = contested.join(anchors, "bundle").join(costs, [AGREEMENT, MATERIAL])
-    return own, listed.unionByName(stored(looked_up))
-
-
-def _losses(own: DataFrame, shared: DataFrame) -> DataFrame:
-    """For each offer, the number of customers for whom it is `rivalled`, and `undercut`."""
-    in_bundle = ["bundle", MATERIAL]
-    shared_best = _best(shared, "shared", *in_bundle)
-    own_best = _best(own, "own", CUSTOMER, *in_bundle)
-    both_best = attach(own_best, shared_best, in_bundle, "left")
-    contests = stored(both_best.where("own_offers > 1 OR shared_offers > 0"))
-    own_losses = own.join(contests.drop("bundle"), [CUSTOMER, MATERIAL]).selectExpr(
-        AGREEMENT, "1L AS rivalled", "bigint(cost > least(own_cost, shared_cost)) AS undercut"
-    )
-    challenges = (
-        contests.where("shared_offers > 0")
-        .groupBy(in_bundle)
-        .agg(F.count("*").alias("met"), F.expr("count_if(own_cost < shared_cost) AS beaten"))
+
+
+def _standings(offers: DataFrame) -> DataFrame:
+    """Per group and material, its `best` cost and those of the tiers above.
+
+    `rivals` and `lowest` hold for all its customers, whatever they are offered further down.
+    """
+    own = stored(
+        offers.groupBy(*_CONTEST, "above", "customers").agg(
+            F.min("cost").alias("best"), (F.count("*") > 1).alias("rivals")
+        )
     )
-    standing = shared_best.join(challenges, in_bundle, "left").where("shared_offers > 1 OR met > 0")
-    shared_losses = attach(shared, standing, in_bundle).selectExpr(
-        AGREEMENT,
-        "if(shared_offers > 1, customers, met) AS rivalled",
-        "if(cost > shared_cost, customers, beaten) AS undercut",
+    standings = own
+    for tier in _UPPER_TIERS:
+        name = f"best_{tier}"
+        upper = own.where(f"tier = {tier}").selectExpr("group AS _up", MATERIAL, f"best AS {name}")
+        # A group with nothing in that tier above it looks up itself, which spreads the misses.
+        asking = standings.withColumn("_up", F.coalesce(F.get("above", tier), "group"))
+        found = asking.join(upper, ["_up", MATERIAL], "left")
+        standings = found.withColumn(name, F.expr(f"if(tier > {tier}, {name}, NULL)"))
+    above = _best_of(_UPPER_TIERS)
+    return standings.drop("_up").withColumns(
+        {"rivals": F.col("rivals") | above.isNotNull(), "lowest": F.least("best", above)}
     )
-    return own_losses.unionByName(shared_losses)
 
 
-def _best(offers: DataFrame, name: str, *keys: str) -> DataFrame:
-    return offers.groupBy(*keys).agg(
-        F.min("cost").alias(f"{name}_cost"), F.count("*").alias(f"{name}_offers")
+def _best_of(tiers: tuple[int, ...]) -> Column:
+    return F.array_min(F.array(*(f"best_{tier}" for tier in tiers)))
+
+
+def _challenges(standings: DataFrame) -> DataFrame:
+    """For how many of a group's customers a lower tier has `met` and `beaten` its best offer.
+
+    Each customer is reported by the first tier that does so.
+    """
+
+    def report_to(tier: int) -> Column:
+        theirs = F.col(f"best_{tier}")
+        between = _best_of(_UPPER_TIERS[tier + 1 :])
+        beats = (F.col("best") < theirs) & (between.isNull() | (between >= theirs))
+        report = F.struct(
+            F.lit(tier).alias("tier"),
+            F.get("above", tier).alias("group"),
+            F.when(between.isNull(), F.col("customers")).alias("met"),
+            F.when(beats, F.col("customers")).alias("beaten"),
+        )
+        return F.when(theirs.isNotNull(), report)
+
+    reports = F.array_compact(F.array(*map(report_to, _UPPER_TIERS)))
+    return (
+        standings.select(MATERIAL, F.inline(reports))
+        .groupBy(_CONTEST)
+        .agg(F.sum("met").alias("met"), F.sum("beaten").alias("beaten"))
     )
