@@ -14,6 +14,7 @@ from pricepact.functions.dates import checked_day
 from pricepact.plans.insights import queries as insights
 from pricepact.plans.models import queries as models
 from pricepact.plans.nightly import queries as nightly
+from pricepact.plans.nightly.tables import LiveTables, open_tables
 from pricepact.plans.quotes import queries as quotes
 from pricepact.plans.quotes.reports import answer
 from pricepact.plans.quotes.requests import OK, Requests, Submission
@@ -23,6 +24,7 @@ from pricepact.sources.csv_files import with_lookup_files
 from pricepact.sources.extracts import Extracts
 from pricepact.sources.publishing import NotPublished, TableStore
 from pricepact.streaming import queries as streams
+from pricepact.streaming.runner import open_stream
 
 EXIT_REJECTED, EXIT_NOT_PUBLISHED = 3, 4
 
@@ -37,9 +39,23 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def job_options(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    """The job's own arguments, and those that it passes on."""
+    takers = [open_tables, job]
+    if job.__module__ == streams.__name__:
+        takers.append(open_stream)
+    parameters = (inspect.signature(taker).parameters.values() for taker in takers)
+    return {at.name: at for own in parameters for at in own if at.default is not at.empty}
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
-    given = _parser().parse_args(arguments)
+    parser = _parser()
+    given = parser.parse_args(arguments)
+    if given.command == "run":
+        known = job_options(jobs()[given.job])
+        if unknown := sorted(_run_options(given).keys() - known):
+            parser.error(f"{given.job} takes no {unknown[0]}; it takes {', '.join(sorted(known))}")
     if given.command == "list":
         for name, job in jobs().items():
             print(f"{name:32}{job.__doc__.splitlines()[0]}")
@@ -47,7 +63,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricepact").setLevel(logging.INFO)
     try:
-        return given.handler(spark or build_session(f"pricepact {given.command}"), given)
+        spark = spark or build_session(f"pricepact {given.command}", _spark_settings(given))
+        return given.handler(spark, given)
     except NotPublished as error:
         print(f"{error}; run the refresh first", file=sys.stderr)
         return EXIT_NOT_PUBLISHED
@@ -71,17 +88,18 @@ def _quote(spark: SparkSession, given: Namespace) -> int:
     submission = Submission(*(getattr(given, name) for name in Submission._fields))
     texts = with_lookup_files(Extracts(spark, given.input)["code_texts"], dict(given.lookup))
     requests = Requests.from_submission(spark, submission)
-    rows = _print_rows(answer(requests, TableStore(spark, given.published), texts, given.output))
+    tables = LiveTables(TableStore(spark, given.published), given.organization)
+    rows = _print_rows(answer(requests, tables, texts, given.output))
     return 0 if all(row["status"] == OK for row in rows) else EXIT_REJECTED
 
 
+def _load(spark: SparkSession, given: Namespace) -> int:
+    _print_rows(nightly.erp_catalog_load(spark, given.input, given.database))
+    return 0
+
+
 def _run(spark: SparkSession, given: Namespace) -> int:
-    options = {**_table_options(given), **{name: _typed(value) for name, value in given.option}}
-    if given.published:
-        options["published_dir"] = given.published
-    if given.output:
-        options["output_dir"] = given.output
-    result = jobs()[given.job](spark, given.input, **options)
+    result = jobs()[given.job](spark, given.input, **_run_options(given))
     if given.result:
         result.write.parquet(given.result)
     else:
@@ -89,6 +107,18 @@ def _run(spark: SparkSession, given: Namespace) -> int:
     return 0
 
 
+def _spark_settings(given: Namespace) -> dict[str, str]:
+    catalog = {"spark.sql.catalogImplementation": given.catalog} if given.catalog else {}
+    return catalog | dict(given.conf)
+
+
+def _run_options(given: Namespace) -> dict:
+    known = job_options(jobs()[given.job])
+    folders = {"published_dir": given.published, "output_dir": given.output}
+    named = {name: _typed(value, known.get(name)) for name, value in given.option}
+    return _table_options(given) | named | {name: path for name, path in folders.items() if path}
+
+
 def _table_options(given: Namespace) -> dict:
     return {
         "run_day": given.run_day,
@@ -113,18 +143,22 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _typed(value: str) -> str | int | bool:
-    return int(value) if value.isdigit() else {"true": True, "false": False}.get(value, value)
+def _typed(value: str, parameter: inspect.Parameter | None) -> str | int | bool:
+    """The value in the type of the argument's default, so that a day stays text."""
+    kind = type(parameter.default) if parameter else str
+    return value == "true" if kind is bool else int(value) if kind is int else value
 
 
 def _parser() -> ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": []}
     source = ArgumentParser(add_help=False)
     source.add_argument("--input", required=True, help="FOLDER, catalog:DATABASE or erp:DATABASE")
+    source.add_argument("--organization", default=HOME_ORGANIZATION, help="sales organization")
+    source.add_argument("--catalog", choices=("hive", "in-memory"), help="hive outlasts the job")
+    source.add_argument("--conf", **pairs, metavar="KEY=VALUE", help="any Spark setting")
     tables = ArgumentParser(add_help=False, parents=[source])
     today = f"{date.today():%Y%m%d}"
     tables.add_argument("--run-day", type=checked_day, default=today, help="YYYYMMDD; else today")
-    tables.add_argument("--organization", default=HOME_ORGANIZATION, help="sales organization")
     tables.add_argument("--texts", **pairs, metavar="KIND=CSV", help="codes and descriptions")
     tables.add_argument("--conditions", help="folder of the nine separate condition tables")
 
@@ -147,6 +181,10 @@ def _parser() -> ArgumentParser:
     quote.add_argument("--lookup", **pairs, metavar="KIND=CSV", help="names and values of a code")
     quote.set_defaults(handler=_quote)
 
+    load = commands.add_parser("load", parents=[source], help="fill a database with the ERP tables")
+    load.add_argument("--database", required=True, help="NAME or CATALOG.NAME; created if missing")
+    load.set_defaults(handler=_load)
+
     run = commands.add_parser("run", parents=[tables], help="run any job of the list")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--published", help="folder of published tables to read instead of building")

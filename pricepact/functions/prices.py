@@ -33,6 +33,31 @@ def exact_per_piece(amount: str, unit: str) -> Column:
     return F.try_divide(F.col(amount).cast("decimal(24,7)"), F.col(unit))
 
 
+def lowest_price(amount: str, unit: str) -> Column:
+    """Aggregate to the cheapest price: its `cost` for comparing, and its `amount` and `unit`."""
+    cost, exact = exact_per_piece(amount, unit), F.col(amount).cast("decimal(24,7)")
+    return F.min(F.struct(cost.alias("cost"), exact.alias("amount"), F.col(unit).alias("unit")))
+
+
+def value_at(quantity: Column, price: Column, less: Column | None = None) -> Column:
+    """So many pieces at a `lowest_price`, or at its excess over another one, rounded to cents.
+
+    A price per 12 has no exact decimal per piece, so this works on whole numbers throughout and
+    rounds once, with halves away from zero.
+    """
+
+    def ten_millionths(of: Column) -> Column:
+        return (of["amount"] * 10**7).cast("decimal(38,0)")
+
+    top, bottom = ten_millionths(price), price["unit"].cast("decimal(38,0)") * 10**5
+    if less is not None:
+        excess = top * less["unit"] - ten_millionths(less) * price["unit"]
+        top, bottom = F.when(excess < 0, 0).otherwise(excess), bottom * less["unit"]
+    raised = 2 * F.abs(top * quantity) + bottom
+    cents = (raised - raised % (2 * bottom)) / (2 * bottom)
+    return (F.when(quantity < 0, -cents).otherwise(cents) / 100).cast(MONEY)
+
+
 def money_sum(amount: str | Column) -> Column:
     """The sum of the amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)

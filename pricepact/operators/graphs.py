@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.operators.joins import attach, union_all
-from pricepact.sources.scratch import stored
+from pricepact.operators.joins import attach, has_hot_key, union_all
+from pricepact.sources.scratch import stored, stored_together
 
 LINKS_PER_TASK = 200_000
 
@@ -16,49 +16,130 @@ def walk_down(starts: DataFrame, links: DataFrame, levels: Sequence[int]) -> Dat
     """Every path from a start's `node` along `links` (parent, node, ...), one step per level.
 
     Each step adds the link's columns as `level_<n>_<column>`; they are null once a path has ended
-    at a childless node. Such a node gets an empty link that leaves the path where it is. All joins
-    are therefore inner, and Spark can split a parent with very many children, which it cannot do
-    on the optional side of an outer join.
+    at a childless node. Spark cannot split a parent with very many children on the optional side of
+    an outer join. If there is one, childless nodes get an empty link, and the joins are inner.
     """
-    childless = (
-        links.selectExpr("stack(2, parent, true, node, false) AS (parent, has_child)")
-        .union(starts.selectExpr("node", "false"))
-        .groupBy("parent")
-        .agg(F.bool_or("has_child").alias("has_child"))
-        .where("NOT has_child")
-    )
-    steps = stored(union_all([links, childless.select("parent")]))
+    steps, how = stored(links), "left"
+    if has_hot_key(steps, ["parent"]):
+        childless = (
+            steps.selectExpr("stack(2, parent, true, node, false) AS (parent, has_child)")
+            .union(starts.selectExpr("node", "false"))
+            .groupBy("parent")
+            .agg(F.bool_or("has_child").alias("has_child"))
+            .where("NOT has_child")
+        )
+        steps, how = stored(union_all([steps, childless.select("parent")])), "inner"
     carried = [column for column in links.columns if column != "parent"]
     paths = starts.withColumn("_tip", F.col("node"))
     for level in levels:
         named = (f"{column} AS level_{level}_{column}" for column in carried)
-        paths = paths.join(steps.selectExpr("parent AS _tip", *named), "_tip")
+        paths = paths.join(steps.selectExpr("parent AS _tip", *named), "_tip", how)
         paths = paths.withColumn("_tip", F.coalesce(f"level_{level}_node", "_tip"))
     return paths.drop("_tip")
 
 
-def ancestors(links: DataFrame) -> DataFrame:
-    """(node, ancestor, distance) for all that a node reaches along `links` (node, parent).
+class Chains:
+    """The graph of `links` (node, parent) with its chains of single parents contracted.
 
-    Each pass doubles the distance covered by extending the longest known paths with every known
-    path, so depth d takes about log2(d) passes. Cycles end because only shortest paths are kept.
+    A chain ends at a *junction*: a `marked` node, or one with several parents or none. Every node
+    finds its junction by pointer doubling, which stores one row per node and pass. Only junctions
+    are paired with their ancestors, so a deep tree costs n log n rows instead of n squared.
+    """
+
+    def __init__(self, links: DataFrame, marked: DataFrame):
+        links, self._marked = stored_together(links.distinct(), marked.select("node").distinct())
+        mentions = union_all(
+            [links, links.selectExpr("parent AS node"), self._marked.selectExpr("*", "1 AS mark")]
+        )
+        nodes = stored(
+            mentions.groupBy("node").agg(
+                F.max("parent").alias("parent"),
+                F.expr("count(parent) <> 1 OR count(mark) > 0 AS arrived"),
+            )
+        )
+        junctions = nodes.where("arrived").select("node")
+        first_steps = ("if(arrived, node, parent) AS target", "int(NOT arrived) AS distance")
+        self._passes = _doubled(nodes.selectExpr("node", *first_steps, "arrived"))
+        self._ends = self._passes[-1].where("arrived").drop("arrived")
+        # (node, parent, target, distance): from a junction through a parent to the next junction.
+        self._hops = stored(
+            links.join(junctions, "node")
+            .join(self._ends.withColumnRenamed("node", "parent"), "parent")
+            .withColumn("distance", F.col("distance") + 1)
+        )
+        between = self._hops.selectExpr("node", "target AS parent", "distance")
+        themselves = junctions.selectExpr("node", "node AS ancestor", "0 AS distance")
+        self._lineage = _weighted_ancestors(between).union(themselves)
+
+    def marked_ancestors(self) -> DataFrame:
+        """(node, ancestor, distance) for the marked nodes that a node reaches or is."""
+        marked = self._lineage.join(self._marked.toDF("ancestor"), "ancestor")
+        onward = marked.selectExpr("node AS target", "ancestor", "distance AS _onward")
+        return self._ends.join(onward, "target").selectExpr(
+            "node", "ancestor", "distance + _onward AS distance"
+        )
+
+    def nodes_in_cycles(self) -> DataFrame:
+        """The nodes from which one or more links lead back to themselves."""
+        back = self._lineage.selectExpr("node AS target", "ancestor AS node")
+        found = stored(self._hops.join(back, ["node", "target"]).selectExpr("parent AS node"))
+        if not found.isEmpty():
+            # Every distance along a chain is a sum of the passes' strides.
+            for jumps in self._passes:
+                both = found.join(jumps, "node").selectExpr("explode(array(node, target)) AS node")
+                found = both.distinct()
+        return found.union(self._passes[-1].where("NOT arrived").select("target")).distinct()
+
+
+def _doubled(jumps: DataFrame) -> list[DataFrame]:
+    """`jumps` (node, target, distance, arrived) for strides of 1, 2, 4 and so on.
+
+    It ends when no more nodes arrive and the targets of the others get no fewer; these targets are
+    then exactly the cycles without a junction.
     """
-    direct = links.where("node <> parent").selectExpr("node", "parent AS ancestor", "1 AS distance")
-    known = stored(direct.distinct())
+    passes, before = [jumps], None
+    while True:
+        counts = jumps.where("NOT arrived").selectExpr("count(*)", "count(DISTINCT target)").first()
+        if counts[0] == 0 or counts == before:
+            return passes
+        onward = jumps.toDF("_via", "target", "_onward", "arrived")
+        longer = (
+            jumps.where("NOT arrived")
+            .selectExpr("node", "target AS _via", "distance")
+            .join(onward, "_via")
+            .selectExpr("node", "target", "distance + _onward", "arrived")
+        )
+        jumps, before = stored(jumps.where("arrived").union(longer)), counts
+        passes.append(jumps)
+
+
+def _weighted_ancestors(links: DataFrame) -> DataFrame:
+    """Like `ancestors`, for `links` (node, parent, distance)."""
+
+    def shortest(paths: DataFrame) -> DataFrame:
+        best = F.min(F.struct("distance", "links")).alias("best")
+        pairs = paths.where("node <> ancestor").groupBy("node", "ancestor").agg(best)
+        return stored(pairs.select("node", "ancestor", "best.*"))
+
+    known = shortest(links.selectExpr("node", "parent AS ancestor", "distance", "1 AS links"))
     span = 1
-    while not (longest := known.where(F.col("distance") == span)).isEmpty():
+    while not (longest := known.where(F.col("links") == span)).isEmpty():
         longer = (
-            longest.selectExpr("node", "ancestor AS _via")
+            longest.selectExpr("node", "ancestor AS _via", "distance AS _so_far")
             .join(known.withColumnRenamed("node", "_via"), "_via")
-            .selectExpr("node", "ancestor", f"distance + {span} AS distance")
+            .selectExpr("node", "ancestor", "distance + _so_far", f"links + {span}")
         )
-        known = stored(
-            known.union(longer.where("node <> ancestor"))
-            .groupBy("node", "ancestor")
-            .agg(F.min("distance").alias("distance"))
-        )
-        span *= 2
-    return known
+        known, span = shortest(known.union(longer)), span * 2
+    return known.drop("links")
+
+
+def ancestors(links: DataFrame) -> DataFrame:
+    """(node, ancestor, distance) for all that a node reaches along `links` (node, parent).
+
+    Each pass doubles the distance covered by extending the longest known paths with every known
+    path, so depth d takes about log2(d) passes. Cycles end because only shortest paths are kept.
+    """
+    return _weighted_ancestors(links.withColumn("distance", F.lit(1)))
 
 
 def links_by_shared_key(members: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepact.columns import VALID_FROM, VALID_TO
-from pricepact.operators.joins import attach
+from pricepact.operators.joins import attach, fan_out_join
 
 
 def overlapping(periods: DataFrame, start: str, end: str) -> DataFrame:
@@ -58,6 +58,25 @@ def flag_in_force(
     )
 
 
+def in_force_on(asked: DataFrame, periods: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Each row of `periods`, once for every `day` in it that is `asked` about for its keys.
+
+    The days travel by the year, so a key with many days and periods is not their product.
+    """
+    years = (
+        asked.select(*keys, day)
+        .dropna()
+        .groupBy(*keys, F.substring(day, 1, 4).alias("_year"))
+        .agg(F.sort_array(F.collect_set(day)).alias("_days"))
+    )
+    inside = F.filter("_days", lambda one: one.between(F.col(VALID_FROM), F.col(VALID_TO)))
+    return (
+        fan_out_join(periods, years, keys)
+        .where(f"{VALID_FROM} <= element_at(_days, -1) AND {VALID_TO} >= _days[0]")
+        .select(*periods.columns, F.explode(inside).alias(day))
+    )
+
+
 def record_counts(periods: DataFrame, keys: Sequence[str], record: str) -> DataFrame:
     """For each key and each `day` on which it changes, the number of distinct records in force.
 

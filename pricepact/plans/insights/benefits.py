@@ -3,48 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PLANT, PRICE_LIST, QUANTITY, RATE, UNIT
-from pricepact.functions.codes import is_set
-from pricepact.functions.prices import both_positive, exact_per_piece, per_piece
+from pricepact.columns import AGREEMENT, MATERIAL, PRICE_LIST, RATE, UNIT
+from pricepact.functions.prices import both_positive, exact_per_piece
 from pricepact.operators.joins import attach
 from pricepact.plans.nightly.pricing import MAIN_LIST
-from pricepact.plans.nightly.stock import STOCK_PRICE
-
-
-def rebate_claims(
-    lines: DataFrame, holders: DataFrame, costs: DataFrame, stock_cost: DataFrame
-) -> DataFrame:
-    """Per cited agreement, the rebate that its invoice lines are worth at today's costs.
-
-    Goods are bought at the plant's stock cost, and the supplier refunds the difference to a lower
-    agreed cost; returns take it back. The part that is `at_risk` was sold to customers who don't
-    hold the agreement today. A line that lacks either cost cannot be valued.
-    """
-    stocked = (
-        stock_cost.where(both_positive(STOCK_PRICE, "common_per_stock"))
-        .groupBy(MATERIAL, PLANT)
-        .agg(F.min(per_piece(STOCK_PRICE, "common_per_stock")).alias("stock_cost"))
-    )
-    held = holders.select(CUSTOMER, AGREEMENT, F.lit(True).alias("held")).distinct()
-    sold = (
-        lines.where(is_set(AGREEMENT) & F.col(QUANTITY).isNotNull())
-        .groupBy(AGREEMENT, CUSTOMER, MATERIAL, PLANT)
-        .agg(F.count("*").alias("lines"), F.sum(QUANTITY).alias("pieces"))
-    )
-    sold = attach(sold, costs, [AGREEMENT, MATERIAL], "left")
-    sold = attach(sold, stocked, [MATERIAL, PLANT], "left")
-    sold = attach(sold, held, [CUSTOMER, AGREEMENT], "left")
-    return (
-        sold.withColumn("saving", F.expr("stock_cost - double(cost)"))
-        .withColumn("claim", F.expr("pieces * greatest(saving, 0)"))
-        .groupBy(AGREEMENT)
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.expr("sum(if(saving IS NULL, 0, lines)) AS valued_count"),
-            F.sum("claim").alias("claim"),
-            F.expr("sum(if(held, 0, claim)) AS at_risk"),
-        )
-    )
 
 
 def cost_inversions(costs: DataFrame, material_costs: DataFrame) -> DataFrame:

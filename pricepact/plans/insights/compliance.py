@@ -1,132 +1,30 @@
-"""Whether invoice lines were entitled to the agreement that they cite, on their own date.
-
-Running the nightly jobs for every invoice day would repeat them thousands of times. Instead each
-rule yields the periods in which it holds, for just the customers and materials that were invoiced,
-and every line is checked against those.
-"""
+"""Whether invoice lines were entitled to the agreement that they cite, on their own date."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import (
-    AGREEMENT,
-    CUSTOMER,
-    DOCUMENT,
-    INVOICE_DAY,
-    ITEM,
-    MATERIAL,
-    PARENT,
-    ROUTE,
-    VALID_FROM,
-    VALID_TO,
-)
-from pricepact.functions.codes import deepest, is_set
+from pricepact.columns import AGREEMENT, CUSTOMER, DOCUMENT, INVOICE_DAY, ITEM, MATERIAL
+from pricepact.functions.codes import is_set
 from pricepact.functions.dates import real_date
-from pricepact.operators.joins import union_all
-from pricepact.operators.periods import flag_in_force, merge_periods, overlapping
-from pricepact.plans.nightly import conditions, customers
-from pricepact.plans.nightly.hierarchy import LEVELS, pricing_links
-from pricepact.rules import DIRECT, DISTRICT, HIERARCHY, HOME_ORGANIZATION, OFFICE
-from pricepact.sources.extracts import Extracts
-from pricepact.sources.scratch import stored, stored_together
-
-_PERIOD = (VALID_FROM, VALID_TO)
+from pricepact.operators.periods import flag_in_force
+from pricepact.plans.nightly.dated import DatedCustomers, DatedMaterials
+from pricepact.sources.scratch import stored
 
 
 def audit_lines(
-    lines: DataFrame, extracts: Extracts, organization: str = HOME_ORGANIZATION
+    lines: DataFrame, customers: DatedCustomers, materials: DatedMaterials
 ) -> DataFrame:
     """For each line that cites an agreement: `customer_eligible` and `material_covered`.
 
-    Both are null for a line without a real date. Accounts and materials are taken as they are now.
+    Both are null for a line without a real date.
     """
     line = (DOCUMENT, ITEM, AGREEMENT)
-    citing, links = stored_together(
-        lines.where(is_set(AGREEMENT)).select(*line, CUSTOMER, MATERIAL, INVOICE_DAY),
-        _link_periods(extracts, organization),
-    )
-    held = stored(_holding_periods(citing, links, extracts, organization))
-    checks = {
-        "covered": (_coverage_periods(citing, extracts, organization), [AGREEMENT, MATERIAL]),
-        "held": (held.where("NOT if_childless"), [AGREEMENT, CUSTOMER]),
-        "held_if_childless": (held.where("if_childless"), [AGREEMENT, CUSTOMER]),
-        "has_children": (links.selectExpr(f"{PARENT} AS {CUSTOMER}", *_PERIOD), [CUSTOMER]),
-    }
-    for flag, (periods, keys) in checks.items():
-        citing = flag_in_force(citing, periods, keys, INVOICE_DAY, flag)
+    citing = stored(lines.where(is_set(AGREEMENT)).select(*line, CUSTOMER, MATERIAL, INVOICE_DAY))
+    coverage = materials.coverage_periods(citing)
+    judged = customers.flag_eligible(citing, INVOICE_DAY, "eligible")
     dated = real_date(INVOICE_DAY).isNotNull()
-    eligible = F.expr("held OR (held_if_childless AND NOT has_children)")
-    return citing.select(
+    return flag_in_force(judged, coverage, [AGREEMENT, MATERIAL], INVOICE_DAY, "covered").select(
         *line,
-        F.when(dated, eligible).alias("customer_eligible"),
+        F.when(dated, F.col("eligible")).alias("customer_eligible"),
         F.when(dated, F.col("covered")).alias("material_covered"),
     )
-
-
-def _coverage_periods(lines: DataFrame, extracts: Extracts, organization: str) -> DataFrame:
-    """When a condition of the agreement covered the material, for each invoiced pair of them."""
-    key = [AGREEMENT, *conditions.MATCH_KEY]
-    admitted = conditions.admitted_conditions(extracts["agreement_conditions"], organization)
-    keyed = conditions.keyed_conditions(admitted, extracts["agreement_scopes"])
-    pairs = lines.select(AGREEMENT, MATERIAL).distinct()
-    invoiced = conditions.keyed_materials(pairs.join(extracts["materials"], MATERIAL), AGREEMENT)
-    covering = invoiced.join(keyed.select(*key, *_PERIOD).distinct(), key)
-    return covering.select(AGREEMENT, MATERIAL, *_PERIOD)
-
-
-def _holding_periods(
-    lines: DataFrame, links: DataFrame, extracts: Extracts, organization: str
-) -> DataFrame:
-    """When the customer held the agreement, for each invoiced pair of them.
-
-    `if_childless` marks periods that count only on days when the customer ends a hierarchy path.
-    """
-    key = [AGREEMENT, *customers.ROUTE_KEY]
-    served = customers.served_customers(extracts["customer_accounts"], organization)
-    buyers = stored(lines.select(AGREEMENT, CUSTOMER).distinct().join(served, CUSTOMER))
-    own_keys = customers.route_keys_of(buyers, DIRECT, DISTRICT, OFFICE)
-    node_keys = buyers.join(_granting_nodes(links), CUSTOMER)
-    invoiced = union_all([own_keys.withColumn("if_childless", F.lit(False)), node_keys])
-
-    header_period = ["customer_valid_from", "customer_valid_to"]
-    grants = customers.grants(extracts["agreement_scopes"], organization)
-    granted = (
-        overlapping(grants.dropna(subset=header_period), *header_period)
-        .selectExpr(*key, f"{VALID_FROM} AS _from", f"{VALID_TO} AS _to")
-        .distinct()
-    )
-    held = overlapping(invoiced.join(granted, key), "_from", "_to")
-    return held.select(AGREEMENT, CUSTOMER, "if_childless", *_PERIOD)
-
-
-def _link_periods(extracts: Extracts, organization: str) -> DataFrame:
-    """When each account hung below each parent in the pricing hierarchy."""
-    links = pricing_links(extracts["hierarchy_links"], organization)
-    of_accounts = links.join(extracts["customer_accounts"], CUSTOMER, "left_semi")
-    return merge_periods(of_accounts, [CUSTOMER, PARENT])
-
-
-def _granting_nodes(links: DataFrame) -> DataFrame:
-    """Each customer with the route keys of the nodes above it, and when that path stood."""
-    paths = links.where(F.col(PARENT) == "").selectExpr(f"{CUSTOMER} AS node_1", *_PERIOD)
-    found = []
-    for level in LEVELS[1:]:
-        step = links.selectExpr(
-            f"{PARENT} AS node_{level - 1}",
-            f"{CUSTOMER} AS node_{level}",
-            f"{VALID_FROM} AS _from",
-            f"{VALID_TO} AS _to",
-        )
-        paths = overlapping(paths.join(step, f"node_{level - 1}"), "_from", "_to")
-        is_cut = level == LEVELS[-1]
-        end = deepest(*(f"node_{above}" for above in LEVELS)) if is_cut else F.col(f"node_{level}")
-        granting = [f"node_{above}" for above in customers.GRANTING_LEVELS if above <= level]
-        found.append(
-            paths.select(
-                end.alias(CUSTOMER),
-                F.explode(F.array(*granting)).alias("beneficiary"),
-                F.lit(not is_cut).alias("if_childless"),
-                *_PERIOD,
-            )
-        )
-    return union_all(found).withColumns({ROUTE: F.lit(HIERARCHY), "territory": F.lit("")})

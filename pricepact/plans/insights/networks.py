@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, NET_VALUE, PARENT, SUPPLIER
 from pricepact.functions.codes import if_set, is_set
 from pricepact.functions.prices import money_sum
-from pricepact.operators.graphs import ancestors, components, links_by_shared_key
+from pricepact.operators.graphs import Chains, ancestors, components, links_by_shared_key
 from pricepact.operators.joins import attach, fan_out_join, found_in
 
 ANCESTOR = "ancestor_kunnr"
@@ -14,39 +14,38 @@ ANCESTOR = "ancestor_kunnr"
 
 def closure(edges: DataFrame) -> DataFrame:
     """Each customer with all its ancestors and the fewest links to each."""
-    links = edges.where(is_set(CUSTOMER) & is_set(PARENT)).select(CUSTOMER, PARENT)
-    return ancestors(links.toDF("node", "parent")).toDF(CUSTOMER, ANCESTOR, "distance")
+    return ancestors(_links(edges)).toDF(CUSTOMER, ANCESTOR, "distance")
 
 
-def defects(edges: DataFrame, lineage: DataFrame, accounts: DataFrame) -> DataFrame:
+def defects(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each node's parents and depth, whether it is in a cycle, and whether it has an account."""
     edges = edges.where(is_set(CUSTOMER))
     parent_count = F.count_distinct(if_set(PARENT)).cast("int")
     nodes = edges.groupBy(CUSTOMER).agg(parent_count.alias("parent_count"))
-    roots = edges.where(F.col(PARENT) == "").withColumnRenamed(CUSTOMER, ANCESTOR)
-    lineage = _with_themselves(lineage, nodes)
-    rooted = found_in(lineage, roots, [ANCESTOR])
-    depths = rooted.groupBy(CUSTOMER).agg((F.min("distance") + 1).alias("depth"))
-    # A node is in a cycle if it is one of its own parents, or an ancestor of one.
-    downward = lineage.selectExpr(f"{CUSTOMER} AS {PARENT}", f"{ANCESTOR} AS {CUSTOMER}")
-    looped = edges.join(downward, [CUSTOMER, PARENT])
+    chains = Chains(_links(edges), edges.where(F.col(PARENT) == "").select(CUSTOMER).toDF("node"))
+    depths = chains.marked_ancestors().groupBy("node").agg(F.min("distance") + 1)
+    looped = chains.nodes_in_cycles().selectExpr(f"node AS {CUSTOMER}", "true AS in_cycle")
     return (
-        nodes.join(depths, CUSTOMER, "left")
-        .join(looped.select(CUSTOMER, F.lit(True).alias("in_cycle")).distinct(), CUSTOMER, "left")
+        nodes.join(depths.toDF(CUSTOMER, "depth"), CUSTOMER, "left")
+        .join(looped, CUSTOMER, "left")
         .join(accounts.select(CUSTOMER, F.lit(True).alias("has_account")), CUSTOMER, "left")
         .fillna(False)
     )
 
 
+def below_granted_nodes(edges: DataFrame, headers: DataFrame) -> DataFrame:
+    """Like `closure`, but only up to the nodes that headers name, each also its own ancestor."""
+    named = headers.where(is_set("customer_hienr")).selectExpr("customer_hienr AS node")
+    return Chains(_links(edges), named).marked_ancestors().toDF(CUSTOMER, ANCESTOR, "distance")
+
+
 def missed_eligibility(
     headers: DataFrame, lineage: DataFrame, customers: DataFrame, holders: DataFrame
 ) -> DataFrame:
     """The agreements granted to a customer or a node above it that the customer does not hold."""
-    customers = customers.select(CUSTOMER).distinct()
-    below = _with_themselves(attach(lineage, customers, [CUSTOMER]), customers)
     granted = headers.selectExpr(AGREEMENT, f"customer_hienr AS {ANCESTOR}").where(is_set(ANCESTOR))
     return (
-        fan_out_join(below, granted.distinct(), [ANCESTOR])
+        fan_out_join(found_in(lineage, customers, [CUSTOMER]), granted.distinct(), [ANCESTOR])
         .groupBy(CUSTOMER, AGREEMENT)
         .agg(F.min(F.struct("distance", ANCESTOR)).alias("nearest"))
         .join(holders.select(CUSTOMER, AGREEMENT).distinct(), [CUSTOMER, AGREEMENT], "left_anti")
@@ -105,6 +104,11 @@ def duplicates(materials: DataFrame) -> DataFrame:
     )
 
 
+def _links(edges: DataFrame) -> DataFrame:
+    both_set = edges.where(is_set(CUSTOMER) & is_set(PARENT))
+    return both_set.select(CUSTOMER, PARENT).toDF("node", "parent")
+
+
 def _with_themselves(lineage: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add each node as its own ancestor, at distance 0."""
     themselves = nodes.selectExpr(CUSTOMER, f"{CUSTOMER} AS {ANCESTOR}", "0 AS distance")

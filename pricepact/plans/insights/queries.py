@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepact.columns import AGREEMENT, CUSTOMER
+from pricepact.functions.codes import is_set
 from pricepact.functions.dates import days_after, month_before
 from pricepact.plans.insights import (
     agreements,
@@ -19,6 +20,7 @@ from pricepact.plans.insights import (
     compliance,
     list_prices,
     networks,
+    rebates,
     sales,
 )
 from pricepact.plans.nightly.customers import served_customers
@@ -137,24 +139,46 @@ def agreed_cost_inversions(spark: SparkSession, data_dir: str, **options) -> Dat
     return benefits.cost_inversions(costs, tables.material_costs())
 
 
+def invoice_line_costing(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Every invoice line at the stock cost and agreed cost of its date, with rebate and margin.
+
+    It shows what a sale really earned. The rebate adds to the margin only for an eligible customer.
+    """
+    return _costed_lines(open_tables(spark, data_dir, **options))
+
+
 def supplier_rebate_claims(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The rebate that the sales under each agreement are worth, and how much of it is at risk.
+    """The rebate to claim per agreement and month, and what was sold to ineligible customers.
 
-    It is valued at the costs of the run day, as an estimate of what to claim from suppliers.
+    Costs and eligibility are those of each invoice date, by which the supplier judges the claim.
     """
     tables = open_tables(spark, data_dir, **options)
-    (holders, costs), stock_cost = side_by_side(
-        spark, lambda: _holdings_and_costs(tables), lambda: tables.read("stock_cost")
-    )
-    return benefits.rebate_claims(tables.current_invoice_lines(), holders, costs, stock_cost)
+    return rebates.monthly_claims(_costed_lines(tables, citing=True))
+
 
+def rebate_credit_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """The rebates claimed per agreement and month against the suppliers' credit notes.
 
-def condition_drop_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    What stays open has to be chased. Notes without an agreement or an amount cannot be matched, and
+    are published as `unusable_credit_notes`.
+    """
+    tables = publisher(spark, data_dir, output_dir=output_dir, **options)
+    notes = stored(tables.extracts["supplier_credit_notes"].dropDuplicates(["credit_note_id"]))
+    tables.store.publish("unusable_credit_notes", notes.where(~rebates.is_usable()), tables.run_day)
+    claims = rebates.monthly_claims(_costed_lines(tables, citing=True))
+    return rebates.reconcile(claims, notes.where(rebates.is_usable()))
+
+
+def condition_drop_funnel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Count the conditions by what becomes of them, and publish those that are dropped.
 
     The nightly joins drop rows silently; the table `dropped_conditions` names the rule for each.
     """
-    tables = publisher(spark, data_dir, **options)
+    tables = publisher(spark, data_dir, output_dir=output_dir, **options)
     outcomes = stored(audits.condition_outcomes(tables))
     dropped = outcomes.where(F.col("outcome") != audits.PUBLISHED)
     tables.store.publish("dropped_conditions", dropped, tables.run_day)
@@ -232,8 +256,7 @@ def invoice_agreement_audit(spark: SparkSession, data_dir: str, **options) -> Da
     Suppliers refuse claims for lines that were not. Each line is checked as of its own date.
     """
     tables = open_tables(spark, data_dir, **options)
-    lines = tables.current_invoice_lines()
-    return compliance.audit_lines(lines, tables.extracts, tables.organization)
+    return compliance.audit_lines(tables.current_invoice_lines(), *tables.over_time())
 
 
 def agreement_opportunities(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -286,8 +309,7 @@ def hierarchy_defects(spark: SparkSession, data_dir: str, **options) -> DataFram
     Each of these defects loses or doubles eligibility. A node that no root reaches has no depth.
     """
     tables = open_tables(spark, data_dir, **options)
-    edges = tables.read("hierarchy_edges")
-    return networks.defects(edges, networks.closure(edges), tables.extracts["customer_accounts"])
+    return networks.defects(tables.read("hierarchy_edges"), tables.extracts["customer_accounts"])
 
 
 def hierarchy_missed_eligibility(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -296,10 +318,10 @@ def hierarchy_missed_eligibility(spark: SparkSession, data_dir: str, **options)
     The nightly job serves only the ends of paths, and only from levels two to four.
     """
     tables = open_tables(spark, data_dir, **options)
+    edges, headers = tables.read("hierarchy_edges"), tables.agreement_headers()
     lineage, holders = side_by_side(
-        spark, lambda: networks.closure(tables.read("hierarchy_edges")), lambda: _holdings(tables)
+        spark, lambda: networks.below_granted_nodes(edges, headers), lambda: _holdings(tables)
     )
-    headers = tables.agreement_headers()
     return networks.missed_eligibility(headers, lineage, _served(tables), holders)
 
 
@@ -339,6 +361,11 @@ def _eligibility(tables: NightlyTables) -> list[DataFrame]:
     return side_by_side(tables.spark, *(partial(tables.read, name) for name in names))
 
 
+def _costed_lines(tables: NightlyTables, citing: bool = False) -> DataFrame:
+    lines = tables.current_invoice_lines().where(is_set(AGREEMENT) if citing else F.lit(True))
+    return rebates.cost_lines(lines, tables.extracts["stock_cost_history"], *tables.over_time())
+
+
 def _holdings(tables: NightlyTables) -> DataFrame:
     return stored(tables.read("customer_eligibility").select(CUSTOMER, AGREEMENT).distinct())
 

@@ -1,17 +1,6 @@
-WITH stocked AS (
-    SELECT material_matnr, plant_werks, min(standard_price_stprs / common_per_stock) AS cost
-    FROM stock_cost WHERE standard_price_stprs > 0 AND common_per_stock > 0 GROUP BY ALL
-), held AS (
-    SELECT DISTINCT customer_kunnr, sales_deal_knumaag, true AS is_held FROM customer_eligibility
-), sold AS (
-    SELECT sales_deal_knumaag, is_held, s.cost - a.piece_cost AS saving,
-           if(saving > 0, saving * billed_quantity_fkimg, 0) AS worth
-    FROM current_invoice_lines
-    LEFT JOIN lowest_costs a USING (sales_deal_knumaag, material_matnr)
-    LEFT JOIN stocked s USING (material_matnr, plant_werks)
-    LEFT JOIN held USING (customer_kunnr, sales_deal_knumaag)
-    WHERE sales_deal_knumaag <> '' AND billed_quantity_fkimg IS NOT NULL
-)
-SELECT sales_deal_knumaag, count(*) AS line_count, count(saving) AS valued_count,
-       sum(worth) AS claim, sum(if(is_held, 0, worth)) AS at_risk
-FROM sold GROUP BY ALL
+SELECT sales_deal_knumaag, left(created_on_erdat, 6) AS month,
+       count(*) FILTER (customer_eligible) AS claim_count,
+       sum(if(customer_eligible, rebate, 0))::DECIMAL(25, 2) AS claim_value,
+       count(*) FILTER (NOT customer_eligible) AS ineligible_count,
+       sum(if(customer_eligible, 0, rebate))::DECIMAL(25, 2) AS ineligible_value
+FROM invoice_line_costing WHERE rebate IS NOT NULL GROUP BY ALL

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepact.functions.dates import days_after, month_ends_before
-from pricepact.plans.nightly import conditions, descriptions, history, invoices, pricing
+from pricepact.plans.nightly import conditions, descriptions, history, invoices, pricing, stock
 from pricepact.plans.nightly.refresh import refresh, table_sizes
 from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher
 from pricepact.rules import RUN_DAY
 from pricepact.session import side_by_side
-from pricepact.sources.catalog import scratch_table_name
+from pricepact.sources import erp
+from pricepact.sources.catalog import load_database, scratch_database
 from pricepact.sources.scratch import stored
 
 
@@ -106,7 +107,7 @@ def invoice_extract_build(
     The descriptions then read three plain columns instead of the transactional invoice table.
     Without `catalog_table` the table goes to a new database whose files are scratch space.
     """
-    table = catalog_table or scratch_table_name(spark, "invoice_extract")
+    table = catalog_table or f"{scratch_database(spark)}.invoice_extract"
     return publisher(spark, data_dir, catalog_table=table, **options).invoice_extract()
 
 
@@ -122,7 +123,7 @@ def material_descriptions_build(
 
     It holds all that a quote shows about a material: texts, supplier, and list, net and tier costs.
     """
-    table = catalog_table or scratch_table_name(spark, "invoice_extract")
+    table = catalog_table or f"{scratch_database(spark)}.invoice_extract"
     tables = publisher(spark, data_dir, run_day, output_dir, catalog_table=table, **options)
     return _publish(tables, "material_descriptions")
 
@@ -229,13 +230,15 @@ def list_cost_pivot(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return descriptions.list_cost_pivot(open_tables(spark, data_dir, **options).material_costs())
 
 
-def invoice_delta_merge(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def invoice_delta_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Upsert the deliveries into a table of the current version of every invoice line.
 
     The delta load sends corrections and repeats, and only the greatest delivery of a line counts.
     The first run starts the table with the deliveries loaded before the run day's year.
     """
-    tables = publisher(spark, data_dir, **options)
+    tables = publisher(spark, data_dir, output_dir=output_dir, **options)
     deliveries = tables.extracts["invoice_lines"]
     if tables.store.label(invoices.CURRENT_LINES_TABLE) is None:
         earlier = F.col("loaded_at") < datetime(int(tables.run_day[:4]), 1, 1, tzinfo=UTC)
@@ -244,13 +247,15 @@ def invoice_delta_merge(spark: SparkSession, data_dir: str, **options) -> DataFr
     return invoices.merge_deliveries(tables.store, deliveries)
 
 
-def customer_eligibility_merge(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def customer_eligibility_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Bring the stored holdings from yesterday to the run day, marking what changed overnight.
 
     Sales can then tell customers what they gained or lost. Ended holdings are marked, not deleted;
     the first run starts the table with yesterday's holdings.
     """
-    tables = publisher(spark, data_dir, **options)
+    tables = publisher(spark, data_dir, output_dir=output_dir, **options)
     days = [tables.run_day]
     if tables.store.label(history.HOLDINGS_TABLE) is None:
         days.insert(0, days_after(tables.run_day, -1))
@@ -262,19 +267,56 @@ def customer_eligibility_merge(spark: SparkSession, data_dir: str, **options) ->
 
 
 def eligibility_backfill(
-    spark: SparkSession, data_dir: str, months: int = 6, rebuild: bool = False, **options
+    spark: SparkSession,
+    data_dir: str,
+    months: int = 6,
+    rebuild: bool = False,
+    output_dir: str | None = None,
+    **options,
 ) -> DataFrame:
     """Store customer eligibility for the past month ends, and report its size by route.
 
     The history answers who was eligible when. A restart adds only the missing days.
     """
-    tables = publisher(spark, data_dir, **options)
+    tables = publisher(spark, data_dir, output_dir=output_dir, **options)
     days = month_ends_before(tables.run_day, months)
     path = f"{tables.store.root}/{history.HISTORY_TABLE}"
     history.backfill(tables, path, days, rebuild)
     return history.size_by_route(history.read_history(spark, path, days))
 
 
+def stock_cost_history_merge(
+    spark: SparkSession,
+    data_dir: str,
+    run_day: str = RUN_DAY,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Carry the stored stock cost history forward with the run day's valuations.
+
+    Past invoice lines can then be costed as of their own date. The first run starts the table with
+    the extracted history, and the table stays readable if a merge stops.
+    """
+    tables = publisher(spark, data_dir, run_day, output_dir, **options)
+    store, name = tables.store, stock.COST_HISTORY_TABLE
+    if store.label(name) is None:
+        store.publish(name, tables.extracts[name].distinct())
+    merged = stock.carry_forward(store.read(name), tables.extracts["stock_valuations"], run_day)
+    return store.publish(name, merged, run_day)
+
+
+def erp_catalog_load(
+    spark: SparkSession, data_dir: str, database: str | None = None, **options
+) -> DataFrame:
+    """Load the extracts into a catalog database as the ERP's 36 separate tables, and count them.
+
+    The jobs can then read `erp:<database>`, and so can anybody who knows those tables. The database
+    may be `<catalog>.<name>`; without one, the tables go to a new one in scratch space.
+    """
+    parts = erp.take_apart(open_tables(spark, data_dir, **options).extracts.latest)
+    return load_database(spark, database or scratch_database(spark), parts)
+
+
 def _publish(tables: NightlyTables, *names: str) -> DataFrame:
     refresh(tables, names, rebuild=True)
     return tables.store.read(names[-1])

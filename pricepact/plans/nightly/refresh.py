@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import CUSTOMER, MATERIAL
+from pricepact.columns import CUSTOMER, MATERIAL, PARENT, ROUTE
 from pricepact.operators.joins import union_all
 from pricepact.plans.nightly.tables import NightlyTables
 from pricepact.session import side_by_side
@@ -43,11 +43,20 @@ CHAINS = (
 JOBS = tuple(job for chain in CHAINS for job in chain)
 TABLES = tuple(job.table for job in JOBS)
 
+# The tables that requests look into are sorted by these keys, so that a lookup skips most files.
+LOOKUP_KEYS = {
+    "hierarchy_edges": (PARENT,),
+    "customer_eligibility": (ROUTE, CUSTOMER),
+    "material_eligibility": (MATERIAL,),
+    "stock_cost": (MATERIAL,),
+    "material_descriptions": (MATERIAL,),
+}
+
 
 def refresh(tables: NightlyTables, names: Collection[str] = TABLES, rebuild: bool = False) -> None:
     """Publish the named tables to `tables.store`, in the order of their dependencies.
 
-    Tables already published for the run day are skipped unless `rebuild` is set, so a restart
+    Tables that are published already are skipped unless `rebuild` is set, so a restart
     finishes what is left. A job that fails leaves its table's last version live and stops the jobs
     that depend on it; the other chains run to their end before the error is raised.
     """
@@ -66,7 +75,11 @@ def refresh(tables: NightlyTables, names: Collection[str] = TABLES, rebuild: boo
 def _publish(tables: NightlyTables, name: str) -> None:
     try:
         with temporary_steps(tables.spark):
-            tables.store.publish(name, tables.build(name), tables.run_day)
+            rows = tables.build(name)
+            if name in LOOKUP_KEYS:
+                # The row's hash comes last in the order, so that a hot key can span several files.
+                rows = rows.orderBy(*LOOKUP_KEYS[name], F.hash(*rows.columns))
+            tables.store.publish(name, rows, tables.run_day, tables.tags)
     except Exception:
         _log.exception("%s: failed for %s", name, tables.run_day)
         raise

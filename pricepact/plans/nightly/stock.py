@@ -1,16 +1,20 @@
-"""Stock costs per plant, in one price unit per material."""
+"""Stock costs per plant, in one price unit per material, and their history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.columns import MATERIAL, PLANT
-from pricepact.functions.prices import in_unit
-from pricepact.operators.joins import attach
-from pricepact.operators.ranking import most_frequent
+from pricepact.columns import MATERIAL, PLANT, VALID_FROM, VALID_TO
+from pricepact.functions.dates import days_after, in_force
+from pricepact.functions.prices import both_positive, exact_per_piece, in_unit
+from pricepact.operators.joins import attach, missing_from, union_all
+from pricepact.operators.ranking import most_frequent, top_per_group
+from pricepact.rules import OPEN_END
 from pricepact.sources.scratch import stored
 
 STOCK_PRICE = "standard_price_stprs"
-_STOCK_UNIT = "price_unit_peinh"
+STOCK_UNIT = "price_unit_peinh"
+VALUATION_AREA = "valuation_area_bwkey"
+COST_HISTORY_TABLE = "stock_cost_history"
 
 # The planning types of materials that a plant does not keep in stock.
 NOT_STOCKED = ("ND", "ZD")
@@ -21,7 +25,7 @@ def stocked_valuations(valuations: DataFrame, materials: DataFrame) -> DataFrame
     plants = materials.select(MATERIAL, F.inline("plants"))
     return (
         valuations.where(F.col(STOCK_PRICE) != 0)
-        .withColumnRenamed("valuation_area_bwkey", PLANT)
+        .withColumnRenamed(VALUATION_AREA, PLANT)
         .join(plants.where(~F.col("mrp_type_dismm").isin(*NOT_STOCKED)), [MATERIAL, PLANT])
     )
 
@@ -30,12 +34,42 @@ def stock_cost(valuations: DataFrame, materials: DataFrame) -> DataFrame:
     """Each stocked valuation, converted to the unit in which its material is most often valued."""
     stocked = stored(stocked_valuations(valuations, materials))
     common = (
-        stocked.groupBy(MATERIAL, _STOCK_UNIT)
+        stocked.groupBy(MATERIAL, STOCK_UNIT)
         .count()
         .groupBy(MATERIAL)
-        .agg(most_frequent(_STOCK_UNIT, "count").alias("common_per_stock"))
+        .agg(most_frequent(STOCK_UNIT, "count").alias("common_per_stock"))
     )
-    converted = in_unit(STOCK_PRICE, _STOCK_UNIT, "common_per_stock")
+    converted = in_unit(STOCK_PRICE, STOCK_UNIT, "common_per_stock")
     return attach(stocked, common, [MATERIAL]).select(
         MATERIAL, PLANT, converted.alias(STOCK_PRICE), "mrp_type_dismm", "common_per_stock"
     )
+
+
+def carry_forward(history: DataFrame, valuations: DataFrame, run_day: str) -> DataFrame:
+    """The cost history after a day's valuations; applying the same day again changes nothing.
+
+    A period in force stays if it has the lowest cost that its material and plant are valued at, in
+    whatever unit. Otherwise it ends the day before, and that valuation opens a new one.
+    """
+    series, has_cost = [MATERIAL, VALUATION_AREA], both_positive(STOCK_PRICE, STOCK_UNIT)
+    cost = F.when(has_cost, exact_per_piece(STOCK_PRICE, STOCK_UNIT))
+    usable = valuations.dropna(subset=series).where(has_cost)
+    today = stored(top_per_group(usable, series, [cost, F.desc(STOCK_UNIT)], 1).drop("position"))
+
+    in_series = F.col(MATERIAL).isNotNull() & F.col(VALUATION_AREA).isNotNull()
+    is_open = (in_series & in_force(run_day)).eqNullSafe(True)
+    judged = stored(
+        history.where(is_open)
+        .join(today.select(*series, cost.alias("_cost")), series, "left")
+        .withColumn("_stays", (cost == F.col("_cost")).eqNullSafe(True))
+    )
+    staying = judged.where("_stays")
+    outdated = judged.where(~F.col("_stays") & (F.col(VALID_FROM) != run_day))
+    validity = {VALID_FROM: F.lit(run_day), VALID_TO: F.lit(OPEN_END)}
+    parts = [
+        history.where(~is_open),
+        staying,
+        outdated.withColumn(VALID_TO, F.lit(days_after(run_day, -1))),
+        missing_from(today, staying, series).withColumns(validity),
+    ]
+    return union_all(parts).select(history.columns).distinct()

@@ -1,6 +1,9 @@
 """How the nightly tables follow from the extracts and from each other."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from hashlib import sha256
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,52 +18,96 @@ from pricepact.plans.nightly import (
     pricing,
     stock,
 )
+from pricepact.plans.nightly.dated import DatedCustomers, DatedMaterials
 from pricepact.rules import HOME_ORGANIZATION, RUN_DAY
 from pricepact.session import side_by_side
 from pricepact.sources.catalog import rebuild_managed_table
 from pricepact.sources.csv_files import with_text_files
 from pricepact.sources.extracts import Extracts
-from pricepact.sources.publishing import TableStore
+from pricepact.sources.publishing import NotPublished, TableStore
 from pricepact.sources.scratch import scratch_path, stored
 
+_log = logging.getLogger(__name__)
+
 
 class Tables(Protocol):
-    """Anything that hands out the nightly tables by name: a `TableStore` or `NightlyTables`."""
+    """Anything that hands out the nightly tables by name: `LiveTables` or `NightlyTables`."""
 
     spark: SparkSession
 
     def read(self, name: str) -> DataFrame: ...
 
 
+class LiveTables:
+    """An organization's published tables, each in its last good version, whatever its day."""
+
+    def __init__(self, store: TableStore, organization: str = HOME_ORGANIZATION):
+        self.spark, self._store, self._organization = store.spark, store, organization
+
+    def read(self, name: str) -> DataFrame:
+        self._run_day(name)
+        return self._store.read(name)
+
+    def check(self, *names: str) -> None:
+        """Raise `NotPublished` unless all are there, and warn if they are of different days."""
+        days = {name: self._run_day(name) for name in names}
+        if len(set(days.values())) > 1:
+            _log.warning("answering from tables of different run days: %s", days)
+        else:
+            _log.info("answering from %s", days)
+
+    def _run_day(self, name: str) -> str:
+        live = self._store.live(name)
+        if live is None or live.tags.get("organization") != self._organization:
+            where = f"for organization {self._organization} in {self._store.root}"
+            raise NotPublished(f"table {name} has not been published {where}")
+        return live.label
+
+
+@dataclass(frozen=True)
 class NightlyTables:
     """The nightly tables of one run day; each has a method of its name that builds it.
 
-    `read` takes a table from `store` if it is published there for this run day, and builds it
-    otherwise. With a `catalog_table`, the invoice extract goes through that managed table.
+    `read` takes a table from `store` if it is published there for this run day, organization and
+    digest of further `inputs`, and builds it otherwise. With a `catalog_table`, the invoice extract
+    goes through that managed table.
     """
 
-    def __init__(
-        self,
-        extracts: Extracts,
-        run_day: str = RUN_DAY,
-        organization: str = HOME_ORGANIZATION,
-        store: TableStore | None = None,
-        catalog_table: str | None = None,
-    ):
-        self.spark = extracts.spark
-        self.extracts = extracts
-        self.run_day = checked_day(run_day)
-        self.organization = organization
-        self.store = store
-        self.catalog_table = catalog_table
+    extracts: Extracts
+    run_day: str = RUN_DAY
+    organization: str = HOME_ORGANIZATION
+    inputs: str = ""
+    store: TableStore | None = None
+    catalog_table: str | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.extracts.spark
+
+    @property
+    def tags(self) -> dict[str, str]:
+        """What a published version records besides its day."""
+        return {"organization": self.organization, "inputs": self.inputs}
 
     def on(self, run_day: str) -> "NightlyTables":
         """The same tables as they stand on another day."""
-        return NightlyTables(self.extracts, run_day, self.organization, self.store)
+        return replace(self, run_day=checked_day(run_day), catalog_table=None)
+
+    def over_time(self) -> tuple[DatedCustomers, DatedMaterials]:
+        """Both kinds of eligibility for many days at once."""
+        source = (self.extracts, self.organization)
+        return DatedCustomers(*source), DatedMaterials(*source)
+
+    def for_materials(self, narrow: Callable[[DataFrame], DataFrame]) -> "NightlyTables":
+        """Tables for reading that, where they have to be built, skip what `narrow` leaves out."""
+        names = ("materials", "price_records", "invoice_lines")
+        narrowed = {name: narrow(self.extracts[name]) for name in names}
+        return replace(self, extracts=self.extracts.replacing(**narrowed), catalog_table=None)
 
     def is_published(self, name: str) -> bool:
-        """Whether the table's live version is that of the run day."""
-        return self.store is not None and self.store.label(name) == self.run_day
+        """Whether the table's live version is the one that would be built."""
+        live = self.store.live(name) if self.store else None
+        return live is not None and (live.label, live.tags) == (self.run_day, self.tags)
 
     def read(self, name: str) -> DataFrame:
         """The table as published, or else freshly built."""
@@ -171,7 +218,9 @@ def open_tables(
         stacked = conditions.read_sources(spark, conditions_dir)
         extracts = extracts.replacing(agreement_conditions=stacked)
     store = TableStore(spark, published_dir) if published_dir else None
-    return NightlyTables(extracts, run_day, organization, store)
+    overrides = repr((sorted((text_files or {}).items()), conditions_dir or None))
+    inputs = sha256(overrides.encode()).hexdigest()[:12]
+    return NightlyTables(extracts, checked_day(run_day), organization, inputs, store)
 
 
 def publisher(
@@ -190,4 +239,4 @@ def publisher(
     """
     tables = open_tables(spark, data_dir, run_day, **options)
     store = TableStore(spark, output_dir or scratch_path(spark, "published"), view_database)
-    return NightlyTables(tables.extracts, tables.run_day, tables.organization, store, catalog_table)
+    return replace(tables, store=store, catalog_table=catalog_table)

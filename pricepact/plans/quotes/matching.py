@@ -8,7 +8,7 @@ factors, and only results that list every match multiply them out.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,6 +62,10 @@ class Matches:
         holders = self.holders.select(PROJECT, *_HOLDER_COLUMNS)
         return fan_out_join(self.terms, holders, [PROJECT, AGREEMENT])
 
+    def row_counts(self) -> DataFrame:
+        """Each request's number of matches, if it has any, without listing them."""
+        return self.terms.groupBy(PROJECT).agg(F.sum("holder_rows").alias("row_count"))
+
     def listing(self) -> DataFrame:
         """Every single match in the short form of `MATCH_SCHEMA`."""
         return self.rows().select(*StructType.fromDDL(MATCH_SCHEMA).names)
@@ -99,39 +103,63 @@ def find_matches(
 def select_holders(requests: Requests, tables: Tables, details: Sequence[str] = ()) -> DataFrame:
     """Each request's customer eligibility rows, by its route switches and its choice of customers.
 
-    One pass over the table serves all kinds of request: a row is looked up by its customer, and by
-    its sales office, the finest attribute. The other six attributes are then checked, so a request
-    that leaves out a key selects nothing.
+    A batch of requests is joined to the table. A lone request's choices become filters instead,
+    which reach the scan.
     """
-    eligibility, choices = side_by_side(
+    columns = list(dict.fromkeys((PROJECT, *_HOLDER_COLUMNS, *details)))
+    if requests.lone:
+        return _lone_holders(requests, tables).select(columns)
+    eligibility, listed = side_by_side(
         tables.spark,
         lambda: tables.read("customer_eligibility"),
-        lambda: stored(_choices(requests, tables.read("hierarchy_edges"))),
+        lambda: stored(_listed_customers(requests, tables.read("hierarchy_edges"))),
     )
-    lookups = f"stack(2, true, {CUSTOMER}, false, {ATTRIBUTES[_OFFICE]}) AS (_listed, _choice)"
-    is_chosen = " AND ".join(f"array_contains(_{key}, {ATTRIBUTES[key]})" for key in _OTHER_KEYS)
+    eligibility = eligibility.select(*dict.fromkeys((*columns[1:], *ATTRIBUTES.values())))
+    selections = []
+    if BY_ATTRIBUTES in requests.modes:
+        eligibility = stored(eligibility)
+        selections.append(chosen_by_attributes(requests, eligibility))
+    selections.append(fan_out_join(eligibility, listed, [CUSTOMER]))
+    return union_all(selections).where(route_is_switched_on()).select(columns)
+
+
+def route_is_switched_on() -> Column:
+    """Whether a request's `eligibility_options` allow the route of a holding."""
     switch = F.array_position(F.lit(list(ROUTES)), F.col(ROUTE)).cast("int")
-    return (
-        eligibility.selectExpr("*", lookups)
-        .join(choices, ["_listed", "_choice"])
-        .where(switched_on("eligibility_options", switch) & F.expr(f"_listed OR {is_chosen}"))
-        .select(*dict.fromkeys((PROJECT, *_HOLDER_COLUMNS, *details)))
-    )
+    return switched_on("eligibility_options", switch)
 
 
-def _choices(requests: Requests, edges: DataFrame) -> DataFrame:
-    """A `_choice` per `_listed` customer, and per chosen office with the other keys' values."""
-    request = (PROJECT, "eligibility_options")
-    listed = (
-        requests.customers(edges)
-        .join(requests.accepted(), PROJECT)
-        .selectExpr(*request, "true AS _listed", f"{CUSTOMER} AS _choice")
-    )
+def chosen_by_attributes(requests: Requests, customers: DataFrame) -> DataFrame:
+    """Each customer row with the id and the switches of every request whose attributes select it.
+
+    They are joined on the sales office, the finest attribute, and the other six are then checked,
+    so a request that leaves out a key selects nothing.
+    """
     values = (chosen_values(key).alias(f"_{key}") for key in _OTHER_KEYS)
+    office = ATTRIBUTES[_OFFICE]
     offices = (
         requests.accepted()
         .where(F.col("mode") == BY_ATTRIBUTES)
-        .select(*request, *values, chosen_values(_OFFICE).alias("_choice"))
-        .withColumns({"_listed": F.lit(False), "_choice": F.explode("_choice")})
+        .select(PROJECT, "eligibility_options", *values, chosen_values(_OFFICE).alias(office))
+        .withColumn(office, F.explode(office))
     )
-    return union_all([listed, offices])
+    chosen = " AND ".join(f"array_contains(_{key}, {ATTRIBUTES[key]})" for key in _OTHER_KEYS)
+    return fan_out_join(customers, offices, [office]).where(chosen)
+
+
+def _lone_holders(requests: Requests, tables: Tables) -> DataFrame:
+    request = requests.lone
+    switches = request["eligibility_options"] if requests.modes else ""
+    routes = [route for route, switch in zip(ROUTES, switches) if switch == "1"]
+    rows = tables.read("customer_eligibility").where(F.col(ROUTE).isin(routes))
+    if request["mode"] == BY_ATTRIBUTES:
+        for key, column in ATTRIBUTES.items():
+            rows = rows.where(F.col(column).isin(request["chosen"][key] or []))
+        return rows.withColumn(PROJECT, F.lit(request[PROJECT]))
+    listed = stored(requests.customers(tables.read("hierarchy_edges")))
+    return fan_out_join(requests.skip_others(rows, listed, CUSTOMER), listed, [CUSTOMER])
+
+
+def _listed_customers(requests: Requests, edges: DataFrame) -> DataFrame:
+    switches = requests.accepted().select(PROJECT, "eligibility_options")
+    return requests.customers(edges).join(switches, PROJECT)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepact.columns import PROJECT
 from pricepact.plans.nightly.conditions import covered_materials
 from pricepact.plans.nightly.refresh import refresh
-from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher
-from pricepact.plans.quotes import advice, reports, statistics
+from pricepact.plans.nightly.tables import LiveTables, NightlyTables, open_tables, publisher
+from pricepact.plans.quotes import advice, reports, revalidation, statistics
 from pricepact.plans.quotes.matching import Matches, find_matches, select_holders
 from pricepact.plans.quotes.requests import Requests
 from pricepact.session import side_by_side
 from pricepact.sources.csv_files import with_lookup_files, write_reports
-from pricepact.sources.scratch import scratch_path, stored
+from pricepact.sources.scratch import result_only, scratch_path, stored
 
 
 def quote_request_run(
@@ -38,7 +38,8 @@ def quote_request_run(
         refresh(tables, reports.REQUIRED_TABLES)
     texts = with_lookup_files(tables.extracts["code_texts"], lookup_files or {})
     output_dir = output_dir or scratch_path(spark, "reports")
-    return reports.answer(_requests(tables), tables.store, texts, output_dir)
+    live = LiveTables(tables.store, tables.organization)
+    return result_only(spark, lambda: reports.answer(_requests(tables), live, texts, output_dir))
 
 
 def material_summary_report(
@@ -49,11 +50,12 @@ def material_summary_report(
     This is the sheet from which a quote is priced, so unknown materials keep their line too.
     """
     tables = open_tables(spark, data_dir, **options)
+    requested = tables.for_materials(_requests(tables).narrow)
     matches, descriptions, stock_cost = side_by_side(
         spark,
         lambda: _report_matches(tables, reports.SUMMARY),
-        lambda: tables.read("material_descriptions"),
-        lambda: tables.read("stock_cost"),
+        lambda: requested.read("material_descriptions"),
+        lambda: requested.read("stock_cost"),
     )
     rows = reports.material_summary(matches, descriptions, stock_cost)
     return _written(rows, matches, reports.SUMMARY, output_dir)
@@ -166,6 +168,16 @@ def best_agreement_per_quote(spark: SparkSession, data_dir: str, **options) -> D
     return advice.best_agreements(_matches(open_tables(spark, data_dir, **options)))
 
 
+def quote_revalidation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The best costs that differ today from the answer of the day a request was submitted.
+
+    An open quote needs a new price, or another agreement, for each of them.
+    """
+    tables = open_tables(spark, data_dir, **options)
+    requests, master = _requests(tables), tables.customer_master()
+    return revalidation.changed_quotes(requests, tables.run_day, master, *tables.over_time())
+
+
 def quote_cost_vs_stock(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each requested material's lowest agreed cost against the cost of supplying it from stock.
 
@@ -229,6 +241,8 @@ def _report_matches(tables: NightlyTables, report: reports.Report) -> Matches:
 def _written(
     rows: DataFrame, matches: Matches, report: reports.Report, output_dir: str | None
 ) -> DataFrame:
-    rows, root = stored(rows), output_dir or scratch_path(rows.sparkSession, "reports")
-    write_reports(rows, matches.requests.accepted().select(PROJECT), root, report.folder)
+    root = output_dir or scratch_path(rows.sparkSession, "reports")
+    projects = matches.requests.accepted().select(PROJECT)
+    rows, counts = (rows, matches.row_counts()) if report == reports.LONG else (stored(rows), None)
+    write_reports(rows, projects, root, report.folder, counts=counts)
     return rows

@@ -21,7 +21,7 @@ from pricepact.columns import (
 from pricepact.functions.codes import switched_on
 from pricepact.operators.joins import attach, optional_join, union_all
 from pricepact.operators.lookups import decode
-from pricepact.plans.nightly.tables import Tables
+from pricepact.plans.nightly.tables import LiveTables
 from pricepact.plans.quotes.matching import Matches, find_matches
 from pricepact.plans.quotes.requests import OK, Requests
 from pricepact.plans.quotes.statistics import RATE_STATS, STOCK_STATS, rate_stats, stock_stats
@@ -164,19 +164,19 @@ def long_lines(matches: Matches) -> DataFrame:
     return matches.rows().selectExpr(PROJECT, *named)
 
 
-def answer(requests: Requests, tables: Tables, code_texts: DataFrame, output_dir: str) -> DataFrame:
+def answer(
+    requests: Requests, tables: LiveTables, code_texts: DataFrame, output_dir: str
+) -> DataFrame:
     """Write the reports that the accepted requests choose; all requests share one set of joins.
 
     Returns (project_id, report, status, row_count), with the report 'none' for a rejected request.
     Raises `NotPublished` before anything is written if one of the tables is missing.
     """
-    published = {name: tables.read(name) for name in REQUIRED_TABLES}
+    tables.check(*REQUIRED_TABLES)
     matches = find_matches(requests, tables, _CUSTOMER_DETAILS, _CONDENSED_COLUMNS)
     builders = {
-        SUMMARY: partial(
-            material_summary,
-            descriptions=published["material_descriptions"],
-            stock_cost=published["stock_cost"],
+        SUMMARY: lambda chosen: material_summary(
+            chosen, tables.read("material_descriptions"), tables.read("stock_cost")
         ),
         CUSTOMERS: partial(customer_list, code_texts=code_texts),
         CONDENSED: condensed_terms,
@@ -187,8 +187,9 @@ def answer(requests: Requests, tables: Tables, code_texts: DataFrame, output_dir
         projects = report.chosen_by(requests.accepted()).select(PROJECT)
         if projects.isEmpty():
             return projects
-        rows = builders[report](matches.only(projects))
-        counts = write_reports(rows, projects, output_dir, report.folder)
+        chosen = matches.only(projects)
+        rows, known = builders[report](chosen), chosen.row_counts() if report == LONG else None
+        counts = write_reports(rows, projects, output_dir, report.folder, counts=known)
         return counts.withColumns({"report": F.lit(report.name), "status": F.lit(OK)})
 
     written = side_by_side(tables.spark, *(partial(write, report) for report in builders))

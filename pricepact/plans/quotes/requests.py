@@ -1,14 +1,15 @@
 """Quote requests: checking them, and turning their uploads into customer and material numbers."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricepact.columns import CUSTOMER, MATERIAL, PROJECT
 from pricepact.functions.codes import is_set, padded
-from pricepact.operators.joins import fan_out_join, found_in, union_all
+from pricepact.operators.joins import fan_out_join, found_in
 from pricepact.plans.nightly.hierarchy import path_ends
 from pricepact.rules import CUSTOMER_WIDTH, MATERIAL_WIDTH
 from pricepact.sources.csv_files import read_upload
@@ -17,6 +18,9 @@ from pricepact.sources.filesystem import Location
 OK = "ok"
 BY_CUSTOMERS, BY_HIERARCHIES, BY_ATTRIBUTES = "customers", "hierarchies", "attributes"
 
+# Up to so many numbers of a lone request become a filter that the scan can use to skip files.
+MAX_LITERALS = 2_000
+
 # The keys by which a request can select customers, and the eligibility column behind each.
 ATTRIBUTES = {
     "vertical_market": "vertical_mkt_desc",
@@ -47,15 +51,17 @@ class Requests:
 
     `headers` has one row per request with its choices, `mode` and `status`. The lines are those
     that accepted requests uploaded, as (project_id, line); customer lines also have the `mode`.
+    A batch of one submission has its header in `lone`, with the `chosen` values of each attribute.
     """
 
     headers: DataFrame
     customer_lines: DataFrame
     material_lines: DataFrame
+    lone: Row | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Requests":
-        """Requests that carry their uploads as arrays of lines; the table may be a stream."""
+        """Requests that carry their uploads as arrays of lines."""
         checked = validate(table)
         accepted = checked.where(F.col("status") == OK)
         return cls(
@@ -73,7 +79,8 @@ class Requests:
                 given[upload] = None
         fields = (F.lit(value).cast("string").alias(name) for name, value in given.items())
         headers = validate(spark.range(0, 1, 1, 1).select(*fields))
-        header = headers.first()
+        chosen = F.struct(*(chosen_values(key).alias(key) for key in ATTRIBUTES))
+        header = headers.withColumn("chosen", chosen).first()
 
         def lines(upload: str) -> DataFrame:
             if header["status"] != OK or header[upload] is None:
@@ -82,12 +89,29 @@ class Requests:
                 F.lit(header[PROJECT]).alias(PROJECT), F.lit(header["mode"]).alias("mode"), "line"
             )
 
-        return cls(headers, lines("customer_file"), lines("material_file").drop("mode"))
+        return cls(headers, lines("customer_file"), lines("material_file").drop("mode"), header)
 
     def only(self, projects: DataFrame) -> "Requests":
         """The requests whose `project_id` is among `projects`."""
-        parts = (self.headers, self.customer_lines, self.material_lines)
-        return Requests(*(rows.join(projects, PROJECT, "left_semi") for rows in parts))
+        parts = ("headers", "customer_lines", "material_lines")
+        chosen = {part: getattr(self, part).join(projects, PROJECT, "left_semi") for part in parts}
+        return replace(self, **chosen)
+
+    @cached_property
+    def modes(self) -> set[str]:
+        """The ways of choosing customers that the accepted requests use."""
+        if self.lone:
+            return {self.lone["mode"]} if self.lone["status"] == OK else set()
+        return set(self.accepted().agg(F.collect_set("mode")).first()[0])
+
+    def skip_others(self, table: DataFrame, numbers: DataFrame, key: str) -> DataFrame:
+        """Prepare a table for a join with `numbers`: a lone request's few go into its scan."""
+        if not self.lone:
+            return table
+        listed = numbers.select(key).limit(MAX_LITERALS + 1).collect()
+        if len(listed) > MAX_LITERALS:
+            return table
+        return table.where(F.col(key).isin(sorted({row[key] for row in listed})))
 
     def accepted(self) -> DataFrame:
         return self.headers.where(F.col("status") == OK)
@@ -102,21 +126,25 @@ class Requests:
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of a table whose material any of the requests lists."""
-        return found_in(table, self.materials(), [MATERIAL])
+        listed = self.materials()
+        return found_in(self.skip_others(table, listed, MATERIAL), listed, [MATERIAL])
+
+    def numbers(self, mode: str) -> DataFrame:
+        """(project_id, customer_kunnr) for each uploaded line of the requests in that mode."""
+        lines = self.customer_lines.where(is_set("line") & (F.col("mode") == mode))
+        return lines.select(PROJECT, padded("line", CUSTOMER_WIDTH).alias(CUSTOMER))
 
     def customers(self, edges: DataFrame) -> DataFrame:
         """(project_id, customer_kunnr) for each listed customer or end of a listed node's paths.
 
-        A node is walked once, however many requests list it.
+        A node is walked once, however many requests list it; if none does, `edges` is not read.
         """
-        numbers = self.customer_lines.where(is_set("line")).select(
-            PROJECT, "mode", padded("line", CUSTOMER_WIDTH).alias("node")
-        )
-        listed = numbers.where(F.col("mode") == BY_CUSTOMERS).withColumnRenamed("node", CUSTOMER)
-        nodes = numbers.where(F.col("mode") == BY_HIERARCHIES)
+        listed = self.numbers(BY_CUSTOMERS)
+        if BY_HIERARCHIES not in self.modes:
+            return listed
+        nodes = self.numbers(BY_HIERARCHIES).toDF(PROJECT, "node")
         ends = path_ends(nodes.select("node").distinct(), edges)
-        expanded = fan_out_join(ends, nodes, ["node"])
-        return union_all([listed, expanded]).select(PROJECT, CUSTOMER)
+        return listed.union(fan_out_join(ends, nodes, ["node"]).select(PROJECT, CUSTOMER))
 
 
 def validate(requests: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ HOME_ORGANIZATION = "1000"
 # The ERP's text for "no date". As a pricing date it lets a percentage follow the current list.
 NO_DATE = "00000000"
 
+# The last day of a period that has no end yet.
+OPEN_END = "99991231"
+
 # Widths to which the ERP pads its numbers with zeros.
 CUSTOMER_WIDTH = 10
 MATERIAL_WIDTH = 18

@@ -1,23 +1,62 @@
 """Managed tables in the session's catalog."""
 
+from collections.abc import Iterable
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricepact.operators.joins import union_all
+from pricepact.session import side_by_side
+from pricepact.sources.erp import ErpTable
 from pricepact.sources.scratch import scratch_path
 
 
 def rebuild_managed_table(rows: DataFrame, table: str) -> DataFrame:
-    """Create the managed Parquet table or replace it, and return it as read back."""
-    rows.write.format("parquet").mode("overwrite").saveAsTable(table)
-    return rows.sparkSession.table(table)
+    """Create the managed Parquet table or replace it, and return it as read back.
 
+    The rows go to `<table>_spare`, which then swaps names with the table. So a rebuild that fails
+    leaves the table as it was, and the next one completes a swap that was cut short.
+    """
+    spark, spare, leaving = rows.sparkSession, f"{table}_spare", f"{table}_leaving"
 
-def scratch_table_name(spark: SparkSession, name: str) -> str:
-    """A table name in a new database whose files last as long as the application."""
+    def rename(old: str, new: str) -> None:
+        if spark.catalog.tableExists(old) and not spark.catalog.tableExists(new):
+            spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+    def finish_swap() -> None:
+        rename(spare, table)
+        rename(leaving, spare)
+
+    if spark.catalog.tableExists(leaving):
+        finish_swap()
+    rows.write.format("parquet").mode("overwrite").saveAsTable(spare)
+    rename(table, leaving)
+    finish_swap()
+    return spark.table(table)
+
+
+def load_database(spark: SparkSession, database: str, tables: Iterable[ErpTable]) -> DataFrame:
+    """Create or replace the tables, and give (table_name, row_count, key_count) as read back."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", args={"database": database})
+
+    def load(table: ErpTable) -> DataFrame:
+        table.rows.write.format("parquet").mode("overwrite").saveAsTable(f"{database}.{table.name}")
+        return spark.table(f"{database}.{table.name}").agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.key).alias("key_count"),
+        )
+
+    return union_all(side_by_side(spark, *(partial(load, table) for table in tables)))
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """A new database whose files last as long as the application."""
     database = f"pricepact_{uuid4().hex}"
     spark.sql(
         "CREATE DATABASE IDENTIFIER(:database) LOCATION :folder",
         args={"database": database, "folder": scratch_path(spark, "database")},
     )
-    return f"{database}.{name}"
+    return database

@@ -31,8 +31,12 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_end: str | None =
 
 
 def read_upload(spark: SparkSession, path: str) -> DataFrame:
-    """An uploaded list as the text column `line`."""
-    return read_csv(spark, path, "line string")
+    """An uploaded list as the text column `line`.
+
+    People type these, so each line stands alone: a stray quote cannot swallow those after it, and
+    line ends may be mixed.
+    """
+    return spark.read.schema("line string").options(**DIALECT).csv(path)
 
 
 def read_upload_folders(spark: SparkSession, root: str, line_end: str | None = None) -> DataFrame:
@@ -66,24 +70,29 @@ def with_lookup_files(code_texts: DataFrame, files: Mapping[str, str]) -> DataFr
 
 
 def write_reports(
-    rows: DataFrame, projects: DataFrame, root: str, name: str, rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame,
+    projects: DataFrame,
+    root: str,
+    name: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Write each project's rows to `<root>/report=<project_id>_<name>/`, all projects at once.
 
     Each folder is replaced and all others are left alone. A large report is dealt over several
     tasks and files. A project without rows gets an empty file, so that no earlier answer lingers.
-    Returns each project's `row_count`.
+    Returns each project's `row_count`. A caller who knows these `counts` spares storing the rows.
     """
-    rows = stored(rows)
-    counts = rows.groupBy(PROJECT).agg(F.count("*").alias("row_count"))
+    if counts is None:
+        rows = stored(rows)
+        counts = rows.groupBy(PROJECT).agg(F.count("*").alias("row_count"))
     counts = stored(projects.join(counts, PROJECT, "left").fillna({"row_count": 0}))
     files = F.least(F.ceil(F.col("row_count") / rows_per_file), F.lit(MAX_FILES_PER_REPORT))
     # Writing costs per file, not per byte, so Spark must not merge these tasks for being small.
     tasks = max(tasks_for(rows), MAX_FILES_PER_REPORT)
     dealt = (
-        rows.withColumn("_position", F.monotonically_increasing_id())
-        .join(counts, PROJECT)
-        .repartition(tasks, PROJECT, F.pmod(F.xxhash64("_position"), files))
+        rows.join(counts, PROJECT)
+        .repartition(tasks, PROJECT, F.pmod(F.xxhash64(*rows.columns), files))
         .select(*rows.columns)
     )
     unanswered = counts.where("row_count = 0").repartition(tasks_for(counts), PROJECT)

@@ -1,6 +1,7 @@
-"""The extracts, assembled from the ERP's own tables where a warehouse keeps those one by one."""
+"""From the ERP's own tables, as a warehouse keeps them one by one, to the extracts and back."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,34 @@ _TEXTS = {
     "material_type": ("t134t", "material_type_mtart", "material_type_descr_mtbez"),
     "material_status": ("t141t", "plantspmatl_status_mmsta", "description_mtstb"),
     "supplier": ("lfa1", "vendor_lifnr", "name_name1"),
-    "location": ("zvlocation", "plant_location", "NULL"),
+    "location": ("zvlocation", "plant_location", None),
 }
 
 
+class ErpTable(NamedTuple):
+    name: str
+    rows: DataFrame
+    key: str
+
+
+def take_apart(extract: Callable[[str], DataFrame]) -> Iterator[ErpTable]:
+    """The ERP tables that `assemble` reads; quote requests are none of them."""
+    for name, parts in _ROWS.items():
+        if name == "quote_requests":
+            continue
+        rows = extract(name)
+        key, lists = rows.columns[0], [column for column in rows.columns if column in _LISTS]
+        for part in parts:
+            own = rows.where(F.col("source") == part.upper()) if len(parts) > 1 else rows
+            yield ErpTable(part, own.drop("source", *lists), key)
+        for column in lists:
+            yield ErpTable(_LISTS[column], rows.select(key, F.inline(F.array_compact(column))), key)
+    for kind, (table, code, text) in _TEXTS.items():
+        of_kind = extract("code_texts").where(F.col("kind") == kind).drop("kind")
+        names = {"code": code, "description": text or "description"}
+        yield ErpTable(table, of_kind.withColumnsRenamed(names), code)
+
+
 def assemble(name: str, erp_table: Callable[[str], DataFrame]) -> DataFrame:
     """The extract of that name; `erp_table` reads an ERP table by its lower-case name.
 
@@ -53,7 +78,7 @@ def assemble(name: str, erp_table: Callable[[str], DataFrame]) -> DataFrame:
     if name == "code_texts":
         parts = [
             erp_table(table).withColumns(
-                {"kind": F.lit(kind), "code": F.col(code), "description": F.expr(text)}
+                {"kind": F.lit(kind), "code": F.col(code), "description": F.expr(text or "NULL")}
             )
             for kind, (table, code, text) in _TEXTS.items()
         ]

@@ -1,7 +1,7 @@
 """Publishing a table so that readers always find a complete version of it.
 
     <root>/<table>/data-<n % 3>/        the Parquet files of push number n
-    <root>/<table>/live/<n>-<label>     an empty file, created once those are complete
+    <root>/<table>/live/<n>-<label>     an empty file, created once those are complete and counted
 
 Readers follow the highest number in `live`. A push writes next to the live version and goes live by
 creating one file, so there is no moment without a table and no need for an atomic rename. The three
@@ -10,11 +10,13 @@ who are still at work on it. A table must have only one writer at a time.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import parse_qsl, urlencode
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pricepact.sources.filesystem import Location
 
@@ -26,9 +28,16 @@ class NotPublished(LookupError):
     """A table that a job needs has never been published."""
 
 
-class _Version(NamedTuple):
+class IncompleteWrite(OSError):
+    """A new version reads back with another number of rows than were written."""
+
+
+class Version(NamedTuple):
+    """A push; its `tags` say what else the rows depend on, and are part of the marker's name."""
+
     number: int
     label: str
+    tags: dict[str, str]
 
 
 class TableStore:
@@ -43,55 +52,67 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database
 
-    def publish(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, label: str = "", tags: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Make the rows the table's live version, and return them as read back."""
-        with self.staging(name, rows, label) as staged:
+        with self.staging(name, rows, label, tags) as staged:
             return staged
 
     @contextmanager
-    def staging(self, name: str, rows: DataFrame, label: str = "") -> Iterator[DataFrame]:
-        """Write a new version and yield it for checks; it goes live unless the block raises.
+    def staging(
+        self, name: str, rows: DataFrame, label: str = "", tags: Mapping[str, str] | None = None
+    ) -> Iterator[DataFrame]:
+        """Write a new version, count it, and yield it for checks; it goes live unless one raises.
 
         A version that fails its checks is removed. What a killed push leaves is in the folder that
         the next push replaces.
         """
-        live = self._live(name)
+        live = self.live(name)
         number = live.number + 1 if live else 0
-        folder = self._folder(name, number)
-        rows.write.mode("overwrite").parquet(folder)
+        folder, sent = self._folder(name, number), Observation()
+        rows.observe(sent, F.count("*").alias("rows")).write.mode("overwrite").parquet(folder)
         try:
-            yield self.spark.read.schema(rows.schema).parquet(folder)
+            staged = self.spark.read.schema(rows.schema).parquet(folder)
+            if (found := staged.count()) != sent.get["rows"]:
+                raise IncompleteWrite(f"{name}: wrote {sent.get['rows']} rows, but read {found}")
+            yield staged
         except Exception:
             Location(self.spark, folder).discard()
             raise
-        Location(self.spark, f"{self.root}/{name}/live/{number:08d}-{label}").create_empty()
-        _log.info("%s: version %d (%s) is live in %s", name, number, label, folder)
+        marker = f"{number:08d}-{label}" + (f"&{urlencode(tags)}" if tags else "")
+        Location(self.spark, f"{self.root}/{name}/live/{marker}").create_empty()
+        _log.info("%s: version %d (%s) is live with %d rows", name, number, label, found)
         self.update_view(name)
 
     def update_view(self, name: str) -> None:
         """Point the table's view, if the store keeps views, at the live version."""
         if self.database:
-            folder = Location(self.spark, self._folder(name, self._live(name).number)).uri()
+            folder = Location(self.spark, self._folder(name, self.live(name).number)).uri()
             view = f"{self.database}.{name}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
 
     def read(self, name: str) -> DataFrame:
         """The table's live version."""
-        live = self._live(name)
+        live = self.live(name)
         if live is None:
             raise NotPublished(f"table {name} has not been published in {self.root}")
         return self.spark.read.parquet(self._folder(name, live.number))
 
     def label(self, name: str) -> str | None:
         """The label of the live version, such as its run day; None if there is no version."""
-        live = self._live(name)
+        live = self.live(name)
         return live.label if live else None
 
-    def _live(self, name: str) -> _Version | None:
-        markers = Location(self.spark, f"{self.root}/{name}/live").names()
-        parts = (marker.partition("-") for marker in markers)
-        versions = [_Version(int(number), label) for number, _, label in parts if number.isdigit()]
-        return max(versions, default=None)
+    def live(self, name: str) -> Version | None:
+        """The version that readers get, if there is one."""
+        versions = []
+        for marker in Location(self.spark, f"{self.root}/{name}/live").names():
+            number, _, rest = marker.partition("-")
+            label, _, tags = rest.partition("&")
+            if number.isdigit():
+                versions.append(Version(int(number), label, dict(parse_qsl(tags, True))))
+        return max(versions, key=lambda version: version.number, default=None)
 
     def _folder(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/data-{number % _DATA_FOLDERS}"

@@ -57,4 +57,10 @@ SCHEMAS = {
     "code_texts": """
         kind string, code string, description string, zone_zzone string,
         type_of_industry_j1kftind string""",
+    "stock_cost_history": """
+        material_matnr string, valuation_area_bwkey string, valid_from_datab string,
+        valid_to_datbi string, standard_price_stprs decimal(11,2), price_unit_peinh int""",
+    "supplier_credit_notes": """
+        credit_note_id bigint, vendor_lifnr string, sales_deal_knumaag string, claim_month string,
+        posting_date_budat string, amount_wrbtr decimal(15,2)""",
 }

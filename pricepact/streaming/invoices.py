@@ -26,8 +26,9 @@ from pricepact.operators.joins import attach
 from pricepact.operators.periods import flag_in_force
 from pricepact.plans.nightly.invoices import LINE, TOP_ITEM_CODE, counts_for_top_item
 from pricepact.rules import BENEFICIARY_SCOPE, HOME_ORGANIZATION
+from pricepact.sources.scratch import stored
 from pricepact.streaming.runner import StreamJob
-from pricepact.streaming.tables import AppendTable, UpsertTable
+from pricepact.streaming.tables import HistoryTable, UpsertTable, days_of
 
 LATE_AFTER_DAYS = 3
 
@@ -116,23 +117,26 @@ def load_monitor(job: StreamJob) -> DataFrame:
 def lapsed_agreement_alerts(job: StreamJob, organization: str = HOME_ORGANIZATION) -> DataFrame:
     """Raise one alert for each delivery that cites an agreement not in force on its date.
 
-    Repeats are recognised in the table of alerts, so the stream keeps no state for the many
-    deliveries that are in order.
+    Repeats are recognised among the alerts of their own load day, so the stream keeps no state for
+    the many deliveries that are in order.
     """
-    alerts = AppendTable(job.extracts.spark, job.path("alerts"), _ALERTS)
+    alerts = HistoryTable(job.extracts.spark, job.path("alerts"), _ALERTS)
     citing = (
         job.source("invoice_lines")
         .where(is_set(AGREEMENT) & F.col(INVOICE_DAY).isNotNull())
-        .select(DELIVERY, *LINE, AGREEMENT, INVOICE_DAY)
+        .select(DELIVERY, *LINE, AGREEMENT, INVOICE_DAY, utc_date("loaded_at").alias("day"))
     )
 
     def check(batch: int, deliveries: DataFrame) -> None:
         scopes = job.extracts.latest("agreement_scopes")
         found = out_of_force(deliveries, scopes, organization).distinct()
-        alerts.write(batch, found.join(alerts.read(before=batch), DELIVERY, "left_anti"))
+        if batch > 0:
+            found = stored(found)
+            found = found.join(alerts.read(days_of(found), before=batch), DELIVERY, "left_anti")
+        alerts.write(batch, found)
 
     job.run(citing, check)
-    return alerts.read()
+    return alerts.read().drop("day")
 
 
 def out_of_force(

@@ -5,14 +5,15 @@ the checkpoint and the tables and is a scratch folder if not given; `files_per_b
 as in `StreamJob`; and those of `open_tables`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepact.plans.nightly.refresh import refresh
-from pricepact.plans.nightly.tables import NightlyTables, open_tables
+from pricepact.plans.nightly.tables import LiveTables
 from pricepact.sources.publishing import TableStore
-from pricepact.sources.scratch import scratch_path
 from pricepact.streaming import invoices, requests
-from pricepact.streaming.runner import StreamJob
+from pricepact.streaming.runner import open_stream
 
 
 def stream_top_item(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -20,7 +21,7 @@ def stream_top_item(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
     That spares reading all invoices again every night.
     """
-    job, _ = _open(spark, data_dir, **options)
+    job, _ = open_stream(spark, data_dir, **options)
     return invoices.top_items(job)
 
 
@@ -29,7 +30,7 @@ def stream_invoice_totals(spark: SparkSession, data_dir: str, **options) -> Data
 
     A line counts in its greatest delivery, even if a smaller one arrives later.
     """
-    job, _ = _open(spark, data_dir, **options)
+    job, _ = open_stream(spark, data_dir, **options)
     return invoices.document_totals(job)
 
 
@@ -38,7 +39,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str, **options) -> DataFr
 
     Sales figures are incomplete while deliveries lag. One that is sent twice counts once.
     """
-    job, _ = _open(spark, data_dir, **options)
+    job, _ = open_stream(spark, data_dir, **options)
     return invoices.load_monitor(job)
 
 
@@ -47,7 +48,7 @@ def stream_lapsed_agreement_alerts(spark: SparkSession, data_dir: str, **options
 
     The line can then be corrected before the supplier refuses its claim.
     """
-    job, tables = _open(spark, data_dir, **options)
+    job, tables = open_stream(spark, data_dir, **options)
     return invoices.lapsed_agreement_alerts(job, tables.organization)
 
 
@@ -56,11 +57,11 @@ def stream_quote_requests(spark: SparkSession, data_dir: str, **options) -> Data
 
     Nobody has to wait for a job to start. Matches and rejections go to tables of their own.
     """
-    job, tables = _open(spark, data_dir, **options)
+    job, tables = open_stream(spark, data_dir, **options)
     if tables.store is None:
-        tables.store = TableStore(spark, job.path("published"))
-        refresh(tables, ("hierarchy_edges", "customer_eligibility", "material_eligibility"))
-    return requests.answer_requests(job, tables.store)
+        tables = replace(tables, store=TableStore(spark, job.path("published")))
+        refresh(tables, requests.MATCHING_TABLES)
+    return requests.answer_requests(job, LiveTables(tables.store, tables.organization))
 
 
 def stream_material_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -68,7 +69,7 @@ def stream_material_demand(spark: SparkSession, data_dir: str, **options) -> Dat
 
     Such demand is a reason to ask the supplier for an agreement.
     """
-    job, _ = _open(spark, data_dir, **options)
+    job, _ = open_stream(spark, data_dir, **options)
     return requests.material_demand(job)
 
 
@@ -77,17 +78,4 @@ def stream_quote_conversion(spark: SparkSession, data_dir: str, **options) -> Da
 
     It measures which quotes are won. A sale counts if it is loaded within two weeks.
     """
-    return requests.quote_conversion(*_open(spark, data_dir, **options))
-
-
-def _open(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    every: str | None = None,
-    **options,
-) -> tuple[StreamJob, NightlyTables]:
-    tables = open_tables(spark, data_dir, **options)
-    folder = output_dir or scratch_path(spark, "stream")
-    return StreamJob(tables.extracts, folder, files_per_batch, every), tables
+    return requests.quote_conversion(*open_stream(spark, data_dir, **options))

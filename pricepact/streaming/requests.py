@@ -3,14 +3,16 @@
 Each function runs its stream and returns the resulting table.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.columns import CUSTOMER, DELIVERY, INVOICE_DAY, MATERIAL, PROJECT, QUANTITY
 from pricepact.functions.codes import padded
 from pricepact.functions.dates import date_text, utc_date
 from pricepact.operators.joins import triangle_join, union_all
-from pricepact.plans.nightly.tables import Tables
+from pricepact.plans.nightly.tables import LiveTables, Tables
 from pricepact.plans.quotes.matching import MATCH_SCHEMA, find_matches
 from pricepact.plans.quotes.requests import BY_ATTRIBUTES, OK, Requests, validate
 from pricepact.plans.quotes.statistics import match_counts
@@ -18,10 +20,11 @@ from pricepact.rules import MATERIAL_WIDTH
 from pricepact.session import side_by_side
 from pricepact.sources.scratch import stored
 from pricepact.streaming.runner import StreamJob
-from pricepact.streaming.tables import AppendTable, UpsertTable
+from pricepact.streaming.tables import AppendTable, HistoryTable, UpsertTable, days_of
 
 DEMAND_WINDOW_DAYS = 7
 CONVERSION_DAYS = 14
+MATCHING_TABLES = ("hierarchy_edges", "customer_eligibility", "material_eligibility")
 
 _STATUSES = f"{PROJECT} string, status string"
 _ANSWERS = f"""
@@ -36,7 +39,7 @@ _SALES = f"""
 _CONVERSIONS = f"{PROJECT} string, {CUSTOMER} string, {MATERIAL} string, {DELIVERY} bigint"
 
 
-def answer_requests(job: StreamJob, tables: Tables) -> DataFrame:
+def answer_requests(job: StreamJob, tables: LiveTables) -> DataFrame:
     """Answer each request once, from the tables as they are published when its batch runs.
 
     Writes the tables `matches` and `rejected`, and returns the counts for every request.
@@ -47,6 +50,7 @@ def answer_requests(job: StreamJob, tables: Tables) -> DataFrame:
     answers = AppendTable(spark, job.path("answers"), _ANSWERS)
 
     def answer(batch: int, submitted: DataFrame) -> None:
+        tables.check(*MATCHING_TABLES)
         requests = Requests.from_table(stored(submitted))
         found = find_matches(requests, tables)
         side_by_side(
@@ -82,13 +86,14 @@ def quote_conversion(job: StreamJob, tables: Tables) -> DataFrame:
     """Which quoted materials each request's customers bought within two weeks of it.
 
     Either side may arrive first and arbitrarily late, so a stream-stream join would hold all rows
-    in state, and a hot customer's in one partition. Here both sides are kept as tables. Each batch
-    joins its new requests to all sales, and its new sales to the earlier requests.
+    in state, and a hot customer's in one partition. Here both sides are kept as tables by day. Each
+    batch joins its new requests to the sales of the two weeks after them, and its new sales to the
+    earlier requests of the two weeks before.
     """
     spark = job.extracts.spark
-    customers = AppendTable(spark, job.path("quoted_customers"), _QUOTED_CUSTOMERS)
-    materials = AppendTable(spark, job.path("quoted_materials"), _QUOTED_MATERIALS)
-    sales = AppendTable(spark, job.path("sales"), _SALES)
+    customers = HistoryTable(spark, job.path("quoted_customers"), _QUOTED_CUSTOMERS)
+    materials = HistoryTable(spark, job.path("quoted_materials"), _QUOTED_MATERIALS)
+    sales = HistoryTable(spark, job.path("sales"), _SALES)
     conversions = AppendTable(spark, job.path("conversions"), _CONVERSIONS)
     sale = F.struct(DELIVERY, CUSTOMER, MATERIAL, INVOICE_DAY, "loaded_at")
     arrivals = union_all(
@@ -102,17 +107,20 @@ def quote_conversion(job: StreamJob, tables: Tables) -> DataFrame:
         arrived = stored(arrived)
         requests = Requests.from_table(arrived.where("request IS NOT NULL").select("request.*"))
         by_list = requests.accepted().where(F.col("mode") != BY_ATTRIBUTES)
-        quoted = requests.materials().join(by_list.select(PROJECT, "submitted_at"), PROJECT)
-        edges = tables.read("hierarchy_edges")
+        dated = by_list.select(PROJECT, "submitted_at", utc_date("submitted_at").alias("day"))
+        buyers = requests.customers(tables.read("hierarchy_edges")).distinct().join(dated, PROJECT)
+        sold = arrived.where("sale IS NOT NULL").select("sale.*")
         new_customers, new_materials, new_sales = side_by_side(
             spark,
-            lambda: customers.write(batch, requests.customers(edges).distinct()),
-            lambda: materials.write(batch, quoted.distinct()),
-            lambda: sales.write(batch, arrived.where("sale IS NOT NULL").select("sale.*")),
+            lambda: customers.write(batch, buyers.drop("submitted_at")),
+            lambda: materials.write(batch, requests.materials().distinct().join(dated, PROJECT)),
+            lambda: sales.write(batch, sold.withColumn("day", utc_date("loaded_at"))),
         )
-        found = [following(new_customers, new_materials, sales.read())]
+        later_sales = sales.read(_days_in_reach(new_materials, direction=1))
+        found = [following(new_customers, new_materials, later_sales)]
         if batch > 0:
-            earlier = (customers.read(before=batch), materials.read(before=batch))
+            days = _days_in_reach(new_sales, direction=-1)
+            earlier = (table.read(days, before=batch) for table in (customers, materials))
             found.append(following(*earlier, new_sales))
         conversions.write(batch, union_all(found))
 
@@ -128,26 +136,18 @@ def quote_conversion(job: StreamJob, tables: Tables) -> DataFrame:
 
 
 def following(customers: DataFrame, materials: DataFrame, sales: DataFrame) -> DataFrame:
-    """The sales of a quoted material to a quoted customer in the two weeks after the request.
-
-    Each side is first cut to the time span that the other can reach, which lets the scans skip most
-    of the history.
-    """
+    """The sales of a quoted material to a quoted customer in the two weeks after the request."""
     span = CONVERSION_DAYS * 86_400_000_000
     submitted, loaded = F.unix_micros("submitted_at"), F.unix_micros("loaded_at")
-    first_quote, last_quote = materials.agg(F.min(submitted), F.max(submitted)).first()
-    first_sale, last_sale = sales.agg(F.min(loaded), F.max(loaded)).first()
-    if first_quote is not None and first_sale is not None:
-        sales = sales.where(_within("loaded_at", first_quote, last_quote + span))
-        materials = materials.where(_within("submitted_at", first_sale - span, last_sale))
+    sides = (rows.drop("day") for rows in (sales, materials, customers))
     return (
-        triangle_join(sales, materials, customers, (CUSTOMER, MATERIAL, PROJECT))
+        triangle_join(*sides, (CUSTOMER, MATERIAL, PROJECT))
         .where((submitted <= loaded) & (loaded < submitted + span))
         .where(F.col(INVOICE_DAY) >= date_text(utc_date("submitted_at")))
         .select(PROJECT, CUSTOMER, MATERIAL, DELIVERY)
     )
 
 
-def _within(timestamp: str, first_micros: int, last_micros: int) -> Column:
-    first, last = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
-    return F.col(timestamp).between(first, last)
+def _days_in_reach(rows: DataFrame, direction: int) -> set[date]:
+    steps = [timedelta(direction * days) for days in range(CONVERSION_DAYS + 1)]
+    return {day + step for day in days_of(rows) for step in steps}

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from pricepact.plans.nightly.tables import NightlyTables, open_tables
 from pricepact.sources.extracts import Extracts
-from pricepact.sources.scratch import temporary_steps
+from pricepact.sources.scratch import scratch_path, temporary_steps
 
 
 @dataclass(frozen=True)
@@ -48,3 +49,17 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def open_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = 0,
+    every: str | None = None,
+    **options,
+) -> tuple[StreamJob, NightlyTables]:
+    """A job that writes to `output_dir` or else to scratch space, and the tables for it to read."""
+    tables = open_tables(spark, data_dir, **options)
+    folder = output_dir or scratch_path(spark, "stream")
+    return StreamJob(tables.extracts, folder, files_per_batch, every), tables

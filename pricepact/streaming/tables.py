@@ -1,15 +1,16 @@
 """Parquet tables that micro-batches write to.
 
-After a stop, Spark hands over the unfinished batch again under the same number. Both tables write
+After a stop, Spark hands over the unfinished batch again under the same number. All tables write
 each batch to a folder of that number, so repeating it replaces its rows instead of doubling them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepact.operators.joins import found_in
+from pricepact.operators.joins import found_in, union_all
 from pricepact.operators.ranking import latest_per_key
 from pricepact.sources.filesystem import Location
 from pricepact.sources.publishing import TableStore
@@ -29,11 +30,74 @@ class AppendTable:
         rows.write.mode("overwrite").parquet(folder)
         return self._spark.read.schema(self._schema).parquet(folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a given one."""
-        rows = _read_folder(self._spark, self._path, f"{self._schema}, batch bigint")
+    def read(self) -> DataFrame:
+        return _read_folder(self._spark, self._path, f"{self._schema}, batch bigint").drop("batch")
+
+
+class HistoryTable:
+    """A table to which each batch adds rows, and which later batches look into by `day`.
+
+    The latest batches have a folder each. Every so often those are compacted into the archive,
+    which is partitioned by day, and their folders are then used again. A lookup therefore costs
+    what its days hold, however long the history is, and a late row simply joins its own day.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        batches_per_fold: int = BATCHES_PER_SNAPSHOT,
+    ):
+        self._spark, self._path, self._slots = spark, path, batches_per_fold
+        self._schema = f"{schema}, day date, batch bigint"
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store the batch's rows, and return them as read back."""
+        if batch - self._slots > (folded := self._folded()):
+            self._fold(folded, batch - 1)
+        folder = f"{self._path}/recent/slot={batch % self._slots}"
+        numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        numbered.write.mode("overwrite").parquet(folder)
+        return self._spark.read.schema(self._schema).parquet(folder).drop("batch")
+
+    def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some days or of all, from all batches or those before a given one."""
+        folded, archive = self._folded(), f"{self._path}/archive"
+        names = set(Location(self._spark, archive).names())
+        wanted = names if days is None else names & {f"day={day}" for day in days}
+        parts = [self._recent(folded)]
+        if folders := [f"{archive}/{name}" for name in wanted if name.startswith("day=")]:
+            reader = self._spark.read.schema(f"{self._schema}, fold bigint")
+            archived = reader.option("basePath", archive).parquet(*folders)
+            parts.append(archived.where(F.col("fold") <= folded).drop("fold"))
+        rows = union_all(parts)
+        if days is not None:
+            literals = (f"DATE '{day}'" for day in days)
+            rows = rows.where(f"day IN ({', '.join(['NULL', *literals])})")
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
+    def _recent(self, folded: int) -> DataFrame:
+        rows = _read_folder(self._spark, f"{self._path}/recent", f"{self._schema}, slot int")
+        return rows.where(F.col("batch") > folded).drop("slot")
+
+    def _fold(self, folded: int, last: int) -> None:
+        """Readers ignore a fold until its marker exists, and a repeated one replaces itself."""
+        (
+            self._recent(folded)
+            .withColumn("fold", F.lit(last))
+            .hint("rebalance", "day")
+            .write.partitionBy("day", "fold")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(f"{self._path}/archive", mode="overwrite")
+        )
+        Location(self._spark, f"{self._path}/folded/{last}").create_empty()
+
+    def _folded(self) -> int:
+        """The last batch that the archive includes."""
+        names = Location(self._spark, f"{self._path}/folded").names()
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
 
 class UpsertTable:
     """A table with one row per key, in which each batch inserts or replaces rows.
@@ -82,6 +146,11 @@ class UpsertTable:
         return int(self._snapshots.label("snapshot") or -1)
 
 
+def days_of(rows: DataFrame) -> list[date]:
+    """The distinct values of `day`, of which the calendar allows only so many."""
+    return rows.agg(F.collect_set("day")).first()[0]
+
+
 def _read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not Location(spark, path).exists():
         return spark.createDataFrame([], schema)

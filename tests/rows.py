@@ -120,3 +120,33 @@ def request(project: str, customers: list | None, materials: list | None, **more
 
 def text(kind: str, code: str, description: str | None = None, **more) -> dict:
     return {"kind": kind, "code": code, "description": description} | more
+
+
+def cost_period(number: str, plant: str | None, price: str, unit: int | None = 1, **more) -> dict:
+    return valuation(number, plant, price, unit) | ALWAYS | more
+
+
+def list_price(record: str, amount: str, unit: int | None = 1) -> dict:
+    return rate(record, amount, unit, kind="ZLIS")
+
+
+def sale(number: int, customer, item, agreement, day, pieces=1, value="1", **more) -> dict:
+    """A delivery that is the only line of the document `D<number>`."""
+    details = {
+        "customer_kunnr": customer,
+        "material_matnr": item,
+        "sales_deal_knumaag": agreement,
+        "created_on_erdat": day,
+        "billed_quantity_fkimg": pieces,
+        "plant_werks": "P1",
+    }
+    return delivery(number, f"D{number}", value=value) | details | more
+
+
+def credit_note(number: int, agreement: str | None, month: str | None, amount: str | None) -> dict:
+    return {
+        "credit_note_id": number,
+        "sales_deal_knumaag": agreement,
+        "claim_month": month,
+        "amount_wrbtr": amount and Decimal(amount),
+    }

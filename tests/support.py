@@ -30,7 +30,9 @@ _RELIABLE = {
     "invoice_lines": ("billing_document_vbeln", "delivery_id", "item_posnr", "loaded_at"),
     "quote_requests": ("project_id", "submitted_at"),
     "code_texts": ("kind",),
+    "supplier_credit_notes": ("credit_note_id",),
 }
+_EQUAL_IF_SAME = {"invoice_lines": "delivery_id", "supplier_credit_notes": "credit_note_id"}
 _WITHOUT_REPEATS = ("customer_accounts", "agreements", "quote_requests")
 
 
@@ -108,8 +110,8 @@ def roughen(source: str, target: Path) -> str:
     tables = {}
     for name in SCHEMAS:
         rows = pq.read_table(f"{source}/{name}.parquet").to_pylist()
-        if name == "invoice_lines":
-            rows = list({row["delivery_id"]: row for row in rows}.values())
+        if name in _EQUAL_IF_SAME:
+            rows = list({row[_EQUAL_IF_SAME[name]]: row for row in rows}.values())
         for row in rows:
             column = dice.choice(list(row))
             if column not in _RELIABLE.get(name, ()) and dice.random() < 0.1:

@@ -11,7 +11,7 @@ import pytest
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, VALID_FROM, VALID_TO
 from pricepact.operators.baskets import top_partners
 from pricepact.operators.cover import greedy_cover
-from pricepact.operators.graphs import ancestors, components
+from pricepact.operators.graphs import Chains, ancestors, components
 from pricepact.operators.periods import flag_in_force
 from pricepact.operators.ranking import medians
 from pricepact.operators.sets import similar_sets
@@ -53,6 +53,26 @@ def test_ancestors_in_a_graph_with_cycles_and_a_long_chain(spark):
     assert rows_of(found) == sorted(expected)
 
 
+def test_contracted_chains_keep_distances_and_cycles(spark):
+    dice = random.Random(11)
+    links = [(node, dice.randrange(max(node - 4, 0), node + 3)) for node in range(150)]
+    links += [(dice.randrange(150), dice.randrange(150)) for _ in range(25)]
+    links += [(200 + node, 200 + (node + 1) % 9) for node in range(9)] + [(209, 200), (210, 209)]
+    links += [(300 + node, 300 + (node + 1) % 21) for node in range(21)]
+    marked, reached, looped = {*dice.sample(range(150), 12), 305, 999}, [], []
+    for start in {node for link in links for node in link} | marked:
+        seen, frontier, distance = set(), {start}, 0
+        while frontier:
+            reached += [(start, node, distance) for node in frontier & marked]
+            seen, distance = seen | frontier, distance + 1
+            frontier = {parent for child, parent in links if child in frontier} - seen
+        looped += [(start,)] * any(child in seen and parent == start for child, parent in links)
+    graph = spark.createDataFrame(links, ["node", "parent"])
+    chains = Chains(graph, spark.createDataFrame(zip(marked), ["node"]))
+    assert rows_of(chains.marked_ancestors()) == sorted(reached)
+    assert rows_of(chains.nodes_in_cycles()) == sorted(looped)
+
+
 @pytest.mark.parametrize("links_per_task", [0, 20, 1000])
 def test_components_of_a_chain_a_star_and_pairs(spark, links_per_task):
     chain, star, pairs = range(150), range(200, 300), [(400, 401), (402, 403)]

@@ -3,13 +3,15 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from pricepact.plans.nightly import history, queries as nightly
 from pricepact.plans.nightly.invoices import merge_deliveries
 from pricepact.plans.nightly.refresh import TABLES, refresh
-from pricepact.plans.nightly.tables import NightlyTables, open_tables, publisher
-from pricepact.sources.publishing import NotPublished, TableStore
+from pricepact.plans.nightly.tables import LiveTables, NightlyTables, open_tables, publisher
+from pricepact.sources.catalog import rebuild_managed_table
+from pricepact.sources.publishing import IncompleteWrite, NotPublished, TableStore
 from pricepact.sources.schemas import SCHEMAS
 from tests import rows as r
 from tests.support import rows_of, settings, write_extracts
@@ -137,3 +139,48 @@ def test_a_backfill_completes_missing_days_and_leaves_the_others(spark, extracts
     sizes = history.size_by_route(history.read_history(spark, str(path), days))
     assert rows_of(sizes, "run_day", "row_count") == [("20240430", 1), ("20240531", 2)]
     assert set(path.glob("run_day=20240430/*")) == april
+
+
+def test_a_version_that_reads_back_short_never_goes_live(spark, store, monkeypatch):
+    store.publish("numbers", spark.range(1))
+    read = DataFrameReader.parquet
+    with monkeypatch.context() as patch, pytest.raises(IncompleteWrite, match="5 rows, but read 4"):
+        patch.setattr(DataFrameReader, "parquet", lambda *given: read(*given).where("id > 0"))
+        store.publish("numbers", spark.range(5))
+    assert store.read("numbers").count() == 1
+
+
+def test_a_failed_rebuild_keeps_the_managed_table(spark):
+    for size in (1, 2, 3):
+        rebuild_managed_table(spark.range(size), "default.counted")
+    spark.sql("ALTER TABLE counted RENAME TO counted_leaving")
+    broken = spark.range(8).where(F.assert_true(F.col("id") < 7, "bad row").isNull())
+    for _ in range(2):
+        with pytest.raises(Exception, match="bad row"):
+            rebuild_managed_table(broken, "default.counted")
+        assert spark.table("counted").count() == 2
+    assert rebuild_managed_table(spark.range(4), "default.counted").count() == 4
+
+
+def test_tables_serve_only_the_organization_and_inputs_they_were_built_for(spark, store, tmp_path):
+    links = [r.link("home", ""), r.link("abroad", "", sales_organization_vkorg="2000")]
+    folder, name = write_extracts(tmp_path, hierarchy_links=links), "hierarchy_edges"
+    nightly.hierarchy_edges(spark, folder, output_dir=store.root)
+    abroad = publisher(spark, folder, output_dir=store.root, organization="2000")
+    assert rows_of(abroad.read(name)) == [("abroad", "")]
+    with pytest.raises(NotPublished, match="organization 2000"):
+        LiveTables(store, "2000").read(name)
+    (tmp_path / "texts.csv").write_text("1,one\n")
+    texts = {"cot": str(tmp_path / "texts.csv")}
+    assert not publisher(spark, folder, output_dir=store.root, text_files=texts).is_published(name)
+    refresh(abroad, [name])
+    assert rows_of(LiveTables(store, "2000").read(name)) == [("abroad", "")]
+
+
+def test_tables_of_different_days_answer_with_a_warning(spark, store, caplog):
+    for name, day in (("fresh", "20240614"), ("stale", "20240613")):
+        store.publish(name, spark.range(0), day, {"organization": "1000"})
+    LiveTables(store).check("fresh")
+    assert "different run days" not in caplog.text
+    LiveTables(store).check("fresh", "stale")
+    assert "different run days: {'fresh': '20240614', 'stale': '20240613'}" in caplog.text

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from pricepact import cli
 from pricepact.cli import EXIT_NOT_PUBLISHED, EXIT_REJECTED, main
 from pricepact.columns import AGREEMENT, MATERIAL, PROJECT
 from pricepact.plans.quotes import queries as quotes
@@ -183,3 +184,24 @@ def test_any_job_can_be_listed_and_run_by_name(spark, shop, tmp_path, capsys):
     result = str(tmp_path / "result")
     assert main(["run", "request_materials", "--input", shop, "--result", result], spark) == 0
     assert spark.read.parquet(result).count() == 5
+
+
+def test_a_stray_quote_and_mixed_line_ends_lose_no_line(quote, tmp_path):
+    assert quote("1\n", '40\n"41\n42\r\n43\r\n44', reports="1000") == 0
+    numbers = [int(row[0]) for row in report_rows(tmp_path, "P7", "material_summary")]
+    assert numbers == [40, 41, 42, 43, 44]
+
+
+@pytest.mark.parametrize("option", [["--output", "x"], ["--option", "days=3"]])
+def test_an_option_that_the_job_lacks_is_a_usage_error(option, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "request_materials", "--input", "nowhere", *option])
+    assert "request_materials takes no" in capsys.readouterr().err
+
+
+def test_the_command_line_chooses_the_catalog(spark, shop, monkeypatch):
+    given = {}
+    monkeypatch.setattr(cli, "build_session", lambda name, more: given.update(more) or spark)
+    options = ["--input", shop, "--catalog", "hive", "--conf", "spark.app.name=a=b"]
+    assert main(["run", "expiring_agreements", "--option", "days=3", *options]) == 0
+    assert given == {"spark.sql.catalogImplementation": "hive", "spark.app.name": "a=b"}

@@ -1,16 +1,20 @@
 """The ways of reading the extracts, and the scratch space."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricepact.cli import main
 from pricepact.columns import AGREEMENT, MATERIAL
 from pricepact.plans.insights.queries import condition_drop_funnel
 from pricepact.plans.nightly import queries as nightly
-from pricepact.plans.nightly.conditions import combine_sources
+from pricepact.plans.nightly.conditions import MATCHINGS, combine_sources
 from pricepact.plans.nightly.customers import served_customers
+from pricepact.plans.quotes.requests import upload_summary
+from pricepact.sources.csv_files import read_upload_folders
 from pricepact.sources.extracts import Extracts
 from pricepact.sources.publishing import TableStore
 from pricepact.sources.scratch import shared_folder, stored, stored_together, temporary_steps
@@ -139,3 +143,43 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loaded_database_feeds_the_nightly_jobs(spark, tmp_path, capsys):
+    folder = write_extracts(
+        tmp_path,
+        customer_accounts=[r.account("C"), r.account("", sales_areas=[None])],
+        agreement_scopes=[r.header("A", "C")] * 2 + [r.scope("B", "a516")],
+        code_texts=[r.text("district", "D1", "North"), r.text("district", None)],
+    )
+    for _ in range(2):
+        assert main(["load", "--input", folder, "--database", "warehouse"], spark) == 0
+    printed = [json.loads(line).values() for line in capsys.readouterr().out.splitlines()[36:]]
+    sizes = {name: counts for name, *counts in printed}
+    assert len(sizes) == 36
+    filled = {name: counts for name, counts in sizes.items() if counts != [0, 0]}
+    assert filled == {"kna1": [2, 2], "knvv": [1, 1], "a516": [2, 1], "t171t": [2, 1]}
+    held = nightly.customer_eligibility_build(spark, "erp:warehouse")
+    assert rows_of(held, AGREEMENT, "district_name_bztxt") == [("A", "North")] * 2
+
+
+def test_conditions_can_come_as_nine_separate_tables(spark, tmp_path):
+    folder = write_extracts(tmp_path, agreement_conditions=[r.condition("r", "A", "M")])
+    sources = sorted(source for way in MATCHINGS.values() for source in way.sources)
+    for source in sources:
+        table = Extracts(spark, folder)["agreement_conditions"].drop("source")
+        own = table.drop(MATERIAL) if source == "A527" else table
+        own.write.parquet(f"{folder}/nine/{source}.parquet")
+    active = nightly.active_conditions(spark, folder, conditions_dir=f"{folder}/nine")
+    assert dict(rows_of(active, "source", MATERIAL)) == dict.fromkeys(sources, "M") | {"A527": None}
+
+
+def test_upload_folders_are_read_and_summarized(spark, tmp_path):
+    uploads = {"a_b_customer": '7\n007\n"x\ny"\n12345678901\n', "a_b_material": "7\n"}
+    for name, content in uploads.items():
+        (tmp_path / "uploads" / f"upload={name}").mkdir(parents=True)
+        (tmp_path / "uploads" / f"upload={name}" / "list.csv").write_text(content)
+    known = Extracts(spark, write_extracts(tmp_path, customer_accounts=[r.account("7".zfill(10))]))
+    lines = read_upload_folders(spark, str(tmp_path / "uploads"))
+    summary = upload_summary(lines, known["customer_accounts"], known["materials"])
+    assert rows_of(summary) == [("a_b", "customer", 4, 3, 1, 1), ("a_b", "material", 1, 1, 0, 0)]

@@ -32,6 +32,9 @@ FROM_EXTRACTS = {
     nightly.invoice_delta_merge: "current_invoice_lines",
     nightly.customer_eligibility_merge: "overnight_holding_changes",
     nightly.eligibility_backfill: "month_end_eligibility",
+    nightly.stock_cost_history_merge: "merged_cost_history",
+    insights.invoice_line_costing: "invoice_line_costing",
+    insights.rebate_credit_reconciliation: "rebate_credit_reconciliation",
 }
 
 FROM_PUBLISHED_TABLES = {

@@ -2,17 +2,20 @@
 
 import random
 import shutil
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricepact.session import prepare
 from pricepact.statements import statement
 from pricepact.streaming import queries as streams
 from pricepact.streaming.runner import StreamJob
-from pricepact.streaming.tables import UpsertTable
-from tests.support import assert_same_rows, in_order, rows_of, run_sql
+from pricepact.streaming.tables import HistoryTable, UpsertTable
+from tests import rows as r
+from tests.support import assert_same_rows, in_order, rows_of, run_sql, write_extracts
 
 STATEMENTS = {
     streams.stream_top_item: "top_item_deliveries",
@@ -73,3 +76,81 @@ def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
         table.upsert(batch, spark.createDataFrame(changes.items(), schema))
         expected |= changes
         assert rows_of(table.read()) == in_order(expected.items())
+
+
+def test_a_history_is_compacted_by_day_and_other_days_are_not_read(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), "value int", batches_per_fold=2)
+    days = [date(2024, 1, day) for day in (1, 2, 3, 3, 2)]
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        table.write(batch, spark.createDataFrame([(batch, days[batch])], "value int, day date"))
+        assert rows_of(table.read()) == list(enumerate(days))[: batch + 1]
+    assert len(list(tmp_path.glob("archive/day=2024-01-03/*/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("recent/slot=*"))) == 2
+    for file in tmp_path.glob("archive/day=2024-01-01/*/*.parquet"):
+        file.write_text("deliberately corrupted, so that reading it would fail")
+    assert rows_of(table.read([days[1]]), "value") == [(1,), (4,)]
+    assert rows_of(table.read(days[1:3], before=3), "value") == [(1,), (2,)]
+    assert table.read([]).isEmpty()
+
+
+@pytest.mark.parametrize("chosen", [None, "their.own.Provider"])
+def test_state_lives_on_disk_unless_the_owner_chose_a_store(spark, chosen):
+    session, key = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        session.conf.set(key, chosen)
+    assert prepare(session).conf.get(key).endswith(chosen or "RocksDBStateStoreProvider")
+
+
+BUYER, FUSE = "1".zfill(10), "42".zfill(18)
+BY_HAND = {
+    streams.stream_top_item: [(FUSE, "B", 5)],
+    streams.stream_invoice_totals: [("D1", 2, 1, 8, 1), ("D4", 2, 0, 2, 2), ("D6", 1, 0, 1, 1)],
+    streams.stream_load_monitor: [
+        (date(2024, 6, 1), "P1", 3, 0, 1, 4),
+        (date(2024, 6, 15), "P1", 3, 1, 2, 14),
+    ],
+    streams.stream_lapsed_agreement_alerts: [
+        (1, "D1", "10", "A", "20240528", "early"),
+        (5, "D4", "20", "A", "20240602", "lapsed"),
+        (6, "D6", "10", "Z", "20111399", "unknown"),
+    ],
+    streams.stream_quote_requests: [
+        ("bad", "no_material_file", 0, 0, 0, 0),
+        ("first", "ok", 2, 1, 1, 1),
+        ("six days before", "ok", 0, 0, 0, 0),
+    ],
+    streams.stream_material_demand: [(date(2024, 5, 26), FUSE, 2)],
+    streams.stream_quote_conversion: [("first", BUYER, FUSE, 2, 2)],
+}
+
+
+@pytest.mark.parametrize("job", BY_HAND)
+def test_a_stream_at_the_limits_of_its_rules(spark, tmp_path, job):
+    def line(number: int, document: str, item: str, agreement: str, day: str, **more) -> dict:
+        place = {"billing_document_vbeln": document, "item_posnr": item}
+        return r.sale(number, BUYER, FUSE, agreement, day, **place, **more)
+
+    too_late, code = r.NOON + timedelta(days=14), "material_group_2_mvgr2"
+    lines = [
+        line(1, "D1", "10", "A", "20240528", **{code: "B"}),
+        line(2, "D1", "10", "", "20240601", value="7", **{code: "A"}),
+        line(3, "D1", "20", "A", "20240529"),
+        line(4, "D4", "10", "A", "20240601", loaded_at=too_late - timedelta(microseconds=1)),
+        line(5, "D4", "20", "A", "20240602", loaded_at=too_late),
+        line(6, "D6", "10", "Z", "20111399", loaded_at=too_late, **{code: "Z"}),
+    ]
+    folder = write_extracts(
+        tmp_path,
+        invoice_lines=lines[::-1] * 2,
+        customer_accounts=[r.account(BUYER)],
+        agreement_scopes=[r.header("A", **r.valid("20240529", "20240601")), r.header("B", BUYER)],
+        materials=[r.material(FUSE)],
+        agreement_conditions=[r.condition("r", "B", FUSE)],
+        condition_rates=[r.rate("r", "1")],
+        quote_requests=[
+            r.request("first", ["1"], ["42", "042"]),
+            r.request("six days before", [], ["42"], submitted_at=r.NOON - timedelta(days=6)),
+            r.request("bad", ["1"], None),
+        ],
+    )
+    assert rows_of(job(spark, folder)) == BY_HAND[job]
