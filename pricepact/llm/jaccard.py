@@ -7,9 +7,11 @@ Candidates come from the size-aware join of Deng, Tao and Li (2018), applied to
 - *Large* sets, for which the pairs would be too many, scan the inverted lists of their shingles.
 - The boundary between the two is the size at which their estimated costs add up to the least.
 
-Only the groups are wanted, so sets that are known to be connected are not compared. Equal sets are
-merged first. Then each bucket is compared with its most typical member, which connects a group of
-near copies in linear time, and after that all remaining pairs of different groups are compared.
+Only the groups are wanted, so sets that are known to be connected are not compared. Sets that
+differ only in shingles of their own have the same links, and one stands in for all. Each bucket is
+first compared with its most typical member, which connects a group of near copies in linear time.
+Then come all remaining pairs of different groups, unless their sizes, positions or bitmaps (Sandes,
+Teodoro and Melo, 2020) prove them too different.
 """
 
 import math
@@ -29,17 +31,19 @@ from pricepact.llm.shards import SHARD_BYTES, Shards, Tally, texts_of
 from pricepact.llm.tokens import bounds_of, chain_hashes, numbers, split_words
 from pricepact.operators.graphs import components
 from pricepact.operators.joins import attach, fan_out_join
+from pricepact.operators.ranking import most_frequent
 from pricepact.sources.scratch import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
 _SUBSET = 2
+_BITMAP_WORDS = 4
 # A subset is a row to shuffle and aggregate, while an entry of a list is only looked at.
 _LIST_ENTRIES_PER_SUBSET = 8
 _SETS = (
     "doc_id long, size long, n_shared long, typicality double, family long, digest binary, "
-    "prefix array<long>, shared array<long>"
+    "bitmap array<long>, prefix array<long>, shared array<long>"
 )
 
 
@@ -77,8 +81,9 @@ def near_duplicate_groups(
     if boundary is None:
         boundary = cheapest_boundary(originals)
     leads = _connect(_buckets(originals, boundary, threshold), hopeful, threshold)
+    with_each_other = _is_enough(F.col("n_shared"), 2 * F.col("size"), threshold)
     grouped = copies.join(leads.toDF("original", "lead"), "original", "left").select(
-        "doc_id", F.coalesce("lead", "original").alias("lead")
+        "doc_id", F.coalesce("lead", F.when(with_each_other, F.col("original"))).alias("lead")
     )
     return sets.join(grouped, "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(lead, doc_id) AS component_id"
@@ -98,11 +103,12 @@ def cheapest_boundary(sets: DataFrame) -> int:
     """
     postings = sets.select("size", "family", F.posexplode("prefix").alias("place", "shingle"))
     lists = postings.groupBy("shingle").agg(F.count_distinct("family").alias("length"))
+    # The shingle at place n completes n pairs, or is one row to list and has its list to scan.
+    extra_cost = (F.col("place") - 1) * _LIST_ENTRIES_PER_SUBSET - F.col("length")
     classes = (
         attach(postings, lists, ["shingle"])
         .groupBy(F.floor(F.log2("size") * 4).alias("quarter_octave"))
-        # The shingle at place n completes n pairs.
-        .agg(F.sum(F.col("place") * _LIST_ENTRIES_PER_SUBSET - F.col("length") - _LIST_ENTRIES_PER_SUBSET))
+        .agg(F.sum(extra_cost))
         .collect()
     )
     classes.sort()
@@ -136,15 +142,17 @@ def _ordered_sets(length: int, threshold: Fraction, shard: pa.Table, tally: Tall
     counts, bounds = tally.of(shingles), bounds_of(sizes)
     n_shared = np.diff(bounds_of(counts > 1)[bounds])
     spare = n_shared + (-sizes * threshold.numerator) // threshold.denominator
-    hopeful = (spare >= 0) & (sizes > 0)
+    hopeful, bits = (spare >= 0) & (sizes > 0), 64 * _BITMAP_WORDS
     typicality, family = np.zeros(len(sizes)), np.zeros(len(sizes), np.int64)
-    digest, prefix, shared = ([None] * len(sizes) for _ in range(3))
+    digest, bitmap, prefix, shared = ([None] * len(sizes) for _ in range(4))
     for text in np.flatnonzero(hopeful):
         own = slice(bounds[text], bounds[text + 1])
         ordered = shingles[own][np.argsort(counts[own], kind="stable")].view(np.int64)
         shared[text] = ordered[-n_shared[text] :]
         prefix[text] = shared[text][: spare[text] + _SUBSET]
-        digest[text] = blake2b(ordered, digest_size=16).digest()
+        digest[text] = blake2b(np.append(shared[text], sizes[text]), digest_size=16).digest()
+        parities = np.bincount(shared[text] % bits, minlength=bits) % 2
+        bitmap[text] = np.packbits(parities).view(np.int64)
         typicality[text], family[text] = np.log(counts[own]).mean(), shared[text].min()
     return pa.table(
         {
@@ -154,6 +162,7 @@ def _ordered_sets(length: int, threshold: Fraction, shard: pa.Table, tally: Tall
             "typicality": typicality,
             "family": family,
             "digest": pa.array(digest, pa.binary()),
+            "bitmap": pa.array(bitmap, pa.list_(pa.int64())),
             "prefix": pa.array(prefix, pa.list_(pa.int64())),
             "shared": pa.array(shared, pa.list_(pa.int64())),
         }
@@ -161,67 +170,79 @@ def _ordered_sets(length: int, threshold: Fraction, shard: pa.Table, tally: Tall
 
 
 def _buckets(sets: DataFrame, boundary: int, threshold: Fraction) -> DataFrame:
-    """(bucket, doc_id, size, reach, typicality, probes); linked sets share a bucket where one probes.
+    """(bucket, member): any two linked sets share a bucket in which one of them `probes`.
 
-    `reach` is the largest set that this one could link with, if the bucket's shingles are the
+    A member's `reach` is the largest set that it could link with, if the bucket's shingles are the
     first that the two have in common.
     """
-    top, bottom = threshold.numerator, threshold.denominator
+    top, bottom, size = threshold.numerator, threshold.denominator, F.col("size")
     # A set that can link through a single shingle has no pair to share, and so counts as large.
-    large = (F.col("size") >= boundary) | (F.col("size") * top <= bottom)
-    meets_large = (F.col("size") * bottom >= boundary * top) | (F.col("size") * top**2 <= bottom**2)
+    large = (size >= boundary) | (size * top <= bottom)
+    meets_large = (size * bottom >= boundary * top) | (size * top**2 <= bottom**2)
 
     def entries(rows: DataFrame, bucket: Column, common: int, probes: Column) -> DataFrame:
         overlap = F.col("n_shared") - F.col("place") - 1 + common
-        reach = F.floor(overlap * (top + bottom) / top) - F.col("size")
-        return rows.select(
-            bucket.alias("bucket"), "doc_id", "size", reach.alias("reach"), "typicality", probes.alias("probes")
-        ).where(F.col("reach") * bottom >= F.col("size") * top)
-
-    shingles = F.posexplode("prefix").alias("place", "shingle")
-    listed = sets.where(meets_large).select("*", shingles)
-    paired = sets.where(~large).select("*", shingles).withColumn("earlier", F.explode(positions(F.col("place"))))
+        reach = F.floor(overlap * (top + bottom) / top) - size
+        own = ("typicality", "doc_id", "size", "n_shared", "bitmap")
+        member = F.struct(*own, reach.alias("reach"), probes.alias("probes"))
+        alive = rows.where(reach * bottom >= size * top)
+        return alive.select(bucket.alias("bucket"), member.alias("member"))
+
+    postings = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    paired = postings.where(~large).withColumn("earlier", F.explode(positions(F.col("place"))))
     pair = F.xxhash64(F.col("prefix")[F.col("earlier")], "shingle")
-    return entries(listed, F.col("shingle"), 1, large).union(entries(paired, pair, _SUBSET, F.lit(True)))
+    lists = entries(postings.where(meets_large), F.col("shingle"), 1, large)
+    return lists.union(entries(paired, pair, _SUBSET, F.lit(True)))
 
 
 def _connect(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """(doc_id, lead) for the sets that have a link."""
-    member = F.struct("typicality", "doc_id", "size", "reach")
-    pivots = (
-        buckets.groupBy("bucket")
-        .agg(F.max(F.when(F.col("probes"), member)).alias("pivot"), F.count("*").alias("members"), F.min("size").alias("smallest"))
-        .where("members > 1 AND pivot IS NOT NULL")
+    pivots = buckets.groupBy("bucket").agg(
+        F.expr("max(if(member.probes, member, NULL)) AS pivot"),
+        F.expr("count(*) > 1 AS is_shared"),
+        F.expr("min(member.size) AS smallest"),
     )
-    entries = stored(attach(buckets, pivots, ["bucket"]).where("reach >= smallest"))
-    near_pivot = entries.where("doc_id <> pivot.doc_id AND size <= pivot.reach AND pivot.size <= reach")
-    tried = near_pivot.selectExpr("doc_id AS node", "pivot.doc_id AS other").distinct()
-    groups = stored(components(_verified(tried, sets, threshold)).selectExpr("node AS doc_id", "lead"))
+    in_company = attach(buckets, pivots.where("is_shared AND pivot IS NOT NULL"), ["bucket"])
+    entries = stored(in_company.where("member.reach >= smallest"))
+    tried = _candidates(entries, "member", "pivot", threshold)
+    groups = stored(components(_verified(tried, sets, threshold)).select("node", "lead"))
 
-    labelled = entries.join(groups, "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "size", "reach", "probes", "coalesce(lead, doc_id) AS lead"
+    labelled = entries.join(groups, F.expr("member.doc_id = node"), "left").selectExpr(
+        "bucket", "member", "coalesce(lead, member.doc_id) AS lead"
     )
-    rest = _verified(_pairs_across_groups(stored(labelled)), sets, threshold)
-    return components(rest.union(groups)).select("node", "lead")
+    rest = _candidates(_across_groups(stored(labelled)), "member", "outsider", threshold)
+    return components(_verified(rest, sets, threshold).union(groups)).select("node", "lead")
 
 
-def _pairs_across_groups(entries: DataFrame) -> DataFrame:
-    """Candidates (node, other) of different groups; a bucket's largest group is only looked up."""
+def _across_groups(entries: DataFrame) -> DataFrame:
+    """Each bucket's `member` with each `outsider`, which is not of its largest group."""
     mixed = (
         entries.groupBy("bucket", "lead")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "lead"))["lead"].alias("largest"), F.count("*").alias("groups"))
+        .agg(most_frequent("lead", "count").alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
-    open_entries = stored(attach(entries, mixed, ["bucket"]))
-    members = open_entries.select("bucket", F.struct("*").alias("a"))
-    outsiders = open_entries.where("lead <> largest").select("bucket", F.struct("*").alias("b"))
+    members = stored(attach(entries, mixed, ["bucket"]))
+    outsiders = members.where("lead <> largest").selectExpr(
+        "bucket", "member AS outsider", "lead AS outside_lead"
+    )
+    return fan_out_join(members, outsiders, ["bucket"]).where(
+        "(lead = largest OR lead < outside_lead) AND (member.probes OR outsider.probes)"
+    )
+
+
+def _candidates(meetings: DataFrame, one: str, other: str, threshold: Fraction) -> DataFrame:
+    """The distinct pairs (node, other) of two members that no bound on their overlap rules out."""
+    a, b = F.col(one), F.col(other)
+    differing = (a["bitmap"][n].bitwiseXOR(b["bitmap"][n]) for n in range(_BITMAP_WORDS))
+    at_most = (a["n_shared"] + b["n_shared"] - sum(map(F.bit_count, differing))) / 2
+    in_reach = (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
+    ids = (a["doc_id"], b["doc_id"])
     return (
-        fan_out_join(members, outsiders, ["bucket"])
-        .where("a.lead = a.largest OR a.lead < b.lead")
-        .where("(a.probes OR b.probes) AND a.size <= b.reach AND b.size <= a.reach")
-        .selectExpr("least(a.doc_id, b.doc_id) AS node", "greatest(a.doc_id, b.doc_id) AS other")
+        meetings.where(in_reach & _is_enough(at_most, a["size"] + b["size"], threshold))
+        .select(F.least(*ids).alias("node"), F.greatest(*ids).alias("other"))
+        .where("node <> other")
         .distinct()
     )
 
@@ -233,6 +254,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         named = sets.selectExpr(f"doc_id AS {end}", f"size AS {end}_size", f"shared AS {end}_set")
         pairs = pairs.join(named, end)
     overlap = F.size(F.array_intersect("node_set", "other_set")).cast("long")
-    top, bottom = threshold.numerator, threshold.denominator
-    enough = overlap * (top + bottom) >= (F.col("node_size") + F.col("other_size")) * top
+    enough = _is_enough(overlap, F.col("node_size") + F.col("other_size"), threshold)
     return pairs.where(enough).select("node", "other")
+
+
+def _is_enough(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
+    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator

@@ -19,7 +19,8 @@ def test_groups_of_edited_copies(spark, length, similarity, boundary):
 @pytest.mark.parametrize("boundary", [0, 7, 1_000])
 def test_no_link_is_lost_among_many_borderline_sets(spark, no_broadcasts, boundary):
     dice = random.Random(boundary)
-    docs = [(n, " ".join(dice.sample("abcdefghijklmnopqr", dice.randint(1, 11)))) for n in range(300)]
+    sets = (dice.sample("abcdefghijklmnopqr", dice.randint(1, 11)) for _ in range(300))
+    docs = list(enumerate(map(" ".join, sets)))
     found = near_duplicate_groups(table(spark, docs), 1, 0.7, boundary)
     assert rows_of(found) == jaccard_groups(docs, 1, "0.7")
 
@@ -35,6 +36,19 @@ def test_the_threshold_itself_links_and_odd_rows_stay(spark):
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in (None, 1, 1, 3, 4, 6, 7, 8)]
 
 
+def test_sets_that_differ_only_in_words_of_their_own(spark):
+    def variant(family: str, shared: int, own: int) -> str:
+        words = [f"{family}{n}" for n in range(shared)] + [str(next(fresh)) for _ in range(own)]
+        return " ".join(words)
+
+    fresh = iter(range(100))
+    # They link with each other; only through the bare original; and with nothing.
+    shapes = [("a", 18, 2)] * 3 + [("b", 17, 3)] * 3 + [("b", 17, 0)] + [("c", 17, 3)] * 3
+    docs = list(enumerate(variant(*shape) for shape in shapes))
+    found = rows_of(near_duplicate_groups(table(spark, docs), shingle_words=1))
+    assert [lead for *_, lead in found] == [0, 0, 0, 3, 3, 3, 3, 7, 8, 9]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(near_duplicate_groups(table(spark, []))) == []
 
