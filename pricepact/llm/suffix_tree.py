@@ -1,7 +1,7 @@
 """Removing repeated word sequences, by a suffix tree that is built one subtree at a time.
 
 As in ERA (Mansour, Allam, Skiadopoulos and Kalnis, 2011), the suffixes that `repeats` chooses are
-split by prefixes of variable length: a prefix grows by a word until its suffixes fit a task. Small
+split by prefixes of variable length: a prefix is lengthened until its suffixes fit a task. Small
 subtrees are packed together. Each task builds its subtrees from the top down; their deep internal
 nodes are the right-maximal repeats, which are then extended to the left.
 """
@@ -30,7 +30,7 @@ MIN_WORDS = 20
 SUFFIXES_PER_TASK = 100_000
 
 # Subtrees are packed by hash, which fills tasks evenly only if each takes a small part of one.
-_SUBTREES_PER_TASK = 2
+_SUBTREES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,9 @@ def remove_repeated_words(
 ) -> DataFrame:
     """(doc_id, size, spans, kept): each text's word count, removed word spans and remaining words.
 
-    A word goes if it lies in `min_words` words that also start earlier: in a document with a smaller
-    `doc_id`, or before them in the same one. That is judged on the input. Words are what lies between
-    ASCII white space, and `kept` joins them by one space. The other parameters only divide the work.
+    A word goes if it lies in `min_words` words that also start earlier: in a document with a
+    smaller `doc_id`, or before them in the same one. That is judged on the input. Words lie between
+    ASCII white space, and `kept` joins them by one space. Other parameters only divide the work.
 
     A null text counts as empty. Rows without an id are left out; of several rows with one id, the
     greatest text stands for the document. Other columns are not read.
@@ -69,36 +69,32 @@ def remove_repeated_words(
 
 
 def with_prefixes(suffixes: DataFrame, windows: Windows, capacity: int) -> DataFrame:
-    """Add the `prefix` that names each suffix's subtree: the shortest with `capacity` or fewer.
+    """Add the `prefix` that names each suffix's subtree, which has `capacity` suffixes or fewer.
 
-    Each pass counts prefixes and lengthens the crowded ones; the suffixes themselves stay where
-    they are as long as the crowded prefixes are few enough to broadcast. Anchored suffixes with one
-    seed must meet, and so must equal windows; `repeats` keeps both kinds of group small.
+    Each pass counts prefixes and doubles the length of the crowded ones; the suffixes themselves
+    stay where they are while those are few enough to broadcast. Anchored suffixes with one seed
+    must meet, and so must equal windows; `repeats` keeps both kinds of group small.
     """
 
     def prefix(length: int) -> Column:
-        longest = F.when(F.col("anchored"), windows.seed).otherwise(windows.length)
-        start = F.substring_index("suffix", " ", length)
-        return F.when(longest >= length, F.xxhash64(F.lit(length), "anchored", start))
-
-    rows = suffixes.withColumn("prefix", prefix(1))
-    for length in range(1, windows.length):
-        growing = rows.where((F.col("prefix") == prefix(length)) & prefix(length + 1).isNotNull())
-        crowded = stored(
-            growing.groupBy("prefix")
-            .agg(F.count("*").alias("crowd"), F.min(_content()).alias("a"), F.max(_content()).alias("z"))
-            .where(f"crowd > {capacity} AND a <> z")
-            .select("prefix", "crowd")
-        )
+        in_seed, whole = (F.substring_index("suffix", " ", n) for n in (min(length, seed), length))
+        return F.xxhash64("anchored", F.when(F.col("anchored"), in_seed).otherwise(whole))
+
+    seed, length = windows.seed, 1
+    rows = suffixes.withColumns({"prefix": prefix(length), "crowded": F.lit(True)})
+    while length < windows.length:
+        counts = rows.where("crowded").groupBy("prefix", "crowded").count()
+        crowded = stored(counts.where(f"count > {capacity}").drop("count"))
         if crowded.isEmpty():
             break
-        longer = F.when(F.col("crowd").isNull(), F.col("prefix")).otherwise(prefix(length + 1))
-        rows = rows.join(crowded, "prefix", "left").withColumn("prefix", longer).drop("crowd")
-    return rows
+        length *= 2
+        longer = F.when(F.col("crowded"), prefix(length)).otherwise(F.col("prefix"))
+        rows = rows.drop("crowded").join(crowded, "prefix", "left").withColumn("prefix", longer)
+    return rows.drop("crowded")
 
 
 def build_tree(suffixes: Tokens) -> SuffixTree:
-    """Descend with all suffixes a word at a time; where some of a path part or end, it has a node."""
+    """Descend with all suffixes a word at a time; a path has a node where some part or end."""
     sizes = suffixes.sizes()
     leaves = np.arange(len(sizes))
     path, above = np.zeros_like(leaves), np.zeros_like(leaves)
@@ -122,10 +118,6 @@ def build_tree(suffixes: Tokens) -> SuffixTree:
     return SuffixTree(*map(np.concatenate, zip(*levels)))
 
 
-def _content() -> Column:
-    return F.xxhash64("suffix")
-
-
 def _build_and_match(windows: Windows, suffixes_per_task: int, suffixes: DataFrame) -> DataFrame:
     total = suffixes.count()
     tasks = task_count(suffixes, total / suffixes_per_task)

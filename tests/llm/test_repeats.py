@@ -56,7 +56,7 @@ def test_removes_exactly_the_repeated_windows(spark, unit, length, limits):
 @pytest.mark.parametrize(("unit", "length"), [("bytes", 50), ("words", 20)])
 def test_very_long_texts_and_odd_rows(spark, unit, length):
     long = prose(random.Random(1), 70_000)
-    quotes = [word for start in range(32_740, 32_790, 7) for word in [*long[start : start + 20], "|"]]
+    quotes = [word for at in range(32_740, 32_790, 7) for word in [*long[at : at + 20], "|"]]
     docs = [(1, " ".join(long)), (2, " ".join(quotes + long[-30:])), (3, "twice"), (4, "greater")]
     odd = [(3, "twice"), (4, "a lesser text"), (4, None), (None, " ".join(long[:99]))]
     rows = table(spark, docs + odd).selectExpr("*", "1 AS shard", "'x' AS kept", "0 AS position")
@@ -110,9 +110,9 @@ def test_the_tree_has_a_node_wherever_suffixes_part_or_end():
 
 
 def test_prefixes_grow_only_until_a_subtree_fits(spark):
-    rows = [(f"the the w{n % 20} {n}", False) for n in range(100)]
-    rows += [(f"rare {n} x y", False) for n in range(8)]
+    rows = [(f"the the the w{n % 20} {n}", False) for n in range(100)]
+    rows += [(f"rare {n} x y z", False) for n in range(8)]
     suffixes = table(spark, rows, "suffix string, anchored boolean")
-    split = with_prefixes(suffixes, Windows(split_words, "string", 4, True), capacity=10)
+    split = with_prefixes(suffixes, Windows(split_words, "string", 5, True), capacity=10)
     sizes = split.groupBy("prefix").count().toArrow()["count"].to_pylist()
     assert sorted(sizes) == [5] * 20 + [8]
