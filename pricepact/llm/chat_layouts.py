@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.llm.expressions import let, once, or_empty, positions, unused_name
+from pricepact.llm.expressions import let, or_empty, positions, struct_of, with_fields
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,8 @@ class Turn:
 
     def paths(self) -> dict[str, bool]:
         """Each path that is read, and whether a record must have it."""
-        return {self.text: not self.optional} | ({self.supplement: False} if self.supplement else {})
+        further = {self.supplement: False} if self.supplement else {}
+        return {self.text: not self.optional} | further
 
     def read(self, record: Column) -> Column:
         text = or_empty(_text_at(record, self.text))
@@ -77,7 +78,9 @@ LAYOUTS: Layouts = {
 }
 
 
-def canonical_turns(records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS) -> DataFrame:
+def canonical_turns(
+    records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS
+) -> DataFrame:
     """Add each JSON record's `fingerprint`, the name of its `layout`, and its `turns`.
 
     Fields that no layout mentions, such as ids and metadata, stay out of the fingerprint; if two
@@ -94,23 +97,20 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Layouts
             fits = fingerprint.isin(_fingerprints(parts))
             layout = F.when(fits, name).otherwise(layout)
             turns = F.when(fits, F.concat(*(part.read(record) for part in parts))).otherwise(turns)
-        return F.struct(fingerprint.alias("fingerprint"), layout.alias("layout"), turns.alias("turns"))
+        return struct_of(fingerprint=fingerprint, layout=layout, turns=turns)
 
     def recognise(record: Column) -> Column:
         paths = F.array_intersect(field_paths(record, depth), F.lit(known))
         return let(_fingerprint(paths), lambda fingerprint: convert(record, fingerprint))
 
-    name = unused_name(records, "converted")
-    converted = records.withColumn(name, once(let(F.try_parse_json(column), recognise)))
-    fields = {part: F.col(name)[part] for part in ("fingerprint", "layout", "turns")}
-    return converted.withColumns(fields).drop(name)
+    return with_fields(records, let(F.try_parse_json(column), recognise))
 
 
 def field_paths(record: Column, depth: int) -> Column:
     """The distinct paths to a variant's leaves, followed for `depth` steps."""
 
     def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
+        return struct_of(path=path, value=value)
 
     def children(parent: Column) -> Column:
         path, value = parent["path"], parent["value"]
@@ -147,7 +147,7 @@ def _fingerprints(parts: Sequence[Turn | Messages]) -> list[Column]:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(or_empty(role).alias("role"), or_empty(text).alias("text"))
+    return struct_of(role=or_empty(role), text=or_empty(text))
 
 
 def _filled(text: Column) -> Column:

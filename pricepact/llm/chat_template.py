@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepact.llm.expressions import let, once, or_empty, part, running_totals, span, unused_name
+from pricepact.llm.expressions import let, or_empty, part, running_totals, span, with_fields
 
 TRAINED_ROLE = "assistant"
 
@@ -34,10 +34,7 @@ def format_chats(chats: DataFrame, column: str = "turns") -> DataFrame:
     The spans hold each assistant text and no marker. Null roles and texts count as empty, and null
     turns give nulls. Columns of these two names are replaced, and all others are kept.
     """
-    name = unused_name(chats, "rendered")
-    rendered = chats.withColumn(name, once(let(F.transform(column, _marked), _render)))
-    fields = {field: F.col(name)[field] for field in ("formatted", "loss_spans")}
-    return rendered.withColumns(fields).drop(name)
+    return with_fields(chats, let(F.transform(column, _marked), _render))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -103,8 +100,9 @@ def _render(marked: Column) -> Column:
         end = len(_BEGIN) + through - F.length(turn["closer"])
         return F.when(turn["trained"], span(end - F.length(turn["body"]), end))
 
-    pieces = F.transform(marked, lambda turn: F.concat(turn["opener"], turn["body"], turn["closer"]))
-    spans = F.zip_with(marked, running_totals(F.transform(pieces, lambda at: F.length(at))), loss_span)
+    pieces = F.transform(marked, lambda at: F.concat(at["opener"], at["body"], at["closer"]))
+    lengths = F.transform(pieces, lambda piece: F.length(piece))
+    spans = F.zip_with(marked, running_totals(lengths), loss_span)
     return F.struct(
         F.concat(F.lit(_BEGIN), F.array_join(pieces, "")).alias("formatted"),
         F.filter(spans, lambda at: at.isNotNull()).alias("loss_spans"),

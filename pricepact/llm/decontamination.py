@@ -6,7 +6,7 @@ looked up by its hash, and a hit counts only if the words are equal too. Only hi
 Texts are lower-cased from A to Z and split at ASCII characters that are no letter or digit. An item
 shorter than the n-gram is one window; null and empty texts have no words. An item with a null id
 contaminates, but is not listed. Rows are told apart by id and text, so each row gets its own result
-whether ids are null or repeated. Result columns replace those of the same name; all others are kept.
+whether ids are null or repeated. Result columns replace those of the same name; others are kept.
 """
 
 import math
@@ -39,7 +39,9 @@ _BYTES_PER_ENTRY = 64
 _WINDOWS_PER_PIECE = 512
 
 
-def mark_contamination(docs: DataFrame, hits: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+def mark_contamination(
+    docs: DataFrame, hits: DataFrame, min_percent: int = MIN_PERCENT
+) -> DataFrame:
     """Add `n_words`, `n_hit`, the word `hit_spans`, the `item_ids` and `contaminated`."""
 
     def columns(finding: Column) -> dict[str, Column]:
@@ -54,7 +56,9 @@ def mark_contamination(docs: DataFrame, hits: DataFrame, min_percent: int = MIN_
     return with_findings(counted, hits, columns)
 
 
-def drop_contaminated(docs: DataFrame, hits: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, hits: DataFrame, min_percent: int = MIN_PERCENT
+) -> DataFrame:
     """The rows of which less than `min_percent` of the words are hit, unchanged."""
     name = unused_name(docs, "document")
     bad = hits.where(_too_much(hits, min_percent)).select(F.col("document").alias(name))
@@ -64,19 +68,22 @@ def drop_contaminated(docs: DataFrame, hits: DataFrame, min_percent: int = MIN_P
 def cut_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """All rows, with each hit word and the separator after it taken out of `text`."""
 
-    def rest(spans: Column, separators: Column) -> Column:
-        pieces = F.transform(words("text", _WORD), lambda word, i: F.concat(word, separators[i + 1]))
-        return F.concat_ws("", separators[0], outside(pieces, spans))
+    def rest(spans: Column, gaps: Column) -> Column:
+        pieces = F.transform(words("text", _WORD), lambda word, i: F.concat(word, gaps[i + 1]))
+        return F.concat_ws("", gaps[0], outside(pieces, spans))
 
     def columns(finding: Column) -> dict[str, Column]:
-        cut = let(F.split("text", _WORD), lambda separators: rest(finding["spans"], separators))
+        cut = let(F.split("text", _WORD), lambda gaps: rest(finding["spans"], gaps))
         return {"text": F.when(finding.isNull(), F.col("text")).otherwise(cut)}
 
     return with_findings(docs, hits, columns)
 
 
 def find_hits(
-    docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    ngram: int = NGRAM,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """(document, n_words, n_hit, spans, item_ids) for the documents that hold benchmark windows.
 
@@ -159,8 +166,6 @@ def _verified(windows: DataFrame, known: DataFrame) -> DataFrame:
     window = part("piece", F.col("start"), F.col("width"))
     # As a plain equality this would become a join key, and be spelled out for every window.
     same_words = F.array_contains(F.array("gram"), F.concat_ws(" ", window))
-    return windows.join(
-        F.broadcast(known), (F.xxhash64(window) == F.col("hash")) & same_words
-    ).selectExpr(
-        "document", "n_words", "gram", "offset + start AS first", "offset + start + width - 1 AS last"
-    )
+    hits = windows.join(F.broadcast(known), (F.xxhash64(window) == F.col("hash")) & same_words)
+    place = ("offset + start AS first", "offset + start + width - 1 AS last")
+    return hits.selectExpr("document", "n_words", "gram", *place)

@@ -53,8 +53,12 @@ def covered(starts: Column, length: int) -> Column:
     return F.array_distinct(F.flatten(windows))
 
 
+def struct_of(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def span(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
+    return struct_of(start=start, end=end)
 
 
 def spans_of(places: Column) -> Column:
@@ -113,6 +117,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
+    """Add or replace a column for each field of a struct, which is computed once."""
+    name = unused_name(rows, "fields")
+    packed = rows.withColumn(name, once(fields))
+    names = packed.schema[name].dataType.names
+    return packed.withColumns({field: F.col(name)[field] for field in names}).drop(name)
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:

@@ -33,9 +33,7 @@ _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _BUCKET_BITS = 18
 _EPOCHS, _PASSAGES_PER_STEP, _PASSAGES_PER_CHAIN, _LEARNING_RATE, _DECAY = 4, 120, 3, 0.1, 1e-3
 
-_RESULT = (
-    "lang_pred string, score double, segments array<struct<start:int,end:int,lang:string>>"
-)
+_RESULT = "lang_pred string, score double, segments array<struct<start:int,end:int,lang:string>>"
 
 
 @dataclass(frozen=True)
@@ -87,8 +85,8 @@ def identify_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
 
     `score` is the expected share of the words that are in the most likely language, of which the
     first wins a tie. `segments` are spans of white-space separated words with their language.
-    A text that is null or has no letter, and any text if the field knows no language, is 'und'
-    with score 0. Ids are only passed on, so they may be null or repeated; other columns are not read.
+    A text that is null or has no letter, and any text if the field knows no language, is 'und' with
+    score 0. Ids are only passed on, so they may be null or repeated; other columns are not read.
     """
     prepare(docs.sparkSession)
     texts = docs.select("doc_id", "text")
@@ -134,7 +132,7 @@ def _sample_passages(labelled: DataFrame, count: int) -> DataFrame:
 
 
 def _letter_words(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
-    """The words that have letters, as their lower-case letters, and each one's place in its text."""
+    """The words that have letters, reduced to those in lower case, and their places."""
     tokens = split_words(texts)
     letters = pc.utf8_lower(tokens.vocabulary)
     rough = pc.invert(pc.utf8_is_alpha(letters))
@@ -148,7 +146,9 @@ def _letter_words(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
     return Tokens(ids[kept], bounds, encoded.dictionary), places
 
 
-def _features(field: LanguageField, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(
+    field: LanguageField, vocabulary: pa.Array
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, pairs of a word's number and a row of the weights."""
     # With a space on either side, a gram that holds a space is a prefix or a suffix.
     framed = "".join(f" {word} " for word in vocabulary.to_pylist())
@@ -176,7 +176,7 @@ def _word_scores(field: LanguageField, features, count: int) -> np.ndarray:
 
 
 def _fit(field: LanguageField, passages: Tokens, labels: np.ndarray) -> None:
-    """Maximise the conditional likelihood by AdaGrad, on chains that are spliced anew each epoch."""
+    """Maximise the conditional likelihood by AdaGrad, on chains spliced anew each epoch."""
     dice = np.random.default_rng(0)
     one_hot = np.eye(len(field.languages))
     weight_pace, move_pace = np.ones_like(field.weights), np.ones_like(field.transitions)
@@ -213,7 +213,8 @@ def _label_batches(
     for batch in batches:
         tokens, places = _letter_words(batch["text"])
         if field.languages:
-            scores = _word_scores(field, _features(field, tokens.vocabulary), len(tokens.vocabulary))
+            features = _features(field, tokens.vocabulary)
+            scores = _word_scores(field, features, len(tokens.vocabulary))
             marginals, _ = forward_backward(scores[tokens.ids], tokens.sizes(), field.transitions)
         else:
             marginals = np.zeros((len(tokens.ids), 1))

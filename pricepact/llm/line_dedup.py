@@ -87,9 +87,8 @@ def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
         around = part("lines", top, at + min_run - top)
         return F.struct(F.col("lines")[at]["hash"].alias("fingerprint"), around.alias("around"))
 
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), hashed), lambda line: line["hash"] != F.xxhash64(F.lit(""))
-    )
+    blank = F.xxhash64(F.lit(""))
+    lines = F.filter(F.transform(F.split("text", "\n"), hashed), lambda line: line["hash"] != blank)
     minima = F.array_distinct(F.transform(positions(F.size("lines") - (min_run - 1)), lowest))
     return (
         docs.select(identity().alias("document"), "text")

@@ -10,10 +10,11 @@ draw. An empty table gives an empty mix.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.llm.expressions import positions, unused_name, words
+from pricepact.operators.ranking import numbered
 from pricepact.sources.scratch import stored, written
 
 MAX_EPOCHS = 3
@@ -28,21 +29,9 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight): the cycle dealt out over the sources in order, with null last."""
-    ordered = stored(
-        sizes.select("source")
-        .distinct()
-        .orderBy(F.asc_nulls_last("source"))
-        .withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
-    )
-    # One row per partition of the sort, so this window stays small however many sources there are.
-    through = F.sum("rows").over(Window.orderBy("part"))
-    shifts = (
-        ordered.groupBy("part")
-        .agg(F.count("*").alias("rows"), F.min("row").alias("first"))
-        .select("part", (through - F.col("rows") - F.col("first")).alias("shift"))
-    )
-    turn = ((F.col("row") + F.col("shift")) % len(cycle)).cast("int")
-    return ordered.join(shifts, "part").select("source", F.lit(list(cycle))[turn].alias("weight"))
+    sources = numbered(sizes.select("source").distinct(), F.asc_nulls_last("source"))
+    turn = (F.col("number") % len(cycle)).cast("int")
+    return sources.select("source", F.lit(list(cycle))[turn].alias("weight"))
 
 
 def plan_mix(

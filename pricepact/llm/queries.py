@@ -1,4 +1,4 @@
-"""The text operators as jobs: each reads its whole tables from a folder and reports per document."""
+"""The text operators as jobs: each reads whole tables from a folder and reports on them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

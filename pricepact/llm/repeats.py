@@ -4,7 +4,7 @@ Indexing every suffix would move a corpus dozens of times. Both index a sparse s
 still finds every repeated window:
 
 - In each window, the `seed` tokens with the lowest hash are an *anchor*. Equal windows have their
-  anchors at the same offset, so only suffixes at anchors are indexed, each with the `lead` before it.
+  anchors at the same offset, so only those suffixes are indexed, each with the `lead` before it.
 - An anchor whose seed occurs once in the corpus is in no repeat, and is left out.
 - Around a seed with very many surroundings, every window becomes a suffix of its own, without a
   lead. These spread over the index, where the anchors would all meet in one task.
@@ -84,7 +84,7 @@ def remove_repeats(
     )
     matches = stored(match(chosen.where("suffix IS NOT NULL").drop("shift", "end")))
     suffix_key = ["doc_id", "position", "anchored"]
-    echoes = chosen.where("shift IS NOT NULL").select(*suffix_key, "shift").join(matches, suffix_key)
+    echoes = chosen.where("shift IS NOT NULL").drop("end").join(matches, suffix_key)
     spans = (
         matches.select("doc_id", "start", "end")
         .union(echoes.selectExpr("doc_id", "start + shift", "end + shift"))
@@ -96,8 +96,10 @@ def remove_repeats(
     return shards.with_rows(spans, partial(_cut, windows), result)
 
 
-def maximal_matches(suffixes: pa.Table, leads: Tokens, branches: Branches, windows: Windows) -> pa.Table:
-    """`MATCHES` of the suffixes, by extending the branches to the left for as long as they agree."""
+def maximal_matches(
+    suffixes: pa.Table, leads: Tokens, branches: Branches, windows: Windows
+) -> pa.Table:
+    """`MATCHES` of the suffixes, by extending the branches to the left while they agree."""
     doc_id, position = numbers(suffixes, "doc_id"), numbers(suffixes, "position")
     age = np.unique(doc_id, return_inverse=True)[1] << 32
     if windows.within_documents:
@@ -239,7 +241,9 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.delete(starts, joined + 1), np.delete(ends, joined)
 
 
-def _merged_by_text(tokens: Tokens, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merged_by_text(
+    tokens: Tokens, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Like `_merged`, with a gap between texts so that no span joins two of them."""
     gaps = tokens.text_of(starts)
     starts, ends = _merged(starts + gaps, ends + gaps)
@@ -250,7 +254,7 @@ def _merged_by_text(tokens: Tokens, starts: np.ndarray, ends: np.ndarray) -> tup
 def _cut(windows: Windows, shard: pa.Table, spans: pa.Table) -> pa.Table:
     tokens, doc_ids = windows.split(texts_of(shard)), numbers(shard, "doc_id")
     base = tokens.bounds[np.searchsorted(doc_ids, numbers(spans, "doc_id"))]
-    starts, ends = _merged_by_text(tokens, base + numbers(spans, "start"), base + numbers(spans, "end"))
+    starts, ends = _merged_by_text(tokens, *(base + numbers(spans, at) for at in ("start", "end")))
     edges = np.column_stack([starts, ends])
     stretches = np.diff(edges.ravel(), prepend=0, append=len(tokens.ids))
     kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)

@@ -48,9 +48,8 @@ def canonical_url(url: Column) -> Column:
 
     def rebuild(bare: Column) -> Column:
         scheme, host, path, query = (F.regexp_extract(bare, _URL, group) for group in (1, 2, 3, 4))
-        origin = F.regexp_replace(
-            F.lower(F.concat(scheme, F.lit("://"), host)), r"^(http:.*):80$|^(https:.*):443$", "$1$2"
-        )
+        with_port = F.lower(F.concat(scheme, F.lit("://"), host))
+        origin = F.regexp_replace(with_port, r"^(http:.*):80$|^(https:.*):443$", "$1$2")
         kept = F.filter(F.split(query, "&"), lambda at: (at != "") & ~at.rlike(_TRACKING_PARAMETER))
         parameters = let(F.array_join(F.sort_array(kept), "&"), lambda at: F.when(at != "", at))
         address = F.concat(origin, F.when(path == "", "/").otherwise(path))
@@ -129,7 +128,8 @@ def _latest_before(captures: DataFrame) -> DataFrame:
     )
 
     def last_before(order: str, *keys: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.last("response.row", ignorenulls=True).over(earlier)
 
     days = (
@@ -168,7 +168,7 @@ def _merged(stored_headers: Column, fresh: Column) -> Column:
     def without(headers: Column, unwanted: Column) -> Column:
         return let(
             unwanted,
-            lambda bound: F.filter(headers, lambda at: ~F.array_contains(bound, F.lower(at["name"]))),
+            lambda out: F.filter(headers, lambda at: ~F.array_contains(out, F.lower(at["name"]))),
         )
 
     connection = F.filter(fresh, lambda at: F.lower(at["name"]) == "connection")["value"]

@@ -1,9 +1,9 @@
 """A corpus in shards of bounded size, and what each shard has in common with the others.
 
 Most of a corpus occurs only once, and the deduplicating operators are cheap because they learn
-early which parts. They do so by distributed duplicate detection (Sanders, Schlag and Müller, 2013):
-each shard sends 32 bits per distinct fingerprint to the task that owns it, and hears back only about
-those that occur again. A fingerprint in every document still costs just one entry per shard.
+early which parts. This is distributed duplicate detection (Sanders, Schlag and Müller, 2013):
+each shard sends 32 bits per distinct fingerprint to the task that owns it, and hears back only
+about those that occur again. A fingerprint in every document still costs one entry per shard.
 """
 
 import math
@@ -84,8 +84,8 @@ class Shards:
             lambda key, shard: _announce(key[0].as_py(), fingerprints(_in_order(shard)), owners),
             _PARCEL,
         )
-        replies = dealt(sent, "shard", owners).applyInArrow(_reply, _PARCEL)
-        return self._beside(dealt(replies, "shard", owners), partial(_tallied, work, owners), schema)
+        replies = dealt(dealt(sent, "shard", owners).applyInArrow(_reply, _PARCEL), "shard", owners)
+        return self._beside(replies, partial(_tallied, work, owners), schema)
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
         shard = F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int")

@@ -7,6 +7,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from pricepact.llm.tokens import Tokens
 
+# Ascending strings, each with the length of the prefix that it shares with the one before.
+Run = Iterator[tuple[int, bytes]]
+
 _EXHAUSTED = (-1, b"")
 
 
@@ -16,7 +19,9 @@ def as_matrix(strings: Tokens, width: int) -> np.ndarray:
     return rows * (np.arange(width) < strings.sizes()[:, None])
 
 
-def front_code(rows: np.ndarray, sizes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def front_code(
+    rows: np.ndarray, sizes: np.ndarray, firsts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """How many bytes each row shares with the one before it in its run, and all other bytes."""
     differs = np.ones((len(rows), rows.shape[1] + 1), bool)
     differs[1:, :-1] = rows[1:] != rows[:-1]
@@ -26,8 +31,8 @@ def front_code(rows: np.ndarray, sizes: np.ndarray, firsts: np.ndarray) -> tuple
     return shared, rows[(column >= shared[:, None]) & (column < sizes[:, None])]
 
 
-def decode(shared: Iterable[int], sizes: Iterable[int], tails: bytes) -> Iterator[tuple[int, bytes]]:
-    """(common prefix with the previous string, string) for a front-coded run."""
+def decode(shared: Iterable[int], sizes: Iterable[int], tails: bytes) -> Run:
+    """Undo the front coding."""
     string, start = b"", 0
     for common, size in zip(shared, sizes):
         end = start + size - common
@@ -36,7 +41,7 @@ def decode(shared: Iterable[int], sizes: Iterable[int], tails: bytes) -> Iterato
         yield common, string
 
 
-def merge(runs: Sequence[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int]]:
+def merge(runs: Sequence[Run]) -> Iterator[tuple[int, int]]:
     """(run, common prefix with the previous string) for the strings of all runs, in order.
 
     This is the LCP loser tree of Bingmann, Eberle and Sanders (2017). A node keeps the run that

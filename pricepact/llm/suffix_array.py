@@ -66,8 +66,8 @@ def remove_repeated_bytes(
 def _sort_and_match(windows: Windows, suffixes_per_task: int, suffixes: DataFrame) -> DataFrame:
     splitters = _splitters(suffixes, windows, suffixes_per_task)
     shared = suffixes.sparkSession.sparkContext.broadcast(splitters)
-    pieces = suffixes.mapInArrow(partial(_sorted_pieces, windows, shared, suffixes_per_task), _PIECE)
-    ranges = dealt(pieces, "range", len(splitters) + 1)
+    sort_and_cut = partial(_sorted_pieces, windows, shared, suffixes_per_task)
+    ranges = dealt(suffixes.mapInArrow(sort_and_cut, _PIECE), "range", len(splitters) + 1)
     return ranges.applyInArrow(lambda received: _merge_and_match(windows, received), MATCHES)
 
 

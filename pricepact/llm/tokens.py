@@ -17,7 +17,7 @@ _CACHED_TOKENS = 1 << 15
 
 @dataclass(frozen=True)
 class Tokens:
-    """Text `i` has the tokens `ids[bounds[i] : bounds[i + 1]]`: bytes, or places in a vocabulary."""
+    """Text `i` is `ids[bounds[i] : bounds[i + 1]]`: its bytes, or places in a vocabulary."""
 
     ids: np.ndarray
     bounds: np.ndarray
@@ -75,7 +75,8 @@ def split_words(texts: pa.Array) -> Tokens:
     encoded = lists.flatten().dictionary_encode()
     ids, bounds = encoded.indices.to_numpy(), bounds_of(lists.value_lengths().to_numpy())
     empty = np.flatnonzero(ids == encoded.dictionary.index("").as_py())
-    return Tokens(np.delete(ids, empty), bounds - np.searchsorted(empty, bounds), encoded.dictionary)
+    bounds -= np.searchsorted(empty, bounds)
+    return Tokens(np.delete(ids, empty), bounds, encoded.dictionary)
 
 
 def chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

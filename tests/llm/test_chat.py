@@ -49,11 +49,11 @@ def test_every_layout_gives_the_same_turns(spark):
         "question": {"question": {"text": "Add"}, "context": "1 2", "answer": {"text": answer}},
     }
     rows = table(spark, enumerate(map(json.dumps, records.values())), RECORDS)
-    found = by_id(canonical_turns(rows.withColumns({"turns": F.lit(1), "converted": F.lit(2)})))
+    found = by_id(canonical_turns(rows.withColumns({"turns": F.lit(1), "fields": F.lit(2)})))
     assert [found[n]["layout"] for n in range(len(records))] == list(records)
     assert len({row["fingerprint"] for row in found.values()}) == len(records)
     for row in found.values():
-        assert (row["turns"], row["converted"]) == (turns(("user", ask), ("assistant", answer)), 2)
+        assert (row["turns"], row["fields"]) == (turns(("user", ask), ("assistant", answer)), 2)
 
 
 def test_unknown_and_damaged_records_keep_their_rows(spark):
@@ -67,7 +67,8 @@ def test_unknown_and_damaged_records_keep_their_rows(spark):
 
 def test_a_new_layout_is_only_declared(spark):
     layouts = {"log": [Messages("log.lines", "who.name", "said", {"bot": "assistant"})]}
-    rows = table(spark, [(1, '{"log": {"lines": [{"who": {"name": "bot"}, "said": "hi"}]}}')], RECORDS)
+    record = {"log": {"lines": [{"who": {"name": "bot"}, "said": "hi"}]}}
+    rows = table(spark, [(1, json.dumps(record))], RECORDS)
     assert by_id(canonical_turns(rows, layouts=layouts))[1]["turns"] == turns(("assistant", "hi"))
 
 
@@ -82,7 +83,8 @@ def test_the_template_and_its_mask(spark):
 
 def test_hostile_turns_survive_the_round_trip(spark):
     dice = random.Random(0)
-    pieces = [*CONTROL_STRINGS, *(control[1:] for control in CONTROL_STRINGS), *"<[\\\\\n$😀﻿ a"]
+    pieces = [*CONTROL_STRINGS, *(control[1:] for control in CONTROL_STRINGS)]
+    pieces += "<[\\\\\n$😀\ufeff a"
 
     def noise() -> str:
         return "".join(dice.choices(pieces, k=dice.randint(0, 9)))

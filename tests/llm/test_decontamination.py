@@ -7,8 +7,8 @@ from tests.llm.corpus import by_id, table
 from tests.support import rows_of
 
 ITEM = [f"q{n}" for n in range(15)]
-BENCHMARK = [(9, " ".join(ITEM)), (10, " ".join(ITEM[:13])), (3, "Élan, vital!"), (4, ""), (5, None)]
-BENCHMARK += [BENCHMARK[0], (None, "nameless item")]
+BENCHMARK = [(9, " ".join(ITEM)), (10, " ".join(ITEM[:13])), (3, "Élan, vital!")]
+BENCHMARK += [BENCHMARK[0], (4, ""), (5, None), (None, "nameless item")]
 
 
 def filler(count: int) -> list[str]:

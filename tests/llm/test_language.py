@@ -57,7 +57,7 @@ def test_a_switch_of_language_is_found_within_a_few_words(spark, docs, field):
 
 
 def test_odd_texts(spark, field):
-    rows = [(1, None), (1, ""), (None, "12 ?! ́"), (2, "字"), (3, "the and of " * 30_000)]
+    rows = [(1, None), (1, ""), (None, "12 ?! \u0301"), (2, "字"), (3, "the and of " * 30_000)]
     found = rows_of(
         identify_languages(table(spark, rows).selectExpr("*", "1 AS score"), field),
         *("doc_id", "lang_pred", "score"),
@@ -69,6 +69,7 @@ def test_odd_texts(spark, field):
 
 
 def test_nothing_to_learn_from(spark):
-    labelled = table(spark, [(None, "words"), ("en", None), ("en", "42")], "lang string, text string")
+    rows = [(None, "words"), ("en", None), ("en", "42")]
+    labelled = table(spark, rows, "lang string, text string")
     found = identify_languages(table(spark, [(1, "words")]), train_language_field(labelled))
     assert rows_of(found, "lang_pred", "score") == [("und", 0.0)]

@@ -13,7 +13,8 @@ from tests.support import rows_of
 def test_every_later_run_goes_and_nothing_else(spark, min_run):
     dice = random.Random(min_run)
     choices = "abcdefghijkl"[: 14 - 2 * min_run]
-    lines = {n: dice.choices(choices, k=dice.randint(1, 25)) for n in dice.sample(range(-50, 50), 60)}
+    ids = dice.sample(range(-50, 50), 60)
+    lines = {doc_id: dice.choices(choices, k=dice.randint(1, 25)) for doc_id in ids}
     lines[99] = [str(n % 9_000) for n in range(12_000)]
     docs = table(spark, [(doc_id, "\n".join(own)) for doc_id, own in lines.items()])
     found = by_id(delete_runs(docs, repeated_runs(docs, min_run), "runs"))

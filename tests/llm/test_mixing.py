@@ -13,7 +13,7 @@ WEIGHTS = "source string, weight double"
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    names = sorted(["", "Z", "a", "é", "￿", "😀", *(f"s{n}" for n in range(40))]) + [None]
+    names = sorted(["", "Z", "a", "é", "\uffff", "😀", *(f"s{n}" for n in range(40))]) + [None]
     sizes = table(spark, [(name,) for name in names * 2], "source string")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         weights = dict(rows_of(cycled_weights(sizes, (5, 2, 1))))

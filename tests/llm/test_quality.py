@@ -52,13 +52,15 @@ def test_covering_recovers_noisy_conjunctions():
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    rules = [Rule((Threshold("x", True, 5), Threshold("x", False, 8))), Rule((Threshold("x", True, 6),))]
+    between = Rule((Threshold("x", True, 5), Threshold("x", False, 8)))
+    rules = [between, Rule((Threshold("x", True, 6),))]
     named = spark.range(5, 9).select("id", first_match(rules, {"x": F.col("id")}))
     assert [rule for _, rule in rows_of(named)] == [None, *["x > 5 AND x < 8"] * 2, "x > 6"]
 
 
 def test_learned_rules_hold_on_unseen_labels(spark):
-    docs, labels = (read_table(spark, sample_folder("sf0.01"), name) for name in ("documents", "labels"))
+    folder = sample_folder("sf0.01")
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
     unseen = judge(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
     assert len(rules) > len(BASE_RULES)
@@ -67,6 +69,7 @@ def test_learned_rules_hold_on_unseen_labels(spark):
 
 def test_useless_labels_leave_the_base_rules(spark):
     docs = table(spark, [(1, " ".join(prose(random.Random(0), 50))), (2, None)])
-    labels = table(spark, [(1, 1), (1, 1), (2, 0), (3, 0), (None, 0), (1, None)], "doc_id long, quality int")
+    rows = [(1, 1), (1, 1), (2, 0), (3, 0), (None, 0), (1, None)]
+    labels = table(spark, rows, "doc_id long, quality int")
     assert learn_quality_rules(docs, labels) == list(BASE_RULES)
     assert learn_quality_rules(docs.limit(0), labels.limit(0)) == list(BASE_RULES)

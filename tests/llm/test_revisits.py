@@ -15,7 +15,8 @@ NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not
 
 
 def record(kind, name, url, hour, status, headers=(), body=b"", fields=()) -> bytes:
-    block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + body if status else b""
+    http_head = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""])
+    block = http_head.encode() + body if status else b""
     moment = datetime(2024, 1, 1) + timedelta(hours=hour)
     head = ["WARC/1.1", *fields, f"warc-type: {kind}", f"WARC-Record-ID: {name}"]
     head += [f"WARC-Target-URI: {url}", f"WARC-Date: {moment.isoformat()}Z"]
@@ -62,7 +63,8 @@ def test_validators_decide_the_outcome(spark):
     ]
     records = [revisit("empty", "http://h/0", 2, status=None, fields=['WARC-Etag: "a"'])]
     for n, (stored, fresh, _) in enumerate(cases):
-        records += [response("r", f"http://h/{n}", 1, *stored), revisit(n, f"HTTP://H/{n}", 2, *fresh)]
+        records.append(response("r", f"http://h/{n}", 1, *stored))
+        records.append(revisit(n, f"HTTP://H/{n}", 2, *fresh))
     outcomes = [outcome for *_, outcome in cases] + ["resolved"]
     found = rows_of(resolve(spark, records), "record_id", "outcome", "payload")
     assert [row[1:] for row in sorted(found)] == [
@@ -72,7 +74,8 @@ def test_validators_decide_the_outcome(spark):
 
 def test_the_original_is_the_latest_earlier_full_response(spark, no_broadcasts):
     dice = random.Random(0)
-    captures = [(f"{n:03}", f"http://h/{dice.choice('aaabc')}", dice.randrange(300)) for n in range(500)]
+    urls = [f"http://h/{page}" for page in "aaabc"]
+    captures = [(f"{n:03}", dice.choice(urls), dice.randrange(300)) for n in range(500)]
     full, failed, cut, revisits = captures[:40], captures[40:70], captures[70:100], captures[100:]
     full.append(("tie", *full[0][1:]))
     records = [response(*at) for at in full * 2] + [response(*at, status=404) for at in failed]
