@@ -7,13 +7,17 @@ Rows that repeat an id and its text share one fate, rows without an id are never
 and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepact.llm import decontamination, jaccard, line_dedup, mixing, quality
 from pricepact.llm.expressions import WORD, unused_name
 from pricepact.llm.queries import SOURCE_WEIGHTS, read_table
-from pricepact.sources.scratch import scratch_path, temporary_steps
+from pricepact.session import build_session
+from pricepact.sources.scratch import result_only
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,9 +66,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`; each reads the Parquet of the one before."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with temporary_steps(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for _, stage in STAGES:
+        docs = result_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.input).write.parquet(given.output)
