@@ -135,5 +135,6 @@ def with_findings(
     """
     key, name = unused_name(docs, "document"), unused_name(docs, "finding")
     packed = findings.select(F.col("document").alias(key), F.struct("*").alias(name))
-    joined = docs.withColumn(key, identity()).join(packed, key, "left")
+    # Findings grow with the corpus, so they are never broadcast; hashing them spares sorting texts.
+    joined = docs.withColumn(key, identity()).join(packed.hint("shuffle_hash"), key, "left")
     return joined.withColumns(columns(F.col(name))).drop(key, name)
