@@ -30,7 +30,8 @@ def is_small_scan(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether files and rows are both few; compressed or exploded, little can hold a lot."""
-    return is_small_scan(rows) and rows.count() * _LEAST_BYTES_PER_ROW <= _broadcast_bytes(rows)
+    most_rows = _broadcast_bytes(rows) // _LEAST_BYTES_PER_ROW
+    return is_small_scan(rows) and rows.coalesce(1).count() <= most_rows
 
 
 def tasks_for(rows: DataFrame) -> int:
