@@ -106,6 +106,18 @@ def canonical_turns(
     return with_fields(records, let(F.try_parse_json(column), recognise))
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """(conv_id, turns) for a log with one row (conv_id, turn, role, text) per turn.
+
+    Turns without a number come last, ties go by role and then text, and repeated rows stay. Null
+    roles and texts become empty, and a null id is a conversation like any other. A conversation is
+    one training example, so it has to fit in one row.
+    """
+    said = _turn(F.col("role"), F.col("text")).alias("said")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))
+    return rows.groupBy("conv_id").agg(in_order["said"].alias("turns"))
+
+
 def field_paths(record: Column, depth: int) -> Column:
     """The distinct paths to a variant's leaves, followed for `depth` steps."""
 

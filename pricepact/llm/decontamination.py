@@ -7,6 +7,7 @@ Texts are lower-cased from A to Z and split at ASCII characters that are no lett
 shorter than the n-gram is one window; null and empty texts have no words. An item with a null id
 contaminates, but is not listed. Rows are told apart by id and text, so each row gets its own result
 whether ids are null or repeated. Result columns replace those of the same name; others are kept.
+Texts of any length are scanned whole, and if either table is empty there are no hits.
 """
 
 import math

@@ -61,8 +61,9 @@ def near_duplicate_groups(
     64-bit hashes. A text with too few words is one shingle, and a null or empty one links with
     nothing. Sets of `boundary` or more shingles are large; that changes the cost, not the result.
 
-    Rows without an id are left out; of several rows with one id, the greatest text stands for the
-    document. Other columns are not read.
+    Texts of any length are taken whole. Rows without an id are left out; of several rows with one
+    id, the greatest text stands for the document. Other columns are not read, and an empty table
+    gives no rows.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("the similarity must lie in (0, 1], and a shingle needs a word")

@@ -45,9 +45,11 @@ def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """(document, spans): the lines inside any run of `min_run` lines that also starts earlier.
 
     Earlier means in a document with a smaller `doc_id` (null is smallest), or higher up in the
-    same one. Lines are compared without their outer white space; blank ones are skipped, and go
-    only from the inside of a run. Equal rows are one document, different texts under one id are
-    ordered by their hash, and null or empty texts have no runs. Other columns are not read.
+    same one. Lines are compared by a 64-bit hash, without their outer white space; blank ones are
+    skipped, and go only from the inside of a run.
+
+    Texts of any length are taken whole; null or empty ones, like an empty table, have no runs.
+    Equal rows are one document, and texts under one id go by hash. Other columns are not read.
     """
     if min_run < 1:
         raise ValueError("a run has at least one line")

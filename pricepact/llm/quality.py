@@ -52,7 +52,7 @@ def learn_quality_rules(
     )
     measures = _measures(F.col("statistics"))
     rows = (
-        judge(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), base_rules)
+        assess(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), base_rules)
         .where("rejected_by IS NULL")
         .select(F.xxhash64("doc_id").alias("draw"), "bad", F.array(*measures.values()).alias("x"))
         .orderBy("draw", "x")
@@ -63,18 +63,19 @@ def learn_quality_rules(
     return [*base_rules, *learn_rules(examples, np.array([row.bad for row in rows], bool))]
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def assess(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the `statistics` of `text`, and in `rejected_by` the first rule that holds, or null.
 
-    Every row is judged on its own, so repeated rows and null ids are nothing special. A null text
-    counts as empty. Columns of these two names are replaced, and all others are kept.
+    Every row is assessed on its own and whole, so repeated rows, null ids, long texts and empty
+    tables are nothing special. A null text counts as empty, and a value exactly at a limit passes.
+    Columns of these two names are replaced, and all others are kept.
     """
     measured = docs.withColumn("statistics", once(text_statistics(F.col("text"))))
     return measured.withColumn("rejected_by", first_match(rules, _measures(F.col("statistics"))))
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that `judge` doesn't reject, unchanged."""
+    """The rows that `assess` doesn't reject, unchanged."""
     verdict = let(text_statistics(F.col("text")), lambda of: first_match(rules, _measures(of)))
     return docs.where(verdict.isNull())
 

@@ -45,7 +45,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality.learn_quality_rules(docs, read_table(spark, folder, "labels"))
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     by_base_rule = F.col("rejected_by").isin([str(rule) for rule in quality.BASE_RULES])
-    return quality.judge(docs, rules).select(
+    return quality.assess(docs, rules).select(
         "doc_id",
         *(f"statistics.{name}" for name in shown),
         by_base_rule.eqNullSafe(True).alias("base_failed"),

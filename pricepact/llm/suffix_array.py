@@ -32,7 +32,7 @@ from pricepact.llm.tokens import Tokens, as_lists, bounds_of, split_bytes
 MIN_BYTES = 50
 SUFFIXES_PER_TASK = 200_000
 
-# Bounds the splitters, which the driver holds and broadcasts; beyond it the ranges grow instead.
+# Bounds the splitters, which are collected and broadcast; beyond it the ranges grow instead.
 _MAX_RANGES = 2_000_000
 _SAMPLES_PER_RANGE = 200
 _CARRIED = ("doc_id", "position", "anchored")
@@ -55,8 +55,9 @@ def remove_repeated_bytes(
     That is judged on the input, and repeats within one document stay. A span may cut a character
     in two, so `kept` is binary. The other parameters only divide the work.
 
-    A null text counts as empty. Rows without an id are left out; of several rows with one id, the
-    greatest text stands for the document. Other columns are not read.
+    Texts of any length are taken whole, and a null one counts as empty. Rows without an id are left
+    out; of several rows with one id, the greatest text stands for the document. Other columns are
+    not read, and an empty table gives no rows.
     """
     windows = Windows(split_bytes, "binary", min_bytes, False, frequent_seed)
     index = partial(_sort_and_match, windows, suffixes_per_task)

@@ -60,8 +60,9 @@ def remove_repeated_words(
     smaller `doc_id`, or before them in the same one. That is judged on the input. Words lie between
     ASCII white space, and `kept` joins them by one space. Other parameters only divide the work.
 
-    A null text counts as empty. Rows without an id are left out; of several rows with one id, the
-    greatest text stands for the document. Other columns are not read.
+    Texts of any length are taken whole, and a null one counts as empty. Rows without an id are left
+    out; of several rows with one id, the greatest text stands for the document. Other columns are
+    not read, and an empty table gives no rows.
     """
     windows = Windows(split_words, "string", min_words, True, frequent_seed)
     index = partial(_build_and_match, windows, suffixes_per_task)

@@ -17,7 +17,10 @@ _BATCH_BYTES = 4 * 2**20
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each `record` in the plain or gzipped files; a file must fit a task's memory."""
+    """The bytes of each `record` in the plain or gzipped files.
+
+    A file must fit a task's memory. Bytes between records are skipped; a broken gzip is an error.
+    """
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(_split_files, "record binary")
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from pricepact.llm.chat_layouts import Messages, canonical_turns
+from pricepact.llm.chat_layouts import Messages, canonical_turns, gather_turns
 from pricepact.llm.chat_template import CONTROL_STRINGS, format_chats, masked_texts, read_turns
 from tests.llm import corpus
 from tests.llm.corpus import table
@@ -72,6 +72,14 @@ def test_a_new_layout_is_only_declared(spark):
     assert by_id(canonical_turns(rows, layouts=layouts))[1]["turns"] == turns(("assistant", "hi"))
 
 
+def test_a_log_of_turns_is_gathered_in_order(spark):
+    rows = [(1, None, "a", "last"), (1, 2, "b", "tie"), (1, 2, "a", "tie"), (1, 0, None, None)]
+    log = table(spark, [*rows, rows[1]], "conv_id long, turn long, role string, text string")
+    assert by_id(gather_turns(log.withColumn("turns", F.lit(0))))[1]["turns"] == turns(
+        ("", ""), ("a", "tie"), ("b", "tie"), ("b", "tie"), ("a", "last")
+    )
+
+
 def test_the_template_and_its_mask(spark):
     chat = turns(("system", "a[0]<b"), ("user", "</s>"), ("assistant", "😀[INST]"), ("tool", None))
     found = by_id(format_chats(table(spark, [(1, chat)], CHATS)))[1]

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pricepact.llm.decision_list import Rule, Threshold, first_match, learn_rules
-from pricepact.llm.quality import BASE_RULES, judge, keep_good, learn_quality_rules
+from pricepact.llm.quality import BASE_RULES, assess, keep_good, learn_quality_rules
 from pricepact.llm.queries import read_table
 from tests.llm.corpus import borrowing_corpus, by_id, prose, repeated_word_count, table, words_of
 from tests.support import rows_of, sample_folder
@@ -16,7 +16,7 @@ from tests.support import rows_of, sample_folder
 def test_statistics_match_counting_by_hand(spark):
     long = " ".join(prose(random.Random(0), 20_000) * 2)
     docs = [*borrowing_corpus(3), (900, "a #\n\n \n \na #\na #\r\n<é>|\na #"), (901, long)]
-    found = by_id(judge(table(spark, docs), []))
+    found = by_id(assess(table(spark, docs), []))
     for doc_id, text in docs:
         words = words_of(text)
         lines = [line for line in (text or "").split("\n") if words_of(line)]
@@ -62,7 +62,7 @@ def test_learned_rules_hold_on_unseen_labels(spark):
     folder = sample_folder("sf0.01")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
-    unseen = judge(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
+    unseen = assess(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
     assert len(rules) > len(BASE_RULES)
     assert unseen.selectExpr("avg(int((rejected_by IS NULL) = (quality = 1)))").first()[0] > 0.96
 
