@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricepact.columns import MATERIAL, PRICE_LIST, RATE, RECORD, SUPPLIER, UNIT
 from pricepact.functions.dates import in_force
-from pricepact.operators.joins import attach, optional_join, union_all
+from pricepact.operators.joins import attach, has_hot_key, optional_join, union_all
 from pricepact.operators.lookups import decode, lookup
 from pricepact.plans.nightly.pricing import OTHER_SOURCE, STANDARD_SOURCE
 from pricepact.sources.scratch import stored
@@ -101,9 +101,10 @@ def material_descriptions(attributes: DataFrame, costs: DataFrame) -> DataFrame:
     """
     costs = stored(costs)
     net = _costs_of(costs, "net", "vendor_lifnr AS supplier_num", f"{RATE} AS natl_net_cost")
-    rows = optional_join(attributes, _costs_of(costs, "t3", f"{RATE} AS t3_cost"), [MATERIAL])
-    rows = optional_join(rows, _list_entries(costs), [MATERIAL])
-    rows = stored(optional_join(rows, net, [MATERIAL, "supplier_num"]))
+    add = optional_join if has_hot_key(costs, [MATERIAL]) else _left_join
+    rows = add(attributes, _costs_of(costs, "t3", f"{RATE} AS t3_cost"), [MATERIAL])
+    rows = add(rows, _list_entries(costs), [MATERIAL])
+    rows = stored(add(rows, net, [MATERIAL, "supplier_num"]))
     on_lists = rows.where("_entry = 'rated'").distinct()
     off_lists = rows.where("_entry = 'listless' OR _entry IS NULL")
     return (
@@ -113,6 +114,10 @@ def material_descriptions(attributes: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
+def _left_join(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(partners, keys, "left")
+
+
 def _list_entries(costs: DataFrame) -> DataFrame:
     """What its list prices add to a material, by kind of `_entry`.
 

@@ -112,7 +112,7 @@ def resolve_list_prices(needs: DataFrame, price_records: DataFrame) -> DataFrame
     hot_keys = has_hot_key(price_records, [MATERIAL, PRICE_LIST])
     if not hot_keys:
         # One shuffle then serves both the removal of repeats and the totals.
-        found = found.repartition(MATERIAL, PRICE_LIST)
+        found = found.repartition(*PRICE_KEY)
     totals = {"_archived": F.count_if(archived), "_archive_only": F.bool_and(archived)}
     copies = F.when(archived, 1).otherwise(F.greatest("_archived", F.lit(1)))
     return (
