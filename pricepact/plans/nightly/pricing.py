@@ -90,7 +90,7 @@ def price_needs(rated: DataFrame, materials: DataFrame) -> DataFrame:
     """The material, list and day that each percentage needs, and whether that day is `frozen`."""
     frozen = (F.col(PRICING_DATE) != NO_DATE).alias("frozen")
     needs = rated.where(is_percent()).select(*MATCH_KEY, PRICE_LIST, "test_date", frozen).dropna()
-    expanded = match_materials(needs.distinct(), materials)
+    expanded = match_materials(needs, materials)
     return expanded.groupBy(*PRICE_KEY).agg(F.bool_or("frozen").alias("frozen"))
 
 

@@ -53,18 +53,21 @@ LOOKUP_KEYS = {
 }
 
 
-def refresh(tables: NightlyTables, names: Collection[str] = TABLES, rebuild: bool = False) -> None:
+def refresh(
+    tables: NightlyTables, names: Collection[str] = TABLES, rebuild: bool = False, sort: bool = True
+) -> None:
     """Publish the named tables to `tables.store`, in the order of their dependencies.
 
     Tables that are published already are skipped unless `rebuild` is set, so a restart
     finishes what is left. A job that fails leaves its table's last version live and stops the jobs
-    that depend on it; the other chains run to their end before the error is raised.
+    that depend on it; the other chains run to their end before the error is raised. Tables
+    that will be read just once, and whole, need no `sort`.
     """
 
     def run(chain: tuple[Job, ...]) -> None:
         for name in (job.table for job in chain if job.table in names):
             if rebuild or not tables.is_published(name):
-                _publish(tables, name)
+                _publish(tables, name, LOOKUP_KEYS.get(name, ()) if sort else ())
             else:
                 _log.info("%s: already published for %s", name, tables.run_day)
                 tables.store.update_view(name)
@@ -72,13 +75,13 @@ def refresh(tables: NightlyTables, names: Collection[str] = TABLES, rebuild: boo
     side_by_side(tables.spark, *(partial(run, chain) for chain in CHAINS))
 
 
-def _publish(tables: NightlyTables, name: str) -> None:
+def _publish(tables: NightlyTables, name: str, order: tuple[str, ...]) -> None:
     try:
         with temporary_steps(tables.spark):
             rows = tables.build(name)
-            if name in LOOKUP_KEYS:
+            if order:
                 # The row's hash comes last in the order, so that a hot key can span several files.
-                rows = rows.orderBy(*LOOKUP_KEYS[name], F.hash(*rows.columns))
+                rows = rows.orderBy(*order, F.hash(*rows.columns))
             tables.store.publish(name, rows, tables.run_day, tables.tags)
     except Exception:
         _log.exception("%s: failed for %s", name, tables.run_day)

@@ -35,7 +35,7 @@ def quote_request_run(
     """
     tables = publisher(spark, data_dir, output_dir=published_dir, **options)
     if published_dir is None:
-        refresh(tables, reports.REQUIRED_TABLES)
+        refresh(tables, reports.REQUIRED_TABLES, sort=False)
     texts = with_lookup_files(tables.extracts["code_texts"], lookup_files or {})
     output_dir = output_dir or scratch_path(spark, "reports")
     live = LiveTables(tables.store, tables.organization)

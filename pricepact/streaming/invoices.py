@@ -132,7 +132,9 @@ def lapsed_agreement_alerts(job: StreamJob, organization: str = HOME_ORGANIZATIO
         found = out_of_force(deliveries, scopes, organization).distinct()
         if batch > 0:
             found = stored(found)
-            found = found.join(alerts.read(days_of(found), before=batch), DELIVERY, "left_anti")
+            known = alerts.read(days_of(found), before=batch)
+            # Stored first, because the write may reuse a folder that this reads.
+            found = stored(found.join(known, DELIVERY, "left_anti"))
         alerts.write(batch, found)
 
     job.run(citing, check)
