@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ from pricepact.sources.scratch import stored
 
 UNDETERMINED = "und"
 PASSAGES_PER_LANGUAGE = 1_000
-LEXICON_WORDS = 1_000
+LEXICON_RARITY = 10_000
 
 _PASSAGE_WORDS = 24
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
@@ -49,13 +49,14 @@ class LanguageField:
 def train_language_field(
     docs: DataFrame,
     passages_per_language: int = PASSAGES_PER_LANGUAGE,
-    lexicon_words: int = LEXICON_WORDS,
+    lexicon_rarity: int = LEXICON_RARITY,
 ) -> LanguageField:
     """Learn from the `text` and `lang` of all rows that have a language and a letter.
 
-    Each lexicon holds a language's `lexicon_words` most frequent words, counted over all rows. The
-    weights are fitted on at most `passages_per_language` passages of 24 words, from as many
-    documents, chosen by a hash of their text. Without rows the field knows no language.
+    A lexicon holds the words that make up one in `lexicon_rarity` or more of a language's text,
+    counted over all rows, so it has at most that many. The weights are fitted on at most
+    `passages_per_language` passages of 24 words, from as many documents, chosen by a hash of their
+    text. Without rows the field knows no language.
     """
     spark = prepare(docs.sparkSession)
     labelled = docs.select("lang", "text").where(
@@ -63,8 +64,8 @@ def train_language_field(
     )
     frequent, passages = side_by_side(
         spark,
-        _frequent_words(labelled, lexicon_words).toArrow,
-        _sample_passages(labelled, passages_per_language).toArrow,
+        lambda: _frequent_words(labelled, lexicon_rarity).toArrow(),
+        lambda: _sample_passages(labelled, passages_per_language).toArrow(),
     )
     passages = passages.sort_by([("lang", "ascending"), ("text", "ascending")])
     languages = passages["lang"].unique()
@@ -94,10 +95,16 @@ def identify_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
     return texts.mapInArrow(partial(_label_batches, field), schema)
 
 
-def _frequent_words(labelled: DataFrame, count: int) -> DataFrame:
+def _frequent_words(labelled: DataFrame, rarity: int) -> DataFrame:
     counts = labelled.mapInArrow(_count_words, "lang string, word string, uses long")
     totals = counts.groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
-    return top_per_group(totals, ["lang"], [F.desc("uses"), "word"], count)
+    return _with_total(totals, F.sum("uses")).where(F.col("uses") >= F.col("total") / rarity)
+
+
+def _with_total(rows: DataFrame, total: Column) -> DataFrame:
+    """Add the language's `total`; the broadcast has one row for each label of the field."""
+    rows = stored(rows)
+    return rows.join(F.broadcast(rows.groupBy("lang").agg(total.alias("total"))), "lang")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,22 +119,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sample_passages(labelled: DataFrame, count: int) -> DataFrame:
     def drawn(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, ["lang"], [F.xxhash64("text")], count).drop("position")
+        """A language's rows are thinned to about twice `count` before one task ranks them."""
+        sized = _with_total(rows.distinct(), F.count("*"))
+        thinned = sized.where(F.pmod("draw", "total") < 2 * count)
+        return top_per_group(thinned, ["lang"], ["draw"], count).select(rows.columns)
 
-    # The documents are drawn by their hashes first, so that only the drawn texts are shuffled.
+    # The documents are drawn by their hashes alone, so that no other text has to be shuffled.
     hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    draws = hashed.select("lang", "draw").distinct()
-    lowest = stored(top_per_group(draws, ["lang"], ["draw"], count))
+    chosen = stored(drawn(hashed.select("lang", "draw")))
     passages = F.transform(
         positions(F.size("words"), _PASSAGE_WORDS),
         lambda start: F.concat_ws(" ", part("words", start, _PASSAGE_WORDS)),
     )
     return drawn(
-        hashed.join(lowest, ["lang", "draw"], "left_semi")
+        hashed.join(chosen, ["lang", "draw"], "left_semi")
         .select("lang", once(words("text")).alias("words"))
         .select("lang", F.explode(passages).alias("text"))
         .where(F.col("text").rlike(r"\p{L}"))
-        .distinct()
+        .withColumn("draw", F.xxhash64("text"))
     )
 
 
