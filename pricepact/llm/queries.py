@@ -9,6 +9,7 @@ from pricepact.llm.chat_template import format_chats, masked_texts, read_turns
 from pricepact.llm.expressions import once, span_total
 from pricepact.llm.suffix_array import remove_repeated_bytes
 from pricepact.llm.suffix_tree import remove_repeated_words
+from pricepact.operators.joins import attach
 from pricepact.session import prepare
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -78,16 +79,20 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes from each document, beside the target of its source."""
+    """How many words the mix takes from each document, beside the target of its source.
+
+    Every row reports its own copies, also where ids are null or repeated.
+    """
     sizes = mixing.document_sizes(read_table(spark, folder, "documents"))
     plan = mixing.plan_mix(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS))
-    taken = mixing.mix(sizes, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    rows = sizes.withColumn("row", F.struct("*"))
+    # Equal rows share one draw, so the last copy tells how often each of them is emitted.
+    emitted = mixing.mix(rows, plan).groupBy("row").agg((F.max("copy") + 1).alias("copies"))
     return (
-        sizes.join(plan.withColumnRenamed("source", "planned"), F.expr("source <=> planned"))
-        .join(taken, "doc_id", "left")
-        .selectExpr(
-            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
-        )
+        attach(rows, emitted, ["row"], "left")
+        .join(plan.withColumnRenamed("source", "planned"), F.expr("source <=> planned"))
+        .withColumn("taken", F.expr("size * coalesce(copies, 0)"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source")
     )
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from pricepact.llm.mixing import cycled_weights, document_sizes, mix, plan_mix
+from pricepact.llm.queries import source_mix
 from tests.llm.corpus import by_id, table
 from tests.support import rows_of, settings
 
@@ -53,3 +54,13 @@ def test_odd_rows_and_a_budget_beyond_all_caps(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     sizes = document_sizes(table(spark, [], DOCS))
     assert mix(sizes, plan_mix(sizes, cycled_weights(sizes, (1,)))).isEmpty()
+
+
+def test_the_report_counts_each_row_once_where_ids_are_null_or_repeated(spark, tmp_path):
+    scarce = [(1, "a", "w w"), (1, "a", "w w"), (1, "a", "w"), (None, "a", "w"), (2, "a", None)]
+    docs = table(spark, [*scarce, *((n, None, "w") for n in range(200))], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = rows_of(source_mix(spark, str(tmp_path)), "source", "doc_id", "size", "taken")
+    tripled = [(None, 1, 3), (1, 1, 3), (1, 2, 6), (1, 2, 6), (2, 0, 0)]
+    assert [row[1:] for row in report if row[0] == "a"] == tripled
+    assert len(report) == 205 and sum(taken for *_, taken in report) == pytest.approx(206, abs=2)
