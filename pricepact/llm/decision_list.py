@@ -10,7 +10,6 @@ from functools import reduce
 from operator import and_
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ class Threshold:
     limit: float
 
     def holds(self, statistics):
-        """Works on a pandas table and on a mapping of Spark columns alike."""
+        """Works on a structured array and on a mapping of Spark columns alike."""
         value = statistics[self.statistic]
         return value > self.limit if self.above else value < self.limit
 
@@ -52,9 +51,9 @@ def first_match(rules: Sequence[Rule], statistics: Mapping[str, Column]) -> Colu
 
 
 def learn_rules(
-    examples: pd.DataFrame, positive: np.ndarray, min_precision: float = 0.75, min_cover: int = 2
+    examples: np.ndarray, positive: np.ndarray, min_precision: float = 0.75, min_cover: int = 2
 ) -> list[Rule]:
-    """Rules for the positive examples, whose columns are the statistics.
+    """Rules for the positive examples, a structured array whose fields are the statistics.
 
     The list ends when the next rule covers fewer than `min_cover` positives, is less precise than
     `min_precision`, or is mostly wrong on the examples that it was not grown on.
@@ -67,7 +66,7 @@ def learn_rules(
         if not grown:
             break
         rule, worth = _prune(grown, examples[held], positive[held])
-        hit = rule.holds(examples).to_numpy()
+        hit = rule.holds(examples)
         if worth < 0 or positive[hit].sum() < min_cover or positive[hit].mean() < min_precision:
             break
         rules.append(rule)
@@ -75,46 +74,46 @@ def learn_rules(
     return rules
 
 
-def _grow(examples: pd.DataFrame, positive: np.ndarray) -> list[Threshold]:
+def _grow(examples: np.ndarray, positive: np.ndarray) -> list[Threshold]:
     """Add the threshold with most gain until no negative is covered or none helps."""
     thresholds = []
     while not positive.all():
         choices = (
-            _best_threshold(examples[statistic], positive, above)
-            for statistic in examples
+            _best_threshold(statistic, examples[statistic], positive, above)
+            for statistic in examples.dtype.names
             for above in (True, False)
         )
         (gain, _), threshold = max(choices, key=lambda choice: choice[0])
         if gain <= 0:
             break
         thresholds.append(threshold)
-        hit = threshold.holds(examples).to_numpy()
+        hit = threshold.holds(examples)
         examples, positive = examples[hit], positive[hit]
     return thresholds
 
 
 def _best_threshold(
-    values: pd.Series, positive: np.ndarray, above: bool
+    statistic: str, values: np.ndarray, positive: np.ndarray, above: bool
 ) -> tuple[tuple[float, float], Threshold | None]:
     """((information gain, margin), threshold) of the best cut, midway between two values."""
-    order = np.argsort(-values.to_numpy() if above else values.to_numpy(), kind="stable")
-    ordered, found = values.to_numpy()[order], positive[order].cumsum()
+    order = np.argsort(-values if above else values, kind="stable")
+    ordered, found = values[order], positive[order].cumsum()
     cuts = np.flatnonzero((ordered[:-1] != ordered[1:]) & (found[:-1] > 0))
     if not len(cuts):
         return (0.0, 0.0), None
     gains = found[cuts] * np.log2(found[cuts] / (cuts + 1) / positive.mean())
     inner, outer = ordered[cuts[gains.argmax()] :][:2]
     margin = abs(inner - outer) / ordered.std()
-    return (gains.max(), margin), Threshold(str(values.name), above, float(inner + outer) / 2)
+    return (gains.max(), margin), Threshold(statistic, above, float(inner + outer) / 2)
 
 
 def _prune(
-    thresholds: list[Threshold], examples: pd.DataFrame, positive: np.ndarray
+    thresholds: list[Threshold], examples: np.ndarray, positive: np.ndarray
 ) -> tuple[Rule, int]:
     """The shortest start of the rule with most right hits less wrong ones, and that worth."""
 
     def worth(rule: Rule) -> int:
-        hits = positive[rule.holds(examples).to_numpy()]
+        hits = positive[rule.holds(examples)]
         return 2 * hits.sum() - len(hits)
 
     best = max((Rule(tuple(thresholds[: n + 1])) for n in range(len(thresholds))), key=worth)

@@ -6,7 +6,6 @@ Statistics and rules are plain column expressions, so filtering is one scan with
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +58,7 @@ def learn_quality_rules(
         .limit(max_examples)
         .collect()
     )
-    examples = pd.DataFrame([row.x for row in rows], columns=list(measures), dtype=float)
+    examples = np.array([tuple(row.x) for row in rows], [(name, float) for name in measures])
     return [*base_rules, *learn_rules(examples, np.array([row.bad for row in rows], bool))]
 
 

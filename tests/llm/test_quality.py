@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from pricepact.llm.decision_list import Rule, Threshold, first_match, learn_rules
@@ -43,8 +42,8 @@ def test_base_rules_at_their_limits_and_on_odd_rows(spark):
 
 def test_covering_recovers_noisy_conjunctions():
     dice = np.random.default_rng(0)
-    examples = pd.DataFrame(dice.random((6_000, 4)), columns=list("abcd"))
-    truth = (((examples.a > 0.7) & (examples.b < 0.4)) | (examples.c > 0.9)).to_numpy()
+    examples = np.rec.fromarrays(dice.random((6_000, 4)).T, names=list("abcd"))
+    truth = ((examples.a > 0.7) & (examples.b < 0.4)) | (examples.c > 0.9)
     rules = learn_rules(examples[:3_000], (truth ^ (dice.random(6_000) < 0.02))[:3_000])
     verdicts = np.any([rule.holds(examples[3_000:]) for rule in rules], axis=0)
     assert (verdicts == truth[3_000:]).mean() > 0.985
