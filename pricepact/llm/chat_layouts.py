@@ -8,7 +8,9 @@ table may mix layouts row by row, and a new layout is a new entry in a list. Pat
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,22 +42,28 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """An array of turns that name their own roles, some of them by `aliases`."""
+    """An array of turns that name their own roles, some of them by `aliases`.
+
+    A turn that has nothing at `text` is read at `fallback`.
+    """
 
     array: str
     role: str
     text: str
     aliases: Mapping[str, str] = field(default_factory=dict)
+    fallback: str | None = None
 
     def paths(self) -> dict[str, bool]:
-        return {f"{self.array}[].{self.role}": True, f"{self.array}[].{self.text}": True}
+        inner = {self.role: True, self.text: True, self.fallback: False}
+        return {f"{self.array}[].{path}": required for path, required in inner.items() if path}
 
     def read(self, record: Column) -> Column:
         def turn(message: Column) -> Column:
             given = role = _text_at(message, self.role)
             for alias, name in self.aliases.items():
                 role = F.when(given == alias, name).otherwise(role)
-            return _turn(role, _text_at(message, self.text))
+            texts = (_text_at(message, path) for path in (self.text, self.fallback) if path)
+            return _turn(role, F.coalesce(*texts))
 
         return F.transform(_array_at(record, self.array), turn)
 
@@ -66,15 +74,19 @@ _SYSTEM = Turn("system", "system", optional=True)
 
 LAYOUTS: Layouts = {
     "messages": (_SYSTEM, Messages("messages", "role", "content")),
-    "content_blocks": (_SYSTEM, Messages("messages", "role", "content[].text")),
-    "parts": (Messages("contents", "role", "parts[].text", {"model": "assistant"}),),
+    "content_blocks": (_SYSTEM, Messages("messages", "role", "content[].text", fallback="content")),
+    "parts": (_SYSTEM, Messages("contents", "role", "parts[].text", {"model": "assistant"})),
     "speakers": (
         _SYSTEM,
         Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
     ),
     "instruction": (_SYSTEM, Turn("user", "instruction", "input"), Turn("assistant", "output")),
     "completion": (_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion")),
-    "question": (Turn("user", "question.text", "context"), Turn("assistant", "answer.text")),
+    "question": (
+        _SYSTEM,
+        Turn("user", "question.text", "context"),
+        Turn("assistant", "answer.text"),
+    ),
 }
 
 
@@ -83,12 +95,13 @@ def canonical_turns(
 ) -> DataFrame:
     """Add each JSON record's `fingerprint`, the name of its `layout`, and its `turns`.
 
-    Fields that no layout mentions, such as ids and metadata, stay out of the fingerprint; if two
-    layouts fit, the first wins. A record that is null, malformed or of no known layout keeps its
-    row, with null layout and turns. Null roles and texts become empty. Every row is converted on
-    its own; columns of these three names are replaced, and all others are kept.
+    Fields that complete no layout, such as ids, metadata or a `prompt` beside `messages`, stay out
+    of the fingerprint; of layouts with the same one, the first wins. A record that is null,
+    malformed, of no known layout or of two at once keeps its row, with null layout and turns. Null
+    roles and texts become empty. Every row is converted on its own; columns of these three names
+    are replaced, and all others are kept.
     """
-    known = sorted({path for parts in layouts.values() for path in _paths(parts)})
+    known = {path for parts in layouts.values() for path in _paths(parts)}
     depth = 1 + max(len(re.findall(r"\[\]|[^.\[]+", path)) for path in known)
 
     def convert(record: Column, fingerprint: Column) -> Column:
@@ -100,7 +113,7 @@ def canonical_turns(
         return struct_of(fingerprint=fingerprint, layout=layout, turns=turns)
 
     def recognise(record: Column) -> Column:
-        paths = F.array_intersect(field_paths(record, depth), F.lit(known))
+        paths = let(field_paths(record, depth), lambda found: _telling_paths(found, layouts))
         return let(_fingerprint(paths), lambda fingerprint: convert(record, fingerprint))
 
     return with_fields(records, let(F.try_parse_json(column), recognise))
@@ -141,6 +154,17 @@ def field_paths(record: Column, depth: int) -> Column:
     return F.array_distinct(leaves["path"])
 
 
+def _telling_paths(found: Column, layouts: Layouts) -> Column:
+    """Those of a record's paths that belong to a layout of which no required path is missing."""
+
+    def if_complete(paths: dict[str, bool]) -> Column:
+        present = (F.array_contains(found, path) for path in paths if paths[path])
+        return F.when(reduce(and_, present, F.lit(True)), F.lit(list(paths))).otherwise(F.array())
+
+    complete = (if_complete(_paths(parts)) for parts in layouts.values())
+    return F.array_intersect(found, F.concat(*complete))
+
+
 def _fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.sort_array(paths))
 
@@ -175,4 +199,4 @@ def _text_at(value: Column, path: str) -> Column:
     head, through_array, rest = path.partition("[].")
     if not through_array:
         return F.try_variant_get(value, f"$.{path}", "string")
-    return F.concat_ws("", F.transform(_array_at(value, head), lambda at: _text_at(at, rest)))
+    return F.array_join(F.transform(_array_at(value, head), lambda at: _text_at(at, rest)), "")

@@ -65,6 +65,22 @@ def test_unknown_and_damaged_records_keep_their_rows(spark):
     assert format_chats(canonical_turns(table(spark, [], RECORDS))).isEmpty()
 
 
+def test_plain_texts_and_blocks_may_alternate(spark):
+    contents = ["plain", [{"text": "in "}, {"text": "blocks"}], [{"type": "image"}], None]
+    record = {"messages": [{"role": "user", "content": content} for content in contents]}
+    found = by_id(canonical_turns(table(spark, [(1, json.dumps(record))], RECORDS)))[1]
+    assert [turn["text"] for turn in found["turns"]] == ["plain", "in blocks", "", ""]
+
+
+def test_a_stray_field_of_another_layout_changes_nothing(spark):
+    chat = {"messages": [{"role": "user", "content": "hi"}]}
+    records = [chat, chat | {"prompt": "hi", "input": 1}, chat | {"prompt": "a", "completion": "b"}]
+    found = by_id(canonical_turns(table(spark, enumerate(map(json.dumps, records)), RECORDS)))
+    assert [found[n]["layout"] for n in range(3)] == ["messages", "messages", None]
+    assert found[1]["fingerprint"] == found[0]["fingerprint"]
+    assert found[1]["turns"] == turns(("user", "hi"))
+
+
 def test_a_new_layout_is_only_declared(spark):
     layouts = {"log": [Messages("log.lines", "who.name", "said", {"bot": "assistant"})]}
     record = {"log": {"lines": [{"who": {"name": "bot"}, "said": "hi"}]}}
