@@ -36,6 +36,9 @@ PROTECTED_HEADERS = (
 
 _URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 _TRACKING_PARAMETER = r"^(?i:utm_[a-z]+|fbclid|gclid)(=|$)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of letters, digits and - . _ ~, which never need one.
+_NEEDLESS_ESCAPE = "%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 _DAY_IN_MICROS = 86_400_000_000
 
 
@@ -43,7 +46,8 @@ def canonical_url(url: Column) -> Column:
     """One spelling per address; null if it is no absolute URL.
 
     Scheme and host are lower-cased; user, default port, fragment and tracking parameters go; the
-    other parameters are sorted; an empty path is `/`.
+    other parameters are sorted; an empty path is `/`. Escapes and dot segments are normalised as in
+    RFC 3986, section 6.2.2.
     """
 
     def rebuild(bare: Column) -> Column:
@@ -52,10 +56,10 @@ def canonical_url(url: Column) -> Column:
         origin = F.regexp_replace(with_port, r"^(http:.*):80$|^(https:.*):443$", "$1$2")
         kept = F.filter(F.split(query, "&"), lambda at: (at != "") & ~at.rlike(_TRACKING_PARAMETER))
         parameters = let(F.array_join(F.sort_array(kept), "&"), lambda at: F.when(at != "", at))
-        address = F.concat(origin, F.when(path == "", "/").otherwise(path))
+        address = F.concat(origin, let(path, _direct_path))
         return F.when(host != "", F.concat_ws("?", address, parameters))
 
-    return let(F.btrim(url, F.lit("<> \t")), rebuild)
+    return let(let(F.btrim(url, F.lit("<> \t")), _normal_escapes), rebuild)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -113,6 +117,32 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
+def _normal_escapes(url: Column) -> Column:
+    """Needless escapes are decoded, and the others upper-cased."""
+
+    def respelled(piece: Column) -> Column:
+        escape = F.upper(F.regexp_extract(piece, f"^{_ESCAPE}", 0))
+        decoded = F.unhex(F.substring(escape, 2, 2)).cast("string")
+        start = F.when(escape.rlike(_NEEDLESS_ESCAPE), decoded).otherwise(escape)
+        return F.concat(start, F.substr(piece, F.length(escape) + 1))
+
+    pieces = F.transform(F.split(url, f"(?={_ESCAPE})"), respelled)
+    return F.when(url.contains("%"), F.array_join(pieces, "")).otherwise(url)
+
+
+def _direct_path(path: Column) -> Column:
+    """The path without `.` and `..`, which cannot lead above the root."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        child = F.array_append(kept, segment)
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(child)
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    followed = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path == "", "/").when(path.contains("/."), followed).otherwise(path)
+
+
 def _latest_before(captures: DataFrame) -> DataFrame:
     """(url, captured_at, row): the as-of join, on keys alone.
 

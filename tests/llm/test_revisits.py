@@ -117,3 +117,18 @@ def test_odd_records(spark):
         (name, "no_original") for name in ("lost", "undated", "undated")
     ]
     assert resolve(spark, []).isEmpty()
+
+
+def test_escapes_and_dot_segments_have_one_spelling(spark):
+    paths = {
+        "/%7euser/%41%2fb%c3%a9?q=%7A%26": "/~user/A%2Fb%C3%A9?q=z%26",
+        "/100%/%zz/%2541/%40%5b%60%7b": "/100%/%zz/%2541/%40%5B%60%7B",
+        "/a/./b/../c": "/a/c",
+        "/a/b/%2e%2E": "/a/",
+        "/../../a//.well/..b/.": "/a//.well/..b/",
+        "/a?next=/b/../c": "/a?next=/b/../c",
+    }
+    rows = [(path, f"http://a.example{path}") for path in paths]
+    urls = table(spark, rows, "path string, url string")
+    found = dict(rows_of(urls.select("path", canonical_url(F.col("url")))))
+    assert found == {given: f"http://a.example{path}" for given, path in paths.items()}
