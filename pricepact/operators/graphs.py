@@ -84,11 +84,56 @@ class Chains:
         back = self._lineage.selectExpr("node AS target", "ancestor AS node")
         found = stored(self._hops.join(back, ["node", "target"]).selectExpr("parent AS node"))
         if not found.isEmpty():
-            # Every distance along a chain is a sum of the passes' strides.
-            for jumps in self._passes:
-                both = found.join(jumps, "node").selectExpr("explode(array(node, target)) AS node")
-                found = both.distinct()
-        return found.union(self._passes[-1].where("NOT arrived").select("target")).distinct()
+            found = self._along_chains(found)
+        return found.union(self.nodes_in_rings()).distinct()
+
+    def nodes_in_rings(self) -> DataFrame:
+        """The nodes of the cycles that have no junction."""
+        return self._passes[-1].where("NOT arrived").selectExpr("target AS node").distinct()
+
+    def totals(self, values: DataFrame) -> DataFrame:
+        """Like `rolled_up`, for a graph in which every cycle has a junction."""
+
+        def summed(*parts: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in values.columns if name != "node")
+            return union_all(parts).groupBy("node").agg(*sums)
+
+        # Each pass doubles how far down its chains a node's sums reach.
+        trees = stored(values)
+        for jumps in self._passes[:-1]:
+            lifted = trees.join(jumps.where("NOT arrived").select("node", "target"), "node")
+            trees = stored(summed(trees, lifted.drop("node").withColumnRenamed("target", "node")))
+        # A junction passes its whole tree on, once, to each node above it.
+        parents = self._hops.selectExpr("node AS ancestor", "parent")
+        starts = self._lineage.join(parents, "ancestor").select("node", "parent").distinct()
+        above = stored(self._along_chains(starts.toDF("junction", "node")))
+        inherited = above.join(trees.withColumnRenamed("node", "junction"), "junction")
+        # A node above its own junction has inherited its own tree already.
+        homes = self._ends.selectExpr("node", "target AS junction")
+        looped = above.join(homes, ["node", "junction"], "left_semi")
+        return summed(trees.join(looped, "node", "left_anti"), inherited.drop("junction"))
+
+    def _along_chains(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows, repeated for every node from their `node` up to its junction."""
+        # Every distance along a chain is a sum of the passes' strides.
+        for jumps in self._passes[:-1]:
+            both = rows.join(jumps, "node").withColumn("node", F.explode(F.array("node", "target")))
+            rows = both.select(rows.columns).distinct()
+        return rows
+
+
+def rolled_up(links: DataFrame, values: DataFrame) -> DataFrame:
+    """The sums of `values` (node, ...) over each node and all that reach it along `links`.
+
+    A node counts once, however many paths lead from it. Only nodes with several parents, and one
+    of each cycle, are paired with their ancestors.
+    """
+    links = stored(links.where("node <> parent").distinct())
+    chains = Chains(links, links.limit(0))
+    if not (rings := chains.nodes_in_rings()).isEmpty():
+        leads = components(links.join(rings, "node").toDF("node", "other"))
+        chains = Chains(links, leads.selectExpr("lead AS node"))
+    return chains.totals(values)
 
 
 def _doubled(jumps: DataFrame) -> list[DataFrame]:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, NET_VALUE, PARENT, SUPPLIER
 from pricepact.functions.codes import if_set, is_set
 from pricepact.functions.prices import money_sum
-from pricepact.operators.graphs import Chains, ancestors, components, links_by_shared_key
-from pricepact.operators.joins import attach, fan_out_join, found_in
+from pricepact.operators.graphs import Chains, ancestors, components, links_by_shared_key, rolled_up
+from pricepact.operators.joins import fan_out_join, found_in, union_all
+from pricepact.sources.scratch import stored
 
 ANCESTOR = "ancestor_kunnr"
 
@@ -59,14 +60,16 @@ def billed_per_customer(lines: DataFrame) -> DataFrame:
     return lines.groupBy(CUSTOMER).agg(F.sum(NET_VALUE).alias("billed"), agreed.alias("agreed"))
 
 
-def sales_rollup(edges: DataFrame, lineage: DataFrame, billed: DataFrame) -> DataFrame:
+def sales_rollup(edges: DataFrame, billed: DataFrame) -> DataFrame:
     """For each node, the value billed to itself and to everybody below it, each counted once."""
     ends = edges.select(F.explode(F.array(CUSTOMER, PARENT)).alias(CUSTOMER))
     nodes = ends.where(is_set(CUSTOMER)).distinct()
-    members = attach(_with_themselves(lineage, nodes), billed, [CUSTOMER], "left")
-    return members.groupBy(F.col(ANCESTOR).alias(CUSTOMER)).agg(
-        F.count("*").alias("member_count"),
-        money_sum(F.when(F.col("distance") == 0, F.col("billed"))).alias("own_value"),
+    values = (f"{CUSTOMER} AS node", "1L AS members", "billed", "agreed")
+    own = stored(nodes.join(billed, CUSTOMER, "left").selectExpr(*values))
+    both = union_all([rolled_up(_links(edges), own), own.selectExpr("node", "billed AS own")])
+    return both.groupBy(F.col("node").alias(CUSTOMER)).agg(
+        F.sum("members").alias("member_count"),
+        money_sum("own").alias("own_value"),
         money_sum("billed").alias("total_value"),
         money_sum("agreed").alias("agreement_value"),
     )
@@ -107,9 +110,3 @@ def duplicates(materials: DataFrame) -> DataFrame:
 def _links(edges: DataFrame) -> DataFrame:
     both_set = edges.where(is_set(CUSTOMER) & is_set(PARENT))
     return both_set.select(CUSTOMER, PARENT).toDF("node", "parent")
-
-
-def _with_themselves(lineage: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add each node as its own ancestor, at distance 0."""
-    themselves = nodes.selectExpr(CUSTOMER, f"{CUSTOMER} AS {ANCESTOR}", "0 AS distance")
-    return lineage.unionByName(themselves)

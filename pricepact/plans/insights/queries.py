@@ -333,9 +333,7 @@ def hierarchy_sales_rollup(spark: SparkSession, data_dir: str, **options) -> Dat
     tables = open_tables(spark, data_dir, **options)
     edges = tables.read("hierarchy_edges")
     billed = networks.billed_per_customer(tables.current_invoice_lines())
-    return networks.sales_rollup(
-        edges, *side_by_side(spark, lambda: networks.closure(edges), lambda: stored(billed))
-    )
+    return networks.sales_rollup(edges, billed)
 
 
 def customer_families(spark: SparkSession, data_dir: str, **options) -> DataFrame:

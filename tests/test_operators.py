@@ -11,7 +11,7 @@ import pytest
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, VALID_FROM, VALID_TO
 from pricepact.operators.baskets import top_partners
 from pricepact.operators.cover import greedy_cover
-from pricepact.operators.graphs import Chains, ancestors, components
+from pricepact.operators.graphs import Chains, ancestors, components, rolled_up
 from pricepact.operators.periods import flag_in_force
 from pricepact.operators.ranking import medians
 from pricepact.operators.sets import similar_sets
@@ -73,6 +73,23 @@ def test_contracted_chains_keep_distances_and_cycles(spark):
     assert rows_of(chains.nodes_in_cycles()) == sorted(looped)
 
 
+def test_rolled_up_counts_each_descendant_once(spark):
+    dice = random.Random(0)
+    tree = [(node, dice.randrange(max(0, node - 8), node)) for node in range(1, 40)]
+    tangles = [(dice.randrange(40), dice.randrange(40)) for _ in range(8)]
+    ring = [(40, 41), (41, 42), (42, 40), (43, 41), (44, 43), (44, 5), (45, 44)]
+    loop = [(46, 47), (47, 48), (48, 46), (48, 49), (50, 47)]
+    links = [*tree, *tangles, *ring, *loop, (51, 51), (52, 51), tree[0]]
+    expected = []
+    for top in range(54):
+        below = {top}
+        while more := {node for node, parent in links if parent in below} - below:
+            below |= more
+        expected.append((top, sum(2**node for node in below)))
+    values = spark.range(54).selectExpr("id AS node", "shiftleft(1L, int(id)) AS bit")
+    assert rows_of(rolled_up(spark.createDataFrame(links, ["node", "parent"]), values)) == expected
+
+
 @pytest.mark.parametrize("links_per_task", [0, 20, 1000])
 def test_components_of_a_chain_a_star_and_pairs(spark, links_per_task):
     chain, star, pairs = range(150), range(200, 300), [(400, 401), (402, 403)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, MATERIAL_GROUP, NET_VALUE, ROUTE
 from pricepact.operators import cover
 from pricepact.operators.baskets import top_partners
-from pricepact.operators.graphs import Chains
+from pricepact.operators.graphs import Chains, rolled_up
 from pricepact.operators.joins import fan_out_join
 from pricepact.plans.insights.competition import win_share
 from pricepact.plans.models.segments import segment_customers
@@ -171,6 +171,14 @@ def test_a_long_chain_is_not_paired_up(spark, rows_moved):
     assert 5_000 < total[0] < 5_000 * 60
 
 
+def test_a_long_chain_is_summed_without_pairing_it_up(spark, rows_moved):
+    links = spark.range(1, 2_000).selectExpr("id AS node", "id - 1 AS parent")
+    with rows_moved() as total:
+        sums = rolled_up(links, spark.range(2_000).selectExpr("id AS node", "1L AS members"))
+        assert rows_of(sums) == [(node, 2_000 - node) for node in range(2_000)]
+    assert 2_000 < total[0] < 2_000 * 100
+
+
 def test_a_large_request_of_chained_sets_needs_no_pass_per_pick(spark, monkeypatch):
     rows = [
         ("P", f"{chain}:{link:02}", f"{chain}:{member}")
