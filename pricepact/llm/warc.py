@@ -3,6 +3,7 @@
 import gzip
 import io
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -19,7 +20,9 @@ _BATCH_BYTES = 4 * 2**20
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The bytes of each `record` in the plain or gzipped files.
 
-    A file must fit a task's memory. Bytes between records are skipped; a broken gzip is an error.
+    A file must fit a task's memory. Bytes between records are skipped. A file that breaks off, as
+    after an interrupted crawl, gives what is there, and a block cut short parses as `truncated`.
+    Any other damage to a gzip is an error.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(_split_files, "record binary")
@@ -37,8 +40,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
         return header(F.col("fields"), name)
 
     record, block = F.col("record"), F.col("block")
-    declared = field("Content-Length").try_cast("int")
-    content = _after(record, F.col("warc_head"), F.coalesce(declared, F.length(record)))
+    declared = field("Content-Length").try_cast("long")
+    content = _after(record, F.col("warc_head"), F.least(declared, F.length(record)).cast("int"))
     status = F.regexp_extract("http_head", r"^HTTP/[\d.]+ +(\d{3})\b", 1).try_cast("int")
     is_http = status.isNotNull()
     return (
@@ -103,13 +106,28 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _records(stream: BinaryIO) -> Iterator[bytes]:
     """Blocks are read by their length, so one may hold anything, even another archive."""
-    while line := stream.readline():
+    while line := _line(stream):
         if not line.startswith(b"WARC/"):
             continue
         head, length = [line], 0
-        while (line := stream.readline()).strip():
+        while (line := _line(stream)).strip():
             head.append(line)
             name, _, value = line.partition(b":")
             if name.lower() == b"content-length" and value.strip().isdigit():
                 length = int(value)
-        yield b"".join([*head, line, stream.read(length)])
+        yield b"".join([*head, line, *_block(stream, length)])
+
+
+def _line(stream: BinaryIO) -> bytes:
+    """The next line; a gzip that breaks off ends like a plain file."""
+    with suppress(EOFError):
+        return stream.readline()
+    return b""
+
+
+def _block(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """As much of a block as is there, in pieces, since a damaged head may declare any length."""
+    with suppress(EOFError):
+        while piece := stream.read1(min(length, _BATCH_BYTES)):
+            length -= len(piece)
+            yield piece

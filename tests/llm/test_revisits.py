@@ -132,3 +132,15 @@ def test_escapes_and_dot_segments_have_one_spelling(spark):
     urls = table(spark, rows, "path string, url string")
     found = dict(rows_of(urls.select("path", canonical_url(F.col("url")))))
     assert found == {given: f"http://a.example{path}" for given, path in paths.items()}
+
+
+def test_an_archive_that_breaks_off_gives_what_is_there(spark, tmp_path):
+    # Made-up damage: a gzip without its end, and a length far beyond the file's.
+    noise = random.Random(0).randbytes(50_000)
+    members = [response("whole", "http://h", 1), response("cut", "http://h", 2, body=noise)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, members))[:-20_000])
+    vast = response("vast", "http://h", 3).replace(b"Length: ", b"Length: 999999999999")
+    (tmp_path / "b.warc").write_bytes(revisit("again", "http://h", 4) + vast)
+    records = parse_records(read_records(spark, str(tmp_path)))
+    assert rows_of(records.where("truncated"), "record_id") == [("cut",), ("vast",)]
+    assert rows_of(resolve_revisits(records), "original_id", "payload") == [("whole", b"page")]
