@@ -73,8 +73,8 @@ Layouts = Mapping[str, Sequence[Turn | Messages]]
 _SYSTEM = Turn("system", "system", optional=True)
 
 LAYOUTS: Layouts = {
-    "messages": (_SYSTEM, Messages("messages", "role", "content")),
     "content_blocks": (_SYSTEM, Messages("messages", "role", "content[].text", fallback="content")),
+    "messages": (_SYSTEM, Messages("messages", "role", "content")),
     "parts": (_SYSTEM, Messages("contents", "role", "parts[].text", {"model": "assistant"})),
     "speakers": (
         _SYSTEM,
@@ -95,11 +95,13 @@ def canonical_turns(
 ) -> DataFrame:
     """Add each JSON record's `fingerprint`, the name of its `layout`, and its `turns`.
 
-    Fields that complete no layout, such as ids, metadata or a `prompt` beside `messages`, stay out
-    of the fingerprint; of layouts with the same one, the first wins. A record that is null,
-    malformed, of no known layout or of two at once keeps its row, with null layout and turns. Null
-    roles and texts become empty. Every row is converted on its own; columns of these three names
-    are replaced, and all others are kept.
+    Fields outside the layout, such as ids, metadata or a `prompt` beside `messages`, stay out of
+    the fingerprint, and of several layouts that a record completes, the first wins. A record that
+    is null, malformed or of no known layout keeps its row, with null layout and turns. All its
+    paths are hashed, so counting such rows by fingerprint shows which mappings are worth adding.
+
+    Null roles and texts become empty. Every row is converted on its own and whole, and an empty
+    table stays empty. Columns of these three names are replaced, and all others are kept.
     """
     known = {path for parts in layouts.values() for path in _paths(parts)}
     depth = 1 + max(len(re.findall(r"\[\]|[^.\[]+", path)) for path in known)
@@ -155,14 +157,14 @@ def field_paths(record: Column, depth: int) -> Column:
 
 
 def _telling_paths(found: Column, layouts: Layouts) -> Column:
-    """Those of a record's paths that belong to a layout of which no required path is missing."""
+    """A record's paths in the first layout that misses no required one; without any, all paths."""
 
     def if_complete(paths: dict[str, bool]) -> Column:
         present = (F.array_contains(found, path) for path in paths if paths[path])
-        return F.when(reduce(and_, present, F.lit(True)), F.lit(list(paths))).otherwise(F.array())
+        return F.when(reduce(and_, present, F.lit(True)), F.lit(list(paths)))
 
     complete = (if_complete(_paths(parts)) for parts in layouts.values())
-    return F.array_intersect(found, F.concat(*complete))
+    return F.array_intersect(found, F.coalesce(*complete, found))
 
 
 def _fingerprint(paths: Column) -> Column:

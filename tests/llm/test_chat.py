@@ -72,13 +72,19 @@ def test_plain_texts_and_blocks_may_alternate(spark):
     assert [turn["text"] for turn in found["turns"]] == ["plain", "in blocks", "", ""]
 
 
-def test_a_stray_field_of_another_layout_changes_nothing(spark):
+def test_fields_of_a_later_layout_change_nothing(spark):
     chat = {"messages": [{"role": "user", "content": "hi"}]}
     records = [chat, chat | {"prompt": "hi", "input": 1}, chat | {"prompt": "a", "completion": "b"}]
     found = by_id(canonical_turns(table(spark, enumerate(map(json.dumps, records)), RECORDS)))
-    assert [found[n]["layout"] for n in range(3)] == ["messages", "messages", None]
-    assert found[1]["fingerprint"] == found[0]["fingerprint"]
-    assert found[1]["turns"] == turns(("user", "hi"))
+    for row in found.values():
+        assert (row["layout"], row["fingerprint"]) == ("messages", found[0]["fingerprint"])
+        assert row["turns"] == turns(("user", "hi"))
+
+
+def test_unknown_layouts_are_told_apart_by_fingerprint(spark):
+    records = [{"q": "a", "r": {"s": "b"}}, {"r": {"s": "c"}, "q": "d"}, {"q": "a", "r": ["b"]}]
+    found = by_id(canonical_turns(table(spark, enumerate(map(json.dumps, records)), RECORDS)))
+    assert found[0]["fingerprint"] == found[1]["fingerprint"] != found[2]["fingerprint"]
 
 
 def test_a_new_layout_is_only_declared(spark):
