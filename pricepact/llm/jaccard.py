@@ -1,4 +1,4 @@
-"""Grouping near duplicates by an exact Jaccard join of word shingles.
+"""An exact Jaccard join of word shingles, giving the links or only the groups that they form.
 
 Shingles are ordered from rare to frequent, so two similar sets must share some of their first few.
 Candidates come from the size-aware join of Deng, Tao and Li (2018), applied to those prefixes:
@@ -7,11 +7,13 @@ Candidates come from the size-aware join of Deng, Tao and Li (2018), applied to
 - *Large* sets, for which the pairs would be too many, scan the inverted lists of their shingles.
 - The boundary between the two is the size at which their estimated costs add up to the least.
 
-Only the groups are wanted, so sets that are known to be connected are not compared. Sets that
-differ only in shingles of their own have the same links, and one stands in for all. Each bucket is
-first compared with its most typical member, which connects a group of near copies in linear time.
-Then come all remaining pairs of different groups, unless their sizes, positions or bitmaps (Sandes,
-Teodoro and Melo, 2020) prove them too different.
+Sets that differ only in shingles of their own have the same links. They form a class, for which one
+stands in. Two classes are compared unless their sizes, positions or bitmaps (Sandes, Teodoro and
+Melo, 2020) prove them too different.
+
+Where only the groups are wanted, sets that are known to be connected are not compared either. Each
+bucket is first compared with its most typical member, which connects a group of near copies in
+linear time. Then come the remaining pairs of different groups.
 """
 
 import math
@@ -19,6 +21,7 @@ from fractions import Fraction
 from functools import partial, reduce
 from hashlib import blake2b
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,19 @@ _SETS = (
     "doc_id long, size long, n_shared long, typicality double, family long, digest binary, "
     "bitmap array<long>, prefix array<long>, shared array<long>"
 )
+_MAY_LINK = "digest IS NOT NULL"
+
+
+class SimilarityJoin(NamedTuple):
+    """All links between documents, without expanding copies into pairs.
+
+    `members` is (doc_id, n_shingles, class_id, n_links), where a class is named by its smallest id.
+    `links` is (class_id, other_id, similarity) with `class_id <= other_id`: each member of the one
+    class links with each other member of the other, at exactly that similarity.
+    """
+
+    members: DataFrame
+    links: DataFrame
 
 
 def near_duplicate_groups(
@@ -65,23 +81,9 @@ def near_duplicate_groups(
     id, the greatest text stands for the document. Other columns are not read, and an empty table
     gives no rows.
     """
-    if not 0 < similarity <= 1 or shingle_words < 1:
-        raise ValueError("the similarity must lie in (0, 1], and a shingle needs a word")
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    sets = stored(
-        Shards(docs, shard_bytes).with_tally(
-            lambda shard: _shingle_sets(shard, shingle_words)[0],
-            partial(_ordered_sets, shingle_words, threshold),
-            _SETS,
-        )
-    )
-    hopeful = sets.where("digest IS NOT NULL")
-    firsts = hopeful.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    copies = stored(attach(hopeful.drop("shared"), firsts, ["digest"]).drop("digest"))
-    originals = copies.where("doc_id = original")
-    if boundary is None:
-        boundary = cheapest_boundary(originals)
-    leads = _connect(_buckets(originals, boundary, threshold), hopeful, threshold)
+    threshold = _as_fraction(similarity)
+    sets, copies, buckets = _index(docs, shingle_words, threshold, boundary, shard_bytes)
+    leads = _connect(buckets, sets, threshold)
     with_each_other = _is_enough(F.col("n_shared"), 2 * F.col("size"), threshold)
     grouped = copies.join(leads.toDF("original", "lead"), "original", "left").select(
         "doc_id", F.coalesce("lead", F.when(with_each_other, F.col("original"))).alias("lead")
@@ -91,6 +93,39 @@ def near_duplicate_groups(
     )
 
 
+def similarity_join(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    boundary: int | None = None,
+    shard_bytes: int = SHARD_BYTES,
+) -> SimilarityJoin:
+    """Every link behind `near_duplicate_groups`, which describes the arguments and the odd rows.
+
+    The result grows with the square of the number of different texts that are all alike, so use
+    the groups where the links themselves are not needed.
+    """
+    threshold = _as_fraction(similarity)
+    sets, copies, buckets = _index(docs, shingle_words, threshold, boundary, shard_bytes)
+    buckets = stored(buckets)
+    probers = buckets.where("member.probes").toDF("bucket", "prober")
+    meetings = fan_out_join(buckets, probers, ["bucket"]).where(
+        "NOT member.probes OR member.doc_id < prober.doc_id"
+    )
+    between = _verified(_candidates(meetings, "member", "prober", threshold), sets, threshold)
+
+    classes = stored(copies.groupBy("original", "size", "n_shared").count())
+    of_two = (F.col("n_shared"), 2 * F.col("size"))
+    within = classes.where((F.col("count") > 1) & _is_enough(*of_two, threshold))
+    links = between.union(within.select("original", "original", _similarity(*of_two)))
+    links = stored(links.toDF("class_id", "other_id", "similarity"))
+
+    counted = attach(copies, _link_counts(links, classes), ["original"], "left")
+    members = sets.join(counted.select("doc_id", "original", "n_links"), "doc_id", "left")
+    alone = ("coalesce(original, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links")
+    return SimilarityJoin(members.selectExpr("doc_id", "size AS n_shingles", *alone), links)
+
+
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of each group's smallest id, and rows without an id, unchanged."""
     followers = groups.where("doc_id <> component_id").select("doc_id")
@@ -117,6 +152,45 @@ def cheapest_boundary(sets: DataFrame) -> int:
     return min(zip(accumulate((extra for _, extra in classes), initial=0), boundaries))[1]
 
 
+def _as_fraction(similarity: float) -> Fraction:
+    if not 0 < similarity <= 1:
+        raise ValueError("the similarity must lie in (0, 1]")
+    return Fraction(similarity).limit_denominator(10_000)
+
+
+def _index(
+    docs: DataFrame, shingle_words: int, threshold: Fraction, boundary: int | None, shard_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sets, those that may link with their class's `original`, and the originals' buckets."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs a word")
+    sets = stored(
+        Shards(docs, shard_bytes).with_tally(
+            lambda shard: _shingle_sets(shard, shingle_words)[0],
+            partial(_ordered_sets, shingle_words, threshold),
+            _SETS,
+        )
+    )
+    hopeful = sets.where(_MAY_LINK)
+    firsts = hopeful.groupBy("digest").agg(F.min("doc_id").alias("original"))
+    copies = stored(attach(hopeful.drop("shared"), firsts, ["digest"]).drop("digest"))
+    originals = copies.where("doc_id = original")
+    if boundary is None:
+        boundary = cheapest_boundary(originals)
+    return sets, copies, _buckets(originals, boundary, threshold)
+
+
+def _link_counts(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """(original, n_links): how many documents each member of a linked class links with."""
+    ends = links.select("class_id", "other_id")
+    both_ways = ends.union(ends.where("class_id < other_id").select("other_id", "class_id"))
+    return (
+        both_ways.join(classes.selectExpr("original AS other_id", "count"), "other_id")
+        .groupBy(F.col("class_id").alias("original"))
+        .agg(F.expr("sum(count - int(class_id = other_id)) AS n_links"))
+    )
+
+
 def _shingle_sets(shard: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending distinct shingle hashes of each text in a row, and how many each text has."""
     tokens = split_words(pc.ascii_lower(texts_of(shard)))
@@ -206,13 +280,15 @@ def _connect(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     in_company = attach(buckets, pivots.where("is_shared AND pivot IS NOT NULL"), ["bucket"])
     entries = stored(in_company.where("member.reach >= smallest"))
     tried = _candidates(entries, "member", "pivot", threshold)
-    groups = stored(components(_verified(tried, sets, threshold)).select("node", "lead"))
+    linked = _verified(tried, sets, threshold).drop("similarity")
+    groups = stored(components(linked).select("node", "lead"))
 
     labelled = entries.join(groups, F.expr("member.doc_id = node"), "left").selectExpr(
         "bucket", "member", "coalesce(lead, member.doc_id) AS lead"
     )
     rest = _candidates(_across_groups(stored(labelled)), "member", "outsider", threshold)
-    return components(_verified(rest, sets, threshold).union(groups)).select("node", "lead")
+    bridges = _verified(rest, sets, threshold).drop("similarity")
+    return components(bridges.union(groups)).select("node", "lead")
 
 
 def _across_groups(entries: DataFrame) -> DataFrame:
@@ -249,14 +325,19 @@ def _candidates(meetings: DataFrame, one: str, other: str, threshold: Fraction)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (node, other) that are similar enough."""
-    pairs = stored(pairs)
+    """(node, other, similarity) for the pairs that are similar enough."""
+    pairs, sets = stored(pairs), sets.where(_MAY_LINK)
     for end in ("node", "other"):
         named = sets.selectExpr(f"doc_id AS {end}", f"size AS {end}_size", f"shared AS {end}_set")
         pairs = pairs.join(named, end)
     overlap = F.size(F.array_intersect("node_set", "other_set")).cast("long")
-    enough = _is_enough(overlap, F.col("node_size") + F.col("other_size"), threshold)
-    return pairs.where(enough).select("node", "other")
+    both_sizes = F.col("node_size") + F.col("other_size")
+    similar = pairs.where(_is_enough(overlap, both_sizes, threshold))
+    return similar.select("node", "other", _similarity(overlap, both_sizes).alias("similarity"))
+
+
+def _similarity(overlap: Column, both_sizes: Column) -> Column:
+    return overlap / (both_sizes - overlap)
 
 
 def _is_enough(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:

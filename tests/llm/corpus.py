@@ -5,6 +5,7 @@ import re
 import string
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,12 +73,25 @@ def repeated_word_count(text: str | None) -> int:
     return len({start + i for start, at in enumerate(windows) if counts[at] > 1 for i in range(8)})
 
 
-def jaccard_groups(docs: list[tuple], length: int, similarity: str) -> list[tuple[int, int, int]]:
+def shingle_sets(docs: list[tuple], length: int) -> dict[int, set[tuple]]:
     sets = {}
     for doc_id, text in docs:
         words = words_of((text or "").translate(_LOWER))
         starts = range(max(len(words) - length + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + length]) for start in starts}
+    return sets
+
+
+def jaccard_links(docs: list[tuple], length: int, similarity: str) -> dict[frozenset, float]:
+    return {
+        frozenset((one, other)): len(mine & theirs) / len(mine | theirs)
+        for (one, mine), (other, theirs) in combinations(shingle_sets(docs, length).items(), 2)
+        if mine and len(mine & theirs) >= Fraction(similarity) * len(mine | theirs)
+    }
+
+
+def jaccard_groups(docs: list[tuple], length: int, similarity: str) -> list[tuple[int, int, int]]:
+    sets = shingle_sets(docs, length)
     lead = {doc_id: doc_id for doc_id in sets}
     for one, mine in sets.items():
         for other, theirs in sets.items():

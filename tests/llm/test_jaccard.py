@@ -1,11 +1,18 @@
 """The similarity join, against comparing all pairs."""
 
 import random
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
-from pricepact.llm.jaccard import cheapest_boundary, keep_one_per_group, near_duplicate_groups
-from tests.llm.corpus import borrowing_corpus, jaccard_groups, prose, table
+from pricepact.llm.jaccard import (
+    cheapest_boundary,
+    keep_one_per_group,
+    near_duplicate_groups,
+    similarity_join,
+)
+from tests.llm.corpus import borrowing_corpus, by_id, jaccard_groups, jaccard_links, prose, table
 from tests.support import rows_of
 
 
@@ -49,8 +56,36 @@ def test_sets_that_differ_only_in_words_of_their_own(spark):
     assert [lead for *_, lead in found] == [0, 0, 0, 3, 3, 3, 3, 7, 8, 9]
 
 
-def test_an_empty_table_has_no_groups(spark):
+@pytest.mark.parametrize(("length", "similarity", "boundary"), [(4, "0.85", None), (1, "0.6", 30)])
+def test_the_links_between_classes_expand_to_all_pairs(spark, length, similarity, boundary):
+    docs = borrowing_corpus(length, size=150)
+    joined = similarity_join(table(spark, docs), length, float(similarity), boundary)
+    members, classes = by_id(joined.members), defaultdict(list)
+    for doc_id, member in members.items():
+        classes[member["class_id"]].append(doc_id)
+    expanded = {
+        frozenset(pair): value
+        for one, other, value in joined.links.collect()
+        for pair in product(classes[one], classes[other])
+        if pair[0] != pair[1]
+    }
+    assert expanded == jaccard_links(docs, length, similarity)
+    partners = Counter(doc_id for pair in expanded for doc_id in pair)
+    assert {doc_id: at["n_links"] for doc_id, at in members.items()} == {
+        doc_id: partners[doc_id] for doc_id, _ in docs
+    }
+
+
+def test_any_number_of_copies_is_one_link(spark):
+    docs = [(doc_id, "the same few words") for doc_id in (None, 0, *range(2_000))] + [(-1, None)]
+    joined = similarity_join(table(spark, docs).selectExpr("*", "1 AS n_links"))
+    assert rows_of(joined.links) == [(0, 0, 1.0)]
+    assert rows_of(joined.members) == [(-1, 0, -1, 0), *((n, 1, 0, 1_999) for n in range(2_000))]
+
+
+def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert rows_of(near_duplicate_groups(table(spark, []))) == []
+    assert list(map(rows_of, similarity_join(table(spark, [])))) == [[], []]
 
 
 def test_short_prefixes_in_long_lists_are_enumerated(spark):
