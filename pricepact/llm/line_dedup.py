@@ -2,7 +2,9 @@
 
 The lowest line hash of every window of `min_run` lines is a fingerprint, so two copies of a run
 that long are certain to share one. Positions with the same fingerprint are joined, and the matches
-are extended upwards and downwards. Only hashes and positions are shuffled to find the runs.
+are extended upwards and downwards. A line can be a whole paragraph, so every run of fewer lines
+that holds `min_words` words is a fingerprint of its own. Only hashes and positions are shuffled to
+find the runs.
 """
 
 import string
@@ -11,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.llm.expressions import (
+    WORD,
     identity,
     let,
     once,
@@ -18,12 +21,14 @@ from pricepact.llm.expressions import (
     part,
     positions,
     spans_of,
+    struct_of,
     with_findings,
 )
 from pricepact.operators.joins import attach
 from pricepact.sources.scratch import stored, written
 
 MIN_RUN = 3
+MIN_WORDS = 51
 
 
 def delete_runs(docs: DataFrame, runs: DataFrame, report_in: str | None = None) -> DataFrame:
@@ -41,9 +46,10 @@ def delete_runs(docs: DataFrame, runs: DataFrame, report_in: str | None = None)
     return with_findings(docs, runs, columns)
 
 
-def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """(document, spans): the lines inside any run of `min_run` lines that also starts earlier.
+def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
+    """(document, spans): the lines inside any long enough run that also starts earlier.
 
+    A run is long enough with `min_run` lines, or with `min_words` words in however few lines.
     Earlier means in a document with a smaller `doc_id` (null is smallest), or higher up in the
     same one. Lines are compared by a 64-bit hash, without their outer white space; blank ones are
     skipped, and go only from the inside of a run.
@@ -53,7 +59,7 @@ def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """
     if min_run < 1:
         raise ValueError("a run has at least one line")
-    marks = written(_fingerprints(docs, min_run))
+    marks = written(_fingerprints(docs, min_run, min_words))
     shared = marks.groupBy("fingerprint").count().where("count > 1")
     matches = _extended(attach(marks, shared, ["fingerprint"], "left_semi"), min_run)
     # Every match is held against the first of its kind only, however many copies there are.
@@ -67,16 +73,18 @@ def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
 
-def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
-    """(document, fingerprint, around) for each line that is the minimum of some window.
+def _fingerprints(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """(document, fingerprint, around) for each window's lowest line, and for each passage.
 
     `around` holds the lines up to one window away. A match that goes on beyond them is picked up
-    by the next fingerprint, so the extensions overlap into the maximal run.
+    by the next fingerprint, so the extensions overlap into the maximal run. A passage is a run of
+    `min_words` words or more that does not fill a window; its `around` is just its own lines.
     """
 
     def hashed(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(string.whitespace))
-        return F.struct(number.alias("number"), F.xxhash64(content).alias("hash"))
+        n_words = F.regexp_count(content, F.lit(WORD))
+        return struct_of(number=number, hash=F.xxhash64(content), n_words=n_words)
 
     def lowest(start: Column) -> Column:
         return start + let(
@@ -89,22 +97,39 @@ def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
         around = part("lines", top, at + min_run - top)
         return F.struct(F.col("lines")[at]["hash"].alias("fingerprint"), around.alias("around"))
 
+    def has_enough_words(run: Column) -> Column:
+        return F.aggregate(run, F.lit(0), lambda n, line: n + line["n_words"]) >= min_words
+
+    def passages_from(start: Column) -> Column:
+        longest = F.least(F.size("lines") - start, F.lit(min_run - 1))
+        runs = F.transform(positions(longest), lambda more: part("lines", start, more + 1))
+        return F.transform(
+            F.filter(runs, has_enough_words),
+            lambda run: struct_of(fingerprint=F.xxhash64(run["hash"]), around=run),
+        )
+
     blank = F.xxhash64(F.lit(""))
     lines = F.filter(F.transform(F.split("text", "\n"), hashed), lambda line: line["hash"] != blank)
     minima = F.array_distinct(F.transform(positions(F.size("lines") - (min_run - 1)), lowest))
+    passages = F.flatten(F.transform(positions(F.size("lines")), passages_from))
     return (
         docs.select(identity().alias("document"), "text")
         .select("document", once(lines).alias("lines"))
-        .select("document", F.inline(F.transform(minima, mark)))
+        .select("document", F.inline(F.concat(F.transform(minima, mark), passages)))
+        .withColumn("around", F.transform("around", lambda line: line.dropFields("n_words")))
     )
 
 
 def _extended(marks: DataFrame, min_run: int) -> DataFrame:
-    """(run, place, last_line) for each way to extend a fingerprint up and down to a full run."""
-    lines = part("around", F.col("top"), min_run)
-    tops = F.explode(positions(F.size("around") - (min_run - 1)))
+    """(run, place, last_line) for each way to extend a fingerprint up and down to a full run.
+
+    A passage is a full run as it stands.
+    """
+    length = F.least(F.size("around"), F.lit(min_run))
+    lines = part("around", F.col("top"), length)
+    tops = F.explode(positions(F.size("around") - (length - 1)))
     return marks.withColumn("top", tops).select(
         lines["hash"].alias("run"),
         F.struct("document", lines[0]["number"].alias("line")).alias("place"),
-        lines[min_run - 1]["number"].alias("last_line"),
+        lines[length - 1]["number"].alias("last_line"),
     )

@@ -71,7 +71,7 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occur earlier."""
+    """Each document's text without the runs of three lines or over 50 words that occur earlier."""
     docs = read_table(spark, folder, "documents")
     return line_dedup.delete_runs(docs, line_dedup.repeated_runs(docs), "runs").select(
         "doc_id", span_total("runs").alias("n_removed"), _count("runs").alias("n_runs"), "text"

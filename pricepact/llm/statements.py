@@ -67,15 +67,20 @@ REPEATED_LINES_SQL = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), runs AS (
-    SELECT doc_id, number, max(number) OVER run AS last_number, list(
+), windows AS (
+    SELECT doc_id, number, list(number) OVER run AS numbers, list(
         regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')
-    ) OVER run AS content
+    ) OVER run AS contents
     FROM lines
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
     WINDOW run AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, number, numbers[size] AS last_number, contents[1 : size] AS content
+    FROM windows JOIN (VALUES (1), (2), (3)) sizes(size) ON size <= len(contents)
 ), later AS (
-    SELECT * FROM runs WHERE len(content) = 3
+    SELECT * FROM runs
+    WHERE len(content) = 3
+        OR len(regexp_extract_all(array_to_string(content, ' '), '[^\x20\x09-\x0D]+')) > 50
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(number, last_number + 1)) AS number, true AS gone

@@ -1,12 +1,21 @@
 """Winnowing over lines, against comparing every run."""
 
 import random
+from itertools import combinations
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from pricepact.llm.line_dedup import delete_runs, repeated_runs
-from tests.llm.corpus import ODD_TEXTS, by_id, repeated_places, spans, table
-from tests.support import rows_of
+from pricepact.llm.queries import repeated_line_removal
+from pricepact.llm.statements import REPEATED_LINES_SQL
+from tests.llm.corpus import ODD_TEXTS, by_id, repeated_places, spans, table, words_of
+from tests.support import assert_same_rows, rows_of
+
+
+def line_of(stem: str, count: int, gap: str = " ") -> str:
+    return gap.join(f"{stem}{n}" for n in range(count))
 
 
 @pytest.mark.parametrize("min_run", [1, 3, 5])
@@ -23,6 +32,48 @@ def test_every_later_run_goes_and_nothing_else(spark, min_run):
         assert found[doc_id] == {"text": rest, "runs": spans(gone)}
 
 
+@pytest.mark.parametrize("min_run", [2, 3, 5])
+def test_a_run_goes_for_its_lines_or_for_its_words(spark, min_run):
+    dice = random.Random(min_run)
+    choices = [line_of(stem, count) for stem in "ab" for count in (1, 2, 13, 25, 26, 50, 51)]
+    ids = dice.sample(range(-50, 50), 80)
+    lines = {doc_id: dice.choices(choices, k=dice.randint(1, 12)) for doc_id in ids}
+    docs = table(spark, [(doc_id, "\n".join(own)) for doc_id, own in lines.items()])
+    found, seen = by_id(delete_runs(docs, repeated_runs(docs, min_run), "runs")), set()
+    for doc_id, own in sorted(lines.items()):
+        gone = set()
+        for start, end in combinations(range(len(own) + 1), 2):
+            run = "\n".join(own[start:end])
+            if run in seen and (end - start >= min_run or len(words_of(run)) > 50):
+                gone.update(range(start, end))
+            seen.add(run)
+        rest = "\n".join(line for at, line in enumerate(own) if at not in gone)
+        assert found[doc_id] == {"text": rest, "runs": spans(gone)}
+
+
+def test_one_or_two_lines_of_over_fifty_words_go_in_job_and_statement(spark, tmp_path):
+    long, own, fifty = line_of("a", 51), line_of("b", 51, "\t"), line_of("c", 50, " \t ")
+    first, second, shorter = line_of("d", 25), line_of("e", 26), line_of("f", 25)
+    untouched = [f"{long}\ntail", f"{first}\n{second}", *ODD_TEXTS]
+    untouched += [fifty, f"{first}\n{shorter}"] * 2 + [f"{second}\n{first}\nbetween\n{second}"]
+    edited = {
+        long: "",
+        f"{first}\n{second}": "",
+        f"top\n\n {long}\r\n\nend": "top\n\n\nend",
+        f"above\n{first}\n\n{second}\nbelow": "above\nbelow",
+        f"head\n{long}\ntail": "head",
+        f"{own}\nmiddle\n{own}": f"{own}\nmiddle",
+    }
+    docs = table(spark, enumerate([*untouched, *edited]))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_line_removal(spark, str(tmp_path))
+    wanted = table(spark, enumerate([*untouched, *edited.values()]))
+    assert rows_of(found, "doc_id", "text") == rows_of(wanted)
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow())
+        assert_same_rows(found, pa.table(database.sql(REPEATED_LINES_SQL)))
+
+
 def test_blank_lines_and_odd_rows(spark):
     untouched = [(1, "a\nb\nc"), (1, "a\nb\nc"), (3, "a\nb\n\n\n\n\nz"), (None, "p\nq\nr")]
     untouched += list(enumerate(ODD_TEXTS, 10))
