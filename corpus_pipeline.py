@@ -27,7 +27,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, and the documents that consist of nothing else."""
+    """Delete runs of lines that occur earlier, and the documents that consist of nothing else.
+
+    A run counts if it has three lines or over 50 words, so a single long paragraph does.
+    """
     runs = unused_name(docs, "runs")
     edited = line_dedup.delete_runs(docs, line_dedup.repeated_runs(docs), runs)
     untouched = F.size(runs) == 0

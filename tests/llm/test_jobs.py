@@ -67,6 +67,24 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, folder):
     assert corpus_pipeline.mix_sources(spark, docs, folder).columns == [*columns, "copy"]
 
 
+@pytest.mark.parametrize("gap", [" ", "\n"], ids=["one line", "two lines"])
+def test_a_paragraph_shared_by_unlike_documents_is_kept_once(spark, folder, gap):
+    # Made-up documents: two that share only a paragraph of 60 words, and that paragraph alone.
+    words = [f"word{n}" for n in range(360)]
+    paragraph = " ".join(words[:30]) + gap + " ".join(words[30:60])
+    one, above, below = (" ".join(words[start : start + 100]) for start in (60, 160, 260))
+
+    def documents(*texts):
+        rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+        return table(spark, rows, DOCUMENTS)
+
+    docs = documents(f"{one}\n{paragraph}", f"{above}\n{paragraph}\n{below}", paragraph)
+    for name in ("line_dedup", "jaccard_join"):
+        stage = dict(corpus_pipeline.STAGES)[name]
+        docs = spark.createDataFrame(stage(spark, docs, folder).toArrow())
+    assert rows_of(docs) == rows_of(documents(f"{one}\n{paragraph}", f"{above}\n{below}"))
+
+
 def test_the_pipeline_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         queries.read_table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
