@@ -20,13 +20,12 @@ from pricepact.columns import (
 )
 from pricepact.functions.codes import if_set, is_set
 from pricepact.functions.dates import real_date
-from pricepact.functions.prices import MONEY, both_positive, lowest_price, money_sum, value_at
+from pricepact.functions.prices import MONEY, money_sum, value_at
 from pricepact.operators.joins import attach, union_all
-from pricepact.operators.periods import in_force_on
+from pricepact.plans.insights.stock_costs import DatedStockCosts
 from pricepact.plans.nightly.dated import DAY, DatedCustomers, DatedMaterials
-from pricepact.plans.nightly.stock import STOCK_PRICE, STOCK_UNIT, VALUATION_AREA
 from pricepact.session import side_by_side
-from pricepact.sources.scratch import stored
+from pricepact.sources.scratch import stored, written
 
 
 def cost_lines(
@@ -36,26 +35,23 @@ def cost_lines(
 
     The stock cost is the lowest at the line's plant, or else the material's lowest anywhere.
     """
-    lines = stored(
-        lines.where(real_date(INVOICE_DAY).isNotNull()).withColumnRenamed(INVOICE_DAY, DAY)
-    )
+    needed = (DOCUMENT, ITEM, CUSTOMER, MATERIAL, AGREEMENT, PLANT, QUANTITY, NET_VALUE)
+    dated = lines.where(real_date(INVOICE_DAY).isNotNull())
+    lines = written(dated.select(*needed, F.col(INVOICE_DAY).alias(DAY)), "zstd")
     citing, holding = lines.where(is_set(AGREEMENT)), [AGREEMENT, CUSTOMER, DAY]
-    valued = history.where(both_positive(STOCK_PRICE, STOCK_UNIT))
-    stocked, agreed, eligible = side_by_side(
+    stock_costs, agreed, eligible = side_by_side(
         lines.sparkSession,
-        lambda: stored(in_force_on(lines, valued, [MATERIAL], DAY)),
+        lambda: DatedStockCosts(history, lines, DAY),
         lambda: stored(materials.agreed_prices(citing)),
         lambda: stored(customers.flag_eligible(citing.select(holding).distinct(), DAY, "eligible")),
     )
-    for name, keys in (("here", [MATERIAL, DAY, PLANT]), ("anywhere", [MATERIAL, DAY])):
-        by_keys = stocked.withColumnRenamed(VALUATION_AREA, PLANT).groupBy(keys)
-        lowest = by_keys.agg(lowest_price(STOCK_PRICE, STOCK_UNIT).alias(name))
-        lines = attach(lines, lowest, keys, "left")
-    stock, quantity = F.coalesce("here", "anywhere"), F.col(QUANTITY)
+    judged = citing.join(eligible.where("eligible"), holding, "left")
+    priced = judged.join(agreed, [AGREEMENT, MATERIAL, DAY], "left")
+    lines = union_all([priced, lines.where(if_set(AGREEMENT).isNull())])
+    stock, quantity = F.col("stock"), F.col(QUANTITY)
     earned = F.coalesce(F.when(F.col("eligible"), F.col("rebate")), F.lit(0))
     return (
-        lines.join(agreed, [AGREEMENT, MATERIAL, DAY], "left")
-        .join(eligible, holding, "left")
+        stock_costs.add_to(lines, "stock")
         .withColumn("rebate", value_at(quantity, stock, less=F.col("agreed")))
         .select(
             DOCUMENT,
