@@ -12,19 +12,24 @@ Customers who hold the same agreements down to a tier form a *group*, and that t
 listed once for the group. So national agreements are compared once per distinct set of them,
 however many different small ones are held beside them. A group looks up the best offers of the
 tiers above it, and reports back for how many of their customers it has a rival or a cheaper offer.
+
+Offers can only meet if they are for one material and lie below one group of the top tier, their
+*root*. So one shuffle settles all contests, unless a root has too many offers of a material for one
+task; then the tiers are joined one by one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL
-from pricepact.operators.joins import attach, fan_out_join
+from pricepact.operators.joins import attach, fan_out_join, has_hot_key
 from pricepact.operators.sets import fingerprint
 from pricepact.sources.scratch import stored
 
 NARROW_LIMIT = 8
 
 _UPPER_TIERS = (0, 1, 2)
+_LEVELS = ("level_0", "level_1", "level_2", "level_3")
 _CONTEST = ["tier", "group", MATERIAL]
 
 
@@ -42,15 +47,11 @@ def win_share(held: DataFrame, costs: DataFrame, narrow_limit: int = NARROW_LIMI
     )
     groups = _groups(stored(_with_tiers(held.join(sizes, AGREEMENT))))
     offers = stored(fan_out_join(groups, costs, [AGREEMENT]))
-    standings = stored(_standings(offers))
-    contested = standings.join(_challenges(standings), _CONTEST, "left").where("rivals OR met > 0")
-    losses = (
-        attach(offers, contested.select(*_CONTEST, "rivals", "lowest", "met", "beaten"), _CONTEST)
-        .groupBy(AGREEMENT)
-        .agg(
-            F.expr("sum(if(rivals, customers, met)) AS rivalled"),
-            F.expr("sum(if(cost > lowest, customers, beaten)) AS undercut"),
-        )
+    crowded = has_hot_key(_with_levels(offers), [MATERIAL, _LEVELS[0]])
+    judged = _judged_by_joins(offers) if crowded else _judged_in_one_pass(offers)
+    losses = judged.groupBy(AGREEMENT).agg(
+        F.expr("sum(if(rivals, customers, met)) AS rivalled"),
+        F.expr("sum(if(cost > lowest, customers, beaten)) AS undercut"),
     )
     return sizes.join(losses, AGREEMENT, "left").selectExpr(
         AGREEMENT,
@@ -84,6 +85,64 @@ def _groups(held: DataFrame) -> DataFrame:
     )
 
 
+def _with_levels(offers: DataFrame) -> DataFrame:
+    """Name the groups from each offer's root down to its own; the levels below that are null.
+
+    A name only has to differ from those with the same material and parent, for which 64 bits do.
+    """
+    path = F.array_append("above", F.col("group"))
+    names = {
+        level: F.when(F.col("tier") >= tier, F.xxhash64(F.get(path, tier)))
+        for tier, level in enumerate(_LEVELS)
+    }
+    return offers.withColumns(names)
+
+
+def _judged_in_one_pass(offers: DataFrame) -> DataFrame:
+    """The same as `_judged_by_joins`, from nested windows that share one shuffle and one sort."""
+    *below, own = (Window.partitionBy(MATERIAL, *_LEVELS[: n + 1]) for n in range(len(_LEVELS)))
+    by_cost = own.orderBy("cost")
+    rows = (
+        _with_levels(offers)
+        .repartition(MATERIAL, _LEVELS[0])
+        .select(
+            "*",
+            F.row_number().over(by_cost).alias("place"),
+            F.min("cost").over(by_cost).alias("best"),
+            F.lead("cost").over(by_cost).alias("next"),
+        )
+    )
+    for tier in _UPPER_TIERS:
+        theirs = F.min(F.when(F.col("tier") == tier, F.col("cost"))).over(below[tier])
+        rows = rows.withColumn(f"best_{tier}", F.when(F.col("tier") > tier, theirs))
+
+    def reported(count: str) -> Column:
+        sums = (
+            F.sum(F.when(F.col("place") == 1, _report_to(tier)[count])).over(below[tier])
+            for tier in _UPPER_TIERS
+        )
+        return F.get(F.array(*sums), F.col("tier")).alias(count)
+
+    above = _best_of(_UPPER_TIERS)
+    return rows.select(
+        AGREEMENT,
+        "customers",
+        "cost",
+        (F.expr("place > 1 OR next IS NOT NULL") | above.isNotNull()).alias("rivals"),
+        F.least("best", above).alias("lowest"),
+        reported("met"),
+        reported("beaten"),
+    ).where("rivals OR met > 0")
+
+
+def _judged_by_joins(offers: DataFrame) -> DataFrame:
+    """The offers that have a rival for some customer, with the standing of their group."""
+    standings = stored(_standings(offers))
+    contested = standings.join(_challenges(standings), _CONTEST, "left").where("rivals OR met > 0")
+    outcomes = contested.select(*_CONTEST, "rivals", "lowest", "met", "beaten")
+    return attach(offers, outcomes, _CONTEST)
+
+
 def _standings(offers: DataFrame) -> DataFrame:
     """Per group and material, its `best` cost and those of the tiers above.
 
@@ -112,25 +171,26 @@ def _best_of(tiers: tuple[int, ...]) -> Column:
     return F.array_min(F.array(*(f"best_{tier}" for tier in tiers)))
 
 
-def _challenges(standings: DataFrame) -> DataFrame:
-    """For how many of a group's customers a lower tier has `met` and `beaten` its best offer.
+def _report_to(tier: int) -> Column:
+    """For how many customers a group has `met` and `beaten` the best offer of a tier above it.
 
     Each customer is reported by the first tier that does so.
     """
+    theirs = F.col(f"best_{tier}")
+    between = _best_of(_UPPER_TIERS[tier + 1 :])
+    beats = (F.col("best") < theirs) & (between.isNull() | (between >= theirs))
+    report = F.struct(
+        F.lit(tier).alias("tier"),
+        F.get("above", tier).alias("group"),
+        F.when(between.isNull(), F.col("customers")).alias("met"),
+        F.when(beats, F.col("customers")).alias("beaten"),
+    )
+    return F.when(theirs.isNotNull(), report)
 
-    def report_to(tier: int) -> Column:
-        theirs = F.col(f"best_{tier}")
-        between = _best_of(_UPPER_TIERS[tier + 1 :])
-        beats = (F.col("best") < theirs) & (between.isNull() | (between >= theirs))
-        report = F.struct(
-            F.lit(tier).alias("tier"),
-            F.get("above", tier).alias("group"),
-            F.when(between.isNull(), F.col("customers")).alias("met"),
-            F.when(beats, F.col("customers")).alias("beaten"),
-        )
-        return F.when(theirs.isNotNull(), report)
 
-    reports = F.array_compact(F.array(*map(report_to, _UPPER_TIERS)))
+def _challenges(standings: DataFrame) -> DataFrame:
+    """For how many of a group's customers a lower tier has `met` and `beaten` its best offer."""
+    reports = F.array_compact(F.array(*map(_report_to, _UPPER_TIERS)))
     return (
         standings.select(MATERIAL, F.inline(reports))
         .groupBy(_CONTEST)

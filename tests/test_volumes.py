@@ -9,10 +9,12 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from pricepact.columns import MATERIAL, PLANT
+from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PLANT
+from pricepact.plans.insights import competition
 from pricepact.plans.insights.queries import invoice_line_costing
 from pricepact.plans.insights.stock_costs import DatedStockCosts
 from pricepact.plans.nightly.tables import open_tables
+from pricepact.sources.scratch import stored
 from tests import rows as r
 from tests.support import rows_of, write_extracts
 
@@ -96,3 +98,23 @@ def test_stock_costs_are_the_same_for_long_and_short_histories(spark, tmp_path,
     costs = DatedStockCosts(extracts["stock_cost_history"], rows, "day", periods_per_list)
     found = rows_of(costs.add_to(rows, "stock"), *rows.columns, "stock.amount", "stock.unit")
     assert len(found) == len(asked) and set(found) == {(*row, *lowest(*row)) for row in asked}
+
+
+def test_offers_are_shuffled_once_to_find_the_winners(spark, measured):
+    held = spark.range(200).selectExpr(f"id DIV 2 AS {CUSTOMER}", f"id AS {AGREEMENT}")
+    offers = (f"id % 200 AS {AGREEMENT}", f"id DIV 200 AS {MATERIAL}", "id % 2 AS cost")
+    costs = stored(spark.range(20_000).selectExpr(*offers))
+    with measured() as usage:
+        shares = rows_of(competition.win_share(held, costs))
+    assert shares == [(number, 100, 0, 0 if number % 2 else 100) for number in range(200)]
+    assert usage.rows < 2.5 * 20_000
+
+
+def test_crowded_materials_give_the_same_winners(spark, monkeypatch):
+    pairs = spark.range(1_800).selectExpr(f"id % 30 AS {AGREEMENT}", "id DIV 30 AS other", "id")
+    held = pairs.where(f"pmod(hash(id), 2 + {AGREEMENT} % 9) = 0").drop("id")
+    costs = pairs.where(f"pmod(hash(id, 1), 30) <= {AGREEMENT}").withColumn("id", F.hash("id") % 4)
+    sides = (held.toDF(AGREEMENT, CUSTOMER), costs.toDF(AGREEMENT, MATERIAL, "cost"))
+    usual = rows_of(competition.win_share(*sides))
+    monkeypatch.setattr(competition, "has_hot_key", lambda *_: True)
+    assert len(usual) > 20 and rows_of(competition.win_share(*sides)) == usual
