@@ -9,14 +9,15 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PLANT
+from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PLANT, PROJECT
 from pricepact.plans.insights import competition
 from pricepact.plans.insights.queries import invoice_line_costing
 from pricepact.plans.insights.stock_costs import DatedStockCosts
 from pricepact.plans.nightly.tables import open_tables
+from pricepact.sources.csv_files import write_reports
 from pricepact.sources.scratch import stored
 from tests import rows as r
-from tests.support import rows_of, write_extracts
+from tests.support import report_rows, rows_of, write_extracts
 
 
 class Usage:
@@ -118,3 +119,18 @@ def test_crowded_materials_give_the_same_winners(spark, monkeypatch):
     usual = rows_of(competition.win_share(*sides))
     monkeypatch.setattr(competition, "has_hot_key", lambda *_: True)
     assert len(usual) > 20 and rows_of(competition.win_share(*sides)) == usual
+
+
+def test_report_rows_are_shuffled_once(spark, no_broadcasts, measured, tmp_path):
+    rows = stored(spark.range(20_000).selectExpr(f"string(id % 4) AS {PROJECT}", "id"))
+    with measured() as usage:
+        write_reports(rows, rows.select(PROJECT).distinct(), str(tmp_path), "ids")
+    assert len(report_rows(tmp_path, "3", "ids")) == 5_000
+    assert usage.rows < 2.5 * 20_000
+
+
+def test_only_the_named_projects_get_a_report(spark, tmp_path):
+    rows = spark.range(3).selectExpr(f"string(id) AS {PROJECT}", "id")
+    counts = write_reports(rows, rows.where("id = 1").select(PROJECT), str(tmp_path), "ids")
+    assert rows_of(counts) == [("1", 1)]
+    assert [folder.name for folder in tmp_path.glob("report=*")] == ["report=1_ids"]
