@@ -1,6 +1,7 @@
 """The range of agreed rates and of stock costs for each requested material."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ def rate_stats(matches: Matches) -> DataFrame:
 
 def stock_stats(matches: Matches, stock_cost: DataFrame) -> DataFrame:
     """Per request and material, the stock costs at the plants of all its matched customers."""
-    plants = matches.matched_holders().withColumnRenamed(DELIVERING_PLANT, PLANT)
+    served = matches.holders.select(PROJECT, AGREEMENT, F.col(DELIVERING_PLANT).alias(PLANT))
+    plants = replace(matches, holders=served.distinct()).matched_holders()
     per_plant = (
         matches.requests.narrow(stock_cost)
         .groupBy(MATERIAL, PLANT, "common_per_stock")

@@ -134,3 +134,22 @@ def test_only_the_named_projects_get_a_report(spark, tmp_path):
     counts = write_reports(rows, rows.where("id = 1").select(PROJECT), str(tmp_path), "ids")
     assert rows_of(counts) == [("1", 1)]
     assert [folder.name for folder in tmp_path.glob("report=*")] == ["report=1_ids"]
+
+
+def test_a_small_report_takes_a_single_file(spark, tmp_path):
+    rows = spark.range(3).selectExpr(f"'P' AS {PROJECT}", "id")
+    write_reports(rows, rows.select(PROJECT).distinct(), str(tmp_path), "ids")
+    assert [file.suffix for file in (tmp_path / "report=P_ids").iterdir()] == [".csv"]
+
+
+def test_described_materials_are_moved_at_most_once(spark, measured, tmp_path):
+    texts = [(language, str(number)) for language in "ZE" for number in range(100)]
+    folder = write_extracts(
+        tmp_path,
+        materials=[r.material("M", texts=texts)] * 2,
+        price_records=[r.price_record("list", "M")],
+        condition_rates=[r.list_price("list", "2")],
+    )
+    with measured() as usage:
+        assert len(rows_of(open_tables(spark, folder).material_descriptions())) == 10_000
+    assert usage.rows < 1.1 * 10_000
