@@ -78,12 +78,7 @@ def refresh(
 def _publish(tables: NightlyTables, name: str, order: tuple[str, ...]) -> None:
     try:
         with temporary_steps(tables.spark):
-            rows = tables.build(name)
-            if order:
-                # The row's hash lets a hot key span several files. It stays out of the sort, which
-                # would compute it anew for every comparison of two rows with the same key.
-                ranges = rows.repartitionByRange(*order, F.hash(*rows.columns))
-                rows = ranges.sortWithinPartitions(*order)
+            rows = tables.build_sorted(name, order) if order else tables.build(name)
             tables.store.publish(name, rows, tables.run_day, tables.tags)
     except Exception:
         _log.exception("%s: failed for %s", name, tables.run_day)

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PLANT, PROJECT
+from pricepact.operators.joins import likely_in, sorted_left_join
 from pricepact.plans.insights import competition
 from pricepact.plans.insights.queries import invoice_line_costing
 from pricepact.plans.insights.stock_costs import DatedStockCosts
+from pricepact.plans.nightly.queries import material_eligibility_build
 from pricepact.plans.nightly.tables import open_tables
 from pricepact.sources.csv_files import write_reports
 from pricepact.sources.scratch import stored
@@ -153,3 +155,31 @@ def test_described_materials_are_moved_at_most_once(spark, measured, tmp_path):
     with measured() as usage:
         assert len(rows_of(open_tables(spark, folder).material_descriptions())) == 10_000
     assert usage.rows < 1.1 * 10_000
+
+
+def test_terms_are_priced_and_sorted_in_one_shuffle(spark, no_broadcasts, measured, tmp_path):
+    numbers, group = [f"M{number}" for number in range(200)], {"main_group_prodh1": "TOOLS"}
+    folder = write_extracts(
+        tmp_path,
+        materials=[r.material(number, product_hierarchy_prdha="TOOLS") for number in numbers],
+        agreement_conditions=[
+            r.condition("off", f"A{n}", None, "A527", price_list_pltypd="LA"[n % 2], **group)
+            for n in range(200)
+        ],
+        price_records=[r.price_record("list", number) for number in numbers],
+        condition_rates=[r.percentage("off", "100"), r.list_price("list", "10")],
+    )
+    with measured() as usage:
+        assert rows_of(material_eligibility_build(spark, folder), "net_rate") == [(9,)] * 20_000
+    assert usage.rows < 2.5 * 20_000
+
+
+def test_a_filtered_and_sorted_left_join_equals_the_plain_one(spark, no_broadcasts):
+    rows = spark.range(900).selectExpr("nullif(id % 300, 7) AS key", "id % 2 AS a")
+    partners = spark.range(80).selectExpr("int(nullif(id % 50, 3)) AS key", "nullif(id, 40) AS b")
+    joined = sorted_left_join(rows, partners, ["key"])
+    assert rows_of(joined) == rows_of(rows.join(partners, "key", "left"))
+    keys = [row.key for row in joined.collect() if row.key is not None]
+    assert keys == sorted(keys)
+    kept = rows.where("key IS NULL OR (key < 50 AND key <> 3)")
+    assert rows_of(likely_in(rows, stored(partners), ["key"])) == rows_of(kept)
