@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepact.sources.scans import fits_broadcast
-from pricepact.sources.scratch import stored
+from pricepact.sources.scratch import stored, written
 
 
 class Effect(NamedTuple):
@@ -20,7 +20,7 @@ class Effect(NamedTuple):
     what earlier steps said. Errors beyond `clip`, in natural logarithms, count as that much only.
     """
 
-    by: Sequence[str | Column]
+    by: Sequence[str]
     shrinkage: float = 1.0
     clip: float = 0.3
 
@@ -31,30 +31,45 @@ def fit_and_estimate(rows: DataFrame, target: str, effects: Sequence[Effect]) ->
     Each step gives its categories the mean logarithmic error that the steps before it have left
     (backfitting). A category without training rows gets no correction.
     """
-    categories = {f"_category_{step}": effect for step, effect in enumerate(effects)}
-    hashes = {name: F.xxhash64(F.lit(0), *effect.by) for name, effect in categories.items()}
-    estimated = stored(rows.withColumns({**hashes, "_log_estimate": F.lit(0.0)}))
-    training = estimated.where(F.col(target) > 0).select(target, *categories, "_log_estimate")
-    for category, effect in categories.items():
-        corrections = stored(_corrections(training, target, category, effect))
-        estimated = _corrected(estimated, corrections, category)
-        training = _corrected(training, corrections, category)
-        if not fits_broadcast(corrections):
+    estimated = written(rows, "zstd").withColumn("_error", F.lit(0.0))
+    training = estimated.where(F.col(target) > 0).withColumn("_error", F.log(target))
+    for step, effect in enumerate(effects):
+        corrections = stored(_corrections(training, effect))
+        later = effects[step + 1 :]
+        kept = ["_error", *dict.fromkeys(column for other in later for column in other.by)]
+        if fits_broadcast(corrections):
+            estimated = _corrected(estimated, corrections, effect)
+            training = _corrected(training, corrections, effect).select(kept)
+            continue
+        # Rows without any value are often most rows. They share a correction and need no shuffle.
+        blank = _category(effect.by) == _category([])
+        shared = corrections.where(F.col("_category") == _category([])).first()
+        rest = F.col("_error") - (shared["_correction"] if shared else 0.0)
+        joined = _corrected(training.where(~blank), corrections, effect).select(kept)
+        if len(later) > 1:
             # This join takes a shuffle, which the later steps should not repeat.
-            training = stored(training)
-    return estimated.select(*rows.columns, F.exp("_log_estimate").alias("estimate"))
+            joined = written(joined, "zstd")
+        training = joined.union(training.where(blank).withColumn("_error", rest).select(kept))
+        estimated = _corrected(estimated.where(~blank), corrections, effect).unionByName(
+            estimated.where(blank).withColumn("_error", rest)
+        )
+    return estimated.select(*rows.columns, F.exp(-F.col("_error")).alias("estimate"))
 
 
-def _corrections(training: DataFrame, target: str, category: str, effect: Effect) -> DataFrame:
-    error = F.log(target) - F.col("_log_estimate")
-    clipped = F.greatest(F.least(error, F.lit(effect.clip)), F.lit(-effect.clip))
+def _category(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *columns)
+
+
+def _corrections(training: DataFrame, effect: Effect) -> DataFrame:
+    clipped = F.greatest(F.least("_error", F.lit(effect.clip)), F.lit(-effect.clip))
     mean = F.sum(clipped) / (F.count("*") + effect.shrinkage)
-    return training.groupBy(category).agg(mean.alias("_correction"))
+    return training.groupBy(_category(effect.by).alias("_category")).agg(mean.alias("_correction"))
 
 
-def _corrected(rows: DataFrame, corrections: DataFrame, category: str) -> DataFrame:
+def _corrected(rows: DataFrame, corrections: DataFrame, effect: Effect) -> DataFrame:
+    """Hashes don't compress, so they are computed for the join and never carried in the rows."""
     return (
-        rows.join(corrections, category, "left")
-        .withColumn("_log_estimate", F.expr("_log_estimate + coalesce(_correction, 0)"))
-        .drop(category, "_correction")
+        rows.join(corrections, _category(effect.by) == F.col("_category"), "left")
+        .withColumn("_error", F.expr("_error - coalesce(_correction, 0)"))
+        .drop("_category", "_correction")
     )

@@ -1,7 +1,5 @@
 """Estimates of what a material costs under agreements, and of what a customer pays for it."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +22,11 @@ from pricepact.columns import (
 from pricepact.functions.codes import if_set
 from pricepact.functions.dates import real_date
 from pricepact.functions.prices import both_positive, per_piece
-from pricepact.operators.joins import attach
+from pricepact.operators.joins import with_group_totals
 from pricepact.operators.ranking import medians
 from pricepact.plans.models.effects import Effect, fit_and_estimate
 from pricepact.plans.nightly.pricing import MAIN_LIST
+from pricepact.sources.scratch import stored, written
 
 _DAYS_PER_PERIOD = 120
 
@@ -55,11 +54,12 @@ def agreed_costs(costs: DataFrame, offers: DataFrame, materials: DataFrame) -> D
         listed.join(medians(agreed, [MATERIAL], "cost").drop("total"), MATERIAL, "left")
         .join(traits, MATERIAL, "left")
         .withColumn("share", F.when(~is_held_out(), F.col("median") / F.col("list_cost")))
+        .withColumn("main_group", F.substring("product_hierarchy_prdha", 1, 5))
     )
     effects = (
         Effect([], shrinkage=0, clip=3),
         Effect([SUPPLIER], clip=0.7),
-        Effect([F.substring("product_hierarchy_prdha", 1, 5)], clip=0.15),
+        Effect(["main_group"], clip=0.15),
         Effect([SUPPLIER, "vendor_hierarchy_1_zzvendh1"], clip=0.05),
     )
     return fit_and_estimate(rows, "share", effects).select(
@@ -81,31 +81,62 @@ def selling_prices(
     """
     age = F.datediff(F.to_date(F.lit(first_day), "yyyyMMdd"), real_date(INVOICE_DAY))
     dated = lines.withColumn("age", age).dropna(subset=["age"])
+    is_known = F.col("age") > 0
     sold = dated.where(both_positive(NET_VALUE, QUANTITY)).select(
-        DOCUMENT,
-        ITEM,
+        # Only the lines to predict have to keep their names.
+        *(F.when(~is_known, F.col(name)).alias(name) for name in (DOCUMENT, ITEM)),
+        is_known.alias("is_known"),
         CUSTOMER,
         MATERIAL,
         if_set(AGREEMENT).alias(AGREEMENT),
         per_piece(NET_VALUE, QUANTITY).alias("piece_price"),
-        F.when(F.col("age") > 0, per_piece(NET_VALUE, QUANTITY)).alias("known_price"),
         F.floor(F.greatest("age", F.lit(0)) / _DAYS_PER_PERIOD).alias("period"),
         F.floor(F.log2(QUANTITY)).alias("order_size"),
     )
-    sold = sold.join(accounts.select(CUSTOMER, CLASS_OF_TRADE), CUSTOMER, "left")
-    sold = attach(sold, _traits(materials, MATERIAL_GROUP), [MATERIAL], "left")
+    sold = written(sold, "zstd")
+    usual = stored(_usual_prices(sold, materials).withColumnRenamed(MATERIAL, "_material"))
+    price, is_known = F.col("piece_price"), F.col("is_known")
+    rows = (
+        sold.join(accounts.select(CUSTOMER, CLASS_OF_TRADE), CUSTOMER, "left")
+        .join(usual, F.col(MATERIAL).eqNullSafe(F.col("_material")), "left")
+        .withColumns(
+            {
+                "no_agreement": F.isnull(AGREEMENT),
+                "share": F.when(is_known, price / F.col("usual_price")),
+                "piece_price": F.when(~is_known, price),
+                "usual_price": F.when(~is_known, F.col("usual_price")),
+            }
+        )
+        .drop("_material", "is_known")
+    )
     effects = (
-        Effect([MATERIAL_GROUP], shrinkage=0, clip=math.inf),
-        Effect([MATERIAL], shrinkage=0, clip=math.inf),
         Effect(["period"], clip=1),
-        Effect([CLASS_OF_TRADE, "order_size", F.isnull(AGREEMENT)], shrinkage=5),
+        Effect([CLASS_OF_TRADE, "order_size", "no_agreement"], shrinkage=5),
         Effect([MATERIAL], shrinkage=0.1),
         Effect([AGREEMENT], shrinkage=2),
         Effect([CUSTOMER], shrinkage=3),
         Effect(["period"]),
     )
-    predicted = fit_and_estimate(sold, "known_price", effects).where("known_price IS NULL")
-    return predicted.selectExpr(DOCUMENT, ITEM, "piece_price", "estimate AS predicted_price")
+    return (
+        fit_and_estimate(rows, "share", effects)
+        .where("share IS NULL")
+        .selectExpr(DOCUMENT, ITEM, "piece_price", "usual_price * estimate AS predicted_price")
+    )
+
+
+def _usual_prices(sold: DataFrame, materials: DataFrame) -> DataFrame:
+    """Per material sold, the geometric mean of its known prices, or else of its group's, or 1."""
+    known = F.when(F.col("is_known"), F.log("piece_price"))
+    own = (
+        sold.groupBy(MATERIAL)
+        .agg(F.sum(known).alias("total"), F.count(known).alias("lines"))
+        .join(_traits(materials, MATERIAL_GROUP), MATERIAL, "left")
+        .fillna("", [MATERIAL_GROUP])
+    )
+    of_group = {"group_mean": F.try_divide(F.sum("total"), F.sum("lines"))}
+    return with_group_totals(own, [MATERIAL_GROUP], of_group).selectExpr(
+        MATERIAL, "exp(coalesce(try_divide(total, lines), group_mean, 0)) AS usual_price"
+    )
 
 
 def _traits(materials: DataFrame, *columns: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pricepact.operators.joins import likely_in, sorted_left_join
 from pricepact.plans.insights import competition
 from pricepact.plans.insights.queries import invoice_line_costing
 from pricepact.plans.insights.stock_costs import DatedStockCosts
+from pricepact.plans.models.queries import learned_selling_price
 from pricepact.plans.nightly.queries import material_eligibility_build
 from pricepact.plans.nightly.tables import open_tables
 from pricepact.sources.csv_files import write_reports
@@ -183,3 +184,16 @@ def test_a_filtered_and_sorted_left_join_equals_the_plain_one(spark, no_broadcas
     assert keys == sorted(keys)
     kept = rows.where("key IS NULL OR (key < 50 AND key <> 3)")
     assert rows_of(likely_in(rows, stored(partners), ["key"])) == rows_of(kept)
+
+
+def test_selling_prices_are_learned_in_few_passes(spark, no_broadcasts, measured, tmp_path):
+    past = [
+        r.sale(n, "C", "AB"[n % 2], "", "20240101", value="28"[n % 2]) for n in range(3, 5_003)
+    ]
+    later = [r.sale(n, "C", item, "", "20240501") for n, item in enumerate(["A", "N", None])]
+    materials = [r.material(number, material_group_matkl="G") for number in "ABN"]
+    folder = write_extracts(tmp_path, invoice_lines=past + later, materials=materials)
+    with measured() as usage:
+        predicted = [row[-1] for row in rows_of(learned_selling_price(spark, folder))]
+    assert predicted == pytest.approx([2, 4, 1])
+    assert usage.rows < 14 * 5_000
