@@ -17,6 +17,7 @@ from pricepact.plans.insights.stock_costs import DatedStockCosts
 from pricepact.plans.models.queries import learned_selling_price
 from pricepact.plans.nightly.queries import material_eligibility_build
 from pricepact.plans.nightly.tables import open_tables
+from pricepact.plans.quotes.queries import quote_revalidation
 from pricepact.sources.csv_files import write_reports
 from pricepact.sources.scratch import stored
 from tests import rows as r
@@ -197,3 +198,24 @@ def test_selling_prices_are_learned_in_few_passes(spark, no_broadcasts, measured
         predicted = [row[-1] for row in rows_of(learned_selling_price(spark, folder))]
     assert predicted == pytest.approx([2, 4, 1])
     assert usage.rows < 14 * 5_000
+
+
+def test_revalidation_leaves_out_conditions_that_ended_before_any_quote(spark, measured, tmp_path):
+    buyer, item, old = "1".zfill(10), "2".zfill(18), r.valid("20100101", "20240531")
+    folder = write_extracts(
+        tmp_path,
+        customer_accounts=[r.account(buyer)],
+        materials=[r.material(item)],
+        agreement_scopes=[r.header("A", buyer, **r.valid("20240601", "20240614"))],
+        agreement_conditions=[
+            r.condition("then", "A", item, **r.valid("20240101", "20240601")),
+            r.condition("now", "A", item, **r.valid("20240614", "99991231")),
+            *(r.condition("then", f"old {number}", item, **old) for number in range(5_000)),
+        ],
+        condition_rates=[r.rate("then", "3"), r.rate("now", "4")],
+        quote_requests=[r.request("P", ["1"], ["2"])],
+    )
+    with measured() as usage:
+        changes = rows_of(quote_revalidation(spark, folder))
+    assert changes == [("P", buyer, item, "up", "A", 3.0, "A", 4.0)]
+    assert usage.rows < 1_000
