@@ -57,7 +57,7 @@ def purchases_without_agreement(lines: DataFrame) -> DataFrame:
 
 def opportunities(purchases: DataFrame, holders: DataFrame, costs: DataFrame) -> DataFrame:
     """The purchases that the customer could make under an agreement today, with the cheapest."""
-    held = holders.select(CUSTOMER, AGREEMENT).distinct()
+    held = holders.select(CUSTOMER, AGREEMENT)
     return (
         triangle_join(purchases, costs, held, (CUSTOMER, MATERIAL, AGREEMENT))
         .groupBy(*purchases.columns)

@@ -13,6 +13,7 @@ from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PLANT, PROJECT
 from pricepact.operators.joins import likely_in, sorted_left_join
 from pricepact.plans.insights import competition
 from pricepact.plans.insights.queries import invoice_line_costing
+from pricepact.plans.insights.sales import opportunities
 from pricepact.plans.insights.stock_costs import DatedStockCosts
 from pricepact.plans.models.queries import learned_selling_price
 from pricepact.plans.nightly.queries import material_eligibility_build
@@ -219,3 +220,13 @@ def test_revalidation_leaves_out_conditions_that_ended_before_any_quote(spark, m
         changes = rows_of(quote_revalidation(spark, folder))
     assert changes == [("P", buyer, item, "up", "A", 3.0, "A", 4.0)]
     assert usage.rows < 1_000
+
+
+def test_offers_that_a_customer_cannot_use_are_not_shuffled(spark, no_broadcasts, measured):
+    bought = spark.range(4_000).selectExpr(f"id % 200 AS {CUSTOMER}", f"id DIV 200 AS {MATERIAL}")
+    held = spark.range(200).selectExpr(f"id AS {CUSTOMER}", f"id % 50 AS {AGREEMENT}")
+    offers = (f"id % 50 AS {AGREEMENT}", f"id DIV 50 AS {MATERIAL}", "1 AS cost")
+    with measured() as usage:
+        found = rows_of(opportunities(bought, held, spark.range(1_000).selectExpr(*offers)))
+    assert found == [(buyer, item, buyer % 50, 1.0) for buyer in range(200) for item in range(20)]
+    assert usage.rows < 8 * 4_000
