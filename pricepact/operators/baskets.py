@@ -24,7 +24,9 @@ from pricepact.sources.scans import MAX_TASKS, tasks_for
 from pricepact.sources.scratch import stored
 
 WIDE_BASKETS = 5
-PAIRS_PER_TASK = 10_000_000
+
+# A task holds a counter of about 130 bytes for each of its pairs.
+PAIRS_PER_TASK = 2_000_000
 
 
 def top_partners(baskets: DataFrame, count: int, wide_baskets: int = WIDE_BASKETS) -> DataFrame:
@@ -63,7 +65,16 @@ def _best_partners(baskets: DataFrame, count: int, wide_baskets: int) -> DataFra
     )
     order = [F.desc("together"), "partner"]
     met = top_per_group(_met_in_narrow_baskets(baskets, items), ["item"], order, count)
-    candidates = met.drop("position").unionByName(_wide_partners(items, count))
+    found = met.selectExpr("item", "array(partner) AS partners", "together")
+    # Lists of partners are small to shuffle, so the tasks are sized by the pairs they can hold.
+    most_pairs = items.count() * 2**wide_baskets * (count + 1)
+    tasks = max(tasks_for(items), min(math.ceil(most_pairs / PAIRS_PER_TASK), MAX_TASKS))
+    candidates = (
+        found.unionByName(_wide_partners(items, count))
+        .repartition(tasks, "item")
+        .selectExpr("item", "explode(partners) AS partner", "together")
+        .where("item <> partner")
+    )
     pairs = candidates.groupBy("item", "partner").agg(F.max("together").alias("together"))
     return top_per_group(pairs, ["item"], order, count)
 
@@ -73,13 +84,23 @@ def _met_in_narrow_baskets(baskets: DataFrame, items: DataFrame) -> DataFrame:
     entries = stored(
         baskets.join(items, "item").withColumn("is_wide", F.expr("array_contains(wide, basket)"))
     )
-    pairs = entries.groupBy("basket").agg(F.expr("double(count(*)) * count_if(NOT is_wide) AS n"))
-    tasks = max(tasks_for(entries), (pairs.agg(F.sum("n")).first()[0] or 0) / PAIRS_PER_TASK)
+    # Equal baskets are expanded once, and count as often as they occur.
+    distinct = stored(
+        entries.groupBy("basket")
+        .agg(
+            fingerprint("item", "is_wide").alias("content"),
+            F.expr("double(count(*)) * count_if(NOT is_wide) AS n"),
+        )
+        .groupBy("content", "n")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("baskets"))
+    )
+    tasks = max(tasks_for(entries), (distinct.agg(F.sum("n")).first()[0] or 0) / PAIRS_PER_TASK)
     blocks = math.ceil(math.sqrt(2 * tasks))
     slices = stored(
         entries.groupBy("basket", "is_wide", F.expr(f"pmod(xxhash64(item), {blocks}) AS block"))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "wide"))).alias("items"))
-        .selectExpr("basket", "(block, is_wide, items) AS slice")
+        .agg(F.collect_list(F.struct("item", "wide")).alias("items"))
+        .join(distinct, "basket")
+        .selectExpr("basket", "(block, is_wide, baskets, items) AS slice")
     )
     cells = min(blocks * (blocks + 1) // 2, MAX_TASKS)
     cell = f"int((two.block * (two.block + 1) DIV 2 + one.block) % {cells}) AS cell"
@@ -87,17 +108,16 @@ def _met_in_narrow_baskets(baskets: DataFrame, items: DataFrame) -> DataFrame:
         fan_out_join(slices.toDF("basket", "one"), slices.toDF("basket", "two"), ["basket"])
         .where("one.block <= two.block AND NOT (one.is_wide AND two.is_wide)")
         .withColumns({"ones": F.col("one.items"), "twos": F.col("two.items")})
-        .selectExpr(cell, "one.block < two.block AS apart", "ones", "twos")
-        .groupBy("cell", "apart", "ones", "twos")
-        .agg(F.count("*").alias("baskets"))
+        .selectExpr(cell, "one.block < two.block AS apart", "one.baskets", "ones", "twos")
         .repartitionById(cells, "cell")
         .selectExpr("cell", "apart", "baskets", "twos", "explode(ones) AS a")
         .selectExpr("cell", "apart", "baskets", "a", "explode(twos) AS b")
         .where("apart OR a.item < b.item")
-        .groupBy("cell", "a", "b")
-        .agg(F.expr("sum(baskets) + size(array_intersect(a.wide, b.wide)) AS together"))
+        .withColumn("shared_wide", F.expr("size(array_intersect(a.wide, b.wide))"))
+        .groupBy("cell", F.col("a.item").alias("a"), F.col("b.item").alias("b"))
+        .agg(F.expr("sum(baskets) + max(shared_wide) AS together"))
         .where("together > 1")
-        .selectExpr("stack(2, a.item, b.item, b.item, a.item) AS (item, partner)", "together")
+        .selectExpr("stack(2, a, b, b, a) AS (item, partner)", "together")
     )
 
 
@@ -114,8 +134,6 @@ def _wide_partners(items: DataFrame, count: int) -> DataFrame:
         .agg(F.collect_list("item").alias("partners"))
         .where("size(partners) > 1")
     )
-    return (
-        attach(subsets, smallest, ["subset"])
-        .selectExpr("item", "explode(partners) AS partner", "bigint(size(subset)) AS together")
-        .where("item <> partner")
+    return attach(subsets, smallest, ["subset"]).selectExpr(
+        "item", "partners", "bigint(size(subset)) AS together"
     )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepact.columns import AGREEMENT, CUSTOMER, MATERIAL, PLANT, PROJECT
+from pricepact.operators.baskets import top_partners
 from pricepact.operators.joins import likely_in, sorted_left_join
 from pricepact.plans.insights import competition
 from pricepact.plans.insights.queries import invoice_line_costing
@@ -230,3 +231,11 @@ def test_offers_that_a_customer_cannot_use_are_not_shuffled(spark, no_broadcasts
         found = rows_of(opportunities(bought, held, spark.range(1_000).selectExpr(*offers)))
     assert found == [(buyer, item, buyer % 50, 1.0) for buyer in range(200) for item in range(20)]
     assert usage.rows < 8 * 4_000
+
+
+def test_the_counters_of_pairs_do_not_hold_the_names_of_baskets(spark, measured):
+    lines = spark.range(20 * 1_200).where("hash(id) % 2 = 0")
+    baskets = lines.selectExpr("rpad(id % 20, 200, '-') AS basket", "string(id DIV 20) AS item")
+    with measured() as usage:
+        assert len(rows_of(top_partners(baskets, 5))) == 5 * 1_200
+    assert max(usage.figures("Peak Execution Memory")) < 250 * 2**20
