@@ -60,7 +60,8 @@ def stream_quote_requests(spark: SparkSession, data_dir: str, **options) -> Data
     job, tables = open_stream(spark, data_dir, **options)
     if tables.store is None:
         tables = replace(tables, store=TableStore(spark, job.path("published")))
-        refresh(tables, requests.MATCHING_TABLES)
+        # Batches are joined to these tables and look nothing up, so their order is of no use.
+        refresh(tables, requests.MATCHING_TABLES, sort=False)
     return requests.answer_requests(job, LiveTables(tables.store, tables.organization))
 
 

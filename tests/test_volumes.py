@@ -22,6 +22,7 @@ from pricepact.plans.nightly.tables import open_tables
 from pricepact.plans.quotes.queries import quote_revalidation
 from pricepact.sources.csv_files import write_reports
 from pricepact.sources.scratch import stored
+from pricepact.streaming.queries import stream_quote_requests
 from tests import rows as r
 from tests.support import report_rows, rows_of, write_extracts
 
@@ -239,3 +240,20 @@ def test_the_counters_of_pairs_do_not_hold_the_names_of_baskets(spark, measured)
     with measured() as usage:
         assert len(rows_of(top_partners(baskets, 5))) == 5 * 1_200
     assert max(usage.figures("Peak Execution Memory")) < 250 * 2**20
+
+
+def test_a_stream_does_not_sort_the_tables_that_it_publishes_for_itself(spark, measured, tmp_path):
+    buyer, item = "1".zfill(10), "2".zfill(18)
+    folder = write_extracts(
+        tmp_path / "extracts",
+        customer_accounts=[r.account(buyer)],
+        materials=[r.material(item)],
+        agreement_scopes=[r.header("A", buyer)],
+        agreement_conditions=[r.condition("flat", "A", item)],
+        condition_rates=[r.rate("flat", "3")],
+        quote_requests=[r.request("P", ["1"], ["2"])],
+    )
+    with measured() as usage:
+        assert rows_of(stream_quote_requests(spark, folder)) == [("P", "ok", 1, 1, 1, 1)]
+    sorts = usage.events.count("rangepartitioning")
+    assert sorts == 0
