@@ -1,10 +1,12 @@
 """The ways of reading the extracts, and the scratch space."""
 
+import csv
 import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pricepact.cli import main
@@ -14,13 +16,23 @@ from pricepact.plans.nightly import queries as nightly
 from pricepact.plans.nightly.conditions import MATCHINGS, combine_sources
 from pricepact.plans.nightly.customers import served_customers
 from pricepact.plans.quotes.requests import upload_summary
-from pricepact.sources.csv_files import read_upload_folders
+from pricepact.sources.csv_files import read_upload_folders, write_upload_bundles
 from pricepact.sources.extracts import Extracts
 from pricepact.sources.publishing import TableStore
 from pricepact.sources.scratch import shared_folder, stored, stored_together, temporary_steps
 from pricepact.statements import statement
 from tests import rows as r
-from tests.support import assert_same_rows, rows_of, run_sql, sample_folder, write_extracts
+from tests.support import (
+    assert_same_rows,
+    in_order,
+    rows_of,
+    run_sql,
+    sample_folder,
+    settings,
+    write_extracts,
+)
+
+UPLOAD_LINES = "project_id string, list_kind string, position int, line string"
 
 
 def test_extracts_are_assembled_from_the_tables_of_the_erp(spark):
@@ -183,3 +195,51 @@ def test_upload_folders_are_read_and_summarized(spark, tmp_path):
     lines = read_upload_folders(spark, str(tmp_path / "uploads"))
     summary = upload_summary(lines, known["customer_accounts"], known["materials"])
     assert rows_of(summary) == [("a_b", "customer", 4, 3, 1, 1), ("a_b", "material", 1, 1, 0, 0)]
+
+
+def test_bundled_lines_return_unchanged_to_their_projects(spark, tmp_path, no_broadcasts):
+    # Made-up lines and project names with everything that CSV or a path has to escape.
+    awkward = ["007", " ", 'a,"b"', '"', "\n", "\r", "a\r\nb", "#7", "\\", "\0", "\ufeff", "", None]
+    lines = [
+        (project, kind, position, line)
+        for project in (None, "", "a_b", "a/b=c%20", "twice", "twice", *"0123456789")
+        for kind in ("customer", "material")
+        for position, line in enumerate([*awkward, f"{project} {kind}"])
+    ]
+    root = str(tmp_path / "uploads")
+    small = {"spark.sql.files.maxRecordsPerFile": "20", "spark.sql.files.maxPartitionBytes": "256"}
+    with settings(spark, small):
+        write_upload_bundles(spark.createDataFrame(lines, UPLOAD_LINES), root)
+        found = rows_of(read_upload_folders(spark, root))
+    assert found == in_order((project, kind, line) for project, kind, _, line in lines if line)
+
+
+def test_a_long_upload_is_dealt_over_one_column_files(spark, tmp_path):
+    lines = [("P", "material", n, f"{n:03}") for n in range(60)]
+    root = tmp_path / "uploads"
+    write_upload_bundles(spark.createDataFrame(lines, UPLOAD_LINES), str(root), lines_per_file=10)
+    files = sorted(list(csv.reader(file.read_text().splitlines())) for file in root.rglob("*.csv"))
+    assert files == [[[line] for *_, line in lines[at : at + 10]] for at in range(0, 60, 10)]
+    found = read_upload_folders(spark, str(root))
+    assert rows_of(found) == [("P", "material", line) for *_, line in lines]
+
+
+@pytest.mark.parametrize("content", ["2\n", "0\n1\n2\n"])
+def test_a_bundle_that_lost_or_gained_a_record_is_refused(spark, tmp_path, content):
+    lines = [("P", "customer", 0, "1"), ("P", "customer", 1, "2")]
+    root = tmp_path / "uploads"
+    write_upload_bundles(spark.createDataFrame(lines, UPLOAD_LINES), str(root))
+    # Damage made up for the test.
+    next(root.rglob("*.csv")).write_text(content)
+    known = Extracts(spark, write_extracts(tmp_path))
+    found = read_upload_folders(spark, str(root))
+    with pytest.raises(SparkRuntimeException, match="does not match its index"):
+        upload_summary(found, known["customer_accounts"], known["materials"]).collect()
+
+
+def test_bundles_may_be_empty_but_need_a_new_folder(spark, tmp_path):
+    nothing, root = spark.createDataFrame([], UPLOAD_LINES), str(tmp_path / "uploads")
+    write_upload_bundles(nothing, root)
+    assert rows_of(read_upload_folders(spark, root)) == []
+    with pytest.raises(FileExistsError):
+        write_upload_bundles(nothing, root)
